@@ -25,7 +25,7 @@ def strip(text: Column | str) -> Column:
 
 def is_filled(text: Column | str) -> Column:
     """Whether there is anything but blanks; never null."""
-    return F.coalesce(strip(text) != "", F.lit(False))
+    return F.coalesce(F.ltrim(text, F.lit(BLANKS)) != "", F.lit(False))
 
 
 def clean(text: Column | str) -> Column:
@@ -37,7 +37,8 @@ def clean(text: Column | str) -> Column:
     untidy = text.contains("  ")
     for blank in BLANKS[1:]:
         untidy |= text.contains(blank)
-    return _trim_to_null(F.when(untidy, F.regexp_replace(text, f"{BLANK}+", " ")).otherwise(text))
+    spaced = F.when(untidy, F.regexp_replace(text, f"{BLANK}+", " ")).otherwise(text)
+    return F.when(is_filled(text), F.trim(spaced))
 
 
 def fold(text: Column | str) -> Column:

@@ -4,12 +4,13 @@ Every reader ignores padding, gives null for text that doesn't fit, and never ra
 the notation itself, since Spark's casts would take '450.000' for 450 and '2024' for a time.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from padron.functions.text import BLANK, BLANKS, clean, strip
+from padron.functions.text import BLANK, BLANKS, clean, is_filled, strip
 
 # The spellings of yes and no in the exports.
 TRUE_WORDS = ("si", "sí", "yes", "true", "1")
@@ -78,15 +79,12 @@ def read_pairs(raw: Column | str, between: str = ";", within: str = ":") -> Colu
     A piece splits at its first `within`, so '19:00' stays one answer. Pieces without that
     separator or without a question are dropped; a blank answer is null.
     """
-
-    def pair(piece: Column) -> Column:
-        question = F.substring_index(piece, within, 1)
-        answer = F.substr(piece, F.instr(piece, within) + len(within))
-        return F.struct(clean(question).alias("question"), clean(answer).alias("answer"))
-
-    pieces = F.split(F.coalesce(raw, F.lit("")), rf"\Q{between}\E")
-    pairs = F.transform(F.filter(pieces, lambda piece: piece.contains(within)), pair)
-    return F.filter(pairs, lambda entry: entry["question"].isNotNull())
+    pieces = F.split(F.coalesce(raw, F.lit("")), re.escape(between))
+    halves = F.transform(pieces, lambda piece: F.split(piece, re.escape(within), 2))
+    return F.transform(
+        F.filter(halves, lambda parts: (F.size(parts) == 2) & is_filled(parts[0])),
+        lambda parts: F.struct(clean(parts[0]).alias("question"), clean(parts[1]).alias("answer")),
+    )
 
 
 def look_up(key: Column, table: Mapping) -> Column:

@@ -50,7 +50,8 @@ def _tag(chats: DataFrame, k: int, model_path: str) -> DataFrame:
     vocabulary = _telling_words(chats)
     if not vocabulary:
         return chats.selectExpr("row_id", "month", "int(NULL) AS topic", "string(NULL) AS terms")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    # Presence, not frequency: a phrase that is repeated within one conversation is still one vote.
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True)
     weighting = Pipeline(
         stages=[
             counter,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.text import fold
+from padron.operators.reshape import computed_once
 
 
 @dataclass(frozen=True)
@@ -46,21 +47,22 @@ def in_order(name: str, earlier: str, later: str) -> Rule:
     return Rule(name, (earlier, later), lambda first, second: first > second)
 
 
-def failed_rules(rules: Sequence[Rule], value_of: Callable[[str], Column] = F.col) -> Column:
-    """The sorted names of the rules that a row breaks; empty for a valid row."""
-    names = [F.when(rule.fails(*map(value_of, rule.columns)), rule.name) for rule in rules]
-    return F.sort_array(F.array_except(F.array(*names), F.array(F.lit(None).cast("string"))))
-
-
 def validate_rows(
     rows: DataFrame, rules: Sequence[Rule], value_of: Callable[[str], Column] = F.col
 ) -> tuple[DataFrame, DataFrame]:
-    """Split rows into the accepted and the rejected, which get their `failed_rules`.
+    """Split rows into the accepted and the rejected, which get their sorted `failed_rules`.
 
     `value_of` gives the value that rules see for a column name, so raw rows can be judged by their
     typed values and still be passed on untouched.
     """
-    judged = rows.withColumn("failed_rules", failed_rules(rules, value_of))
+    values = {f"_{name}": value_of(name) for rule in rules for name in rule.columns}
+    verdicts = [
+        F.when(rule.fails(*(F.col(f"_{name}") for name in rule.columns)), rule.name)
+        for rule in sorted(rules, key=lambda rule: rule.name)
+    ]
+    failed = F.array_except(F.array(*verdicts), F.array(F.lit(None).cast("string")))
+    judged = rows.withColumns(values).select(*rows.columns, failed.alias("failed_rules"))
+    judged = computed_once(judged, ["failed_rules"])
     accepted = F.size("failed_rules") == 0
     return judged.where(accepted).drop("failed_rules"), judged.where(~accepted)
 

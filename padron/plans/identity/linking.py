@@ -32,7 +32,8 @@ def link_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all rows through member ids and addresses, so that a changed email splits nobody."""
-    rows = Tables(spark, data_dir).rows(SOURCES, "source", "row_id", "member_id", "email")
+    tables = Tables(spark, data_dir)
+    rows = materialize(tables.rows(SOURCES, "source", "row_id", "member_id", "email"))
     return (
         identity.assign_individuals(rows, identity.resolve_keys(rows))
         .select("source", "row_id", "person_id", "n_keys")

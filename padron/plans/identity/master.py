@@ -25,7 +25,7 @@ def consolidate_master(spark: SparkSession, data_dir: str, output: str | None =
     source, how many rows belong to nobody (they have a null `person_id` in the map).
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    rows = tables.rows(SOURCES, "source", "row_id", "member_id", "email")
+    rows = materialize(tables.rows(SOURCES, "source", "row_id", "member_id", "email"))
     keys = materialize(identity.resolve_keys(rows).drop("n_keys"))
 
     def publish_map() -> None:

@@ -39,8 +39,11 @@ _HELPER_USE = re.compile(rf"\b({'|'.join(_HELPERS)})\[([^][]*)\]")
 def statement_of(job: Callable) -> str | None:
     """A job's result as one DuckDB query over the loaded tables; None if it has no statement."""
     own = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not own.exists():
-        return None
-    shared = Path(__file__).with_name("shared_views.sql")
-    text = f"{shared.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"
+    return over_shared_views(own.read_text("utf-8")) if own.exists() else None
+
+
+def over_shared_views(select: str) -> str:
+    """Complete a query that uses the shared views and helpers."""
+    shared = Path(__file__).with_name("shared_views.sql").read_text("utf-8")
+    text = f"{shared}SELECT * FROM (\n{select})"
     return _HELPER_USE.sub(lambda use: f"({_HELPERS[use[1]].replace('#', use[2])})", text)

@@ -4,6 +4,7 @@ Each function returns what it stored, read back. Publishing under a name replace
 touches nothing else in the folder.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -55,7 +56,8 @@ def publish_csv(
     written = rows.repartition(1) if single_file else rows
     written.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS)
-    return reader.csv(path, multiLine=multi_line, lineSep="\n")
+    # An empty field is null anyway; a null word that no value can be keeps "" an empty text.
+    return reader.csv(path, multiLine=multi_line, lineSep="\n", nullValue=uuid.uuid4().hex)
 
 
 def publish_to_catalog(

@@ -42,7 +42,7 @@ def current_enrolments(spark: SparkSession, inbox: str, output: str) -> DataFram
             partial(drain, keyless, output, "enrolment_quarantine", ["row_id"]),
         ],
     )
-    return table.read()
+    return table
 
 
 def quick_enrolments(spark: SparkSession, inbox: str, output: str, within_days: int = 7) -> DataFrame:
@@ -77,4 +77,4 @@ def quick_enrolments(spark: SparkSession, inbox: str, output: str, within_days:
         .where((enrolled_at >= signed_up_at) & (enrolled_at < deadline))
         .select(*keys, whole_seconds(enrolled_at - signed_up_at).alias("seconds_to_enrol"))
     )
-    return drain(matches, output, "quick_enrolments", keys, mode="append").read()
+    return drain(matches, output, "quick_enrolments", keys, mode="append")

@@ -23,10 +23,12 @@ def drain(
     name: str,
     keys: Sequence[str],
     mode: str = "update",
-    update: Update = KeyedTable.upsert,
-) -> KeyedTable:
-    """Apply all that a stream has available to the table `name`, batch by batch.
+    update: Update | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Apply all that a stream has available to the table `name`, and return the table.
 
+    Each batch is upserted as it is, unless `update` makes rows of another `schema` from it.
     Progress and state are kept beside the table, so the next call resumes where this one stopped.
     A batch that was stored just before a stop comes again, and is then skipped.
     """
@@ -38,7 +40,7 @@ def drain(
             # The batch still has to be computed, since that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
-            update(table, batch, number)
+            (update or KeyedTable.upsert)(table, batch, number)
 
     query = (
         stream.writeStream.outputMode(mode)
@@ -51,4 +53,7 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
-    return KeyedTable(stream.sparkSession, path, keys)
+    table = KeyedTable(stream.sparkSession, path, keys)
+    if table.last_batch() is None:
+        return stream.sparkSession.createDataFrame([], schema or stream.schema)
+    return table.read()

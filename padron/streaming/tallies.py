@@ -40,7 +40,7 @@ def daily_attendance(spark: SparkSession, inbox: str, output: str) -> DataFrame:
             F.coalesce(F.sum("minutes"), F.lit(0)).alias("minutes"),
         )
     )
-    return drain(figures, output, "daily_attendance", ["day"]).read()
+    return drain(figures, output, "daily_attendance", ["day"])
 
 
 def poll_results(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -57,4 +57,4 @@ def poll_results(spark: SparkSession, inbox: str, output: str) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count("*").alias("votes"))
     )
-    return with_share(drain(votes, output, "poll_results", keys).read(), keys[:2], "votes")
+    return with_share(drain(votes, output, "poll_results", keys), keys[:2], "votes")

@@ -15,6 +15,8 @@ from padron.sources.programme import MINGA
 from padron.storage import materialize
 from padron.streaming.runner import arrivals, drain
 
+_SCHEMA = "email string, started_at timestamp_ntz, ended_at timestamp_ntz, contacts bigint"
+
 
 def chat_visits(spark: SparkSession, inbox: str, output: str, gap_minutes: int = 30) -> DataFrame:
     """Keep in `chat_visits` each address's runs of contacts at most `gap_minutes` apart.
@@ -26,7 +28,8 @@ def chat_visits(spark: SparkSession, inbox: str, output: str, gap_minutes: int =
     contacts = read_columns(arrivals(spark, inbox, MINGA), MINGA, ["email", "event_time"])
     update = partial(_add_contacts, gap=timedelta(minutes=gap_minutes))
     keys = ["email", "started_at"]
-    return drain(contacts.dropna().distinct(), output, "chat_visits", keys, update=update).read()
+    new = contacts.dropna().distinct()
+    return drain(new, output, "chat_visits", keys, update=update, schema=_SCHEMA)
 
 
 def _add_contacts(table: KeyedTable, contacts: DataFrame, batch: int, gap: timedelta) -> None:

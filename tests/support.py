@@ -10,8 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from padron.plans.statements import statement_of
+from padron.plans.statements import over_shared_views, statement_of
 from padron.sources.programme import SOURCES
 
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
@@ -58,6 +59,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small table from space-separated column names and rows, with types inferred."""
+    table = pa.table(dict(zip(columns.split(), map(list, zip(*rows)))))
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def land(folder: Path, files: list[dict]) -> str:
     """Put rows like those of `export_files` into a landing folder."""
     folder.mkdir(exist_ok=True)
@@ -75,6 +82,11 @@ def database_of(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(folder: str, select: str) -> list[tuple]:
+    """The rows of a DuckDB query over the shared views."""
+    return database_of(folder).execute(over_shared_views(select)).fetchall()
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a multiset of plain tuples, with doubles cut to ten digits."""
 
@@ -98,7 +110,9 @@ def assert_matches_statement(job: Callable, result: DataFrame, folder: str) -> N
     database = database_of(folder)
     stated = database.sql(statement_of(job))
     assert result.columns == stated.columns
-    assert_same_rows(result, stated.fetchall())
+    expected = stated.fetchall()
+    assert expected, "an empty result would prove nothing"
+    assert_same_rows(result, expected)
 
 
 def plan_of(rows: DataFrame) -> str:
