@@ -77,6 +77,12 @@ def resolve_keys(
     ).drop("group")
 
 
+def individuals_of_members(rows: DataFrame, same_accounts: DataFrame | None = None) -> DataFrame:
+    """Each `member_id` with its `person_id` from `resolve_keys`."""
+    keys = resolve_keys(rows.where("member_id IS NOT NULL"), same_accounts)
+    return keys.select(untagged(F.col("key"), MEMBER_TAG).alias("member_id"), "person_id").dropna()
+
+
 def assign_individuals(
     rows: DataFrame, keys: DataFrame, spread_by: Sequence[str] = ("row_id",)
 ) -> DataFrame:

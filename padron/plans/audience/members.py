@@ -11,6 +11,7 @@ from padron.operators.groups import with_share
 from padron.operators.metrics import Median, aggregate_metrics
 from padron.operators.reshape import melt
 from padron.operators.segments import Segment, filter_segment
+from padron.plans.audience.reach import participation_by_segment
 from padron.plans.dates import REPORTING_DATE
 from padron.plans.people import PARTICIPATION, home_comuna, home_region, people, profiles
 from padron.sources.programme import REGISTRO
@@ -18,6 +19,7 @@ from padron.sources.tables import Tables
 
 AGE_BANDS = ((0, 17), (18, 29), (30, 44), (45, 59), (60, 110))
 LARGE_HOUSEHOLD = 5
+_DEMOGRAPHICS = ("genero", "fecha_nacimiento", "cuantas_personas_viven", "situacion_habitacional")
 
 # Consenting members of 2025 from three regions who enrolled in a workshop but never came.
 ENROLLED_BUT_ABSENT = Segment(
@@ -31,23 +33,22 @@ def demographic_profile(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Give the distributions of gender, age, household size and housing among registered people."""
-    fields = ("genero", "fecha_nacimiento", "cuantas_personas_viven", "situacion_habitacional")
-    age, household = completed_years("fecha_nacimiento", F.lit(as_of)), F.col(fields[2])
-    buckets = {
-        "genero": F.col("genero"),
-        "edad": F.coalesce(*(F.when(age.between(a, b), f"{a}-{b}") for a, b in AGE_BANDS)),
-        "hogar": F.when(household >= LARGE_HOUSEHOLD, f"{LARGE_HOUSEHOLD}+").when(
-            household > 0, household.cast("string")
-        ),
-        "situacion_habitacional": fold("situacion_habitacional"),
-    }
-    counts = (
-        melt(profiles(Tables(spark, data_dir), *fields), [], buckets, "dimension", "bucket")
-        .fillna({"bucket": NO_DATA})
-        .groupBy("dimension", "bucket")
-        .agg(F.count("*").alias("people"))
+    members = profiles(Tables(spark, data_dir), *_DEMOGRAPHICS)
+    counts = _by_demographic(members, [], as_of).groupBy("dimension", "bucket")
+    return with_share(counts.agg(F.count("*").alias("people")), ["dimension"], "people")
+
+
+def participation_by_demographic(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Show how far each bucket of `demographic_profile` takes part, to find groups left behind."""
+    tables, flags = Tables(spark, data_dir), list(PARTICIPATION.values())
+    members = profiles(tables, *_DEMOGRAPHICS).join(people(tables), "email")
+    return (
+        participation_by_segment(_by_demographic(members, flags, as_of), ["dimension", "bucket"])
+        .drop("registered")
+        .withColumn("attendance_rate", F.try_divide("attended", "people"))
     )
-    return with_share(counts, ["dimension"], "people")
 
 
 def registration_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +93,17 @@ def segment_contact_list(
         members = members.join(people(tables, list(flags)), "email", "left")
         members = members.fillna(False, list(flags.values()))
     return filter_segment(members, segment).select("email", *shown)
+
+
+def _by_demographic(members: DataFrame, keep: list[str], as_of: date) -> DataFrame:
+    """Each profile once per `dimension`, with the `bucket` that it falls into."""
+    age = completed_years("fecha_nacimiento", F.lit(as_of))
+    household = F.col("cuantas_personas_viven")
+    large = F.when(household >= LARGE_HOUSEHOLD, f"{LARGE_HOUSEHOLD}+")
+    buckets = {
+        "genero": F.col("genero"),
+        "edad": F.coalesce(*(F.when(age.between(a, b), f"{a}-{b}") for a, b in AGE_BANDS)),
+        "hogar": large.when(household > 0, household.cast("string")),
+        "situacion_habitacional": fold("situacion_habitacional"),
+    }
+    return melt(members, keep, buckets, "dimension", "bucket").fillna({"bucket": NO_DATA})

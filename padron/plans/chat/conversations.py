@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.text import clean, fold
@@ -19,12 +19,10 @@ SPEAKERS = ("Usuario", "Asistente")
 
 def transcript_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each current transcript into its messages, numbered from 1, continuation lines joined."""
-    # With a line break in front, the first piece is always what precedes the first message.
-    pieces = F.split(F.concat(F.lit("\n"), "transcript"), f"\n(?=(?:{'|'.join(SPEAKERS)}):)")
     return (
         Tables(spark, data_dir)
         .current(MINGA, "row_id", "transcript")
-        .select("row_id", F.posexplode(pieces).alias("turn", "text"))
+        .select("row_id", F.posexplode(split_transcript("transcript")).alias("turn", "text"))
         .where("turn > 0")
         .select(
             "row_id",
@@ -36,6 +34,11 @@ def transcript_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_transcript(transcript: Column | str) -> Column:
+    """Whatever precedes a transcript's first message, then each message with its label."""
+    return F.split(F.concat(F.lit("\n"), transcript), f"\n(?=(?:{'|'.join(SPEAKERS)}):)")
+
+
 def frequent_user_questions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """List each month's most asked questions, regardless of case, accents and question marks."""
     questions = F.split(fold(F.regexp_replace("preguntas_usuario", "[¿?]", "")), r" ?\| ?")

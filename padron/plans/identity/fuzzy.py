@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.text import fold, name_key
+from padron.operators import identity
 from padron.operators.similarity import fuzzy_match, similar_rows
-from padron.sources.programme import REGISTRO, ZOOM
+from padron.sources.programme import REGISTRO, TALLERES, ZOOM
 from padron.sources.tables import Tables
 from padron.storage import materialize, materialize_all
 
@@ -62,6 +63,17 @@ def duplicate_member_candidates(
     )
 
 
+def merged_member_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each member id its individual once confirmed duplicate accounts are merged as well.
+
+    A pair from `duplicate_member_candidates` is confirmed if it also shares a phone. Such pairs
+    are linked on top of the addresses and ids that `resolve_identities` follows.
+    """
+    rows = Tables(spark, data_dir).rows([REGISTRO, TALLERES], "member_id", "email")
+    confirmed = duplicate_member_candidates(spark, data_dir).where("same_phone")
+    return identity.individuals_of_members(rows, confirmed)
+
+
 def _split_name(names: DataFrame) -> DataFrame:
     """Set the last word apart. Names that share it are as far apart as the `rest` of them."""
     last_word = F.substring_index("name_key", " ", -1)

@@ -104,10 +104,8 @@ def identity_change_log(spark: SparkSession, data_dir: str, since: date = LAST_C
 
 
 def _person_ids(tables: Tables, name: str) -> DataFrame:
-    rows = tables.rows([REGISTRO, TALLERES], "member_id", "email").where("member_id IS NOT NULL")
-    member_id = identity.untagged(F.col("key"), identity.MEMBER_TAG)
-    keys = identity.resolve_keys(rows)
-    return keys.select(member_id.alias("member_id"), F.col("person_id").alias(name)).dropna()
+    rows = tables.rows([REGISTRO, TALLERES], "member_id", "email")
+    return identity.individuals_of_members(rows).withColumnRenamed("person_id", name)
 
 
 def _spanning(members: DataFrame, group: str, other: str, flag: str) -> DataFrame:

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.functions.times import whole_seconds
+from padron.functions.times import SECONDS_PER_DAY, whole_seconds
 from padron.operators.metrics import Median, aggregate_metrics
 from padron.operators.profiling import AlertLimits, monitor_quality, profile_loads
 from padron.operators.reshape import union_all
 from padron.operators.staging import clean_text
 from padron.operators.validation import duplicate_keys, orphans
+from padron.plans.chat.conversations import split_transcript
 from padron.sinks.files import publish
-from padron.sources.programme import REGISTRO, SOURCES, TALLERES
+from padron.sources.programme import MINGA, REGISTRO, SOURCES, TALLERES, ZOOM
 from padron.sources.tables import Tables
 from padron.storage import materialize, output_folder
 
-_SECONDS_PER_DAY = 86_400
-
 
 def load_quality_monitor(
     spark: SparkSession,
@@ -42,7 +41,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_days: int = 14)
     )
     counts = {
         "n_new": F.count("*"),
-        "n_late": F.count_if(delay > late_days * _SECONDS_PER_DAY),
+        "n_late": F.count_if(delay > late_days * SECONDS_PER_DAY),
         "n_future": F.count_if(delay < 0),
     }
     spread = {"median_delay": Median("delay"), "max_delay": F.max(delay)}
@@ -57,6 +56,34 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_days: int = 14)
     )
 
 
+def stated_figure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per load whether stated minutes and message counts agree with the rows' own contents.
+
+    Engagement figures add up the stated values. A stay's minutes are `wrong` if they are over one
+    off its entry and exit, a chat's messages if they differ from its transcript's. `excess` sums
+    stated minus measured over the wrong rows.
+    """
+    tables, load = Tables(spark, data_dir), ["source", "loaded_at"]
+    minutes = F.ceil(whole_seconds(F.col("hora_salida") - F.col("hora_entrada")) / 60)
+    stays = tables.rows(ZOOM, *load, "minutes", "hora_entrada", "hora_salida").select(
+        *load, (F.col("minutes") - minutes).alias("excess"), F.lit(1).alias("tolerance")
+    )
+    messages = F.array_size(split_transcript("transcript")) - 1
+    chats = tables.rows(MINGA, *load, "messages", "transcript").select(
+        *load, F.col("messages") - messages, F.lit(0)
+    )
+    wrong = F.abs("excess") > F.col("tolerance")
+    return (
+        stays.union(chats)
+        .groupBy(*load)
+        .agg(
+            F.count("excess").alias("checked"),
+            F.count_if(wrong).alias("wrong"),
+            F.sum(F.when(wrong, F.col("excess")).otherwise(0)).alias("excess"),
+        )
+    )
+
+
 def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report repeated record keys, and members, workshops and addresses that lead nowhere."""
     tables = Tables(spark, data_dir)

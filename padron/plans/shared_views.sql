@@ -171,6 +171,29 @@ people AS (
     )
     LEFT JOIN profiles USING (email)
 ),
+demographics AS (
+    SELECT enrolled, chatted, attended, genero,
+        CASE
+            WHEN years_old BETWEEN 0 AND 17 THEN '0-17'
+            WHEN years_old BETWEEN 18 AND 29 THEN '18-29'
+            WHEN years_old BETWEEN 30 AND 44 THEN '30-44'
+            WHEN years_old BETWEEN 45 AND 59 THEN '45-59'
+            WHEN years_old BETWEEN 60 AND 110 THEN '60-110'
+            ELSE 'sin_dato'
+        END AS edad,
+        CASE
+            WHEN cuantas_personas_viven >= 5 THEN '5+'
+            WHEN cuantas_personas_viven >= 1 THEN cuantas_personas_viven::VARCHAR
+            ELSE 'sin_dato'
+        END AS hogar,
+        coalesce(FOLD[situacion_habitacional], 'sin_dato') AS situacion_habitacional
+    FROM (
+        SELECT *,
+            2026 - year(fecha_nacimiento) - (dayofyear(fecha_nacimiento) > 1)::INTEGER AS years_old
+        FROM people
+        WHERE registered
+    )
+),
 placed_activities AS (
     SELECT a.*,
         coalesce(p.home_region, 'sin_region') AS home_region,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.functions.text import fold, fold_or
-from padron.functions.times import period_start, whole_seconds
+from padron.functions.times import SECONDS_PER_DAY, period_start, whole_seconds
 from padron.operators.affinity import similar_audiences
 from padron.operators.groups import top_k
 from padron.operators.joins import dimension_join, skew_join
@@ -110,6 +110,30 @@ def enrolment_region_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enrolment_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how forms move from one status to another between loads, and how long that takes.
+
+    `median_days` runs from the first load that showed a status to the first that showed the next.
+    A form is reduced to its newest row per load before its loads are ordered.
+    """
+    form = TALLERES.record_key
+    by_load = Window.partitionBy(form).orderBy("loaded_at")
+    waited = whole_seconds(F.col("loaded_at") - F.lag("loaded_at").over(by_load))
+    changes = (
+        Tables(spark, data_dir)
+        .rows(TALLERES, form, "loaded_at", "row_id", "formulario_status")
+        .where(F.isnotnull(form))
+        .groupBy(form, "loaded_at")
+        .agg(F.max_by(fold_or("formulario_status"), "row_id").alias("new_status"))
+        .withColumn("old_status", F.lag("new_status").over(by_load))
+        .where("old_status IS DISTINCT FROM new_status")
+        .select("old_status", "new_status", (waited / SECONDS_PER_DAY).alias("days"))
+        .where("old_status IS NOT NULL")
+    )
+    metrics = {"changes": F.count("*"), "median_days": Median("days")}
+    return aggregate_metrics(materialize(changes), ["old_status", "new_status"], metrics)
+
+
 def first_sessions(tables: Tables) -> DataFrame:
     """Each workshop that has a session, with the `first_start` of one."""
     return tables.sessions().groupBy("taller_entry_id").agg(F.min("start").alias("first_start"))
