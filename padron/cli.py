@@ -40,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if convert := _converter(parameter.annotation):
@@ -84,4 +86,6 @@ def _add_argument(
         command.add_argument(parameter.name, type=convert)
     else:
         flag = f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+        command.add_argument(
+            flag, type=convert, default=parameter.default, help="default: %(default)s"
+        )

@@ -19,6 +19,11 @@ def midnight(day: date | Column) -> Column:
     return F.lit(day.isoformat() if isinstance(day, date) else day).cast("timestamp_ntz")
 
 
+def falls_in(time: Column, first_day: date, day_after_last: date) -> Column:
+    """Whether a time lies in a span of whole days."""
+    return (time >= midnight(first_day)) & (time < midnight(day_after_last))
+
+
 def duration(length: timedelta) -> Column:
     """A constant that can be added to a time."""
     return F.expr(f"INTERVAL {length.total_seconds():f} SECOND")

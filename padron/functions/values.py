@@ -25,7 +25,7 @@ _ADDRESS = rf"([^@{BLANKS}]+@[^@{BLANKS}][^@.{BLANKS}]*\.[^@{BLANKS}]+)"
 
 
 def read_time(raw: Column) -> Column:
-    """A wall-clock time of 1900 to 2099: '2024-03-05' or '5/3/2024', then optionally 'H:mm[:ss]'."""
+    """A wall-clock time of 1900 to 2099: '2024-03-05' or '5/3/2024', then maybe 'H:mm[:ss]'."""
     # One pass rewrites both notations as ISO. Any other text leaves only the separators.
     iso = F.regexp_replace(raw, rf"(?s){_padded(_TIME)}|^.*", "$1$6-$2$5-$3$4 $7")
     return F.nullif(iso, F.lit("-- ")).try_cast("timestamp_ntz")

@@ -51,9 +51,12 @@ def learn_and_score(rows: DataFrame, n_classes: int, model_path: str) -> DataFra
     seen = dict(examples.groupBy("target").sum("count").collect())
     if len(seen) < 2:
         total = sum(seen.values()) + n_classes
-        return rows.withColumn("chances", F.lit([(seen.get(c, 0) + 1) / total for c in range(n_classes)]))
+        shares = [(seen.get(target, 0) + 1) / total for target in range(n_classes)]
+        return rows.withColumn("chances", F.lit(shares))
 
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_TRAITS, binary=True)
+    hasher = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=_HASHED_TRAITS, binary=True
+    )
     # A fixed prior on the weights, which counts for less the more examples there are.
     regression = LogisticRegression(
         labelCol="target",
@@ -68,7 +71,7 @@ def learn_and_score(rows: DataFrame, n_classes: int, model_path: str) -> DataFra
 
 
 def area_under_roc(rows: DataFrame, outcome: str, risk: str) -> DataFrame:
-    """One row with `n_rows` and the `auc` of a risk between 0 and 1, told apart to four decimals."""
+    """One row with `n_rows` and the `auc` of a risk from 0 to 1, taken to four decimals."""
     steps = rows.groupBy(F.floor(F.col(risk) * _RISK_STEPS).alias("step")).agg(
         F.count_if(outcome).cast("double").alias("positives"),
         F.count_if(~F.col(outcome)).cast("double").alias("negatives"),

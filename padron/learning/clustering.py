@@ -10,5 +10,6 @@ from padron.session import run_together
 
 def best_k_means(points: DataFrame, k: int, starts: int = 3, **settings) -> KMeansModel:
     """Fit to the `features` column from several seeds at once and keep the tightest clustering."""
-    fits = [partial(KMeans(k=k, seed=seed, tol=1e-3, **settings).fit, points) for seed in range(starts)]
-    return min(run_together(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    attempts = [KMeans(k=k, seed=seed, tol=1e-3, **settings) for seed in range(starts)]
+    models = run_together(points.sparkSession, [partial(each.fit, points) for each in attempts])
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -39,6 +39,7 @@ def agreement_levels(left: Column, right: Column) -> dict[str, Column]:
 
     surnames = left["surnames"], right["surnames"]
     first_surname_agrees = _is_typo(*map(first_word, surnames))
+    both_have_two = surnames[0].contains(" ") & surnames[1].contains(" ")
     dates = left["birth_date"], right["birth_date"]
     parts_agreeing = sum(
         (part(dates[0]) == part(dates[1])).cast("int") for part in (F.year, F.month, F.dayofmonth)
@@ -48,7 +49,7 @@ def agreement_levels(left: Column, right: Column) -> dict[str, Column]:
         "surnames": level(
             "surnames",
             typo=_is_typo(*surnames),
-            shortened=first_surname_agrees & ~(surnames[0].contains(" ") & surnames[1].contains(" ")),
+            shortened=first_surname_agrees & ~both_have_two,
             first_only=first_surname_agrees,
         ),
         "birth_date": level("birth_date", typo=parts_agreeing == 2),

@@ -43,7 +43,8 @@ def probabilistic_member_linkage(
     Pairs are considered if their names are similar and they share a birth date, phone, address
     or district. Writes the learned `linkage_weights`.
     """
-    accounts = materialize(merge_fields(personal_details(Tables(spark, data_dir)), "member_id", DETAILS))
+    registrations = personal_details(Tables(spark, data_dir))
+    accounts = materialize(merge_fields(registrations, "member_id", DETAILS))
     n_accounts = accounts.count()
     candidates, by_chance = run_together(
         spark,

@@ -24,7 +24,7 @@ def learned_record_matcher(
     others are 'open'. Writes `record_matcher/` with the `model`, `scores` and `quality`.
     """
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output)}/record_matcher"
-    details = materialize(personal_details(tables).select("row_id", F.struct(*DETAILS).alias("all")))
+    details = materialize(personal_details(tables).select("row_id", F.struct(*DETAILS)))
     pairs = tables.table("match_reviews")
     for side in ("left", "right"):
         row_id = f"{side}_row_id"

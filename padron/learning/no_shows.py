@@ -54,14 +54,18 @@ def learned_no_show_risk(
         overlap_seconds(connected, ["email"], tables.sessions(), [_WORKSHOP]),
     )
     rows = skew_join(skew_join(scheduled, history, ["email", "day"]), present, ["email", _WORKSHOP])
+    split = F.when(F.col("first_start") < midnight(train_before), "train").otherwise("test")
     examples = rows.select(
         "row_id",
-        F.when(F.col("first_start") < midnight(train_before), "train").otherwise("test").alias("split"),
+        split.alias("split"),
         F.isnull("seconds").cast("int").alias("target"),
         _traits().alias("traits"),
     )
     scored = learn_and_score(materialize(examples), 2, f"{folder}/model").select(
-        "row_id", "split", (F.col("target") == 1).alias("no_show"), F.col("chances")[1].alias("risk")
+        "row_id",
+        "split",
+        (F.col("target") == 1).alias("no_show"),
+        F.col("chances")[1].alias("risk"),
     )
     scores = publish(scored, folder, "scores")
     report_quality(area_under_roc(scores.where("split = 'test'"), "no_show", "risk"), folder)
@@ -69,7 +73,7 @@ def learned_no_show_risk(
 
 
 def _history(asked: DataFrame, forms: DataFrame, stays: DataFrame) -> DataFrame:
-    """For each asked (`email`, `day`): on how many days up to it the person enrolled and attended."""
+    """Per asked `email` and `day`: on how many days up to it the person enrolled and attended."""
     day = F.to_date("event_time").alias("day")
     # A person has at most one row per calendar day by the time they are ordered.
     so_far = Window.partitionBy("email").orderBy("day")

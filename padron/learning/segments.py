@@ -71,5 +71,6 @@ def _segment(people: DataFrame, k: int) -> DataFrame:
 
     # Most people share their four figures with many others, so the fit runs on weighted points.
     distinct = people.groupBy(*FIGURES).count().sortWithinPartitions(*FIGURES)
-    model = best_k_means(as_points(materialize(distinct)), k, weightCol="count")
-    return model.transform(as_points(people)).select(*people.columns, F.col("prediction").alias("segment"))
+    points = as_points(materialize(distinct))
+    model = best_k_means(points, k, weightCol="count", predictionCol="segment")
+    return model.transform(as_points(people)).select(*people.columns, "segment")

@@ -66,7 +66,9 @@ def learned_subsidy_suggestion(
     )
     scores = publish(scored, folder, "scores")
     accuracy = F.avg((F.col("suggested") == label).cast("int")).alias("accuracy")
-    report_quality(scores.where("split = 'test'").agg(F.count("*").alias("n_rows"), accuracy), folder)
+    report_quality(
+        scores.where("split = 'test'").agg(F.count("*").alias("n_rows"), accuracy), folder
+    )
     return scores
 
 

@@ -1,5 +1,6 @@
 """Discovering what people talk about with the chatbot."""
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,10 +65,7 @@ def _tag(chats: DataFrame, k: int, model_path: str) -> DataFrame:
     clusters = best_k_means(points.where(has_words), k)
     PipelineModel([*weighting.stages, clusters]).write().overwrite().save(model_path)
 
-    terms = [
-        " ".join(vocabulary[word] for word in (-centre).argsort()[:_TERMS_PER_TOPIC] if centre[word])
-        for centre in clusters.clusterCenters()
-    ]
+    terms = [_heaviest_words(centre, vocabulary) for centre in clusters.clusterCenters()]
     topic = F.when(has_words, F.col("prediction"))
     return clusters.transform(points).select(
         "row_id", "month", topic.alias("topic"), F.get(F.lit(terms), topic).alias("terms")
@@ -87,5 +85,10 @@ def _telling_words(chats: DataFrame) -> list[str]:
     return [row.word for row in usage.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
 
 
+def _heaviest_words(centre: np.ndarray, vocabulary: list[str]) -> str:
+    heaviest = (-centre).argsort()[:_TERMS_PER_TOPIC]
+    return " ".join(vocabulary[word] for word in heaviest if centre[word])
+
+
 def _words(text: Column) -> Column:
     return F.split(F.coalesce(name_key(text), F.lit("")), " ")

@@ -27,8 +27,8 @@ def similar_audiences(
     """
     memberships = materialize(memberships)
     baskets = materialize(small_groups(memberships, ["person"], "item", few_items))
-    wide = skew_join(memberships, baskets.where("values IS NULL"), ["person"], "left_semi", ["item"])
-    wide = materialize(wide)
+    wide_ranging = baskets.where("values IS NULL")
+    wide = materialize(skew_join(memberships, wide_ranging, ["person"], "left_semi", ["item"]))
     items = materialize(_describe_items(memberships, wide))
 
     # One of the k + 1 may be the item itself.
@@ -39,9 +39,8 @@ def similar_audiences(
         .join(_as_other(leaders), "other_class")
         .select("item", "other", F.lit(0).alias("shared"))
     )
-    through_baskets = (
-        baskets.select("values", F.explode("values").alias("item"))
-        .select("item", F.explode("values").alias("other"), F.lit(1).alias("shared"))
+    through_baskets = baskets.withColumn("item", F.explode("values")).select(
+        "item", F.explode("values").alias("other"), F.lit(1).alias("shared")
     )
     shared = F.col("shared")
     scored = (
@@ -62,7 +61,7 @@ def similar_audiences(
 
 
 def _describe_items(memberships: DataFrame, wide: DataFrame) -> DataFrame:
-    """Each item's audience `size`, and as its `class` a 128-bit digest of its wide-ranging people."""
+    """Each item's audience `size` and `class`, a 128-bit digest of its wide-ranging people."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "person")) for seed in (1, 2)]
     classes = wide.groupBy("item").agg(F.array(*halves).alias("class"))
     return memberships.groupBy("item").agg(F.count("*").alias("size")).join(classes, "item", "left")

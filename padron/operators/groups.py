@@ -47,7 +47,9 @@ def with_group_totals(
     return skew_join(rows, per_group, keys, "left", spread_by)
 
 
-def with_share(counts: DataFrame, within: Sequence[str], value: str, name: str = "share") -> DataFrame:
+def with_share(
+    counts: DataFrame, within: Sequence[str], value: str, name: str = "share"
+) -> DataFrame:
     """Add each row's `value` as a share of its group's sum."""
     totalled = with_group_totals(counts, within, counts.columns, _total=F.sum(value))
     return totalled.select(*counts.columns, F.try_divide(value, "_total").alias(name))

@@ -87,7 +87,8 @@ def assign_individuals(
     rows: DataFrame, keys: DataFrame, spread_by: Sequence[str] = ("row_id",)
 ) -> DataFrame:
     """Add the columns of `resolve_keys` to each row; null for rows that belong to nobody."""
-    return skew_join(rows.withColumn("key", main_key()), keys, ["key"], "left", spread_by).drop("key")
+    keyed = rows.withColumn("key", main_key())
+    return skew_join(keyed, keys, ["key"], "left", spread_by).drop("key")
 
 
 def cluster_accounts(clues: DataFrame, most_accounts: int = MOST_ACCOUNTS) -> DataFrame:

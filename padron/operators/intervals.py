@@ -73,14 +73,15 @@ def peak_concurrency(intervals: DataFrame, slots: DataFrame, slot_id: str) -> Da
     )
     levels = accumulate(changes, [], "instant", F.col("day"), F.sum, ["opened", "closed"])
     open_now = F.col("running_opened") - F.col("running_closed")
-    busiest = F.min(F.struct((-open_now).alias("fewest"), instant))
+    first_seen_now = F.when(instant == start, open_now).otherwise(F.col("opened"))
+    busiest = F.min(F.struct((-open_now).alias("rank"), instant))
     slot_days = slots.select(slot_id, "start", "end", F.explode(_days()).alias("day"))
     return (
         dimension_join(levels, slot_days, ["day"], "inner", spread_by=["instant"])
         .where((instant >= start) & (instant < end))
         .groupBy(slot_id)
         .agg(
-            F.sum(F.when(instant == start, open_now).otherwise(F.col("opened"))).alias("overlapping"),
+            F.sum(first_seen_now).alias("overlapping"),
             F.max(open_now).alias("peak"),
             F.when(F.max(open_now) > 0, busiest["instant"]).alias("peak_at"),
         )
@@ -123,6 +124,10 @@ def _merge_sorted(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
         pieces.withColumn("_after_gap", F.col("start") > reached)
         .withColumn("_stretch", gaps)
         .groupBy(*group, "_stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("merged").alias("merged"))
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("merged").alias("merged"),
+        )
         .drop("_stretch")
     )

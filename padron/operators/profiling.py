@@ -30,7 +30,8 @@ def profile_columns(raw: DataFrame, source: Source) -> DataFrame:
     Values are counted first, so each distinct one is parsed and measured only once.
     """
     value, n = F.col("value"), F.col("n")
-    counts = _cells(raw, source.columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    cells = _cells(raw, source.columns)
+    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     every_column = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(source.columns)).alias("column_name"), F.lit(0).alias("n")
     )
@@ -48,7 +49,7 @@ def profile_columns(raw: DataFrame, source: Source) -> DataFrame:
 
 
 def estimate_cardinality(raw: DataFrame, source: Source) -> DataFrame:
-    """Per export column: `n_filled` and a `distinct_estimate`, in one scan that shuffles no values."""
+    """Per export column: `n_filled` and a `distinct_estimate`, without shuffling any value."""
     figures = []
     for name in source.columns:
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_PRECISION))
@@ -85,9 +86,8 @@ def monitor_quality(history: DataFrame, limits: AlertLimits = AlertLimits()) ->
     history = history.withColumns(
         {"previous_rows": F.lag("n_rows").over(by_load), "was_null": F.lag("n_null").over(by_load)}
     )
-    rows, nulls, old_rows, old_nulls = (
-        F.col(name).cast("decimal(18,0)") for name in ("n_rows", "n_null", "previous_rows", "was_null")
-    )
+    counts = ("n_rows", "n_null", "previous_rows", "was_null")
+    rows, nulls, old_rows, old_nulls = (F.col(name).cast("decimal(18,0)") for name in counts)
 
     def excess(numerator: Column, denominator: Column, limit: Fraction) -> Column:
         return F.coalesce(numerator * limit.denominator - denominator * limit.numerator, F.lit(0))

@@ -12,7 +12,9 @@ from padron.operators.reshape import computed_once, header_code
 from padron.sources.spec import Source
 
 
-def apply_schema_mapping(rows: DataFrame, source: Source, required: Sequence[str] = ()) -> DataFrame:
+def apply_schema_mapping(
+    rows: DataFrame, source: Source, required: Sequence[str] = ()
+) -> DataFrame:
     """Give declared names to a table that still has its export headers.
 
     The first of a repeated header counts, unknown headers go into snake case, and a declared
@@ -39,7 +41,9 @@ def require_columns(raw: DataFrame, source: Source) -> None:
         raise ValueError(f"{source.name} lacks the columns {absent}")
 
 
-def clean_text(rows: DataFrame, columns: Sequence[str], null_words: Sequence[str] = ()) -> DataFrame:
+def clean_text(
+    rows: DataFrame, columns: Sequence[str], null_words: Sequence[str] = ()
+) -> DataFrame:
     """Clean text columns without typing them. `null_words`, given in lower case, become null."""
     rows = rows.withColumns({name: _clean(name) for name in columns})
     if not null_words:

@@ -38,7 +38,7 @@ def fill_periods(
 def activity_trend(
     activity: DataFrame, person: str, by: Sequence[str], grain: str, mean_periods: int = 3
 ) -> DataFrame:
-    """Per group and period: events, active and new people, change, running total and moving mean."""
+    """Per group and period: events, active and new people, change, running total, moving mean."""
     first_period = F.min(grain).over(Window.partitionBy(*by, person))
     counts = (
         activity.groupBy(*by, person, period_start("event_time", grain).alias(grain))
@@ -79,7 +79,7 @@ def cohort_retention(activity: DataFrame, person: str) -> DataFrame:
 
 
 def lifecycle_states(activity: DataFrame, person: str) -> DataFrame:
-    """Per month: active people, split into newcomers, retained and returned, and those who lapsed."""
+    """Per month: active people, split into newcomers, retained and returned, and the lapsed."""
     previous = F.lag("month").over(Window.partitionBy(person).orderBy("month"))
     counts = (
         _active_periods(activity, person, "month")

@@ -53,11 +53,11 @@ def participation_by_demographic(
 
 def registration_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sign-up channels, month by month, by how many finish the second step and how fast."""
-    columns = ("event_time", "proveedor_registro", "registro_completo", "paso2_completo", "fecha_paso2")
+    columns = ("proveedor_registro", "registro_completo", "paso2_completo", "fecha_paso2")
     seconds = whole_seconds(F.col("fecha_paso2") - F.col("event_time"))
     accounts = (
         Tables(spark, data_dir)
-        .activities(REGISTRO, *columns)
+        .activities(REGISTRO, "event_time", *columns)
         .withColumns(
             {
                 "month": period_start("event_time", "month"),

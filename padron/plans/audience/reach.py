@@ -21,7 +21,7 @@ from padron.sources.tables import Tables
 
 
 def participation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per home region the people, and those who registered, enrolled, chatted and attended."""
+    """Count people per home region, and those who registered, enrolled, chatted and attended."""
     tables = Tables(spark, data_dir)
     return participation_by_segment(with_profile(people(tables), tables, "region"), [home_region()])
 

@@ -18,7 +18,7 @@ SPEAKERS = ("Usuario", "Asistente")
 
 
 def transcript_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each current transcript into its messages, numbered from 1, continuation lines joined."""
+    """Split each current transcript into numbered messages, with continuation lines joined."""
     return (
         Tables(spark, data_dir)
         .current(MINGA, "row_id", "transcript")
@@ -58,7 +58,7 @@ def frequent_user_questions(spark: SparkSession, data_dir: str, k: int = 20) ->
 def chat_to_enrolment_attribution(
     spark: SparkSession, data_dir: str, within_days: int = 7
 ) -> DataFrame:
-    """Credit each enrolment to the same person's last conversation in the days before it, if any."""
+    """Credit each enrolment to the same person's last conversation shortly before it, if any."""
     tables, columns = Tables(spark, data_dir), ("email", "event_time", "row_id")
     enrolments = materialize(tables.activities(TALLERES, *columns).where("email IS NOT NULL"))
     chats = tables.activities(MINGA, *columns, "subsidio_recomendado")

@@ -29,7 +29,7 @@ def lifecycle_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the people active in the last 1, 7 and 30 days; `stickiness` is the first over the last."""
+    """Track the people active in the last 1, 7 and 30 days; `stickiness` is daily over monthly."""
     actives = trends.rolling_actives(_moments(spark, data_dir), "email", spans=(1, 7, 30))
     return actives.withColumn("stickiness", F.try_divide("active_1d", "active_30d"))
 
@@ -61,14 +61,15 @@ def participation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _moments(spark: SparkSession, data_dir: str, sources: Sources = SOURCES) -> DataFrame:
     """When each address was active. A moment may be listed more than once."""
-    activities = Tables(spark, data_dir).activities(sources, "email", "event_time", keep_copies=True)
-    return activities.where("email IS NOT NULL")
+    tables = Tables(spark, data_dir)
+    return tables.activities(sources, "email", "event_time", keep_copies=True).dropna()
 
 
 def _next_step(funnel: DataFrame, moments: DataFrame, after: str, step: str) -> DataFrame:
     """Add the time of each person's first moment at or after their previous step."""
+    so_far = funnel.select("email", after).dropna()
     reached = (
-        skew_join(moments, funnel.select("email", after).dropna(), ["email"], "inner", ["event_time"])
+        skew_join(moments, so_far, ["email"], "inner", ["event_time"])
         .where(F.col("event_time") >= F.col(after))
         .groupBy("email")
         .agg(F.min("event_time").alias(step))

@@ -32,7 +32,7 @@ def measure_engagement(activity: DataFrame, person: str, as_of: date) -> DataFra
         .groupBy(person)
         .agg(
             F.count("*").alias("interactions"),
-            # Sets of days and sources are small however busy a person is, and merge before the shuffle.
+            # The calendar and the list of sources bound these sets, however busy a person is.
             F.size(F.collect_set(F.to_date("event_time"))).cast("bigint").alias("active_days"),
             F.size(F.collect_set("source")).cast("bigint").alias("sources_used"),
             F.min("event_time").alias("first_seen"),

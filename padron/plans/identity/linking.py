@@ -42,7 +42,7 @@ def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find addresses and phones that several accounts share; `deny` marks those too common to link."""
+    """Find addresses and phones that accounts share; `deny` marks those too common to link by."""
     rows = Tables(spark, data_dir).rows([REGISTRO, TALLERES], "member_id", "email", "phone")
     return (
         rows.unpivot("member_id", ["email", "phone"], "kind", "value")

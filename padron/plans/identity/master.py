@@ -31,7 +31,8 @@ def consolidate_master(spark: SparkSession, data_dir: str, output: str | None =
     def publish_map() -> None:
         assigned = identity.assign_individuals(rows, keys).select("source", "row_id", "person_id")
         unassigned = publish(assigned, folder, "identity_map").where("person_id IS NULL")
-        publish(unassigned.groupBy("source").agg(F.count("*").alias("n_rows")), folder, "unassigned")
+        counts = unassigned.groupBy("source").agg(F.count("*").alias("n_rows"))
+        publish(counts, folder, "unassigned")
 
     master = build_master(
         keys,

@@ -52,14 +52,14 @@ def profile_history(spark: SparkSession, data_dir: str, output: str | None = Non
     Writes `profile_history`. A member is reduced to one state per load before being ordered.
     """
     tracked = ["email", "region", "comuna", "genero"]
-    state = F.struct("email", fold("region").alias("region"), fold("comuna").alias("comuna"), "genero")
     by_load = Window.partitionBy("member_id").orderBy("loaded_at")
     periods = (
         Tables(spark, data_dir)
         .rows(REGISTRO, "member_id", *LOAD_ORDER, *tracked)
         .where("member_id IS NOT NULL")
+        .withColumns({"region": fold("region"), "comuna": fold("comuna")})
         .groupBy("member_id", "loaded_at")
-        .agg(F.max_by(state, "row_id").alias("state"))
+        .agg(F.max_by(F.struct(*tracked), "row_id").alias("state"))
         .withColumn("unchanged", F.col("state").eqNullSafe(F.lag("state").over(by_load)))
         .where("NOT unchanged")
         .select(

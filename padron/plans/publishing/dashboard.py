@@ -24,15 +24,18 @@ def dashboard_cube(spark: SparkSession, data_dir: str, output: str | None = None
     two. Distinct counting is needed only across source and month: 4 subsets instead of 16.
     """
     tables = Tables(spark, data_dir)
-    activities = tables.activities(SOURCES, "source", "email", "event_time")
-    per_person = metric_cube(
-        activities.withColumn("month", month_label("event_time")),
-        ["source", "month"],
-        {"activities": F.count("*")},
-        per=["email"],
+    per_person = (
+        tables.activities(SOURCES, "source", "email", "event_time")
+        .groupBy("email", "source", month_label("event_time").alias("month"))
+        .agg(F.count("*").alias("activities"))
     )
+    # The join leaves each person's rows together, so their subtotals need no further shuffle.
     per_profile = (
         with_profile(per_person, tables, "region", "genero")
+        .withColumn("source", F.explode(F.array("source", F.lit(ALL))))
+        .withColumn("month", F.explode(F.array("month", F.lit(ALL))))
+        .groupBy("email", "source", "month", "region", "genero")
+        .agg(F.sum("activities").alias("activities"))
         .groupBy("source", "month", "region", "genero")
         .agg(F.sum("activities").alias("activities"), F.count("email").alias("people"))
         .withColumn("region", home_region())
@@ -52,7 +55,10 @@ def approx_reach_rollup(spark: SparkSession, data_dir: str, output: str | None =
         .rows(SOURCES, "source", "email", "event_time", "waiting")
         .where("email IS NOT NULL AND event_time IS NOT NULL AND NOT waiting")
         .groupBy("source", month_label("event_time").alias("month"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("email", SKETCH_PRECISION).alias("sketch"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_agg("email", SKETCH_PRECISION).alias("sketch"),
+        )
     )
     return roll_up_reach(publish(sketches, output_folder(spark, output), "reach_sketches"))
 
@@ -65,7 +71,8 @@ def roll_up_reach(sketches: DataFrame) -> DataFrame:
         "people": F.hll_sketch_estimate(F.hll_union_agg("sketch")),
     }
     by_period = sketches.withColumn("period", F.explode(periods))
-    return metric_cube(by_period, ["source"], figures, per=["period"]).select("source", "period", *figures)
+    reach = metric_cube(by_period, ["source"], figures, per=["period"])
+    return reach.select("source", "period", *figures)
 
 
 def monthly_report(
@@ -86,7 +93,7 @@ def monthly_report(
 
 
 def period_report(figures: DataFrame, month: date) -> DataFrame:
-    """Set a month's (`month`, `metric`, `segment`, `value`) figures against the previous month's."""
+    """Set a month's `value` per `metric` and `segment` against that of the previous `month`."""
 
     def value_in(period: date) -> Column:
         return F.sum(F.when(F.col("month") == period, F.col("value")).otherwise(0))
@@ -103,11 +110,10 @@ def period_report(figures: DataFrame, month: date) -> DataFrame:
 
 def _monthly_figures(tables: Tables, first: date, last: date) -> DataFrame:
     names = [source.name for source in SOURCES]
+    following = (last + timedelta(days=31)).replace(day=1)
     per_person = (
-        tables.activities(SOURCES, "source", "email", "event_time")
-        .withColumn("month", period_start("event_time", "month"))
-        .where(F.col("month").between(first, last))
-        .groupBy("email", "month")
+        tables.activities(SOURCES, "source", "email", "event_time", during=(first, following))
+        .groupBy("email", period_start("event_time", "month").alias("month"))
         .agg(*(F.count_if(F.col("source") == name).alias(name) for name in names))
     )
     metrics = {name: F.sum(name) for name in names} | {"active_people": F.count("email")}

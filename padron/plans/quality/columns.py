@@ -34,7 +34,8 @@ def unreadable_value_report(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return (
         top_k(counts, [F.desc("n_rows"), "value"], k, per=column)
         .join(totals, column)
-        .select(*column, "position", "value", "n_rows", F.try_divide("n_rows", "failures").alias("share"))
+        .withColumn("share", F.try_divide("n_rows", "failures"))
+        .select(*column, "position", "value", "n_rows", "share")
     )
 
 

@@ -65,9 +65,8 @@ def place_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, place = Tables(spark, data_dir), ["comuna", "region"]
     # An empty region stands for none, so that it can be joined on.
-    typed = materialize(
-        tables.raw(REGISTRO).select("row_id", fold("comuna").alias("comuna"), fold_or("region", "").alias("region"))
-    )
+    folded = {"comuna": fold("comuna"), "region": fold_or("region", "")}
+    typed = materialize(tables.raw(REGISTRO).withColumns(folded).select("row_id", *place))
     official = tables.table("comunas").select(
         "comuna_id", fold("comuna").alias("comuna"), fold("region").alias("official_region")
     )

@@ -19,6 +19,8 @@ from padron.storage import materialize, output_folder
 ADMITTED_BEFORE = timedelta(seconds=60)
 ADMITTED_AFTER = timedelta(seconds=300)
 
+_IS_CONNECTION = "NOT waiting AND start < end"
+
 
 def attendance_integration(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -50,7 +52,7 @@ def workshop_participation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attendance_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each person's time in meetings without counting reconnections or second devices twice."""
+    """Total each person's time in meetings, counting reconnections and second devices once."""
     named = connections(Tables(spark, data_dir)).where("email IS NOT NULL")
     length = F.col("end") - F.col("start")
     return (
@@ -76,7 +78,7 @@ def waiting_room_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day how long people wait in the waiting room and how many are then let in."""
     stays = materialize(_stays(Tables(spark, data_dir)).where("email IS NOT NULL AND start <= end"))
     waits = stays.where("waiting").withColumn("time", F.col("end") + duration(ADMITTED_AFTER))
-    entries = stays.where("NOT waiting AND start < end").select("email", F.col("start").alias("time"))
+    entries = stays.where(_IS_CONNECTION).select("email", F.col("start").alias("time"))
     outcomes = as_of_join(
         waits, entries, ["email"], "time", "entry", ADMITTED_BEFORE + ADMITTED_AFTER
     ).select(
@@ -102,7 +104,9 @@ def match_attendance(booked: DataFrame, connected: DataFrame, sessions: DataFram
     present = overlap_seconds(connected.where("email IS NOT NULL"), ["email"], sessions, workshop)
     booked = dimension_join(booked, sessions.select(*workshop), workshop, "left_semi", ["email"])
     status = (
-        F.when(F.isnull("booked"), "walk_in").when(F.isnull("seconds"), "no_show").otherwise("attended")
+        F.when(F.isnull("booked"), "walk_in")
+        .when(F.isnull("seconds"), "no_show")
+        .otherwise("attended")
     )
     return (
         booked.withColumn("booked", F.lit(True))
@@ -123,7 +127,7 @@ def bookings(tables: Tables) -> DataFrame:
 
 def connections(tables: Tables, keep_copies: bool = False) -> DataFrame:
     """The stays outside the waiting room whose `start` is before their `end`."""
-    return _stays(tables, keep_copies).where("NOT waiting AND start < end").drop("waiting")
+    return _stays(tables, keep_copies).where(_IS_CONNECTION).drop("waiting")
 
 
 def _stays(tables: Tables, keep_copies: bool = False) -> DataFrame:

@@ -106,7 +106,9 @@ def enrolment_region_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("enrolments > 0")
         .fillna(NO_REGION, ["region_then", "region_now"])
         .groupBy("region_then", "region_now")
-        .agg(F.sum("enrolments").alias("enrolments"), F.count_distinct("member_id").alias("members"))
+        .agg(
+            F.sum("enrolments").alias("enrolments"), F.count_distinct("member_id").alias("members")
+        )
     )
 
 

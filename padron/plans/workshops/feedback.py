@@ -33,11 +33,12 @@ def answer_distribution(
 
     Many forms are filled in alike, so each distinct text is unpacked once and carries its count.
     """
-    pairs = F.transform(
-        read_pairs(packed, between, within),
-        lambda pair: F.struct(*(fold_or(pair[part]).alias(part) for part in ("question", "answer"))),
-    )
-    first_in_form = F.array_position("pairs", F.col("pair")) == F.col("index") + 1
+
+    def folded(pair: Column) -> Column:
+        return F.struct(*(fold_or(pair[part]).alias(part) for part in ("question", "answer")))
+
+    pairs = F.sort_array(F.transform(read_pairs(packed, between, within), folded))
+    first_in_form = ~F.col("pair").eqNullSafe(F.get("pairs", F.col("index") - 1))
     counts = (
         forms.groupBy(packed)
         .count()
@@ -73,8 +74,8 @@ def survey_integration(spark: SparkSession, data_dir: str, output: str | None =
         with_profile(addresses, tables, "region").select("email", home_region()),
         bookings(tables).withColumn("was_enrolled", F.lit(True)),
     )
-    responses = skew_join(responses, known, ["email"], spread_by=["respuesta_id"])
-    responses = skew_join(responses, booked, ["email", "taller_entry_id"], spread_by=["respuesta_id"])
+    for facts, keys in ((known, ["email"]), (booked, ["email", "taller_entry_id"])):
+        responses = skew_join(responses, facts, keys, spread_by=["respuesta_id"])
     link = F.when(F.isnull("email"), "anonymous").when(F.isnull("region"), "new").otherwise("known")
     return responses.select(
         "respuesta_id",

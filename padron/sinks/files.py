@@ -27,9 +27,8 @@ _CSV_OPTIONS = {
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a Parquet table."""
     path = f"{folder}/{name}"
-    _clustered(rows, partition_by).write.partitionBy(*partition_by).options(
-        partitionOverwriteMode="static"
-    ).parquet(path, mode="overwrite")
+    writer = rows.write.partitionBy(*partition_by).options(partitionOverwriteMode="static")
+    writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -64,7 +63,8 @@ def publish_to_catalog(
     rows: DataFrame, folder: str, database: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Store a Parquet table that SQL can query as `database.name`; the database must exist."""
-    _clustered(rows, partition_by).write.partitionBy(*partition_by).saveAsTable(
+    # Gathering each partition's rows makes for large files; Spark splits oversized partitions.
+    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).saveAsTable(
         f"{database}.{name}",
         format="parquet",
         mode="overwrite",
@@ -72,8 +72,3 @@ def publish_to_catalog(
         partitionOverwriteMode="static",
     )
     return rows.sparkSession.table(f"{database}.{name}")
-
-
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows so that files are large; Spark splits oversized partitions."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows

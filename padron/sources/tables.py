@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.text import clean
-from padron.functions.times import midnight
+from padron.functions.times import falls_in, midnight
 from padron.operators.dedup import LOAD_ORDER, drop_copies, one_version
 from padron.operators.reshape import union_all
-from padron.operators.staging import offers, read_columns, require_columns
+from padron.operators.staging import offers, read_columns, require_columns, typed_column
 from padron.sources.spec import Source
 
 _SCHEMAS = {
@@ -83,26 +83,35 @@ class Tables:
 
     def current(self, sources: Sources, *columns: str) -> DataFrame:
         """The newest row of each record."""
-        return _stack(sources, columns, self._records)
+        return _stack(sources, columns, lambda s, names: _records(self.raw(s), s, names))
 
     def originals(self, sources: Sources, *columns: str) -> DataFrame:
         """The oldest row of each record."""
-        return _stack(sources, columns, lambda s, names: self._records(s, names, newest=False))
-
-    def activities(self, sources: Sources, *columns: str, keep_copies: bool = False) -> DataFrame:
+        return _stack(sources, columns, lambda s, names: _records(self.raw(s), s, names, False))
+
+    def activities(
+        self,
+        sources: Sources,
+        *columns: str,
+        during: tuple[date, date] | None = None,
+        keep_copies: bool = False,
+    ) -> DataFrame:
         """The current rows that have a readable main time and are not in a waiting room.
 
-        A job that only looks at distinct values can `keep_copies`, which spares the sources
-        without a record key their shuffle.
+        `during` takes a first day and the day after the last. A job that only looks at distinct
+        values can `keep_copies`, which spares the sources without a record key their shuffle.
         """
 
         def view(source: Source, names: list[str]) -> DataFrame:
-            needed = _unique(*names, "event_time", "waiting")
-            if keep_copies and not source.record_key:
-                rows = read_columns(self.raw(source), source, needed)
-            else:
-                rows = self._records(source, needed)
-            return rows.where("event_time IS NOT NULL AND NOT waiting").select(*names)
+            raw, needed = self.raw(source), _unique(*names, "event_time", "waiting")
+            if during and not source.record_key:
+                # Unlike versions, copies agree on the time, so it can be filtered on first.
+                raw = raw.where(falls_in(typed_column(source, "event_time"), *during))
+            read = read_columns if keep_copies and not source.record_key else _records
+            rows = read(raw, source, needed).where("event_time IS NOT NULL AND NOT waiting")
+            if during:
+                rows = rows.where(falls_in(F.col("event_time"), *during))
+            return rows.select(*names)
 
         return _stack(sources, columns, view)
 
@@ -119,17 +128,17 @@ class Tables:
             .where(F.col("taller_entry_id").isNotNull() & (F.col("start") < F.col("end")))
         )
 
-    def _records(self, source: Source, names: list[str], newest: bool = True) -> DataFrame:
-        raw = self.raw(source)
-        if not source.record_key:
-            return read_columns(drop_copies(raw, source.columns, newest), source, names)
-        rows = read_columns(raw, source, _unique(*names, source.record_key, *LOAD_ORDER))
-        return one_version(rows, source.record_key, newest).select(*names)
-
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
+def _records(raw: DataFrame, source: Source, names: list[str], newest: bool = True) -> DataFrame:
+    if not source.record_key:
+        return read_columns(drop_copies(raw, source.columns, newest), source, names)
+    rows = read_columns(raw, source, _unique(*names, source.record_key, *LOAD_ORDER))
+    return one_version(rows, source.record_key, newest).select(*names)
+
+
 def _stack(
     sources: Sources, columns: Sequence[str], view: Callable[[Source, list[str]], DataFrame]
 ) -> DataFrame:

@@ -45,7 +45,9 @@ def current_enrolments(spark: SparkSession, inbox: str, output: str) -> DataFram
     return table
 
 
-def quick_enrolments(spark: SparkSession, inbox: str, output: str, within_days: int = 7) -> DataFrame:
+def quick_enrolments(
+    spark: SparkSession, inbox: str, output: str, within_days: int = 7
+) -> DataFrame:
     """Collect in `quick_enrolments` the forms sent less than `within_days` after signing up.
 
     Either side may arrive first. The two streams meet on the member and a span of that many days,

@@ -44,7 +44,7 @@ def daily_attendance(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 
 
 def poll_results(spark: SparkSession, inbox: str, output: str) -> DataFrame:
-    """Keep the votes per workshop, question and answer in `poll_results`; return them with shares."""
+    """Keep the votes per workshop, question and answer in `poll_results`, and add shares."""
     keys = ["taller_entry_id", "question", "answer"]
     responses = arrivals(spark, inbox, ENCUESTAS).dropDuplicates(["respuesta_id"])
     votes = (

@@ -28,7 +28,12 @@ ANCHORS = [
     datetime(2026, 1, 1),
 ]
 OFFSETS = [-7200, -1800, -301, -300, -61, -60, -1, 0, 0, 1, 60, 300, 301, 1800, 1801, 3600, 5400]
-LOADS = [*ANCHORS[1:6], datetime(2025, 9, 30, 23, 59, 59, 500000), datetime(2025, 10, 1), *ANCHORS[7:]]
+LOADS = [
+    *ANCHORS[1:6],
+    datetime(2025, 9, 30, 23, 59, 59, 500000),
+    datetime(2025, 10, 1),
+    *ANCHORS[7:],
+]
 
 JUNK = {
     spec.TIME: [
@@ -46,7 +51,16 @@ JUNK = {
         "-- ",
         "٢٠٢٤-٠٣-٠٥",
     ],
-    spec.ADDRESS: ["sin-correo", "a@b", "a@@b.cl", "a b@c.cl", "a@.cl", "a@b.", "@b.cl", "a@b.cl c"],
+    spec.ADDRESS: [
+        "sin-correo",
+        "a@b",
+        "a@@b.cl",
+        "a b@c.cl",
+        "a@.cl",
+        "a@b.",
+        "@b.cl",
+        "a@b.cl c",
+    ],
 }
 BY_KIND = {
     spec.FLAG: ["Sí", "SI", "yes", "TRUE", "1", "No", "no", "false", "0", "NO", "quizás", "s í"],
@@ -60,7 +74,14 @@ BY_KIND = {
 }
 GIVEN = ["Ana", "Anna", "Añá", "José", "Jose Luis", 'Elena "Eli"', "Al", "李"]
 SURNAMES = ["Muñoz", "Munoz Soto", "Muños Soto", "Mnuoz Soto", "O'Higgins, Díaz", "Soto\\"]
-REGIONS = ["Valle Céntrico", "Río Añil", "Costa Brumosa", "Pampa", "sin_region", "\N{COMBINING TILDE}"]
+REGIONS = [
+    "Valle Céntrico",
+    "Río Añil",
+    "Costa Brumosa",
+    "Pampa",
+    "sin_region",
+    "\N{COMBINING TILDE}",
+]
 COMUNAS = ["Lago", "Lagos", "Mago", "Ñuño", "Lag🌻", "Çerro Alto", "A"]
 WORKSHOPS = ["1", "1", "2", "3", "4", "10", "1.0", "x", "y", "z", "sin_dato"]
 BY_NAME = {
@@ -82,9 +103,22 @@ BY_NAME = {
         "saludo\n Usuario: no abre\nAsistente:sí\rUsuario: tampoco\nusuario: ni esto\n",
         "sin etiquetas",
     ],
-    "preguntas_usuario": ["¿Cómo postulo? | como  postulo|¿?", "|a ? b||¿A B?", "ahorro | Ahorró |"],
+    "preguntas_usuario": [
+        "¿Cómo postulo? | como  postulo|¿?",
+        "|a ? b||¿A B?",
+        "ahorro | Ahorró |",
+    ],
 }
-OTHER_TEXT = ["redSocial", "Red social", "HTTPServer", "Duración (minutos)", "---", "a;b|c", "😀", "ﬀ"]
+OTHER_TEXT = [
+    "redSocial",
+    "Red social",
+    "HTTPServer",
+    "Duración (minutos)",
+    "---",
+    "a;b|c",
+    "😀",
+    "ﬀ",
+]
 
 
 def awkward_tables(seed: int, n_rows: int = 400) -> dict[str, list[dict]]:
@@ -115,7 +149,9 @@ def source_rows(random: Random, source: spec.Source, n_rows: int) -> list[dict]:
     rows = [_values(random, source) for _ in range(n_rows - n_rows // 8)]
     rows += random.choices(rows[:20], k=n_rows // 8)
     row_ids = random.sample(range(n_rows), n_rows)
-    return [{**row, "row_id": n, "loaded_at": random.choice(LOADS)} for n, row in zip(row_ids, rows)]
+    return [
+        {**row, "row_id": n, "loaded_at": random.choice(LOADS)} for n, row in zip(row_ids, rows)
+    ]
 
 
 def export_files(random: Random, n_files: int) -> list[dict]:
@@ -139,7 +175,12 @@ def export_files(random: Random, n_files: int) -> list[dict]:
 
 def _csv_file(random: Random, source: spec.Source) -> bytes:
     columns = [(field.header, field.name) for field in source.fields if random.random() > 0.05]
-    extras = [("Código, interno; a|b", "rol"), (" ", "rol"), ("email", "rol"), (columns[0][0], "rol")]
+    extras = [
+        ("Código, interno; a|b", "rol"),
+        (" ", "rol"),
+        ("email", "rol"),
+        (columns[0][0], "rol"),
+    ]
     columns += random.sample(extras, random.choice([0, 0, 1, 4]))
     random.shuffle(columns)
     ending = random.choice(["\n", "\r\n"])
@@ -155,7 +196,9 @@ def _csv_file(random: Random, source: spec.Source) -> bytes:
     for _ in range(random.randrange(1, 25)):
         values = _values(random, source)
         fields = [values.get(name, 'dos\n\n"líneas",\n') for _, name in columns]
-        writer.writerow(random.choices([fields, fields[:-1], [*fields, ""], [" "]], [20, 1, 1, 1])[0])
+        writer.writerow(
+            random.choices([fields, fields[:-1], [*fields, ""], [" "]], [20, 1, 1, 1])[0]
+        )
         text.write(ending * (random.random() < 0.1))
     whole = text.getvalue().removesuffix(random.choice(["", ending]))
     return whole.encode(random.choice(["utf-8", "utf-8-sig", "latin-1"]), "replace")
@@ -208,10 +251,16 @@ def _time(random: Random) -> datetime:
 
 
 def _write_time(random: Random, time: datetime) -> str:
-    day = random.choice([f"{time:%Y-%m-%d}", f"{time:%d/%m/%Y}", f"{time.day}/{time.month}/{time.year}"])
-    clocks = [f"{time:%H:%M:%S}", f"{time.hour}:{time:%M}" if not time.second else f"{time:%H:%M:%S}"]
-    is_midnight = time.time() == datetime.min.time()
-    return day if is_midnight and random.random() < 0.5 else day + random.choice(" T") + random.choice(clocks)
+    day = random.choice(
+        [f"{time:%Y-%m-%d}", f"{time:%d/%m/%Y}", f"{time.day}/{time.month}/{time.year}"]
+    )
+    clocks = [
+        f"{time:%H:%M:%S}",
+        f"{time.hour}:{time:%M}" if not time.second else f"{time:%H:%M:%S}",
+    ]
+    if time.time() == datetime.min.time() and random.random() < 0.5:
+        return day
+    return day + random.choice(" T") + random.choice(clocks)
 
 
 def _session(random: Random) -> dict:
@@ -228,11 +277,15 @@ def _response(random: Random, number: int) -> dict:
     entries = [
         {
             "pregunta": _soil(random, random.choice(["satisfaccion", "Recomendación", "tema"])),
-            "respuesta": _soil(random, random.choice(["0", "1", "6", "07", "8", "9", "10", "11", "Sí"])),
+            "respuesta": _soil(
+                random, random.choice(["0", "1", "6", "07", "8", "9", "10", "11", "Sí"])
+            ),
         }
         for _ in range(random.randrange(6))
     ]
-    address = random.choice([f"p{random.randrange(150)}@correo.example", "sala@sede.example", "a@b"])
+    address = random.choice(
+        [f"p{random.randrange(150)}@correo.example", "sala@sede.example", "a@b"]
+    )
     return {
         "respuesta_id": number,
         "email": _soil(random, address),

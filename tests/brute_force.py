@@ -82,7 +82,8 @@ def header_drift(files):
         if names and file["source"] in BY_NAME:
             declared = {field.header: field.name for field in BY_NAME[file["source"]].fields}
             for name in {*names, *declared} - {None}:
-                status = "unknown" if name not in declared else "mapped" if name in names else "missing"
+                presence = "mapped" if name in names else "missing"
+                status = presence if name in declared else "unknown"
                 counts[file["source"], name, status, declared.get(name, snake_case(name))] += 1
     return [(*key, count) for key, count in counts.items()]
 
@@ -112,7 +113,10 @@ def individuals(files):
 
     def keys(row):
         email, member = address(row["email"]), row.get("member_id")
-        tagged = [email and len(accounts[email]) <= 5 and f"email:{email}", member and f"member:{member}"]
+        tagged = [
+            email and len(accounts[email]) <= 5 and f"email:{email}",
+            member and f"member:{member}",
+        ]
         return [key for key in tagged if key]
 
     groups, found = components(map(keys, rows)), defaultdict(list)
@@ -140,7 +144,10 @@ def batch_master(files):
             *(newest(rows, field) for field in ("nombre", "apellido", "region", "comuna")),
             newest(rows, "genero", gender) or UNSPECIFIED,
             born and born.date(),
-            *(len({row.get(key) for row in rows} - {None}) for key in ("formulario_entry_id", "conv_id")),
+            *(
+                len({row.get(key) for row in rows} - {None})
+                for key in ("formulario_entry_id", "conv_id")
+            ),
             len({time(row.get("hora_entrada")) for row in rows if not is_waiting(row)} - {None}),
         )
 
@@ -149,4 +156,5 @@ def refreshed_master(files):
     for person, rows in individuals(files).items():
         times = {time(row[BY_NAME[row["source"]].main_time]) for row in rows} - {None}
         n_files, n_sources = (len({row[name] for row in rows}) for name in ("file_id", "source"))
-        yield person, len(rows), n_files, n_sources, min(times, default=None), max(times, default=None)
+        first, last = min(times, default=None), max(times, default=None)
+        yield person, len(rows), n_files, n_sources, first, last

@@ -27,10 +27,15 @@ CALLS = Source(
 
 def read_calls(spark, folder: Path, *contents: bytes):
     files = [
-        {"file_id": number, "loaded_at": datetime(2025, 1, 6), "source": CALLS.name, "content": content}
+        {
+            "file_id": number,
+            "loaded_at": datetime(2025, 1, 6),
+            "source": CALLS.name,
+            "content": content,
+        }
         for number, content in enumerate(contents)
     ]
-    records = read_exports(spark, land(folder, files), [CALLS]).orderBy("file_id", "record").collect()
+    records = read_exports(spark, land(folder, files), [CALLS]).orderBy("record").collect()
     return [[r.fields or r.text for r in records if r.file_id == n] for n in range(len(contents))]
 
 

@@ -22,7 +22,9 @@ def check(spark, job, folder):
 def outcomes(request, spark):
     """The selected jobs' checks, run side by side, since small jobs mostly wait for planning."""
     folder = request.getfixturevalue(request.param)
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(check, spark, JOBS[name], folder) for name in names}

@@ -30,7 +30,8 @@ NO_SHOWS = """
 ENGAGEMENT = """
     SELECT email, count(*) FILTER (source = 'talleres'), count(*) FILTER (source = 'minga'),
         count(DISTINCT hora_entrada::DATE), DATE '2026-01-01' - max(event_time)::DATE
-    FROM activities WHERE email IS NOT NULL AND event_time < TIMESTAMP '2026-01-01' GROUP BY email"""
+    FROM activities WHERE email IS NOT NULL AND event_time < TIMESTAMP '2026-01-01'
+    GROUP BY email"""
 
 
 def f1(predicted: pd.Series, actual: pd.Series) -> float:
@@ -87,7 +88,8 @@ def test_no_show_risk_ranks_held_out_enrolments(spark, sample_dir, tmp_path):
 
 
 def test_subsidies_are_suggested_without_the_test_labels(spark, sample_dir, tmp_path):
-    result = learned_subsidy_suggestion(spark, sample_dir, str(tmp_path)).orderBy("row_id").toPandas()
+    suggestions = learned_subsidy_suggestion(spark, sample_dir, str(tmp_path))
+    result = suggestions.orderBy("row_id").toPandas()
     tested = result.query("split == 'test'")
     accuracy = (tested.suggested == tested.label).mean()
     assert accuracy > 0.7
@@ -122,7 +124,12 @@ def test_segments_are_tight(spark, sample_dir, tmp_path):
 
 def test_planted_topics_are_found_even_at_the_end_of_long_chats(spark, tmp_path):
     random = Random(1)
-    subjects = ["ahorro libreta saldo", "arriendo aval copago", "techo humedad obra", "tasa pie banco"]
+    subjects = [
+        "ahorro libreta saldo",
+        "arriendo aval copago",
+        "techo humedad obra",
+        "tasa pie banco",
+    ]
     chats = [
         {
             "row_id": number,

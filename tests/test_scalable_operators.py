@@ -109,7 +109,9 @@ def test_as_of_join_finds_the_last_event(spark, within):
 
 def test_intervals_merge_across_any_number_of_days(spark):
     random = Random(3)
-    spans = [(random.randrange(8), random.randrange(60), random.choice([1, 1, 2, 9])) for _ in range(99)]
+    spans = [
+        (random.randrange(8), random.randrange(60), random.choice([1, 1, 2, 9])) for _ in range(99)
+    ]
     expected = []
     for key, start, length in sorted(spans):
         if expected and expected[-1][0] == key and start <= expected[-1][2]:
@@ -171,7 +173,9 @@ def test_similar_rows_lists_each_pair_once(spark):
         if a[1] and a[1] == b[1]
     ]
     found = similar_rows(frame(spark, "id block text", rows), "id", ["block"], "text", 2)
-    assert_same_rows(found.select("left.id", "right.id", "distance"), [p for p in pairs if p[2] <= 2])
+    assert_same_rows(
+        found.select("left.id", "right.id", "distance"), [p for p in pairs if p[2] <= 2]
+    )
 
 
 def test_fuzzy_match_counts_each_key_once_and_breaks_no_tie(spark):
@@ -191,8 +195,12 @@ def test_similar_audiences_are_exact_when_some_people_are_everywhere(spark, few_
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
     for item in sizes:
-        scored = [(-n / (sizes[a] + sizes[b] - n), b, n) for (a, b), n in shared.items() if a == item]
+        scored = [
+            (-n / (sizes[a] + sizes[b] - n), b, n) for (a, b), n in shared.items() if a == item
+        ]
         best = sorted(entry for entry in scored if entry[2] >= 2)[:3]
         expected += [(item, place, b, n, -score) for place, (score, b, n) in enumerate(best, 1)]
     rows = [(item, person) for person, basket in enumerate(baskets) for item in basket]
-    assert_same_rows(similar_audiences(frame(spark, "item person", rows), 3, 2, few_items), expected)
+    assert_same_rows(
+        similar_audiences(frame(spark, "item person", rows), 3, 2, few_items), expected
+    )

@@ -33,7 +33,8 @@ def test_reach(spark, folder):
 
 
 def test_column_cardinality(spark, folder):
-    exact = "SELECT source, column_name, count(value), count(DISTINCT value) FROM cells GROUP BY ALL"
+    exact = """
+        SELECT source, column_name, count(value), count(DISTINCT value) FROM cells GROUP BY ALL"""
     assert_close_counts(approx_column_cardinality(spark, folder), query(folder, exact))
 
 

@@ -65,7 +65,9 @@ def test_a_merge_needs_only_its_batch_and_can_be_repeated(spark, tmp_path):
         beto = ("Beto", "no_especificado", 1, "untouched", False)
         assert_same_rows(merge(attempt, *batch), [ana, beto, cris])
     renamed = ("Alberto", "no_especificado", 2, "updated", True)
-    assert_same_rows(merge("more", *batch, account("b", 12, nombre="Alberto")), [ana, renamed, cris])
+    assert_same_rows(
+        merge("more", *batch, account("b", 12, nombre="Alberto")), [ana, renamed, cris]
+    )
 
 
 def test_warehouse_tables_answer_sql_and_never_double(spark, tmp_path, awkward_dir):
@@ -104,13 +106,16 @@ def test_callers_choose_segments_dimensions_and_metrics(spark, tmp_path):
     start = datetime(2025, 1, 3)
     folder = write_tables(
         tmp_path,
-        registro=[{"email": email, "comuna": c} for email, c in zip(addresses, ["Ñuño", "ÑUÑO", "A"])],
+        registro=[
+            {"email": email, "comuna": c} for email, c in zip(addresses, ["Ñuño", "ÑUÑO", "A"])
+        ],
         minga=[{"email": email} for email in addresses[1:]],
         talleres=[{"taller_entry_id": "1", "fecha_inscripcion": f"{d}/1/2025"} for d in (1, 2)],
         calendario=[{"taller_entry_id": "1", "starts_at": start, "ends_at": start.replace(hour=1)}],
     )
     segment = Segment(one_of={"comuna": ["nuno"]}, flags={"chatted": True})
-    assert [row.email for row in segment_contact_list(spark, folder, segment).collect()] == addresses[1:2]
+    contacts = segment_contact_list(spark, folder, segment)
+    assert_same_rows(contacts.select("email"), [("b@correo.example",)])
     metrics = {"forms": F.count("*"), "lead": Median("lead")}
     result = enrolment_metrics(spark, folder, ["taller_entry_id"], metrics)
     assert_same_rows(result, [("1", 2, 1.5 * 86_400)])

@@ -75,7 +75,9 @@ def test_a_response_votes_once_however_often_it_comes(deliver):
     assert deliver(poll_results, encuestas=[response(3)]).count() == 0
     deliver(poll_results, encuestas=[response(1, "Sí", "si", " ")])
     tally = deliver(poll_results, encuestas=[response(1, "Sí", "si", " "), response(2, "no", "SI")])
-    assert_same_rows(tally, [("sin_dato", "tema", "si", 3, 0.75), ("sin_dato", "tema", "no", 1, 0.25)])
+    assert_same_rows(
+        tally, [("sin_dato", "tema", "si", 3, 0.75), ("sin_dato", "tema", "no", 1, 0.25)]
+    )
 
 
 def test_a_late_contact_joins_two_visits(deliver):
@@ -112,7 +114,9 @@ def test_a_refreshed_master_equals_one_built_from_all_files(spark, tmp_path, mon
     def accounts(file_id, *pairs):
         lines = ["MEMBER_ID;EMAIL", *(f"{member};{name}@sede.example" for member, name in pairs)]
         content = "\n".join(lines).encode()
-        return dict(file_id=file_id, loaded_at=datetime(2025, 1, 1), source="registro", content=content)
+        return dict(
+            file_id=file_id, loaded_at=datetime(2025, 1, 1), source="registro", content=content
+        )
 
     def refresh(files):
         landed.extend(files)

@@ -45,7 +45,9 @@ def test_null_words_are_cleaned_away(spark):
 
 def test_a_report_formats_only_numbers(spark):
     rows = frame(spark, "total label", [(1234.5, "1234.5"), (None, None)])
-    assert_same_rows(format_report(rows, {"total": 1, "label": 1}), [("1.234,5", "1234.5"), (None, None)])
+    assert_same_rows(
+        format_report(rows, {"total": 1, "label": 1}), [("1.234,5", "1234.5"), (None, None)]
+    )
 
 
 def test_a_trusted_source_outranks_a_newer_one_but_leaves_no_gaps(spark):
