@@ -63,7 +63,7 @@ def learn_and_score(rows: DataFrame, n_classes: int, model_path: str) -> DataFra
         weightCol="count",
         regParam=1 / sum(seen.values()),
         standardization=False,
-        tol=1e-5,
+        maxIter=40,
     )
     Pipeline(stages=[hasher, regression]).fit(examples).write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(rows)
@@ -77,6 +77,7 @@ def area_under_roc(rows: DataFrame, outcome: str, risk: str) -> DataFrame:
         F.count_if(~F.col(outcome)).cast("double").alias("negatives"),
     )
     positives, negatives = F.col("positives"), F.col("negatives")
+    # There is one row per step, so this window is small.
     outranked = F.sum(negatives).over(Window.orderBy("step")) - negatives / 2
     return steps.withColumn("wins", positives * outranked).agg(
         F.coalesce(F.sum(positives + negatives), F.lit(0)).cast("bigint").alias("n_rows"),

@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,9 +55,9 @@ def probabilistic_member_linkage(
         ],
     )
     weights = fit_weights(_count_patterns(candidates), by_chance, math.comb(n_accounts, 2))
-    table = [(*level, weight) for level, weight in weights.items()]
-    table = spark.createDataFrame(table, "field string, level string, weight double").coalesce(1)
-    publish(table, output_folder(spark, output), "linkage_weights")
+    fields, levels = zip(*weights)
+    table = pa.table({"field": fields, "level": levels, "weight": list(weights.values())})
+    publish(spark.createDataFrame(table), output_folder(spark, output), "linkage_weights")
 
     by_name = {"=".join(level): weight for level, weight in weights.items()}
     log_odds = F.lit(weights[_PRIOR])

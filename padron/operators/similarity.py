@@ -122,7 +122,8 @@ def _candidates_by_segments(
     n_segments = max_distance + 2
     probes = _signatures(left, block, text, n_segments, growth=(-1, 0, 1))
     index = _signatures(right, block, "match", n_segments, growth=(0,))
-    return probes.join(index, [*block, "signature"]).drop("signature")
+    # The signature leads the join keys, so that sorting is decided by one number.
+    return probes.join(index, ["signature", *block]).drop("signature")
 
 
 def _signatures(

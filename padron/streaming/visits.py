@@ -23,7 +23,7 @@ def chat_visits(spark: SparkSession, inbox: str, output: str, gap_minutes: int =
 
     A late contact may extend a visit or join two. Spark's session windows would need a watermark,
     which drops such contacts, and would sort all of an address in one task. So new contacts are
-    merged with the stored visits of their addresses instead.
+    merged with the stored visits within their reach instead.
     """
     contacts = read_columns(arrivals(spark, inbox, MINGA), MINGA, ["email", "event_time"])
     update = partial(_add_contacts, gap=timedelta(minutes=gap_minutes))
@@ -40,8 +40,15 @@ def _add_contacts(table: KeyedTable, contacts: DataFrame, batch: int, gap: timed
     if table.last_batch() is None:
         table.upsert(_merge(visits, gap), batch)
         return
-    addresses = visits.select("email").distinct()
-    stored = materialize(skew_join(table.read(), addresses, ["email"], "left_semi", ["started_at"]))
+    reach = visits.groupBy("email").agg(
+        (F.min("started_at") - duration(gap)).alias("earliest"),
+        (F.max("ended_at") + duration(gap)).alias("latest"),
+    )
+    stored = materialize(
+        skew_join(table.read(), reach, ["email"], "inner", ["started_at"])
+        .where("ended_at >= earliest AND started_at <= latest")
+        .drop("earliest", "latest")
+    )
     table.upsert(materialize(_merge(visits.unionByName(stored), gap)), batch, replacing=stored)
 
 

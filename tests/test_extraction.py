@@ -8,11 +8,13 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from padron.plans.chat.conversations import transcript_turns
 from padron.plans.ingestion.etl import extract_exports, run_etl
 from padron.plans.quality.files import file_dialect_report, header_drift_audit
 from padron.sources.landing import read_exports
 from padron.sources.programme import SOURCES
 from padron.sources.spec import ADDRESS, TIME, Field, Source
+from padron.sources.tables import Tables
 from tests import brute_force
 from tests.awkward import export_files
 from tests.support import assert_same_rows, bag, land, settings
@@ -47,20 +49,28 @@ def test_records_equal_those_of_a_csv_reader_however_files_are_split(spark, tmp_
     expected = list(brute_force.extracted(files))
     assert_same_rows(records, expected)
 
-    stored = [spark.read.parquet(str(tmp_path / "out/raw" / source.name)) for source in SOURCES]
-    assert [table.columns[2:] for table in stored] == [source.columns for source in SOURCES]
     n_malformed = sum(malformed for _, _, malformed, _ in expected)
-    assert sum(table.count() for table in stored) == len(expected) - n_malformed
+    row_ids = Tables(spark, f"{tmp_path}/out/raw").rows(SOURCES, "row_id").collect()
+    assert len(set(row_ids)) == len(row_ids) == len(expected) - n_malformed
     assert spark.read.parquet(str(tmp_path / "out/malformed")).count() == n_malformed > 0
 
 
+def test_reports_run_on_extracted_tables_and_a_later_record_wins(spark, tmp_path):
+    content = 'conv_id,transcript\n1,Usuario: antes\n1,"Usuario: hola\r\nAsistente: buenas"\n'
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/historial_analizado.csv").write_text(content, "utf-8")
+    extract_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    turns = transcript_turns(spark, f"{tmp_path}/out/raw").drop("row_id")
+    assert_same_rows(turns, [(1, "usuario", "hola"), (2, "asistente", "buenas")])
+
+
 def test_a_quoted_field_may_span_many_blocks(spark, tmp_path):
     lines = ['a,b,""c""', "", '"",x', "plain"] * 20
     content = 'Nota,Correo\n"{}",ana@correo.example\nfin,\n'.format("\n".join(lines)).encode()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
         (records,) = read_calls(spark, tmp_path, b"\n" * 40 + content)
-    note = " ".join(line.replace('""', '"') for line in lines if line)
-    assert records == [["ana@correo.example", None, note], [None, None, "fin"]]
+    note = "\n".join(lines).replace('""', '"')
+    assert records == [["ana@correo.example", None, note], ["", None, "fin"]]
 
 
 def test_odd_files(spark, tmp_path):
