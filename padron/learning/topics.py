@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from padron.functions.text import name_key
 from padron.functions.times import period_start
 from padron.learning.clustering import best_k_means
+from padron.plans.chat.conversations import ASSISTANT, split_transcript
 from padron.sinks.files import publish
 from padron.sources.programme import MINGA
 from padron.sources.tables import Tables
 from padron.storage import materialize, output_folder
 
-_TEXTS = ("transcript", "preguntas_usuario", "resumen")
 _VOCABULARY_SIZE = 20_000
 # A word in more than this share of the conversations is a turn of phrase, not a subject.
 _MOST_COMMON_SHARE = 0.3
@@ -24,20 +24,22 @@ _TERMS_PER_TOPIC = 5
 def chat_topic_discovery(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 8
 ) -> DataFrame:
-    """Tag each current conversation with one of `k` topics, found by clustering whole texts.
+    """Tag each current conversation with one of `k` topics, found by clustering its words.
 
-    A topic is described by its most telling `terms`; a conversation without any telling word has
-    none. Writes `chat_topics/` with the `model`, the tagged `conversations`, and `months`: each
-    topic's conversations and share per month.
+    All that the person said counts, and the summary. The assistant's replies don't, since their
+    stock phrases would form topics of their own. A topic is described by its most telling `terms`;
+    a conversation without any telling word has none. Writes `chat_topics/` with the `model`, the
+    tagged `conversations`, and `months`: each topic's conversations and share per month.
     """
     folder = f"{output_folder(spark, output)}/chat_topics"
+    said = F.filter(split_transcript("transcript"), lambda text: ~text.startswith(f"{ASSISTANT}:"))
     chats = materialize(
         Tables(spark, data_dir)
-        .current(MINGA, "row_id", "event_time", *_TEXTS)
+        .current(MINGA, "row_id", "event_time", "transcript", "preguntas_usuario", "resumen")
         .select(
             "row_id",
             period_start("event_time", "month").alias("month"),
-            _words(F.concat_ws(" ", *_TEXTS)).alias("words"),
+            _words(F.concat_ws(" ", said, "preguntas_usuario", "resumen")).alias("words"),
         )
     )
     tagged = publish(_tag(chats, k, f"{folder}/model"), folder, "conversations")

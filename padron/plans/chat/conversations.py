@@ -14,7 +14,8 @@ from padron.sources.tables import Tables
 from padron.storage import materialize
 
 # A line that starts with one of these and a colon opens a message.
-SPEAKERS = ("Usuario", "Asistente")
+USER = "Usuario"
+ASSISTANT = "Asistente"
 
 
 def transcript_turns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def transcript_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_transcript(transcript: Column | str) -> Column:
     """Whatever precedes a transcript's first message, then each message with its label."""
-    return F.split(F.concat(F.lit("\n"), transcript), f"\n(?=(?:{'|'.join(SPEAKERS)}):)")
+    return F.split(F.concat(F.lit("\n"), transcript), f"\n(?=(?:{USER}|{ASSISTANT}):)")
 
 
 def frequent_user_questions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

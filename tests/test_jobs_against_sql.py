@@ -26,7 +26,7 @@ def outcomes(request, spark):
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {name: pool.submit(check, spark, JOBS[name], folder) for name in names}
     pool.shutdown(cancel_futures=True)
 

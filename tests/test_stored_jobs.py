@@ -123,7 +123,7 @@ def test_callers_choose_segments_dimensions_and_metrics(spark, tmp_path):
 
 def test_every_job_copes_with_empty_tables(spark, empty_dir):
     jobs = {n: job for n, job in cli.find_jobs().items() if "data_dir" in signature(job).parameters}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         sizes = pool.map(lambda job: len(job(spark, empty_dir).collect()), jobs.values())
     assert {name: size for name, size in zip(jobs, sizes) if size} == {
         "analytics_kpi_run": 1,
