@@ -10,7 +10,7 @@ import pytest
 
 from padron.plans.chat.conversations import transcript_turns
 from padron.plans.ingestion.etl import extract_exports, run_etl
-from padron.plans.quality.files import file_dialect_report, header_drift_audit
+from padron.plans.quality.files import file_dialect_report, header_drift_audit, landing_dialects
 from padron.sources.landing import read_exports
 from padron.sources.programme import SOURCES
 from padron.sources.spec import ADDRESS, TIME, Field, Source
@@ -73,6 +73,14 @@ def test_a_quoted_field_may_span_many_blocks(spark, tmp_path):
     assert records == [["ana@correo.example", None, note], ["", None, "fin"]]
 
 
+def test_the_lines_after_an_unclosed_quote_are_kept_but_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("padron.sources.landing.LONGEST_RECORD", 100)
+    lines = ['b,"sin cierre', *(f"c,{number}" for number in range(60))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        (records,) = read_calls(spark, tmp_path, "\n".join(["Correo,Nota", "a,1", *lines]).encode())
+    assert records[0] == ["a", None, "1"] and sorted(records[1:]) == sorted(lines)
+
+
 def test_odd_files(spark, tmp_path):
     late_latin, marked_latin, stray_quote, never_closed = read_calls(
         spark,
@@ -104,6 +112,16 @@ def test_file_audits(spark, request, folder):
     assert_same_rows(header_drift_audit(spark, folder), brute_force.header_drift(files))
 
 
+def test_dialects_of_a_landing_folder(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Día;Nota\n", "latin-1")
+    (tmp_path / "b.csv").write_text("Día\tNota\n", "utf-8-sig")
+    names = ["Día", "Nota"]
+    assert_same_rows(
+        landing_dialects(spark, str(tmp_path)).drop("path"),
+        [("latin-1", False, ";", names), ("utf-8-sig", True, "\t", names)],
+    )
+
+
 def test_the_batch_job_publishes_balanced_tables_and_can_be_repeated(spark, tmp_path):
     files = export_files(Random(3), 60)
     landing, output = land(tmp_path / "in", files), tmp_path / "out"
