@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="padron", description="Run one of Padrón's jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in sorted(find_jobs().items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description

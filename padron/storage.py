@@ -22,8 +22,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The folder a job writes its tables into: the caller's, or else a fresh one."""
-    return output or scratch_folder(spark, "output")
+    """The folder a job writes its tables into: the caller's, or else a fresh one.
+
+    The path is made absolute, since the catalog would take a relative one from its own folder.
+    """
+    file_system, path = _locate(spark, output or scratch_folder(spark, "output"))
+    return file_system.makeQualified(path).toString()
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

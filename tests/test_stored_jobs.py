@@ -1,5 +1,6 @@
 """What jobs store, and what rerunning them does. Addresses and names are made up for the tests."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from inspect import signature
@@ -71,8 +72,10 @@ def test_a_merge_needs_only_its_batch_and_can_be_repeated(spark, tmp_path):
 
 
 def test_warehouse_tables_answer_sql_and_never_double(spark, tmp_path, awkward_dir):
-    first = load_warehouse_tables(spark, awkward_dir, str(tmp_path), "bodega").collect()
-    assert_same_rows(load_warehouse_tables(spark, awkward_dir, str(tmp_path), "bodega"), first)
+    output = os.path.relpath(tmp_path)
+    first = load_warehouse_tables(spark, awkward_dir, output, "bodega").collect()
+    assert_same_rows(load_warehouse_tables(spark, awkward_dir, output, "bodega"), first)
+    assert (tmp_path / "warehouse/zoom/month=2025-01").is_dir()
     january = spark.sql("SELECT hora_entrada FROM bodega.zoom WHERE month = '2025-01'")
     assert january.dtypes == [("hora_entrada", "timestamp_ntz")]
     assert [january.count()] == [row.records for row in first if row[:2] == ("zoom", "2025-01")]
