@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from padron.sinks.keyed import KeyedTable
 from padron.sources.spec import Source
@@ -11,9 +12,14 @@ from padron.sources.tables import stored_schema
 Update = Callable[[KeyedTable, DataFrame, int], None]
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of every new file. By default, Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "100000d")
+
+
 def arrivals(spark: SparkSession, inbox: str, source: Source) -> DataFrame:
     """A stream of the raw rows in the Parquet files that appear in `<inbox>/<source>`."""
-    reader = spark.readStream.schema(stored_schema(source))
+    reader = file_stream(spark).schema(stored_schema(source))
     return reader.parquet(f"{inbox}/{source.name}", recursiveFileLookup=True)
 
 

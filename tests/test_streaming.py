@@ -1,5 +1,6 @@
 """Streams, stopped and resumed after each delivery. All rows are made up for the tests."""
 
+import os
 from datetime import date, datetime
 from random import Random
 
@@ -20,12 +21,17 @@ ANA, BETO = "ana@correo.example", "beto@correo.example"
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds a file per table to the inbox, then runs a job until it has caught up."""
+    """Adds a file per table to the inbox, then runs a job until it has caught up.
+
+    Each file is dated a year before the last, as one restored from an archive might be.
+    """
 
     def run(job, **tables):
         for name, rows in tables.items():
-            folder = tmp_path / "inbox" / name
-            write_table(folder / f"{len(list(folder.glob('*')))}.parquet", name, rows)
+            number = len(list(tmp_path.glob(f"inbox/{name}/*")))
+            path = tmp_path / "inbox" / name / f"{number}.parquet"
+            write_table(path, name, rows)
+            os.utime(path, (0, datetime(2025 - number, 1, 1).timestamp()))
         return job(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
 
     return run
