@@ -8,7 +8,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -20,11 +20,13 @@ from padron.sinks.jdbc import Database
 # How an argument's text becomes a parameter's type. Other parameters are for Python callers.
 _CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, Database: Database}
 
+JOB_PACKAGES = (plans, learning, streaming)
 
-def find_jobs() -> dict[str, Callable]:
+
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable]:
     """Every job by name: the public functions of the job packages that start from a session."""
     jobs = {}
-    for package in (plans, learning, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
@@ -34,11 +36,11 @@ def find_jobs() -> dict[str, Callable]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="padron", description="Run one of Padrón's jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(packages).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -52,9 +54,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES
+) -> None:
     """Run a job, then store its result under the job's name or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, folder, as_csv = options.pop("job"), options.pop("save"), options.pop("csv")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("padron").setLevel(logging.INFO)

@@ -34,6 +34,7 @@ _HELPERS = {
     "SECONDS": "floor(epoch(#))::BIGINT",
 }
 _HELPER_USE = re.compile(rf"\b({'|'.join(_HELPERS)})\[([^][]*)\]")
+_VIEW_NAME = re.compile(r"^(\w+).* AS\b", re.MULTILINE)
 
 
 def statement_of(job: Callable) -> str | None:
@@ -43,7 +44,8 @@ def statement_of(job: Callable) -> str | None:
 
 
 def over_shared_views(select: str) -> str:
-    """Complete a query that uses the shared views and helpers."""
+    """Complete a query with the helpers, and with the shared views if it names one."""
     shared = Path(__file__).with_name("shared_views.sql").read_text("utf-8")
-    text = f"{shared}SELECT * FROM (\n{select})"
+    names_view = set(_VIEW_NAME.findall(shared)) & set(re.findall(r"\w+", select))
+    text = f"{shared}SELECT * FROM (\n{select})" if names_view else select
     return _HELPER_USE.sub(lambda use: f"({_HELPERS[use[1]].replace('#', use[2])})", text)

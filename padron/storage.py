@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small file into a scratch folder that lasts until the application ends."""
+    file_system, folder = _locate(spark, scratch_folder(spark, "file"))
+    path = folder.suffix(f"/{name}")
+    with closing(file_system.create(path)) as stream:
+        stream.write(content)
+    file_system.deleteOnExit(folder)
+    return file_system.makeQualified(path).toString()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
