@@ -1,4 +1,6 @@
-"""Numbers as Chilean readers expect them."""
+"""Showing numbers, and testing them against long lists."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,9 @@ def chilean_number(number: Column | str, decimals: int = 0) -> Column:
     """
     text = F.translate(F.format_number(number, max(decimals, 0)), ",.N", ".,n")
     return F.replace(text, F.lit("∞"), F.lit("inf"))
+
+
+def is_among(expression: str, numbers: Sequence[int]) -> Column:
+    """Like `isin` on a SQL expression, without a call into the JVM for each number."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)

@@ -33,6 +33,13 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as '128m' in bytes; -1 if it is switched off."""
+    value = spark.conf.get(name)
+    parse = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return -1 if value.startswith("-") else parse(value)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

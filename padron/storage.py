@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from padron.session import run_together
 
+# A local property, so that the threads of `run_together` inherit it.
+_SCOPE = "padron.scratchScope"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder under `spark.checkpoint.dir`, which every executor can reach."""
@@ -32,19 +36,35 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts until the application ends.
+    """Compute `rows` once into a scratch table that lasts until its scope or the application ends.
 
     Unlike a cache, the table survives the loss of executors. Unlike a checkpoint, it can be read
     column by column and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = f"{scope}/step-{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if not scope:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the tables materialized within a block a fresh folder, and remove that at its end."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` several independent tables at once."""
     return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])

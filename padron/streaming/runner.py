@@ -3,23 +3,19 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from padron.sinks.keyed import KeyedTable
 from padron.sources.spec import Source
 from padron.sources.tables import stored_schema
+from padron.storage import scratch_scope
 
 Update = Callable[[KeyedTable, DataFrame, int], None]
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of every new file. By default, Spark skips those a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "100000d")
-
-
 def arrivals(spark: SparkSession, inbox: str, source: Source) -> DataFrame:
     """A stream of the raw rows in the Parquet files that appear in `<inbox>/<source>`."""
-    reader = file_stream(spark).schema(stored_schema(source))
+    # By default, Spark skips the files that are a week older than the newest.
+    reader = spark.readStream.option("maxFileAge", "100000d").schema(stored_schema(source))
     return reader.parquet(f"{inbox}/{source.name}", recursiveFileLookup=True)
 
 
@@ -46,7 +42,8 @@ def drain(
             # The batch still has to be computed, since that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
-            (update or KeyedTable.upsert)(table, batch, number)
+            with scratch_scope(batch.sparkSession):
+                (update or KeyedTable.upsert)(table, batch, number)
 
     query = (
         stream.writeStream.outputMode(mode)
