@@ -19,11 +19,12 @@ from padron.storage import materialize
 FINISHING_EDGES = 200_000
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, finishing_edges: int | None = None) -> DataFrame:
     """Label each `node` of the (`left`, `right`) edges with a `component`: one of its nodes.
 
     Nodes that are linked only to themselves or to null are left out.
     """
+    finishing_edges = FINISHING_EDGES if finishing_edges is None else finishing_edges
     edges = _simplify(edges)
     passes = []
     while edges.count() > finishing_edges:

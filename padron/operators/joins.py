@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from padron.session import size_setting
+
 # A key is split once it holds 1/200 of the rows, into pieces of a size between these bounds.
 _PIECES_PER_TABLE = 200
 _SMALLEST_PIECE = 1_000
 _LARGEST_PIECE = 2_000_000
 # Only the heaviest keys are split. The others join whole, which changes no result.
 _MOST_SPLIT_KEYS = 1_000
+# Keys are weighed on one row in so many, which still shows the smallest piece 20 times.
+_SAMPLING = 50
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -26,9 +30,9 @@ def skew_join(
     """An equi-join that spreads each hot key of `rows`, null included, over many tasks.
 
     Adaptive execution can't split a partition when the other side comes straight out of an
-    aggregation, as most lookups do. So the keys of `rows` are counted first; hot ones are salted
-    by the `spread_by` columns, and only their partners in `other` are repeated. `rows` is read
-    twice, so materialize it if it is costly.
+    aggregation, as most lookups do. So the keys of `rows` are weighed first; hot ones are salted
+    by the `spread_by` columns, and only their partners in `other` are repeated. Unless it is small
+    enough for one task anyway, `rows` is read twice, so materialize it if it is costly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Repeating rows of the right side would change a {how} join")
@@ -54,19 +58,27 @@ def dimension_join(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Join a table that ought to be small: broadcast if it measures so, else by `skew_join`."""
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if measured_bytes(dimension) <= broadcast_bytes:
         return rows.join(F.broadcast(dimension), list(on), how)
     return skew_join(rows, dimension, on, how, spread_by)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of a table's rows as text, to judge whether it can be broadcast."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def _pieces_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """Into how many pieces to split each hot key, by its hash."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+        return {}
     # Hashes are never null, so the rollup's null row is the total, and it sorts first.
     heaviest = (
         rows.select(key.alias("key"))
+        .sample(1 / _SAMPLING, seed=0)
         .rollup("key")
-        .count()
+        .agg((F.count("*") * _SAMPLING).alias("count"))
         .where(F.col("count") > _SMALLEST_PIECE)
         .orderBy(F.desc("count"), "key")
         .limit(_MOST_SPLIT_KEYS + 1)
