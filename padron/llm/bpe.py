@@ -17,16 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.arrays import as_lists, list_bounds, places
-from padron.llm.tasks import Batches, map_batches, store, text_function, type_of, whole_text
-from padron.llm.tokenizer import Tokenizer
+from padron.llm.arrays import as_lists, places
+from padron.llm.tasks import store, text_function, type_of, whole_text
+from padron.llm.tokenizer import Tokenizer, joined_ids
+from padron.workers import Batches, map_batches
 
 _LONGEST_FREQUENT_WORD = 64
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct `word` of the texts, with its `count` and its `ids`."""
-    ids_of = text_function(docs.sparkSession, tokenizer.encode_words, "array<int>")
+    """Each distinct `word` of the texts, with its `count` and its packed `ids`."""
+    ids_of = text_function(docs.sparkSession, tokenizer.encode_words, "binary")
     words = docs.select(F.explode(tokenizer.split(whole_text())).alias("word"))
     return words.groupBy("word").count().withColumn("ids", ids_of(F.col("word")))
 
@@ -46,7 +47,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 500_000)
     texts = docs.select("doc_id", whole_text().alias("text")).withColumns(row_key)
     words = tokenizer.split(F.col("text"))
     if rare.isEmpty():
-        texts = texts.withColumn("rare_ids", F.lit(None).cast("array<array<int>>"))
+        texts = texts.withColumn("rare_ids", F.lit(None).cast("array<binary>"))
     else:
         rare_ids = (
             texts.select(*row_key, F.posexplode(words).alias("position", "word"))
@@ -63,7 +64,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 500_000)
         texts.select("doc_id", F.posexplode(slots).alias("position", "slot"))
         .select("doc_id", "position", "slot.*")
         .join(frequent, "word", "left")
-        .withColumn("ids", F.when(F.col("word").isNull(), F.array()).otherwise(F.col("ids")))
+        .withColumn("ids", F.when(F.col("word").isNull(), F.lit(b"")).otherwise(F.col("ids")))
+        # Spark takes quadratic time to turn a run of null lists into Arrow.
+        .withColumn("rare_ids", F.coalesce("rare_ids", F.array()))
         .drop("word")
     )
     return map_batches(positions, _gather_ids, f"doc_id {type_of(docs, 'doc_id')}, ids array<int>")
@@ -101,13 +104,9 @@ def _gather_ids(batches: Batches) -> Batches:
     for rows, bounds in _whole_texts(batches):
         is_rare = np.asarray(rows["ids"].is_null())
         source = np.where(is_rare, len(rows) + np.cumsum(is_rare) - 1, np.arange(len(rows)))
-        rare_ids = rows["rare_ids"].flatten().cast(rows["ids"].type)
-        ids = pa.concat_arrays([rows["ids"], rare_ids]).take(source)
+        packed = pa.concat_arrays([rows["ids"], rows["rare_ids"].flatten()]).take(source)
         yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(bounds[:-1]),
-                "ids": as_lists(ids.flatten(), list_bounds(ids)[bounds]),
-            }
+            {"doc_id": rows["doc_id"].take(bounds[:-1]), "ids": joined_ids(packed, bounds)}
         )
 
 

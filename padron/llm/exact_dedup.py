@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.llm.tasks import Batches, map_batches, store, whole_text
+from padron.llm.tasks import store, whole_text
+from padron.workers import Batches, map_batches
 
 # Single spaces, by far the most common run, need no replacing.
 _WHITE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"

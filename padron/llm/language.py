@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from padron.llm.arrays import bounds_of
 from padron.llm.sampling import draw
 from padron.llm.suffix_automaton import PADDING, SuffixAutomaton
-from padron.llm.tasks import ship_package, text_function, whole_text
+from padron.llm.tasks import text_function, whole_text
 from padron.llm.words import LETTERS, split_words
 from padron.operators.groups import top_k
+from padron.workers import ship_package
 
 UNDETERMINED = "und"
 

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.arrays import list_bounds, owners
-from padron.llm.tasks import Batches, map_batches, text_slices
+from padron.llm.tasks import text_slices
 from padron.llm.words import split_words
+from padron.workers import Batches, map_batches
 
 _LONGEST_WORD = 40
 _STEM_LENGTHS = (8, 7, 6, 5, 4)

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from padron.llm.exact_dedup import first_of_each
 from padron.llm.order_minhash import OrderMinHash
-from padron.llm.tasks import Batches, map_batches, store, text_function, whole_text
+from padron.llm.tasks import store, text_function, whole_text
 from padron.llm.words import shingles, word_codes
 from padron.operators.components import connected_components
 from padron.operators.joins import dimension_join
+from padron.workers import Batches, map_batches
 
 # A side of a tile holds about this many words. A text counts as at least 1/512 of them.
 BLOCK_WORDS = 262_144

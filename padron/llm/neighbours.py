@@ -25,8 +25,9 @@ from padron.llm.arrays import as_lists, bounds_of
 from padron.llm.dimension_scan import Vectors, scan, squared_distances
 from padron.llm.quantizer import Quantizer, column_blocks, nearest
 from padron.llm.sampling import bounded_sample
-from padron.llm.tasks import Batches, map_batches, store
+from padron.llm.tasks import store
 from padron.operators.groups import top_k
+from padron.workers import Batches, map_batches
 
 # Each side of a tile holds about this many numbers.
 TILE_VALUES = 2**20

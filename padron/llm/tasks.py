@@ -1,22 +1,16 @@
-"""Running this package's array code in Spark's tasks, and storing what they produce."""
+"""Running array code on texts in Spark's tasks, and storing what they produce."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterator
-from functools import cache
-from pathlib import Path
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.session import changed_settings
-from padron.storage import materialize, scratch_file
-
-Batches = Iterator[pa.RecordBatch]
+from padron.storage import materialize
+from padron.workers import ship_package
 
 # Array code needs tens of bytes per byte of text, so it gets a batch's texts in slices.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -50,12 +44,6 @@ def text_slices(texts: pa.Array) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a function that uses this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """`materialize`, and free at once the shuffle files that went into the table."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -66,21 +54,3 @@ def store(rows: DataFrame) -> DataFrame:
 def type_of(rows: DataFrame, column: str) -> str:
     """A column's type, as a schema string names it."""
     return rows.schema[column].dataType.simpleString()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import the library even if only the submitting machine has it."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It came as an archive with --py-files, which executors get too.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    spark = SparkSession.builder.getOrCreate()
-    context.addPyFile(scratch_file(spark, f"{package.name}-tasks.zip", content.getvalue()))

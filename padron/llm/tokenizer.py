@@ -19,7 +19,7 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from padron.llm.arrays import as_lists, bounds_of, list_bounds
+from padron.llm.arrays import as_lists, list_bounds
 from padron.llm.words import cut_words, utf8_bytes
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -78,18 +78,18 @@ class Tokenizer:
         words = _matches(F.lower(text), r"\p{L}+|'\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
         return F.when(text.rlike(self._unusual), _matches(text, r"\S+")).otherwise(words)
 
-    def encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of each word."""
-        return _id_lists(self._pack(_spellings(words)))
+    def encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each word, packed as 32-bit integers."""
+        return pa.array(self._pack(_spellings(words)), pa.binary())
 
     def encode_texts(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text, within one task; words met lately are not encoded again."""
         if not self.is_word_level:
-            return self.encode_words(texts)
+            return joined_ids(self.encode_words(texts), np.arange(len(texts) + 1))
         words = self._cut(texts)
         distinct = words.flatten().dictionary_encode()
-        ids = _id_lists(self._recall(_spellings(distinct.dictionary))).take(distinct.indices)
-        return as_lists(ids.flatten(), list_bounds(ids)[list_bounds(words)])
+        packed = pa.array(self._recall(_spellings(distinct.dictionary)), pa.binary())
+        return joined_ids(packed.take(distinct.indices), list_bounds(words))
 
     def _cut(self, texts: pa.StringArray) -> pa.ListArray:
         """Cut at white space, and between an ASCII letter and a full stop or comma."""
@@ -118,6 +118,13 @@ class Tokenizer:
         return [array("i", ids_of(word)).tobytes() for word in words]
 
 
+def joined_ids(packed: pa.BinaryArray, bounds: np.ndarray) -> pa.ListArray:
+    """The ids of each text, from the packed ids of all words and each text's bounds among them."""
+    data, word_bounds = utf8_bytes(packed)
+    ids = data.view(np.int32)
+    return as_lists(ids, word_bounds[bounds] // ids.itemsize)
+
+
 def _is_word_level(parts: dict) -> bool:
     splitters = (parts["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
     return (
@@ -160,8 +167,3 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _spellings(words: pa.StringArray) -> np.ndarray:
     return words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-
-
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    return as_lists(ids, bounds_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize)

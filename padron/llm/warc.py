@@ -13,11 +13,12 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padron.llm.tasks import Batches, map_batches, store
+from padron.llm.tasks import store
 from padron.llm.warc_records import Gap, Record, labelled_digest, record_bytes, salvage
 from padron.operators.joins import dimension_join
 from padron.session import run_together
 from padron.storage import matching_paths, rename
+from padron.workers import Batches, map_batches
 
 _log = logging.getLogger(__name__)
 

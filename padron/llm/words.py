@@ -31,7 +31,7 @@ def split_words(texts: pa.StringArray, categories: str = LETTERS_AND_DIGITS) ->
 
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes end to end, and each text's bounds."""
-    texts = texts.cast(pa.string())
+    texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
