@@ -42,15 +42,27 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     column by column and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    scope = spark.sparkContext.getLocalProperty(_SCOPE)
-    folder = f"{scope}/step-{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    if not scope:
-        file_system, path = _locate(spark, folder)
-        file_system.deleteOnExit(path)
+    with _step_folder(spark) as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize` in buckets by `key`, so that a join on it moves only the other side.
+
+    Spark keeps buckets for catalog tables only, so the table has a name for a moment.
+    """
+    spark, name = rows.sparkSession, f"padron_step_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    with _step_folder(spark) as folder:
+        writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+        writer.saveAsTable(name, "parquet", path=folder)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the tables materialized within a block a fresh folder, and remove that at its end."""
@@ -99,6 +111,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+@contextmanager
+def _step_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh folder to write a scratch table to, which goes with its scope or the application."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    folder = f"{scope}/step-{uuid.uuid4().hex}" if scope else scratch_folder(spark, "step")
+    file_system, path = _locate(spark, folder)
+    yield file_system.makeQualified(path).toString()
+    if not scope:
+        file_system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
