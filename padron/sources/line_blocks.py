@@ -1,0 +1,145 @@
+"""Grouping the lines of a block of a CSV file into records, inside the task that scans it.
+
+A task can't know whether its block begins within a quoted field, so it groups the lines both ways.
+Each line comes with two flags: `opens` says that it ends inside a quoted field if it starts outside
+one, `stays` that it does if it starts inside one.
+"""
+
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from padron.workers import Batches
+
+# What a record's first line is called if it lies in an earlier block.
+EARLIER = -1
+
+CHUNK_BYTES = 4 * 1024 * 1024
+
+_ORIGIN = {
+    "file": pa.string(), "file_size": pa.int64(), "modified": pa.int64(), "block": pa.int64()
+}
+_PIECE = pa.struct(
+    {"since": pa.int64(), "line": pa.int64(), "partial": pa.bool_(), "content": pa.binary()}
+)
+_READINGS = ("outside", "inside")
+
+# A block's size and first filled line, and per reading the line since which a record is left open.
+SUMMARY = pa.schema(
+    {
+        **_ORIGIN,
+        "n_lines": pa.int64(),
+        "bytes": pa.int64(),
+        "utf8": pa.bool_(),
+        "first_filled": pa.int64(),
+        "first_content": pa.binary(),
+        "open_outside": pa.int64(),
+        "open_inside": pa.int64(),
+    }
+)
+# Some of a block's lines as pieces: those from `line` on of the record that began at line `since`.
+CHUNK = pa.schema([*SUMMARY, *((name, pa.list_(_PIECE)) for name in _READINGS)])
+
+
+def summarise_blocks(batches: Batches) -> Batches:
+    """One `SUMMARY` row for each block."""
+    rows = [_summary(origin, lines, _readings(lines)) for origin, lines in _blocks(batches)]
+    yield pa.RecordBatch.from_pylist(rows, SUMMARY)
+
+
+def cut_into_chunks(batches: Batches) -> Batches:
+    """`CHUNK` rows of about `CHUNK_BYTES` each. A record that goes on beyond one is `partial`."""
+    summaries, pieces, held = [], [], 0
+    for origin, lines in _blocks(batches):
+        readings = _readings(lines)
+        summary = _summary(origin, lines, readings)
+        ends = np.cumsum(pc.binary_length(lines["line"]).to_numpy() + 1, dtype=np.int64)
+        cuts = [0, *np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1, len(lines)]
+        for start, end in pairwise(cuts):
+            outside = _pieces(lines["line"], *readings[0], start, end)
+            inside = outside[:0]
+            if origin["block"] > 0:
+                inside = _pieces(lines["line"], *readings[1], start, end)
+            summaries.append(summary)
+            pieces.append((outside, inside))
+            held += outside.nbytes
+            if held > CHUNK_BYTES:
+                yield _chunk_rows(summaries, pieces)
+                summaries, pieces, held = [], [], 0
+    if summaries:
+        yield _chunk_rows(summaries, pieces)
+
+
+def _blocks(batches: Batches) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """Each block's origin and lines, which a scan delivers together and in order."""
+
+    def runs() -> Iterator[tuple[dict, pa.RecordBatch]]:
+        for batch in batches:
+            changes = (
+                pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "block")
+            )
+            starts = [0, *np.flatnonzero(pc.or_(*changes)) + 1]
+            origins = batch.select(list(_ORIGIN)).take(starts).to_pylist()
+            lines = batch.drop_columns(list(_ORIGIN))
+            for origin, (start, end) in zip(origins, pairwise([*starts, len(batch)])):
+                yield origin, lines[start:end]
+
+    for origin, parts in groupby(runs(), lambda run: run[0]):
+        yield origin, pa.concat_batches([lines for _, lines in parts])
+
+
+def _readings(lines: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For either start, and each line: where its record began, and whether it goes on after it.
+
+    A line keeps the state, flips it or fixes it, so the state is the last fixed one and the flips
+    since then.
+    """
+    opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays"))
+    numbers, flips = np.arange(len(lines)), np.cumsum(opens & ~stays)
+    fixed = np.maximum.accumulate(np.where(opens == stays, numbers, -1))
+    readings = []
+    for begins_inside in (False, True):
+        start = np.where(fixed < 0, begins_inside, opens[fixed] + flips[fixed])
+        goes_on = (start + flips) % 2 == 1
+        continues = np.append(begins_inside, goes_on[:-1])
+        readings.append((np.maximum.accumulate(np.where(continues, EARLIER, numbers)), goes_on))
+    return readings
+
+
+def _summary(origin: dict, lines: pa.RecordBatch, readings: list[tuple]) -> dict:
+    contents = enumerate(line.as_py() for line in lines["line"])
+    first = next((line for line in contents if line[1] not in (b"", b"\r")), (None, None))
+    left_open = {
+        f"open_{name}": since[-1] if goes_on[-1] else None
+        for name, (since, goes_on) in zip(_READINGS, readings)
+    }
+    return {
+        **origin,
+        "n_lines": len(lines),
+        "bytes": lines["line"].total_values_length + len(lines),
+        "utf8": lines["utf8"].false_count == 0,
+        "first_filled": first[0],
+        "first_content": first[1],
+        **left_open,
+    }
+
+
+def _pieces(
+    contents: pa.BinaryArray, since: np.ndarray, goes_on: np.ndarray, start: int, end: int
+) -> pa.StructArray:
+    bounds = np.r_[start, start + 1 + np.flatnonzero(~goes_on[start : end - 1]), end]
+    first, last = bounds[:-1], bounds[1:] - 1
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), contents), b"\n")
+    partial = (since[first] != first) | goes_on[last]
+    return pa.StructArray.from_arrays([since[first], first, partial, joined], fields=list(_PIECE))
+
+
+def _chunk_rows(summaries: list[dict], pieces: list[tuple]) -> pa.RecordBatch:
+    rows = pa.RecordBatch.from_pylist(summaries, SUMMARY)
+    for name, lists in zip(_READINGS, zip(*pieces)):
+        bounds = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+        rows = rows.append_column(name, pa.ListArray.from_arrays(bounds, pa.concat_arrays(lists)))
+    return rows
