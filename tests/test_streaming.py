@@ -7,9 +7,10 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from padron.plans.ingestion.etl import run_etl
 from padron.sinks.keyed import KeyedTable
 from padron.streaming.enrolments import current_enrolments, quick_enrolments
-from padron.streaming.refresh import refresh_master
+from padron.streaming.refresh import refresh_master, refresh_tables
 from padron.streaming.tallies import daily_attendance, poll_results
 from padron.streaming.visits import chat_visits
 from tests import brute_force
@@ -37,17 +38,18 @@ def deliver(spark, tmp_path):
     return run
 
 
-def stop_after_next_upsert(monkeypatch):
+def stop_after_next_upsert(monkeypatch, name=""):
     """Makes the stream die between storing a batch and recording that it did."""
     upsert = KeyedTable.upsert
 
-    def upsert_and_stop(*arguments, **options):
-        upsert(*arguments, **options)
-        monkeypatch.undo()
-        raise OSError("power cut")
+    def upsert_and_stop(table, *arguments, **options):
+        upsert(table, *arguments, **options)
+        if table.path.endswith(name):
+            monkeypatch.undo()
+            raise OSError("power cut")
 
     monkeypatch.setattr(KeyedTable, "upsert", upsert_and_stop)
-    return pytest.raises(StreamingQueryException, match="power cut")
+    return pytest.raises((StreamingQueryException, OSError), match="power cut")
 
 
 def test_daily_attendance_counts_copies_once_across_a_crash(deliver, monkeypatch):
@@ -134,10 +136,32 @@ def test_a_refreshed_master_equals_one_built_from_all_files(spark, tmp_path, mon
     master = refresh([*others[:8], accounts(100, ("a", "a"), ("b", "b"), *committee[:5])])
     assert_same_rows(master, brute_force.refreshed_master(landed))
     # One record joins two individuals, and a sixth account splits the committee's.
-    with stop_after_next_upsert(monkeypatch):
+    with stop_after_next_upsert(monkeypatch, "master"):
         refresh([*others[8:16], accounts(101, ("a", "b"), committee[5])])
     refresh([*others[16:], accounts(102, committee[6], ("c0", "nuevo"))])
 
     assert_same_rows(refresh([]), brute_force.refreshed_master(landed))
     n_malformed = sum(values is None for _, values in brute_force.records(landed))
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == n_malformed
+
+    refreshed = refresh_tables(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    at_once = run_etl(spark, f"{tmp_path}/in", f"{tmp_path}/batch")
+    assert_same_rows(refreshed.master.select(at_once.master.columns), at_once.master)
+    assert_same_rows(refreshed.activity, at_once.activity)
+    assert_same_rows(refreshed.kpis, at_once.kpis)
+
+
+def test_an_overwritten_export_is_taken_in_unless_it_is_the_same(spark, tmp_path):
+    def export(day, *lines):
+        (path := tmp_path / "in/registro_rcv.csv").parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(["MEMBER_ID,NOMBRE", *lines]))
+        os.utime(path, (0, day * 86_400))
+        master = refresh_tables(spark, f"{tmp_path}/in", f"{tmp_path}/out").master
+        return master.select("person_id", "nombre", "n_files")
+
+    export(1, "1,Zoe", "3,Cris")
+    expected = [("member:1", "Ana", 2), ("member:2", "Beto", 1), ("member:3", "Cris", 1)]
+    assert_same_rows(export(2, "1,Ana", "2,Beto"), expected)
+    rewritten = spark.read.parquet(f"{tmp_path}/out/master/changes-1")
+    assert_same_rows(rewritten.select("nombre"), [("Ana",), ("Beto",)])
+    assert_same_rows(export(3, "1,Ana", "2,Beto"), expected)
