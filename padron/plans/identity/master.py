@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from padron.functions.times import midnight
 from padron.operators import identity
 from padron.operators.dedup import LOAD_ORDER, claim, claimed_value
+from padron.operators.joins import dimension_join
 from padron.plans.dates import LAST_CLOSE
 from padron.session import run_together
 from padron.sinks.files import publish
 from padron.sinks.keyed import KeyedTable
 from padron.sources.programme import PLACEHOLDERS, PRIORITY_FIELDS, REGISTRO, SOURCES
 from padron.sources.tables import Tables
-from padron.storage import materialize, output_folder
+from padron.storage import materialize, output_folder, scratch_scope
+
+_LOAD = ["source", "loaded_at"]
+_LEDGER = "source string, loaded_at timestamp_ntz, batch int"
 
 
 def consolidate_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,7 +83,7 @@ def master_upsert(
     the new loads did to each person: the `action`, and whether the profile changed.
     """
     master = KeyedTable(spark, f"{output_folder(spark, output)}/people", ["email"])
-    rows = Tables(spark, data_dir).rows(SOURCES, "email", *LOAD_ORDER, *PRIORITY_FIELDS)
+    rows = Tables(spark, data_dir).rows(SOURCES, "source", "email", *LOAD_ORDER, *PRIORITY_FIELDS)
     start = midnight(since)
     if master.last_batch() is None:
         merge_into_master(master, rows.where(F.col("loaded_at") < start))
@@ -101,29 +105,31 @@ def master_upsert(
 def merge_into_master(master: KeyedTable, batch: DataFrame) -> None:
     """Insert and update the people of a batch of whole loads, writing only their rows.
 
-    Loads are merged in the order of `loaded_at`, and those no later than the master's last are
-    skipped. That makes it safe to offer a batch again, alone or together with newer loads.
+    A load is the rows of one `source` with one `loaded_at`. Loads may come in any order, and those
+    in the master's ledger are skipped, so it is safe to offer a batch again, alone or with others.
+    A batch's part of the ledger is written first, and counts once the master has that batch.
     """
-    load_number = (F.col("loaded_at") - midnight(date.min)).cast("decimal(18,6)") * 1_000_000
-    merged_up_to = master.last_batch()
-    if merged_up_to is not None:
-        batch = batch.where(load_number > merged_up_to)
-    people = materialize(
+    spark, ledger, last = master.spark, f"{master.path}_loads", master.last_batch()
+    number = 0 if last is None else last + 1
+    if number:
+        merged = spark.read.schema(_LEDGER).parquet(ledger).where(F.col("batch") < number)
+        batch = dimension_join(batch, merged.select(*_LOAD), _LOAD, "left_anti")
+    loads = publish(batch.select(*_LOAD).distinct(), ledger, f"batch={number}")
+    people = (
         batch.where("email IS NOT NULL")
         .groupBy("email")
         .agg(
             *_best_claims(),
             F.count("*").alias("n_rows"),
             F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    last_load = people.agg(F.max(load_number).cast("bigint")).first()[0] or 0
-    people = people.withColumnRenamed("loaded_at", "last_loaded_at")
-    if merged_up_to is None:
-        master.upsert(people.withColumn("profile_changed", F.lit(False)), last_load)
-    else:
-        master.upsert(_combine(people, master.read()), last_load)
+    if not number:
+        master.upsert(people.withColumn("profile_changed", F.lit(False)), number)
+    elif not loads.isEmpty():
+        with scratch_scope(spark):
+            master.upsert(_combine(materialize(people), master.read()), number)
 
 
 def _combine(people: DataFrame, stored: DataFrame) -> DataFrame:
@@ -137,7 +143,7 @@ def _combine(people: DataFrame, stored: DataFrame) -> DataFrame:
         *(winner.alias(name) for name, winner in winners.items()),
         (F.col("n_rows") + F.coalesce(old["n_rows"], F.lit(0))).alias("n_rows"),
         F.least("first_loaded_at", old["first_loaded_at"]).alias("first_loaded_at"),
-        "last_loaded_at",
+        F.greatest("last_loaded_at", old["last_loaded_at"]).alias("last_loaded_at"),
         (before != after).alias("profile_changed"),
     )
 
