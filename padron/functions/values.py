@@ -68,6 +68,11 @@ def read_phone(raw: Column) -> Column:
     return F.when(F.length(digits) >= 9, F.right(digits, F.lit(9)))
 
 
+def real_phone(phone: str) -> Column:
+    """A phone as read; null for one digit nine times, which people type to get past a form."""
+    return F.when(~F.col(phone).rlike(r"^(.)\1*$"), F.col(phone))
+
+
 def read_category(raw: Column, spellings: Mapping[str, str], default: str) -> Column:
     """The standard value behind a spelling; `default` for null and unknown spellings."""
     return F.coalesce(look_up(F.lower(clean(raw)), spellings), F.lit(default))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.text import fold, name_key
+from padron.functions.values import real_phone
 from padron.operators.dedup import LOAD_ORDER
 from padron.sources.programme import REGISTRO
 from padron.sources.tables import Tables
@@ -21,8 +22,7 @@ def personal_details(tables: Tables) -> DataFrame:
         first_word(name_key("nombre")).alias("given_name"),
         name_key("apellido").alias("surnames"),
         F.col("fecha_nacimiento").alias("birth_date"),
-        # One digit nine times is what people type to get past a required field.
-        F.when(~F.col("phone").rlike(r"^(.)\1*$"), F.col("phone")).alias("phone"),
+        real_phone("phone").alias("phone"),
         "email",
         fold("comuna").alias("comuna"),
     )

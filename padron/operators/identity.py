@@ -102,6 +102,13 @@ def cluster_accounts(clues: DataFrame, most_accounts: int = MOST_ACCOUNTS) -> Da
     ).select(F.col("node").alias("member_id"), "cluster_id", "cluster_size")
 
 
+def with_personal_values(accounts: DataFrame, given: DataFrame, column: str) -> DataFrame:
+    """The accounts whose value in `column` is `given` by few enough member ids to link them."""
+    holders = _holders(given.select("member_id", F.col(column).alias("clue")), MOST_ACCOUNTS)
+    linking = holders.where(F.size("values") > 1).select(F.col("clue").alias(column))
+    return skew_join(accounts, linking, [column], "left_semi", ["member_id"])
+
+
 def _holders(clues: DataFrame, most_accounts: int) -> DataFrame:
     """The clues that identify somebody, each with its accounts in `values`."""
     groups = small_groups(clues.where(F.isnotnull("clue")), ["clue"], "member_id", most_accounts)

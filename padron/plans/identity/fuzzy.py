@@ -1,9 +1,10 @@
 """Linking by similar names, for records that no exact key ties together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.text import fold, name_key
+from padron.functions.values import real_phone
 from padron.operators import identity
 from padron.operators.similarity import fuzzy_match, similar_rows
 from padron.sources.programme import REGISTRO, TALLERES, ZOOM
@@ -63,15 +64,41 @@ def duplicate_member_candidates(
     )
 
 
-def merged_member_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_member_identities(
+    spark: SparkSession, data_dir: str, max_distance: int = 2
+) -> DataFrame:
     """Give each member id its individual once confirmed duplicate accounts are merged as well.
 
-    A pair from `duplicate_member_candidates` is confirmed if it also shares a phone. Such pairs
-    are linked on top of the addresses and ids that `resolve_identities` follows.
+    Accounts with the same birth date and district and nearly the same name are confirmed as one if
+    they also share a phone. A made-up phone, or one that more than five accounts have given,
+    confirms nothing. These links come on top of those that `resolve_identities` follows.
     """
-    rows = Tables(spark, data_dir).rows([REGISTRO, TALLERES], "member_id", "email")
-    confirmed = duplicate_member_candidates(spark, data_dir).where("same_phone")
-    return identity.individuals_of_members(rows, confirmed)
+    tables = Tables(spark, data_dir)
+    rows = tables.rows([REGISTRO, TALLERES], "member_id", "email")
+    return identity.individuals_of_members(rows, confirmed_duplicates(tables, max_distance))
+
+
+def confirmed_duplicates(tables: Tables, max_distance: int = 2) -> DataFrame:
+    """Links between confirmed duplicates: each account to the first with each similar name."""
+    block = ["phone", "fecha_nacimiento", "comuna"]
+    given = tables.rows(REGISTRO, "member_id", "phone").withColumn("phone", real_phone("phone"))
+    accounts = tables.current(REGISTRO, "member_id", "name_key", *block)
+    accounts = materialize(accounts.withColumn("comuna", fold("comuna")).dropna())
+    group, own = F.col("accounts"), F.col("account")
+
+    def leads_similar_name(other: Column, index: Column) -> Column:
+        is_first = F.array_position(group["name_key"], other["name_key"]) == index + 1
+        return is_first & (F.levenshtein(own["name_key"], other["name_key"], max_distance) >= 0)
+
+    return (
+        identity.with_personal_values(accounts, given, "phone")
+        .groupBy(*block)
+        .agg(F.sort_array(F.collect_list(F.struct("member_id", "name_key"))).alias("accounts"))
+        .withColumn("account", F.explode(group))
+        .select(own["member_id"], F.explode(F.filter(group, leads_similar_name)["member_id"]))
+        .toDF("left_member_id", "right_member_id")
+        .where("left_member_id != right_member_id")
+    )
 
 
 def _split_name(names: DataFrame) -> DataFrame:

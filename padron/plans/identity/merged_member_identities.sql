@@ -2,7 +2,10 @@ WITH RECURSIVE accounts AS (
     SELECT 'member:' || member_id AS account, fecha_nacimiento, FOLD[comuna] AS place, name_key,
         whatsapp
     FROM current_rows
-    WHERE source = 'registro' AND member_id IS NOT NULL
+    WHERE source = 'registro' AND member_id IS NOT NULL AND whatsapp <> repeat(whatsapp[1], 9)
+        AND whatsapp IN (
+            SELECT whatsapp FROM registro_rows GROUP BY ALL HAVING count(DISTINCT member_id) <= 5
+        )
 ),
 links(here, there) AS (
     SELECT here, there FROM key_links WHERE era = 'new'
