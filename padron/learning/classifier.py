@@ -1,4 +1,4 @@
-"""The classifier behind the supervised jobs: logistic regression on `traits`.
+"""The classifier behind the jobs that answer yes or no: logistic regression on `traits`.
 
 A row's traits are a list of short statements such as 'status=cancelada' or 'lead_days>=7'. They
 are hashed, so new or missing values never break a model, and rows with equal traits collapse into
@@ -29,6 +29,12 @@ def trait(name: str, value: Column | str) -> Column:
     return F.array(F.concat_ws("=", F.lit(name), value))
 
 
+def band_trait(name: str, number: Column, thresholds: Sequence[int]) -> Column:
+    """One trait that names the greatest threshold that a number reaches, or 0."""
+    reached = (F.when(number >= threshold, threshold) for threshold in (0, *thresholds))
+    return trait(f"{name} from", F.greatest(*reached))
+
+
 def threshold_traits(name: str, number: Column, thresholds: Sequence[int]) -> Column:
     """One trait for each threshold that a number reaches, which lets a linear model bend."""
     reached = F.filter(F.lit(list(thresholds)), lambda threshold: number >= threshold)

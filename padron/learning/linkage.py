@@ -6,6 +6,7 @@ counted on arbitrary pairs; `m` and the share of matches are fitted by expectati
 Spark reduces the pairs to counts per pattern of levels, of which there are a few thousand at most.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Mapping
@@ -17,21 +18,21 @@ from pyspark.sql import functions as F
 from padron.functions.values import look_up
 from padron.learning.comparison import DETAILS, agreement_levels, first_word, personal_details
 from padron.operators.dedup import merge_fields
-from padron.operators.groups import with_group_totals
-from padron.operators.reshape import melt
+from padron.operators.identity import with_personal_values
 from padron.operators.similarity import similar_rows
 from padron.session import run_together
 from padron.sinks.files import publish
 from padron.sources.tables import Tables
 from padron.storage import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
 Pattern = tuple[str | None, ...]
 Level = tuple[str, str]
 
 _PRIOR = ("prior", "any")
-_BLOCKING_FIELDS = ("birth_date", "phone", "email", "comuna")
-# Among more accounts than this, a given name and one surname no longer single anybody out.
-_CROWD = 1_000
+# What two birth dates still have in common if one of their three parts was mistyped.
+_TWO_OF_THREE = ("yyyy-MM-'?'", "yyyy-'?'-dd", "'?'-MM-dd")
 _ACCOUNTS_PER_SHUFFLED_DECK = 10_000
 _MOST_ITERATIONS = 200
 
@@ -41,8 +42,9 @@ def probabilistic_member_linkage(
 ) -> DataFrame:
     """List the pairs of accounts that are more likely than not one human, with that chance.
 
-    Pairs are considered if their names are similar and they share a birth date, phone, address
-    or district. Writes the learned `linkage_weights`.
+    Pairs are considered if their names are similar and they share a birth date, a district and
+    two parts of a birth date, or a phone or address of their own (not one of more than five
+    accounts). Writes the learned `linkage_weights`.
     """
     registrations = personal_details(Tables(spark, data_dir))
     accounts = materialize(merge_fields(registrations, "member_id", DETAILS))
@@ -50,7 +52,7 @@ def probabilistic_member_linkage(
     candidates, by_chance = run_together(
         spark,
         [
-            lambda: materialize(_compare(_candidate_pairs(accounts)).distinct()),
+            lambda: materialize(_compare(candidate_pairs(accounts)).distinct()),
             lambda: _count_patterns(_compare(_arbitrary_pairs(accounts, n_accounts))),
         ],
     )
@@ -69,6 +71,17 @@ def probabilistic_member_linkage(
     )
 
 
+def candidate_pairs(accounts: DataFrame) -> DataFrame:
+    """The pairs of accounts worth weighing, once for each block that they share."""
+    born = F.col("birth_date")
+    nearly = (F.concat(F.date_format(born, parts), "comuna") for parts in _TWO_OF_THREE)
+    by_birth = accounts.withColumn("block", F.explode(F.array(born.cast("string"), *nearly)))
+    contacts = accounts.withColumn("block", F.explode(F.array("phone", "email")))
+    entries = by_birth.unionByName(with_personal_values(contacts, contacts, "block"))
+    named = entries.withColumn("name", F.concat("given_name", F.lit(" "), first_word("surnames")))
+    return similar_rows(materialize(named), "member_id", ["block"], "name", max_distance=2)
+
+
 def fit_weights(
     candidates: Mapping[Pattern, int], by_chance: Mapping[Pattern, int], n_pairs: int
 ) -> dict[Level, float]:
@@ -87,7 +100,8 @@ def fit_weights(
             log_odds = weights[_PRIOR] + sum(weights[level] for level in _levels(pattern))
             matches[pattern] = count / (1 + math.exp(-log_odds))
         if math.isclose(sum(matches.values()), n_matches, rel_tol=1e-7):
-            break
+            return weights
+    log.warning("The match weights were still changing after %d iterations", _MOST_ITERATIONS)
     return weights
 
 
@@ -105,19 +119,6 @@ def _level_chances(pairs: Mapping[Pattern, float], levels: list[Level]) -> dict[
     return {level: count / totals[level[0]] for level, count in counts.items()}
 
 
-def _candidate_pairs(accounts: DataFrame) -> DataFrame:
-    block = ["field", "value"]
-    values = {f"same_{field}": F.col(field).cast("string") for field in _BLOCKING_FIELDS}
-    entries = melt(accounts, accounts.columns, values, "field").where("value IS NOT NULL")
-    surnames = F.when(F.col("n") > _CROWD, F.col("surnames")).otherwise(first_word("surnames"))
-    named = (
-        with_group_totals(entries, block, ["member_id"], n=F.count("*"))
-        .where("n > 1")
-        .withColumn("name", F.concat("given_name", F.lit(" "), surnames))
-    )
-    return similar_rows(materialize(named), "member_id", block, "name", max_distance=2)
-
-
 def _arbitrary_pairs(accounts: DataFrame, n_accounts: int) -> DataFrame:
     """Each account with its neighbour in a hash order."""
     shuffled = F.xxhash64("member_id")

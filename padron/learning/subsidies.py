@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from padron.functions.text import fold
 from padron.functions.times import midnight
 from padron.functions.values import read_count
-from padron.learning.classifier import learn_and_score, report_quality, threshold_traits, trait
+from padron.learning.classifier import band_trait, report_quality, trait
+from padron.learning.rules import apply_rules, learn_rules
 from padron.plans.dates import TRAINING_END
 from padron.sinks.files import publish
 from padron.sources.programme import MINGA
@@ -25,8 +26,6 @@ _INPUTS = (
     "con_quien_postula",
     "edad_minga",
 )
-# The label is free text. Only this many of the most frequent ones are ever suggested.
-MOST_SUBSIDIES = 50
 # From 50,000 to 3.2 million pesos, doubling every second step.
 _PESOS = [int(50_000 * 2 ** (step / 2)) for step in range(13)]
 
@@ -37,8 +36,8 @@ def learned_subsidy_suggestion(
     """Give every conversation the subsidy that the household's situation points to.
 
     Recommendations loaded before `train_before` are learned from, later ones test the model, and
-    conversations without one are 'open'. Writes `subsidy_suggestion/` with the `model`, its
-    `labels`, `scores` and `quality`.
+    conversations without one are 'open'. Writes `subsidy_suggestion/` with the `model`, a table
+    of rules that can name any recommendation seen, and with `scores` and `quality`.
     """
     folder, label = f"{output_folder(spark, output)}/subsidy_suggestion", F.col("label")
     split = (
@@ -52,18 +51,8 @@ def learned_subsidy_suggestion(
         .withColumn("label", fold("subsidio_recomendado"))
         .select("row_id", split.alias("split"), label, _traits().alias("traits"))
     )
-    frequent = chats.where("split = 'train'").groupBy(label).count().orderBy(F.desc("count"), label)
-    listed = frequent.limit(MOST_SUBSIDIES).agg(F.sort_array(F.collect_list(label)).alias("labels"))
-    names = publish(listed, folder, "labels").first()["labels"]
-
-    labels = F.lit(names).cast("array<string>")
-    target = F.nullif(F.array_position(labels, label), F.lit(0)) - 1
-    scored = learn_and_score(chats.withColumn("target", target), len(names), f"{folder}/model")
-    chances = F.col("chances").cast("array<double>")
-    best = F.array_max(F.arrays_zip(chances.alias("confidence"), labels.alias("suggested")))
-    scored = scored.withColumn("best", best).select(
-        "row_id", "split", label, "best.suggested", "best.confidence"
-    )
+    model = publish(learn_rules(chats.where("split = 'train'")), folder, "model")
+    scored = apply_rules(chats, model).select("row_id", "split", label, "suggested", "confidence")
     scores = publish(scored, folder, "scores")
     accuracy = F.avg((F.col("suggested") == label).cast("int")).alias("accuracy")
     report_quality(
@@ -75,9 +64,9 @@ def learned_subsidy_suggestion(
 def _traits() -> Column:
     welfare_band = read_count(F.replace("rsh", F.lit("%")))
     return F.concat(
-        threshold_traits("ingresos", F.col("ingresos"), _PESOS),
-        threshold_traits("ahorro", F.col("ahorro"), _PESOS),
-        threshold_traits("edad", F.col("edad_minga"), (18, 30, 45, 60)),
+        band_trait("ingresos", F.col("ingresos"), _PESOS),
+        band_trait("ahorro", F.col("ahorro"), _PESOS),
+        band_trait("edad", F.col("edad_minga"), (18, 30, 45, 60)),
         trait("rsh", welfare_band),
         trait("tiene_propiedad", "tiene_propiedad"),
         trait("tiene_subsidio", "tiene_subsidio"),

@@ -1,23 +1,21 @@
 """Discovering what people talk about with the chatbot."""
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.functions.text import name_key
 from padron.functions.times import period_start
 from padron.learning.clustering import best_k_means
+from padron.operators.groups import top_k
 from padron.plans.chat.conversations import ASSISTANT, split_transcript
 from padron.sinks.files import publish
 from padron.sources.programme import MINGA
 from padron.sources.tables import Tables
 from padron.storage import materialize, output_folder
 
-_VOCABULARY_SIZE = 20_000
-# A word in more than this share of the conversations is a turn of phrase, not a subject.
-_MOST_COMMON_SHARE = 0.3
+_HASHED_WORDS = 2**16
 _TERMS_PER_TOPIC = 5
 
 
@@ -27,9 +25,10 @@ def chat_topic_discovery(
     """Tag each current conversation with one of `k` topics, found by clustering its words.
 
     All that the person said counts, and the summary. The assistant's replies don't, since their
-    stock phrases would form topics of their own. A topic is described by its most telling `terms`;
-    a conversation without any telling word has none. Writes `chat_topics/` with the `model`, the
-    tagged `conversations`, and `months`: each topic's conversations and share per month.
+    stock phrases would form topics of their own. Every word but the stop words takes part, and the
+    commoner it is the less it weighs. A topic is described by its most telling `terms`; a
+    conversation that shares no word with another has none. Writes `chat_topics/` with the `model`,
+    the tagged `conversations`, and `months`: each topic's conversations and share per month.
     """
     folder = f"{output_folder(spark, output)}/chat_topics"
     said = F.filter(split_transcript("transcript"), lambda text: ~text.startswith(f"{ASSISTANT}:"))
@@ -39,7 +38,7 @@ def chat_topic_discovery(
         .select(
             "row_id",
             period_start("event_time", "month").alias("month"),
-            _words(F.concat_ws(" ", said, "preguntas_usuario", "resumen")).alias("words"),
+            _content_words(F.concat_ws(" ", said, "preguntas_usuario", "resumen")).alias("words"),
         )
     )
     tagged = publish(_tag(chats, k, f"{folder}/model"), folder, "conversations")
@@ -50,46 +49,52 @@ def chat_topic_discovery(
 
 
 def _tag(chats: DataFrame, k: int, model_path: str) -> DataFrame:
-    vocabulary = _telling_words(chats)
-    if not vocabulary:
-        return chats.selectExpr("row_id", "month", "int(NULL) AS topic", "string(NULL) AS terms")
-    # Presence, not frequency: a phrase that is repeated within one conversation is still one vote.
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True)
+    untagged = chats.selectExpr("row_id", "month", "int(NULL) AS topic", "string(NULL) AS terms")
+    if chats.isEmpty():
+        return untagged
     weighting = Pipeline(
         stages=[
-            counter,
-            IDF(inputCol="counts", outputCol="weights"),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS, binary=True),
+            IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
     ).fit(chats)
-    points = materialize(weighting.transform(chats).select("row_id", "month", "features"))
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-    clusters = best_k_means(points.where(has_words), k)
+    points = materialize(weighting.transform(chats).select(*chats.columns, "features"))
+    has_weight = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    if points.where(has_weight).isEmpty():
+        return untagged
+    clusters = best_k_means(points.where(has_weight), k)
     PipelineModel([*weighting.stages, clusters]).write().overwrite().save(model_path)
 
-    terms = [_heaviest_words(centre, vocabulary) for centre in clusters.clusterCenters()]
-    topic = F.when(has_words, F.col("prediction"))
-    return clusters.transform(points).select(
-        "row_id", "month", topic.alias("topic"), F.get(F.lit(terms), topic).alias("terms")
-    )
+    topic = F.when(has_weight, F.col("prediction")).alias("topic")
+    tagged = materialize(clusters.transform(points).select(*chats.columns, topic))
+    described = tagged.join(F.broadcast(_describe_topics(tagged)), "topic", "left")
+    return described.select(*untagged.columns)
 
 
-def _telling_words(chats: DataFrame) -> list[str]:
-    """The most frequent words that are neither stop words, nor everywhere, nor used only once."""
-    stop_words = _words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("spanish"))))
-    usage = (
-        chats.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
+def _describe_topics(tagged: DataFrame) -> DataFrame:
+    """One row per topic, with the `terms` that it uses most beyond their share of all topics."""
+    tagged = tagged.where("topic IS NOT NULL")
+    sizes = tagged.groupBy("topic").agg(F.count("*").alias("size"))
+    share = F.col("count") / F.col("size")
+    usual_share = F.sum("count").over(Window.partitionBy("word")) / tagged.count()
+    scored = (
+        tagged.select("topic", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
         .count()
-        .where(F.col("count").between(2, _MOST_COMMON_SHARE * chats.count()))
-        .where((F.length("word") > 2) & ~F.array_contains(stop_words, F.col("word")))
+        .join(F.broadcast(sizes), "topic")
+        .withColumn("excess", share * F.log(share / usual_share))
     )
-    return [row.word for row in usage.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+    leading = top_k(scored, [F.desc("excess"), "word"], _TERMS_PER_TOPIC, per=["topic"])
+    telling = F.when((F.col("excess") > 0) | (F.col("position") == 1), F.struct("position", "word"))
+    terms = F.array_join(F.sort_array(F.collect_list(telling))["word"], " ")
+    return leading.groupBy("topic").agg(terms.alias("terms"))
 
 
-def _heaviest_words(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = (-centre).argsort()[:_TERMS_PER_TOPIC]
-    return " ".join(vocabulary[word] for word in heaviest if centre[word])
+def _content_words(text: Column) -> Column:
+    """Each word once, since a phrase that is repeated within a conversation is still one vote."""
+    stop_words = _words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("spanish"))))
+    return F.array_except(_words(text), F.array_append(stop_words, ""))
 
 
 def _words(text: Column) -> Column:
