@@ -10,11 +10,13 @@ a class are the most similar, and only those few can enter a top list without fu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.operators.groups import small_groups, top_k
+from padron.operators.groups import small_groups, top_k, with_group_totals
 from padron.operators.joins import skew_join
 from padron.storage import materialize
 
 FEW_ITEMS = 64
+# One task pairs about this many of a person's classes with as many others.
+CLASSES_PER_TILE = 1_000
 
 
 def similar_audiences(
@@ -60,6 +62,19 @@ def similar_audiences(
     )
 
 
+def pair_classes(members: DataFrame, per_tile: int = CLASSES_PER_TILE) -> DataFrame:
+    """Each `person`'s pairs of `class` and `other_class`, made in tiles that span many tasks."""
+    sized = with_group_totals(members, ["person"], ["class"], bands=F.ceil(F.count("*") / per_tile))
+    own = F.pmod(F.xxhash64("class"), F.col("bands"))
+    every = F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
+    placed, tile = sized.select("person", "class", own, every), ["person", "row", "column"]
+    # A stated number keeps adaptive execution from merging tiles because their input is small.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = placed.toDF("person", "class", "row", "column").repartition(tasks, *tile)
+    columns = placed.toDF("person", "other_class", "column", "row").repartition(tasks, *tile)
+    return rows.join(columns, tile).select("person", "class", "other_class")
+
+
 def _describe_items(memberships: DataFrame, wide: DataFrame) -> DataFrame:
     """Each item's audience `size` and `class`, a 128-bit digest of its wide-ranging people."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "person")) for seed in (1, 2)]
@@ -70,11 +85,8 @@ def _describe_items(memberships: DataFrame, wide: DataFrame) -> DataFrame:
 def _class_overlap(wide: DataFrame, representatives: DataFrame) -> DataFrame:
     """How many wide-ranging people two classes have in common, where they have any."""
     members = wide.join(representatives, "item").select("person", "class")
-    return materialize(
-        members.join(members.withColumnRenamed("class", "other_class"), "person")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("shared_wide"))
-    )
+    pairs = pair_classes(members).groupBy("class", "other_class")
+    return materialize(pairs.agg(F.count("*").alias("shared_wide")))
 
 
 def _as_other(items: DataFrame) -> DataFrame:

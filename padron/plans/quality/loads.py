@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.times import SECONDS_PER_DAY, whole_seconds
+from padron.operators.joins import dimension_join
 from padron.operators.metrics import Median, aggregate_metrics
 from padron.operators.profiling import AlertLimits, monitor_quality, profile_loads
 from padron.operators.reshape import union_all
@@ -11,7 +12,9 @@ from padron.operators.staging import clean_text
 from padron.operators.validation import duplicate_keys, orphans
 from padron.plans.chat.conversations import split_transcript
 from padron.sinks.files import publish
+from padron.sinks.keyed import KeyedTable
 from padron.sources.programme import MINGA, REGISTRO, SOURCES, TALLERES, ZOOM
+from padron.sources.spec import Source
 from padron.sources.tables import Tables
 from padron.storage import materialize, output_folder
 
@@ -24,11 +27,14 @@ def load_quality_monitor(
 ) -> DataFrame:
     """Keep each load's volume and missing values per column, and flag sudden changes.
 
-    Writes `quality_history` and its flagged rows as `quality_alerts`.
+    Only the loads that `load_profiles` lacks, or knows with another number of rows, are profiled,
+    and earlier ones stay even if their rows are gone. From those few figures it writes
+    `quality_history`, and its flagged rows as `quality_alerts`.
     """
     folder = output_folder(spark, output)
-    loads = Tables(spark, data_dir).per_source(SOURCES, profile_loads)
-    history = publish(monitor_quality(loads, limits), folder, "quality_history")
+    profiles = KeyedTable(spark, f"{folder}/load_profiles", ["source", "loaded_at", "column_name"])
+    _profile_new_loads(Tables(spark, data_dir), profiles)
+    history = publish(monitor_quality(profiles.read(), limits), folder, "quality_history")
     publish(history.where("volume_alert OR null_alert"), folder, "quality_alerts")
     return history
 
@@ -105,3 +111,24 @@ def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(check).alias("check_name"), F.lit(source.name).alias("source"), "*")
         for (check, source), rows in findings.items()
     )
+
+
+def _profile_new_loads(tables: Tables, profiles: KeyedTable) -> None:
+    last = profiles.last_batch()
+    if last is None:
+        profiles.upsert(tables.per_source(SOURCES, profile_loads), 0)
+        return
+    load = ["source", "loaded_at"]
+    sizes = tables.rows(SOURCES, *load).groupBy(*load).agg(F.count("*").alias("n_rows"))
+    new = materialize(sizes.join(profiles.read(), sizes.columns, "left_anti"))
+    earliest = dict(new.groupBy("source").agg(F.min("loaded_at").cast("string")).collect())
+
+    def profile(raw: DataFrame, source: Source) -> DataFrame:
+        # The bound reaches the scan, which can then skip the files of older loads.
+        recent = raw.where(F.col("loaded_at") >= F.lit(earliest[source.name]).cast("timestamp_ntz"))
+        wanted = new.where(F.col("source") == source.name)
+        return profile_loads(dimension_join(recent, wanted, ["loaded_at"], "left_semi"), source)
+
+    if earliest:
+        sources = [source for source in SOURCES if source.name in earliest]
+        profiles.upsert(tables.per_source(sources, profile), last + 1)
