@@ -10,6 +10,7 @@ from padron.operators.dedup import merge_fields
 from padron.sources.programme import MINGA, PLACEHOLDERS, REGISTRO, SOURCES, TALLERES, ZOOM
 from padron.sources.spec import Source
 from padron.sources.tables import Tables
+from padron.sources.warehouse import Warehouse
 
 NO_REGION = "sin_region"
 NO_COMUNA = "sin_comuna"
@@ -18,13 +19,15 @@ NO_COMUNA = "sin_comuna"
 PARTICIPATION = {REGISTRO: "registered", TALLERES: "enrolled", MINGA: "chatted", ZOOM: "attended"}
 
 
-def profiles(tables: Tables, *fields: str) -> DataFrame:
+def profiles(tables: Tables | Warehouse, *fields: str) -> DataFrame:
     """Per registered `email`, each field from the newest registration that has a value for it."""
+    if isinstance(tables, Warehouse):
+        return tables.people(*fields)
     rows = tables.rows(REGISTRO, "email", "loaded_at", "row_id", *fields)
     return merge_fields(rows, "email", fields, placeholders=PLACEHOLDERS)
 
 
-def with_profile(per_person: DataFrame, tables: Tables, *fields: str) -> DataFrame:
+def with_profile(per_person: DataFrame, tables: Tables | Warehouse, *fields: str) -> DataFrame:
     """Add profile fields to a table that is already reduced to a few rows per `email`."""
     fallbacks = {name: value for name, value in PLACEHOLDERS.items() if name in fields}
     joined = per_person.join(profiles(tables, *fields), "email", "left")

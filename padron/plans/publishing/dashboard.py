@@ -14,6 +14,7 @@ from padron.plans.people import home_region, with_profile
 from padron.sinks.files import has_period, publish, publish_period
 from padron.sources.programme import SOURCES
 from padron.sources.tables import Tables
+from padron.sources.warehouse import Warehouse
 from padron.storage import materialize, output_folder
 
 
@@ -83,11 +84,15 @@ def monthly_report(
     Replaces that month's `period` in the table `monthly_report`. The previous month's report is
     added if it is missing, so that the two stand side by side.
     """
-    folder, name = output_folder(spark, output), "monthly_report"
-    month = month.replace(day=1)
+    return publish_monthly_report(Tables(spark, data_dir), output_folder(spark, output), month)
+
+
+def publish_monthly_report(tables: Tables | Warehouse, folder: str, month: date) -> DataFrame:
+    """Store and return a month's report, from the loaded tables or from the typed ones."""
+    name, month = "monthly_report", month.replace(day=1)
     previous = _month_before(month)
-    figures = materialize(_monthly_figures(Tables(spark, data_dir), _month_before(previous), month))
-    if not has_period(spark, folder, name, "period", previous):
+    figures = materialize(_monthly_figures(tables, _month_before(previous), month))
+    if not has_period(tables.spark, folder, name, "period", previous):
         publish_period(period_report(figures, previous), folder, name, "period", previous)
     return publish_period(period_report(figures, month), folder, name, "period", month)
 
@@ -108,7 +113,7 @@ def period_report(figures: DataFrame, month: date) -> DataFrame:
     )
 
 
-def _monthly_figures(tables: Tables, first: date, last: date) -> DataFrame:
+def _monthly_figures(tables: Tables | Warehouse, first: date, last: date) -> DataFrame:
     names = [source.name for source in SOURCES]
     following = (last + timedelta(days=31)).replace(day=1)
     per_person = (
