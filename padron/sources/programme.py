@@ -9,6 +9,7 @@ from padron.sources.spec import (
     COUNT,
     DATE,
     FLAG,
+    IDENTIFIER,
     PHONE,
     TIME,
     VERBATIM,
@@ -163,4 +164,20 @@ ENCUESTAS = Source(
     row_id="respuesta_id",
 )
 
+# The same responses as a survey tool exports them to CSV: one record for each answer.
+SURVEY_ANSWERS = Source(
+    name="encuestas",
+    file_name="encuestas.csv",
+    fields=(
+        Field("respuesta_id", "respuesta_id", IDENTIFIER),
+        Field("email", "email", ADDRESS),
+        Field("taller_entry_id", "taller_entry_id"),
+        Field("enviada_en", "enviada_en", TIME),
+        Field("posicion", "posicion", COUNT),
+        Field("pregunta", "pregunta"),
+        Field("respuesta", "respuesta"),
+    ),
+    main_time="enviada_en",
+)
+
 SOURCES = (REGISTRO, TALLERES, MINGA, ZOOM)

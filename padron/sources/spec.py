@@ -31,6 +31,7 @@ DATE = Kind(values.read_date, checked=True)
 FLAG = Kind(values.read_flag, checked=True)
 COUNT = Kind(values.read_count, checked=True)
 AMOUNT = Kind(values.read_amount, checked=True)
+IDENTIFIER = Kind(lambda raw: clean(raw).try_cast("bigint"), checked=True)
 
 
 def category(spellings: Mapping[str, str], default: str) -> Kind:

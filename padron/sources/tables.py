@@ -13,7 +13,7 @@ from padron.operators.reshape import union_all
 from padron.operators.staging import offers, read_columns, require_columns, typed_column
 from padron.sources.spec import Source
 
-_SCHEMAS = {
+SUPPORTING_SCHEMAS = {
     "calendario": (
         "sesion_id bigint, taller_entry_id string, starts_at timestamp_ntz, ends_at timestamp_ntz"
     ),
@@ -54,7 +54,7 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         """One of the supporting tables: calendario, comunas, export_files or match_reviews."""
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SUPPORTING_SCHEMAS[name]).parquet(self._path(name))
 
     def raw(self, source: Source) -> DataFrame:
         """A source's rows as loaded."""
