@@ -88,6 +88,23 @@ def peak_concurrency(intervals: DataFrame, slots: DataFrame, slot_id: str) -> Da
     )
 
 
+def overlapping_pairs(intervals: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each interval with each slot that it shares time with, and the length of that `overlap`.
+
+    They meet in an equi-join on the day, and count on the day on which their overlap begins.
+    """
+    slot_days = slots.withColumn("day", F.explode(_days()))
+    slot_days = slot_days.withColumnsRenamed({"start": "slot_start", "end": "slot_end"})
+    since, till = F.greatest("start", "slot_start"), F.least("end", "slot_end")
+    by_day = intervals.withColumn("day", F.explode(_days()))
+    return (
+        dimension_join(by_day, slot_days, ["day"], "inner", spread_by=intervals.columns)
+        .where((since < till) & (F.to_date(since) == F.col("day")))
+        .withColumn("overlap", till - since)
+        .drop("day", "slot_start", "slot_end")
+    )
+
+
 def _days() -> Column:
     last_instant = F.col("end") - F.expr("INTERVAL 1 MICROSECOND")
     return F.sequence(F.to_date("start"), F.to_date(last_instant))

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.functions.times import duration, whole_seconds
-from padron.operators.intervals import merge_intervals, overlap_seconds, peak_concurrency
-from padron.operators.joins import dimension_join
+from padron.operators.intervals import (
+    merge_intervals,
+    overlap_seconds,
+    overlapping_pairs,
+    peak_concurrency,
+)
+from padron.operators.joins import dimension_join, skew_join
 from padron.operators.metrics import Median, aggregate_metrics
 from padron.operators.running import as_of_join
 from padron.sinks.files import publish
 from padron.sources.programme import TALLERES, ZOOM
 from padron.sources.tables import Tables
-from padron.storage import materialize, output_folder
+from padron.storage import materialize, materialize_all, output_folder
 
 # A wait counts as admitted if a connection starts this shortly before or after it ends.
 ADMITTED_BEFORE = timedelta(seconds=60)
@@ -95,6 +100,43 @@ def waiting_room_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_metrics(materialize(outcomes), ["day"], metrics)
 
 
+def connection_session_assignment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Assign each connection to the one session that it most plausibly belongs to.
+
+    Of the sessions it overlaps, one that its address is `booked` for comes first, then the longest
+    overlap, then the smallest id. `n_workshops` shows how open the choice was. Writes
+    `connection_sessions`.
+    """
+    tables, workshop = Tables(spark, data_dir), "taller_entry_id"
+    connected, booked = materialize_all(connections(tables), bookings(tables))
+    candidates = overlapping_pairs(connected, tables.sessions())
+    candidates = skew_join(
+        candidates, booked.withColumn("booked", F.lit(True)), [workshop, "email"]
+    )
+    standing = F.struct(
+        F.isnull("booked").alias("unbooked"),
+        (-F.col("overlap")).alias("rank"),
+        "sesion_id",
+        workshop,
+    )
+    best = F.min("standing")
+    assigned = (
+        candidates.select("row_id", standing.alias("standing"))
+        .unionByName(connected.select("row_id"), allowMissingColumns=True)
+        .groupBy("row_id")
+        .agg(
+            best["sesion_id"].alias("sesion_id"),
+            best[workshop].alias(workshop),
+            (~best["unbooked"]).alias("booked"),
+            whole_seconds(-best["rank"]).alias("seconds"),
+            F.size(F.collect_set(F.col("standing")[workshop])).cast("bigint").alias("n_workshops"),
+        )
+    )
+    return publish(assigned, output_folder(spark, output), "connection_sessions")
+
+
 def match_attendance(booked: DataFrame, connected: DataFrame, sessions: DataFrame) -> DataFrame:
     """The `status` and `seconds_present` of each address booked for or present at a workshop.
 
