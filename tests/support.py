@@ -1,10 +1,11 @@
 """Building input tables and comparing results."""
 
-from collections import Counter
-from collections.abc import Callable, Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -110,23 +111,31 @@ def assert_matches_statement(job: Callable, result: DataFrame, folder: str) -> N
     database = database_of(folder)
     stated = database.sql(statement_of(job))
     assert result.columns == stated.columns
+    assert_promised_columns(job.__name__, result)
     expected = stated.fetchall()
     assert expected, "an empty result would prove nothing"
     assert_same_rows(result, expected)
 
 
+def assert_promised_columns(name: str, result: DataFrame) -> None:
+    """A job's columns and types are those that `result_columns.txt` lists for it."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    promised = dict(line.split(": ") for line in lines)
+    assert ", ".join(map(" ".join, result.dtypes)) == promised[name]
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def written_plans(spark: SparkSession) -> Iterator[dict[str | None, list[str]]]:
+    """Record the plan of every table written within a block, under the writer's job description."""
+    plans, writer_of = defaultdict(list), type(spark.range(0)).write.fget
+
+    def write(rows: DataFrame):
+        plans[spark.sparkContext.getLocalProperty("spark.job.description")].append(plan_of(rows))
+        return writer_of(rows)
+
+    with patch.object(type(spark.range(0)), "write", property(write)):
+        yield plans

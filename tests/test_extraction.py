@@ -10,14 +10,17 @@ import pytest
 
 from padron.plans.chat.conversations import transcript_turns
 from padron.plans.ingestion.etl import extract_exports, run_etl
+from padron.plans.ingestion.imports import import_table, ingest_surveys
 from padron.plans.quality.files import file_dialect_report, header_drift_audit, landing_dialects
+from padron.plans.workshops.feedback import survey_integration
+from padron.session import changed_settings
 from padron.sources.landing import read_exports
-from padron.sources.programme import SOURCES
+from padron.sources.programme import SOURCES, ZOOM
 from padron.sources.spec import ADDRESS, TIME, Field, Source
 from padron.sources.tables import Tables
 from tests import brute_force
 from tests.awkward import export_files
-from tests.support import assert_same_rows, bag, land, settings
+from tests.support import assert_same_rows, bag, land, write_table, written_plans
 
 CALLS = Source(
     name="llamadas",
@@ -27,7 +30,7 @@ CALLS = Source(
 )
 
 
-def read_calls(spark, folder: Path, *contents: bytes):
+def read_calls(spark, folder: Path, *contents: bytes, block_bytes: str = "128m"):
     files = [
         {
             "file_id": number,
@@ -37,14 +40,16 @@ def read_calls(spark, folder: Path, *contents: bytes):
         }
         for number, content in enumerate(contents)
     ]
-    records = read_exports(spark, land(folder, files), [CALLS]).orderBy("record").collect()
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        stored = read_exports(spark, land(folder, files), [CALLS])
+    records = sorted(stored.collect(), key=lambda row: row.record)
     return [[r.fields or r.text for r in records if r.file_id == n] for n in range(len(contents))]
 
 
 @pytest.mark.parametrize("block_bytes", ["128m", "700"])
 def test_records_equal_those_of_a_csv_reader_however_files_are_split(spark, tmp_path, block_bytes):
     files = export_files(Random(2), 30)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
         records = extract_exports(spark, land(tmp_path / "in", files), str(tmp_path / "out"))
     expected = list(brute_force.extracted(files))
     assert_same_rows(records, expected)
@@ -64,21 +69,34 @@ def test_reports_run_on_extracted_tables_and_a_later_record_wins(spark, tmp_path
     assert_same_rows(turns, [(1, "usuario", "hola"), (2, "asistente", "buenas")])
 
 
-def test_a_quoted_field_may_span_many_blocks(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["128m", "16"])
+def test_long_and_unclosed_quotes_read_alike_at_every_split_size(spark, tmp_path, block_bytes):
     lines = ['a,b,""c""', "", '"",x', "plain"] * 20
-    content = 'Nota,Correo\n"{}",ana@correo.example\nfin,\n'.format("\n".join(lines)).encode()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
-        (records,) = read_calls(spark, tmp_path, b"\n" * 40 + content)
+    closed = 'Nota,Correo\n"{}",ana@correo.example\nfin,\n'.format("\n".join(lines)).encode()
+    loose = ['b,"sin cierre', *(f"c,{number}" for number in range(60))]
+    unclosed = "\n".join(["Correo,Nota", "a,1", *loose]).encode()
+    files = b"\n" * 40 + closed, unclosed
+    whole, broken = read_calls(spark, tmp_path, *files, block_bytes=block_bytes)
     note = "\n".join(lines).replace('""', '"')
-    assert records == [["ana@correo.example", None, note], ["", None, "fin"]]
+    assert whole == [["ana@correo.example", None, note], ["", None, "fin"]]
+    assert broken == [["a", None, "1"], *loose]
 
 
-def test_the_lines_after_an_unclosed_quote_are_kept_but_not_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("padron.sources.landing.LONGEST_RECORD", 100)
-    lines = ['b,"sin cierre', *(f"c,{number}" for number in range(60))]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
-        (records,) = read_calls(spark, tmp_path, "\n".join(["Correo,Nota", "a,1", *lines]).encode())
-    assert records[0] == ["a", None, "1"] and sorted(records[1:]) == sorted(lines)
+def test_a_huge_record_is_read_whole_or_refused_aloud(spark, tmp_path, monkeypatch):
+    note = "\n".join(["x" * 1000] * 9000)
+    content = f'Nota\n"{note}"\nfin'.encode()
+    assert read_calls(spark, tmp_path, content) == [[[None, None, note], [None, None, "fin"]]]
+    monkeypatch.setattr("padron.sources.landing.LARGEST_STORABLE_RECORD", 1_000_000)
+    with pytest.raises(ValueError, match="record at line 2"):
+        read_calls(spark, tmp_path, content)
+
+
+def test_lines_are_stored_once_and_never_shuffled(spark, tmp_path):
+    content = "\n".join(["Nota", *map(str, range(200))]).encode()
+    with written_plans(spark) as written:
+        assert len(read_calls(spark, tmp_path, content, block_bytes="100")[0]) == 200
+    summaries, records = written[None]
+    assert "summarise_blocks" in summaries and "Exchange hashpartitioning" not in records
 
 
 def test_odd_files(spark, tmp_path):
@@ -93,7 +111,7 @@ def test_odd_files(spark, tmp_path):
     assert [fields[2] for fields in late_latin] == ["Ñ".encode().decode("latin-1"), "café"]
     assert marked_latin == [[None, None, "café"]]
     assert stray_quote == [["a", None, 'tubo de 5" largo'], ["b", None, "bien"]]
-    assert never_closed == [["a", None, "bien"], '"b,mal\nc,perdido']
+    assert never_closed == [["a", None, "bien"], '"b,mal', "c,perdido"]
 
 
 def test_a_file_is_known_by_its_usual_name_and_dated_by_its_modification(spark, tmp_path):
@@ -155,3 +173,49 @@ def test_a_further_source_needs_only_its_description(spark, tmp_path):
     )
     staged = spark.read.parquet(str(tmp_path / "out/staged/llamadas"))
     assert_same_rows(staged.select("parse_errors"), [([],), (["dia"],)])
+
+
+def test_survey_files_reach_survey_integration(spark, tmp_path):
+    header = "respuesta_id;email;enviada_en;posicion;pregunta;respuesta\n"
+    ana = "1;Ana@correo.example;5/3/2025 9:00"
+    (folder := tmp_path / "in/encuestas").mkdir(parents=True)
+    first = f'{header}{ana};10;tema;"sí; ""ya"""\n{ana};3;;suelta\n2;;;;;\nx;;;0;a;b\n3;corta\n'
+    (folder / "a.csv").write_text(first, "latin-1")
+    (folder / "b.csv").write_text(f"{header}{ana};2; nota ;\n".replace(";", "|") , "utf-8-sig")
+    (folder / "a again.csv").write_text(first, "utf-8")
+    assert_same_rows(
+        ingest_surveys(spark, f"{tmp_path}/in", str(tmp_path)),
+        [
+            (
+                1,
+                "ana@correo.example",
+                None,
+                datetime(2025, 3, 5, 9),
+                [("nota", None), ("tema", 'sí; "ya"')],
+            ),
+            (2, None, None, None, []),
+        ],
+    )
+    assert spark.read.parquet(f"{tmp_path}/malformed_surveys").count() == 4
+    for source in SOURCES:
+        write_table(
+            tmp_path / f"raw/{source.name}.parquet", source.name, [{"email": "ana@correo.example"}]
+        )
+    linked = survey_integration(spark, f"{tmp_path}/raw").select(
+        "respuesta_id", "link", "n_answers"
+    )
+    assert_same_rows(linked, [(1, "known", 1), (2, "anonymous", 0)])
+
+
+def test_dumps_with_their_own_headers_become_tables(spark, tmp_path):
+    (tmp_path / "zoom.json").write_text(
+        '{"Hora de entrada": "5/3/2024", "Duración (minutos)": 7}', "utf-8"
+    )
+    (tmp_path / "comunas.csv").write_text(
+        "Hogares,comunaId,COMUNA,Region\n12,1,Ñuño,Sur\n", "utf-8"
+    )
+    import_table(spark, f"{tmp_path}/zoom.json", "zoom", str(tmp_path), "json")
+    import_table(spark, f"{tmp_path}/comunas.csv", "comunas", str(tmp_path))
+    tables = Tables(spark, str(tmp_path))
+    assert_same_rows(tables.activities(ZOOM, "event_time", "minutes"), [(datetime(2024, 3, 5), 7)])
+    assert_same_rows(tables.table("comunas"), [(1, "Ñuño", "Sur", 12)])

@@ -6,16 +6,19 @@ import pytest
 
 from padron.cli import find_jobs
 from padron.plans.statements import statement_of
-from tests.support import assert_matches_statement, plan_of
+from tests.support import assert_matches_statement, plan_of, written_plans
 
 JOBS = {name: job for name, job in find_jobs().items() if statement_of(job)}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "percentile(")
 
 
-def check(spark, job, folder):
-    result = job(spark, folder)
-    assert_matches_statement(job, result, folder)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_of(result)]
+def check(spark, name, folder, written):
+    spark.sparkContext.setJobDescription(name)
+    result = JOBS[name](spark, folder)
+    assert_matches_statement(JOBS[name], result, folder)
+    plans = "\n".join([*written[name], plan_of(result)])
+    assert folder in plans, "the step that scans the tables was not recorded"
+    assert not [operator for operator in SLOW_OPERATORS if operator in plans]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
@@ -26,9 +29,10 @@ def outcomes(request, spark):
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
-    pool = ThreadPoolExecutor(8)
-    yield {name: pool.submit(check, spark, JOBS[name], folder) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with written_plans(spark) as written:
+        pool = ThreadPoolExecutor(8)
+        yield {name: pool.submit(check, spark, name, folder, written) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)

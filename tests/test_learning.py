@@ -5,7 +5,7 @@ Rows and chat lines that a test builds are made up for it.
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -13,13 +13,13 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from padron.learning.linkage import probabilistic_member_linkage
+from padron.learning.linkage import candidate_pairs, probabilistic_member_linkage
 from padron.learning.matcher import learned_record_matcher
 from padron.learning.no_shows import learned_no_show_risk
 from padron.learning.segments import FIGURES, learned_engagement_segments
 from padron.learning.subsidies import learned_subsidy_suggestion
 from padron.learning.topics import chat_topic_discovery
-from tests.support import assert_same_rows, query, write_table, write_tables
+from tests.support import assert_same_rows, frame, query, write_table, write_tables
 
 CUTOFF = datetime(2025, 7, 1)
 NO_SHOWS = """
@@ -64,7 +64,8 @@ def test_linkage_agrees_with_verdicts_it_never_saw(spark, sample_dir, tmp_path):
     links = probabilistic_member_linkage(spark, sample_dir, str(tmp_path)).collect()
     assert all(left < right and 0.5 <= score <= 1 for left, right, score in links)
     listed = {link[:2] for link in links}
-    assert len(listed) == len(links)
+    [(n_accounts,)] = query(sample_dir, "SELECT count(DISTINCT member_id) FROM registro_rows")
+    assert len(listed) == len(links) <= n_accounts / 5
     verdicts = """
         SELECT least(a.member_id, b.member_id), greatest(a.member_id, b.member_id), is_match
         FROM match_reviews JOIN registro_rows a ON a.row_id = left_row_id
@@ -77,6 +78,51 @@ def test_linkage_agrees_with_verdicts_it_never_saw(spark, sample_dir, tmp_path):
     assert weights["birth_date", "different"] < 0
 
 
+def test_a_crowd_neither_hides_a_pair_nor_pairs_all_its_namesakes(spark):
+    def account(number, surnames, days, comuna):
+        born = date(1900, 1, 1) + timedelta(days)
+        shared = "912345678", "no@tiene.example", comuna
+        return f"{comuna}{number:04}", comuna * 5, surnames, born, *shared
+
+    rows = []
+    for comuna, size in (("a", 1_000), ("b", 1_001)):
+        rows += [account(0, "soto perez", 0, comuna), account(1, "soto", 0, comuna)]
+        rows += [account(number, "rojas", 37 * number, comuna) for number in range(2, size)]
+    accounts = frame(spark, "member_id given_name surnames birth_date phone email comuna", rows)
+    pairs = set(candidate_pairs(accounts).select("left.member_id", "right.member_id").collect())
+    assert {("a0000", "a0001"), ("b0000", "b0001")} <= pairs and len(pairs) < 2 * len(rows)
+
+
+def test_no_show_risk_ignores_attendance_at_the_workshop_and_all_test_outcomes(spark, tmp_path):
+    def risks(name, came_in_august):
+        forms, stays, sessions = [], [], []
+        for month, came in ((3, range(0, 40, 2)), (8, came_in_august)):
+            start = datetime(2025, month, 10, 18)
+            sessions += [
+                {
+                    "taller_entry_id": str(month),
+                    "starts_at": start,
+                    "ends_at": start.replace(hour=19),
+                }
+            ]
+            for number in range(40):
+                email, status = f"{number}@correo.example", ["confirmada", "cancelada"][number % 2]
+                forms += [
+                    {"taller_entry_id": str(month), "email": email, "formulario_status": status}
+                ]
+                times = {
+                    "hora_entrada": f"9/{month}/2025 19:00", "hora_salida": f"10/{month}/2025 19:00"
+                }
+                stays += [{"email": email, **times}] * (number in came)
+        folder = write_tables(tmp_path / name, talleres=forms, zoom=stays, calendario=sessions)
+        return learned_no_show_risk(spark, folder).orderBy("row_id").toPandas()
+
+    with ThreadPoolExecutor() as pool:
+        nobody, others = pool.map(risks, ["nobody", "others"], [[], range(1, 40, 2)])
+    assert (nobody.no_show != others.no_show).sum() == 20 and nobody.risk.nunique() > 1
+    np.testing.assert_allclose(nobody.risk, others.risk, atol=1e-9)
+
+
 def test_no_show_risk_ranks_held_out_enrolments(spark, sample_dir, tmp_path):
     result = learned_no_show_risk(spark, sample_dir, str(tmp_path))
     assert_same_rows(result.drop("risk"), query(sample_dir, NO_SHOWS))
@@ -112,6 +158,28 @@ def test_subsidies_with_nothing_to_choose_from(spark, tmp_path, label, expected)
     assert_same_rows(result.select("suggested", "confidence"), [expected] * 2)
 
 
+def test_even_the_rarest_of_many_subsidies_is_suggested(spark, tmp_path):
+    chats = [
+        {
+            "subsidio_recomendado": f"plan {number}",
+            "con_quien_postula": f"grupo {number}",
+            "loaded_at": day,
+        }
+        for number in range(60)
+        for day in [CUTOFF, *[datetime(2025, 1, 1)] * (9 - number // 10)]
+    ]
+    folder = write_tables(tmp_path, minga=chats)
+    tested = learned_subsidy_suggestion(spark, folder).where("split = 'test'")
+    assert [row.suggested == row.label for row in tested.collect()] == [True] * 60
+
+
+def test_a_topic_in_two_fifths_of_the_chats_is_found(spark, tmp_path):
+    subjects = ["ahorro libreta"] * 40 + ["arriendo aval", "humedad techo", "banco tasa"] * 20
+    folder = write_tables(tmp_path, minga=[{"transcript": f"Usuario: {text}"} for text in subjects])
+    tags = chat_topic_discovery(spark, folder, k=4).orderBy("row_id").collect()
+    assert [tag.terms for tag in tags] == subjects
+
+
 def test_segments_are_tight(spark, sample_dir, tmp_path):
     people = learned_engagement_segments(spark, sample_dir, str(tmp_path)).toPandas()
     points = np.log1p(people[FIGURES])

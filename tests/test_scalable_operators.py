@@ -9,7 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from padron.operators.affinity import similar_audiences
+from padron.operators.affinity import pair_classes, similar_audiences
 from padron.operators.components import connected_components
 from padron.operators.groups import small_groups, top_k
 from padron.operators.intervals import merge_intervals
@@ -17,8 +17,9 @@ from padron.operators.joins import dimension_join, skew_join
 from padron.operators.metrics import Median, aggregate_metrics
 from padron.operators.running import as_of_join
 from padron.operators.similarity import FEW_TEXTS, fuzzy_match, similar_rows, similar_texts
+from padron.session import changed_settings
 from tests import brute_force
-from tests.support import assert_same_rows, frame, plan_of, settings
+from tests.support import assert_same_rows, frame, plan_of
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,12 +41,15 @@ def test_skew_join_equals_a_plain_join(spark, skewed, how):
     other = other.withColumn("key", F.col("key").cast("int"))
     figures = [F.count("*"), F.bit_xor(F.xxhash64("*"))]
     plain = skewed.join(other, ["key"], how)
-    assert_same_rows(skew_join(skewed, other, ["key"], how).agg(*figures), plain.agg(*figures))
+    with changed_settings(spark, NO_BROADCAST):
+        salted = skew_join(skewed, other, ["key"], how)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted.agg(*figures), plain.agg(*figures))
 
 
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark, skewed):
     totals = skewed.groupBy("key").count()
-    with settings(spark, NO_BROADCAST):
+    with changed_settings(spark, NO_BROADCAST):
         sizes = skew_join(skewed, totals, ["key"]).groupBy(F.spark_partition_id())
         largest = max(n for _, n, _ in sizes.agg(F.count("*"), F.max("count")).collect())
     assert largest < 90_000 / 4
@@ -53,7 +57,7 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, skewed):
 
 def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, skewed):
     dimension = frame(spark, "key label", [(0, "x" * 100)])
-    with settings(spark, NO_BROADCAST):
+    with changed_settings(spark, NO_BROADCAST):
         small = dimension_join(skewed, dimension, ["key"], "inner")
         large = dimension_join(skewed, dimension, ["key"], "inner", broadcast_bytes=100)
         assert "Broadcast" in plan_of(small) and "Broadcast" not in plan_of(large)
@@ -204,3 +208,10 @@ def test_similar_audiences_are_exact_when_some_people_are_everywhere(spark, few_
     assert_same_rows(
         similar_audiences(frame(spark, "item person", rows), 3, 2, few_items), expected
     )
+
+
+def test_the_pairs_of_one_wide_ranging_person_span_many_tasks(spark):
+    members = spark.range(400).select(F.lit("sala").alias("person"), F.col("id").alias("class"))
+    pairs = pair_classes(members, per_tile=50)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert pairs.distinct().count() == sum(sizes) == 400**2 and max(sizes) < 400**2 / 3

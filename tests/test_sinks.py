@@ -10,7 +10,7 @@ from padron import storage
 from padron.sinks import jdbc
 from padron.sinks.files import publish_csv
 from padron.sinks.keyed import KeyedTable
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 COLUMNS = "key note day time amount flag"
 TEXTS = ['a,"b"', "\\", '\\"', " 007 ", "#ñ🌻", "null", "", "dos\r\nlíneas\n", "'; --", "x" * 70_000]
@@ -62,6 +62,23 @@ def test_a_failed_batch_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [(key, 2) for key in range(4)])
 
 
+def test_a_clustered_table_pushes_wanted_keys_into_its_scans(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], clustered=True)
+    table.upsert(spark.range(20_000).withColumn("n", F.lit(0)), 0)
+    table.upsert(spark.range(2).withColumn("n", F.lit(1)), 1, replacing=spark.range(3))
+    few = table.look_up(spark.range(1, 4))
+    assert plan_of(few).count("In(_place") >= 2
+    assert_same_rows(few, [(1, 1), (3, 0)])
+    assert table.look_up(spark.range(10_000)).count() == 9_999
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    lasting = storage.materialize(spark.range(3))
+    with storage.scratch_scope(spark):
+        passing, _ = storage.materialize_all(lasting, lasting)
+    assert not storage.matching_paths(spark, passing.inputFiles()[0]) and lasting.count() == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = storage.materialize(spark.range(3, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,6 +1,7 @@
 """What jobs store, and what rerunning them does. Addresses and names are made up for the tests."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from inspect import signature
@@ -19,11 +20,12 @@ from padron.plans.ingestion.validation import validate_and_quarantine
 from padron.plans.publishing.dashboard import monthly_report
 from padron.plans.publishing.exports import load_warehouse_tables
 from padron.plans.publishing.kpis import analytics_kpi_run
+from padron.plans.publishing.warehouse import build_warehouse, report_month, report_period
 from padron.plans.quality.loads import load_quality_monitor
 from padron.plans.workshops.enrolment import enrolment_metrics
 from padron.sources.programme import SOURCES, ZOOM
 from padron.sources.tables import Tables
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_promised_columns, assert_same_rows, write_tables, written_plans
 
 
 def test_staging_refuses_a_source_that_lacks_a_column(spark, tmp_path, awkward_dir):
@@ -71,6 +73,54 @@ def test_a_merge_needs_only_its_batch_and_can_be_repeated(spark, tmp_path):
     )
 
 
+def test_loads_in_any_order_add_up_to_a_full_build(spark, tmp_path, awkward_dir):
+    loads = {
+        source.name: pq.read_table(f"{awkward_dir}/{source.name}.parquet").to_pylist()
+        for source in SOURCES
+    }
+    latest = max(row["loaded_at"] for row in loads["registro"])
+    newest_first = [
+        {"registro": [row for row in loads["registro"] if row["loaded_at"] == latest]},
+        {"zoom": loads["zoom"]},
+        {name: [row for row in rows if row["loaded_at"] < latest] for name, rows in loads.items()},
+        loads,
+    ]
+    for number, tables in enumerate(newest_first):
+        folder = write_tables(tmp_path / str(number), **tables)
+        merged = master_upsert(spark, folder, str(tmp_path / "out"), since=date.min)
+    at_once = master_upsert(spark, awkward_dir, since=date.min)
+    assert_same_rows(merged, at_once)
+
+
+def test_a_month_is_reported_from_its_folders_of_the_warehouse_alone(spark, tmp_path, sample_dir):
+    build_warehouse(spark, sample_dir, f"{tmp_path}/typed")
+    with written_plans(spark) as written:
+        report = report_month(spark, f"{tmp_path}/typed", str(tmp_path))
+    assert_same_rows(report, monthly_report(spark, sample_dir))
+    figures = written[None][0]
+    assert len(re.findall(r"PartitionFilters: [^]]*month#\d+ >= 2025-10", figures)) == len(SOURCES)
+    assert sample_dir not in figures
+    for first_day in (date(2025, 1, 15), date(2025, 10, 1), date(2025, 1, 15)):
+        report_period(spark, f"{tmp_path}/typed", str(tmp_path), first_day)
+    overall = spark.read.parquet(f"{tmp_path}/period_reports").where("report = 'kpi'")
+    assert_same_rows(overall.select("from"), [(date(2025, 1, 15),), (date(2025, 10, 1),)])
+
+
+def test_a_run_on_one_new_load_keeps_the_quality_history(spark, tmp_path):
+    def run(name, *loads):
+        rows = [{"loaded_at": datetime(2025, month, 1), "email": email} for month, email in loads]
+        history = load_quality_monitor(
+            spark, write_tables(tmp_path / name, zoom=rows), str(tmp_path)
+        )
+        columns = (F.month("loaded_at"), "n_null", "previous_rows", "volume_alert")
+        return history.where("column_name = 'email'").select(*columns)
+
+    run("first", (1, "a"), (3, "a"))
+    # March is known with one row, so its blank address here is never looked at.
+    later = run("late", (2, None), (2, "a"), (3, None))
+    assert_same_rows(later, [(1, 0, None, False), (2, 1, 1, True), (3, 0, 2, False)])
+
+
 def test_warehouse_tables_answer_sql_and_never_double(spark, tmp_path, awkward_dir):
     output = os.path.relpath(tmp_path)
     first = load_warehouse_tables(spark, awkward_dir, output, "bodega").collect()
@@ -124,10 +174,15 @@ def test_callers_choose_segments_dimensions_and_metrics(spark, tmp_path):
     assert_same_rows(result, [("1", 2, 1.5 * 86_400)])
 
 
-def test_every_job_copes_with_empty_tables(spark, empty_dir):
+def test_every_job_has_its_columns_and_types_even_on_empty_tables(spark, empty_dir):
+    def size(job):
+        result = job(spark, empty_dir)
+        assert_promised_columns(job.__name__, result)
+        return len(result.collect())
+
     jobs = {n: job for n, job in cli.find_jobs().items() if "data_dir" in signature(job).parameters}
     with ThreadPoolExecutor(8) as pool:
-        sizes = pool.map(lambda job: len(job(spark, empty_dir).collect()), jobs.values())
+        sizes = pool.map(size, jobs.values())
     assert {name: size for name, size in zip(jobs, sizes) if size} == {
         "analytics_kpi_run": 1,
         "approx_column_cardinality": 57,
