@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.exact_dedup import first_of_each
@@ -34,6 +34,7 @@ from padron.workers import Batches, map_batches
 BLOCK_WORDS = 262_144
 _TEXTS_PER_BLOCK = 512
 _TEXTS_AT_ONCE = 256
+_TALLY_CELLS = 2**18
 
 
 def find_near_copies(
@@ -150,30 +151,29 @@ def _link(candidates: DataFrame, method: OrderMinHash, block_words: int) -> Data
 
 
 def _circles(entries: DataFrame) -> DataFrame:
-    """Each `node` with the `pivot` of each of its buckets, so that bucket mates share a pivot."""
-    pivots = entries.groupBy("bucket").agg(F.max_by("node", "claim").alias("pivot"))
-    around = _look_up(entries.drop("claim"), pivots, "bucket", "node")
+    """Each `node` with the `pivot` of each bucket that it shares, so bucket mates share a pivot."""
+    pivots = (
+        entries.groupBy("bucket")
+        .agg(F.max_by("node", "claim").alias("pivot"), F.count("*").alias("size"))
+        .where("size > 1")
+    )
+    around = _look_up(entries.drop("claim"), pivots.drop("size"), "bucket", "node")
     return around.select("node", "pivot").distinct()
 
 
 def _rare_shingles(words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Buckets by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+    """Each text's rarest shingles as its buckets.
 
-    Near copies lack at most 1 - `threshold` of each other's shingles, so they share one among that
-    many, plus one, of their rarest.
+    Rarity is judged by a tally of fixed size, so each task picks them without a join. A poor guess
+    only makes a bucket larger.
     """
-    spell_out = partial(_list_shingles, method=method)
-    uses = store(map_batches(words, spell_out, "node long, shingles array<long>")).select(
-        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
-    )
-    repeated = uses.groupBy("bucket").count().where("count > 1")
-    # Counted from the commonest, since the shingles of one text alone are left out.
-    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    return store(
-        _look_up(uses, repeated, "bucket", "node")
-        .withColumn("from_end", from_end)
-        .where(F.col("from_end") >= F.floor(F.col("size") * method.threshold))
-        .select("node", "bucket", F.col("node").alias("claim"))
+    words, tally = store(words), np.zeros(_TALLY_CELLS, np.int64)
+    repeats = map_batches(words, partial(_tally, method=method), "cell long, count long")
+    cells, counts = repeats.groupBy("cell").sum("count").toArrow().columns
+    tally[cells.to_numpy()] = counts.to_numpy()
+    pick = partial(_pick_rarest, method=method, tally=tally)
+    return store(map_batches(words, pick, "node long, buckets array<long>")).select(
+        "node", F.col("node").alias("claim"), F.explode("buckets").alias("bucket")
     )
 
 
@@ -240,10 +240,18 @@ def _align_with_pivots(batches: Batches, method: OrderMinHash) -> Batches:
         yield pa.record_batch({"left": pairs["node"], "right": pairs["pivot"]}).filter(list(near))
 
 
-def _list_shingles(batches: Batches, method: OrderMinHash) -> Batches:
+def _tally(batches: Batches, method: OrderMinHash) -> Batches:
+    """The cells that several of a task's shingles hash to."""
+    counts = np.zeros(_TALLY_CELLS, np.int64)
+    for texts in _few_at_once(batches):
+        counts += method.tally_shingles(texts["words"], _TALLY_CELLS)
+    yield pa.record_batch({"cell": np.flatnonzero(counts > 1), "count": counts[counts > 1]})
+
+
+def _pick_rarest(batches: Batches, method: OrderMinHash, tally: np.ndarray) -> Batches:
     for texts in _few_at_once(batches):
-        labelled = method.labelled_shingles(texts["words"])
-        yield pa.record_batch({"node": texts["node"], "shingles": labelled})
+        rarest = method.rarest_shingles(texts["words"], tally)
+        yield pa.record_batch({"node": texts["node"], "buckets": rarest})
 
 
 def _few_at_once(batches: Batches) -> Batches:

@@ -46,10 +46,22 @@ class OrderMinHash:
         buckets = np.column_stack([self._bucket(labelled, starts, seed) for seed in seeds])
         return as_lists(buckets.view(np.int64).ravel(), bounds_of(worded * self.bands))
 
-    def labelled_shingles(self, words: pa.ListArray) -> pa.ListArray:
-        """The shingles of each list of word codes, as a set in which repeats differ."""
+    def tally_shingles(self, words: pa.ListArray, cells: int) -> np.ndarray:
+        """How many of the texts' shingles hash to each of so many cells."""
+        labelled = label_occurrences(*shingles(words, self.shingle_words)).view(np.int64)
+        return np.bincount(labelled % cells, minlength=cells)
+
+    def rarest_shingles(self, words: pa.ListArray, tally: np.ndarray) -> pa.ListArray:
+        """So many of each text's shingles that near copies are sure to share one; rare ones first.
+
+        Near copies lack at most 1 - `threshold` of each other's shingles, so under any common order
+        they agree within the first that many plus one (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+        """
         hashes, bounds = shingles(words, self.shingle_words)
-        return as_lists(label_occurrences(hashes, bounds).view(np.int64), bounds)
+        labelled, lengths = label_occurrences(hashes, bounds).view(np.int64), np.diff(bounds)
+        order = np.lexsort((labelled, tally[labelled % len(tally)], owners(bounds)))
+        enough = lengths - np.ceil(lengths * self.threshold - 1e-9).astype(np.int64) + 1
+        return as_lists(labelled[order[places(bounds) < enough.repeat(lengths)]], bounds_of(enough))
 
     def are_near(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two sequences of shingles reach the threshold."""
