@@ -1,92 +1,97 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts, and each distinct word of the corpus is encoded once. The ids are then joined
-back onto the words' positions. Word frequencies are so skewed that a plain join would send every
-"the" to one task, so the frequent words, a bounded number of short ones, are joined by broadcast.
-Only the positions of the rare words are shuffled.
+The texts are split once, into *blocks*: a list of the distinct words of a few megabytes of text,
+and for each text the positions of its words in that list. Each distinct word of the corpus is
+encoded once, and its ids are joined back onto its position in every list that has it.
+
+A plain join would shuffle "the" once per block, so the frequent words, a bounded number of short
+ones, are joined by broadcast. Only the rare words are shuffled, and the blocks are stored in
+buckets, so that the rare words' ids come to them and the corpus itself never moves.
 
 Every row gives one row, repeated rows and null ids too. An empty text has no ids.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.arrays import as_lists, places
-from padron.llm.tasks import store, text_function, type_of, whole_text
+from padron.llm.arrays import as_lists, list_bounds, places
+from padron.llm.tasks import store, text_function, text_slices, type_of, whole_text
 from padron.llm.tokenizer import Tokenizer, joined_ids
+from padron.storage import materialize_bucketed
 from padron.workers import Batches, map_batches
 
-_LONGEST_FREQUENT_WORD = 64
-
+BLOCK_BYTES = 4 * 1024 * 1024
 
-def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each distinct `word` of the texts, with its `count` and its packed `ids`."""
-    ids_of = text_function(docs.sparkSession, tokenizer.encode_words, "binary")
-    words = docs.select(F.explode(tokenizer.split(whole_text())).alias("word"))
-    return words.groupBy("word").count().withColumn("ids", ids_of(F.col("word")))
+_LONGEST_FREQUENT_WORD = 64
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, frequent_words: int = 500_000) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    frequent_words: int = 500_000,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
     """Per row: `doc_id` and the `ids` of its text, with no special tokens added.
 
-    At most `frequent_words` words are broadcast, which has no bearing on the result.
+    At most `frequent_words` words are broadcast. Neither that nor `block_bytes` changes the result.
     """
-    table = store(word_table(docs, tokenizer))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    split = partial(_split_into_blocks, tokenizer=tokenizer, block_bytes=block_bytes)
+    names = {"origin": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
+    blocks = materialize_bucketed(
+        map_batches(texts, split, "words array<string>, texts binary").withColumns(names), "origin"
+    )
+    table = store(word_table(blocks, tokenizer))
     is_frequent = _frequency_rule(table, frequent_words)
     frequent = F.broadcast(table.where(is_frequent).select("word", "ids"))
-    rare = table.where(~is_frequent)
-
-    # Two hashes name a row even if its id is null or is shared with another text.
-    row_key = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumns(row_key)
-    words = tokenizer.split(F.col("text"))
-    if rare.isEmpty():
-        texts = texts.withColumn("rare_ids", F.lit(None).cast("array<binary>"))
-    else:
-        rare_ids = (
-            texts.select(*row_key, F.posexplode(words).alias("position", "word"))
-            .join(frequent, "word", "left_anti")
-            .join(rare, "word")
-            .groupBy(*row_key)
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
-        )
-        texts = texts.join(store(rare_ids), list(row_key), "left")
-
-    # Zipping hands a text's rare ids to its first position only, which even an empty text then has.
-    slots = F.arrays_zip(words.alias("word"), F.array("rare_ids").alias("rare_ids"))
+    rare = store(
+        blocks.select(*names, F.posexplode("words").alias("position", "word"))
+        .join(frequent, "word", "left_anti")
+        .join(table.where(~is_frequent), "word")
+        .groupBy("origin", F.col("block").alias("for_block"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids"))
+        .withColumnRenamed("origin", "for_origin")
+    )
+    # With the block as a second join key, Spark would no longer use the buckets.
+    belongs = F.expr("origin = for_origin AND block - for_block = 0")
     positions = (
-        texts.select("doc_id", F.posexplode(slots).alias("position", "slot"))
-        .select("doc_id", "position", "slot.*")
-        .join(frequent, "word", "left")
-        .withColumn("ids", F.when(F.col("word").isNull(), F.lit(b"")).otherwise(F.col("ids")))
-        # Spark takes quadratic time to turn a run of null lists into Arrow.
-        .withColumn("rare_ids", F.coalesce("rare_ids", F.array()))
-        .drop("word")
+        _one_row_each(blocks.join(rare, belongs, "left"), F.col("words"), "texts", "rare_ids")
+        .join(frequent.withColumnRenamed("word", "entry"), "entry", "left")
+        .withColumn("ids", F.when(F.isnull("entry"), F.lit(b"")).otherwise(F.col("ids")))
+        .drop("entry")
     )
     return map_batches(positions, _gather_ids, f"doc_id {type_of(docs, 'doc_id')}, ids array<int>")
 
 
+def word_table(lists: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each distinct `word` of lists of `words`, with its `count` in them and its packed `ids`."""
+    ids_of = text_function(lists.sparkSession, tokenizer.encode_words, "binary")
+    words = lists.select(F.explode("words").alias("word"))
+    return words.groupBy("word").count().withColumn("ids", ids_of(F.col("word")))
+
+
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per row of `doc_id` and `ids`: both, and the `text` that the ids' pieces spell.
+    """Per row of `doc_id` and `ids`: the id, the `text` that the ids spell, and the `packed_ids`.
 
-    Special tokens are spelled out. Null ids are dropped, and unknown ids spell nothing. The pieces
-    are broadcast: their number is the vocabulary's, whatever the corpus.
+    Those are little-endian 32-bit integers, as in a token file. Special tokens are spelled out,
+    null ids are dropped, and unknown ids spell nothing. Each row's distinct ids are joined to the
+    pieces, which are broadcast: their number is the vocabulary's, whatever the corpus.
     """
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(tokenizer.pieces()))
-    ids = F.col("ids").cast("array<int>")
-    positions = (
-        encoded.select("doc_id", F.posexplode_outer(ids).alias("position", "id"))
-        .fillna({"position": 0})
-        .join(pieces, "id", "left")
+    pieces = encoded.sparkSession.createDataFrame(tokenizer.pieces()).toDF("entry", "piece")
+    rows = encoded.select("doc_id", F.col("ids").cast("array<int>"))
+    spelled = _one_row_each(rows, F.array_distinct("ids"), "doc_id", "ids").join(
+        F.broadcast(pieces), "entry", "left"
     )
-    schema = f"doc_id {type_of(encoded, 'doc_id')}, ids array<int>, text string"
-    return map_batches(positions, partial(_gather_pieces, separator=tokenizer.separator), schema)
+    schema = f"doc_id {type_of(encoded, 'doc_id')}, text string, packed_ids binary"
+    return map_batches(spelled, partial(_gather_pieces, separator=tokenizer.separator), schema)
 
 
 def _frequency_rule(table: DataFrame, most: int) -> Column:
@@ -100,24 +105,63 @@ def _frequency_rule(table: DataFrame, most: int) -> Column:
     return is_short
 
 
+def _one_row_each(rows: DataFrame, entries: Column, *carried: str) -> DataFrame:
+    """A row for each `entry` of a list with its `position`; at least one, even for no entry.
+
+    Only the first has the `carried` columns, so large values are not repeated.
+    """
+    once = (F.array(name).alias(name) for name in carried)
+    zipped = F.arrays_zip(F.coalesce(entries, F.array()).alias("entry"), *once)
+    exploded = rows.select(F.posexplode_outer(zipped).alias("position", "zipped"))
+    # Spark takes quadratic time to turn a run of null lists into Arrow.
+    lists = [name for name in carried if type_of(rows, name).startswith("array")]
+    return exploded.select("position", "zipped.*").withColumns(
+        {name: F.coalesce(name, F.array()) for name in lists}
+    )
+
+
+def _split_into_blocks(batches: Batches, tokenizer: Tokenizer, block_bytes: int) -> Batches:
+    """Per block: its `words`, and its `texts` as a compressed table that Spark need not unpack."""
+    for batch in batches:
+        for part in text_slices(batch["text"], block_bytes):
+            words = tokenizer.split(batch["text"][part])
+            listed = words.flatten().dictionary_encode()
+            positions, packed = as_lists(listed.indices, list_bounds(words)), pa.BufferOutputStream()
+            pq.write_table(
+                pa.table({"doc_id": batch["doc_id"][part], "positions": positions}),
+                packed,
+                compression="zstd",
+                use_dictionary=False,
+                use_byte_stream_split=["positions.list.element"],
+            )
+            distinct = as_lists(listed.dictionary, np.array([0, len(listed.dictionary)]))
+            yield pa.record_batch({"words": distinct, "texts": [packed.getvalue().to_pybytes()]})
+
+
 def _gather_ids(batches: Batches) -> Batches:
-    for rows, bounds in _whole_texts(batches):
-        is_rare = np.asarray(rows["ids"].is_null())
-        source = np.where(is_rare, len(rows) + np.cumsum(is_rare) - 1, np.arange(len(rows)))
-        packed = pa.concat_arrays([rows["ids"], rows["rare_ids"].flatten()]).take(source)
-        yield pa.record_batch(
-            {"doc_id": rows["doc_id"].take(bounds[:-1]), "ids": joined_ids(packed, bounds)}
-        )
+    for rows, bounds in _whole_lists(batches):
+        for block in (rows[start:end] for start, end in pairwise(bounds)):
+            listed = pc.replace_with_mask(
+                block["ids"], block["ids"].is_null(), block["rare_ids"].flatten()
+            )
+            packed = pq.ParquetFile(pa.BufferReader(block["texts"][0].as_buffer()))
+            for texts in packed.iter_batches(use_threads=False):
+                ids = joined_ids(
+                    listed.take(texts["positions"].flatten()), list_bounds(texts["positions"])
+                )
+                yield pa.record_batch({"doc_id": texts["doc_id"], "ids": ids})
 
 
 def _gather_pieces(batches: Batches, separator: bytes) -> Batches:
-    for rows, bounds in _whole_texts(batches):
-        spelled = pc.binary_join(_without_nulls(rows["piece"], bounds), separator).to_pylist()
+    for rows, bounds in _whole_lists(batches):
+        ids = _without_nulls(rows["ids"].flatten(), list_bounds(rows["ids"])[bounds])
+        pieces = rows["piece"].take(pc.index_in(ids.flatten(), rows["entry"]))
+        spelled = pc.binary_join(_without_nulls(pieces, list_bounds(ids)), separator)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(bounds[:-1]),
-                "ids": _without_nulls(rows["id"], bounds),
-                "text": [text.decode(errors="replace") for text in spelled],
+                "text": [text.decode(errors="replace") for text in spelled.to_pylist()],
+                "packed_ids": [one.values.to_numpy().astype("<i4").tobytes() for one in ids],
             }
         )
 
@@ -127,8 +171,8 @@ def _without_nulls(values: pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return as_lists(values.drop_null(), bounds - np.searchsorted(nulls, bounds))
 
 
-def _whole_texts(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Cut a stream of positions between texts, and give the bounds of each text's rows.
+def _whole_lists(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut the rows of `_one_row_each` between lists, and give the bounds of each list's rows.
 
     A broadcast join leaves the rows in order, so gathering them again needs no shuffle.
     """
@@ -139,7 +183,7 @@ def _whole_texts(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]
             positions = rows["position"].to_numpy()
             bounds = np.append(np.flatnonzero(positions == 0), len(rows))
             if bounds[0] or not np.array_equal(positions, places(bounds)):
-                raise RuntimeError("The positions of a text arrived out of order")
+                raise RuntimeError("The entries of a list arrived out of order")
             yield rows, bounds
 
     pending = []

@@ -1,14 +1,9 @@
 """Reports on the tables `documents`, `labels`, `pages` and `embeddings` of a folder."""
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm import bpe
-from padron.llm.arrays import list_bounds
 from padron.llm.exact_dedup import find_exact_copies
 from padron.llm.language import fit_languages, identify_languages
 from padron.llm.licences import scan_licences
@@ -68,8 +63,8 @@ def encoding_round_trip(
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
@@ -103,9 +98,3 @@ def nearest_neighbour_report(
     """Search all embeddings for the neighbours of those whose id is a multiple of `query_every`."""
     vectors = read_table(spark, data_dir, "embeddings")
     return search(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
-
-
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian 32-bit integers."""
-    lists = np.split(ids.flatten().to_numpy().astype("<u4"), list_bounds(ids)[1:-1])
-    return pa.array([hashlib.sha256(one).hexdigest() for one in lists])

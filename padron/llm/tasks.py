@@ -37,10 +37,10 @@ def text_function(
     return F.arrow_udf(apply, returns)
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts of about `SLICE_BYTES` each."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Runs of whole texts of about `size` bytes each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = [0, *np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1, len(texts)]
+    cuts = [0, *np.flatnonzero(np.diff(ends // size)) + 1, len(texts)]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 

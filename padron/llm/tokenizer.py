@@ -16,11 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from padron.llm.arrays import as_lists, list_bounds
-from padron.llm.words import cut_words, utf8_bytes
+from padron.llm.words import category_mask, cut_words, utf8_bytes
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -33,9 +31,12 @@ _WORD_LEVEL_NORMALIZERS = [
 _WORD_LEVEL_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 # Latin, Cyrillic and punctuation that never compose, and that all versions of Unicode classify and
-# lower-case alike. A text with any other character is only cut where no such knowledge is needed.
+# lower-case alike. The case of a text with any other character is left to the tokenizer.
 PLAIN_CHARACTERS = r"\t-\r -~\xA1-\x{12F}\x{131}-\x{24F}\x{400}-\x{45F}\x{2010}-\x{2027}"
 
+# Unicode's general categories: letters, marks, numbers, punctuation and symbols.
+_VISIBLE = "LMNPS"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?")'))
 _REMEMBERED_WORDS = 500_000
 
 
@@ -71,12 +72,20 @@ class Tokenizer:
         pieces |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
         return pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
 
-    def split(self, text: Column) -> Column:
-        """A text's words, cut by Spark."""
-        if not self.is_word_level:
-            return _matches(text, r"(?U)\s*+\S++|\s++")
-        words = _matches(F.lower(text), r"\p{L}+|'\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-        return F.when(text.rlike(self._unusual), _matches(text, r"\S+")).otherwise(words)
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        """Each text's words, cut only where the tokenizer is sure to cut as well."""
+        if self.is_word_level:
+            unusual = pc.match_substring_regex(texts, self._unusual)
+            texts = pc.if_else(unusual, texts, pc.utf8_lower(texts))
+        data, bounds = utf8_bytes(texts)
+        space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        if self.is_word_level:
+            # Other letters may end in a mark once normalised, which would join the punctuation.
+            letter = (data >= ord("a")) & (data <= ord("z"))
+            ends_word = letter & np.roll(_IS_PUNCTUATION.take(data), -1)
+            return cut_words(data, bounds, ~space, cuts=ends_word)
+        ends_word = category_mask(data, _VISIBLE) & np.roll(space, -1)
+        return cut_words(data, bounds, np.ones_like(space), cuts=ends_word)
 
     def encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
         """The ids of each word, packed as 32-bit integers."""
@@ -86,19 +95,11 @@ class Tokenizer:
         """The ids of each text, within one task; words met lately are not encoded again."""
         if not self.is_word_level:
             return joined_ids(self.encode_words(texts), np.arange(len(texts) + 1))
-        words = self._cut(texts)
+        words = self.split(texts)
         distinct = words.flatten().dictionary_encode()
         packed = pa.array(self._recall(_spellings(distinct.dictionary)), pa.binary())
         return joined_ids(packed.take(distinct.indices), list_bounds(words))
 
-    def _cut(self, texts: pa.StringArray) -> pa.ListArray:
-        """Cut at white space, and between an ASCII letter and a full stop or comma."""
-        unusual = pc.match_substring_regex(texts, self._unusual)
-        data, bounds = utf8_bytes(pc.if_else(unusual, texts, pc.utf8_lower(texts)))
-        space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
-        before_stop = np.roll((data == ord(".")) | (data == ord(",")), -1)
-        return cut_words(data, bounds, ~space, (data >= ord("a")) & (data <= ord("z")) & before_stop)
-
     def _recall(self, words: np.ndarray) -> list[bytes]:
         if len(self._remembered) > _REMEMBERED_WORDS:
             self._remembered.clear()
@@ -161,9 +162,5 @@ def _stand_ins_to_bytes():
     return lambda piece: piece.translate(table).encode("latin-1")
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
 def _spellings(words: pa.StringArray) -> np.ndarray:
     return words.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -21,12 +21,17 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def split_words(texts: pa.StringArray, categories: str = LETTERS_AND_DIGITS) -> pa.ListArray:
     """Each text's runs of characters of the given categories, in lower case."""
     data, bounds = utf8_bytes(pc.utf8_lower(texts))
-    inside = _in_categories(np.arange(256), categories).take(data)
+    return cut_words(data, bounds, category_mask(data, categories))
+
+
+def category_mask(data: np.ndarray, categories: str) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to a character of the given categories."""
+    mask = _in_categories(np.arange(256), categories).take(data)
     wide = np.flatnonzero(data >= 0x80)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<i4")
     widths = 2 + (points >= 0x800) + (points >= 0x10000)
-    inside[wide] = np.repeat(_in_categories(points, categories), widths)
-    return cut_words(data, bounds, inside)
+    mask[wide] = np.repeat(_in_categories(points, categories), widths)
+    return mask
 
 
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

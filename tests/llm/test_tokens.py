@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import random
+import re
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -23,8 +24,9 @@ from padron.llm.token_counts import (
     truncated_totals,
 )
 from padron.llm.tokenizer import DEFAULT_FILE, PLAIN_CHARACTERS, Tokenizer
+from padron.session import changed_settings
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def scrambled_rows() -> list[tuple]:
@@ -71,10 +73,16 @@ def test_joined_ids_and_pieces_equal_the_library(spark, file, frequent_words):
     texts = [text or "" for _, text in rows]
     ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert tokenizer.encode_texts(pa.array(texts)).to_pylist() == ids
-    assert_same_rows(
-        bpe.decode(bpe.encode(documents(spark, rows), tokenizer, frequent_words), tokenizer),
-        zip((row[0] for row in rows), ids, library.decode_batch(ids, skip_special_tokens=False)),
-    )
+    encoded = bpe.encode(documents(spark, rows), tokenizer, frequent_words, block_bytes=5_000)
+    decoded = library.decode_batch(ids, skip_special_tokens=False)
+    expected = zip((row[0] for row in rows), decoded, map(packed, ids))
+    assert_same_rows(bpe.decode(encoded, tokenizer), expected)
+
+
+def test_the_blocks_stay_where_they_are_stored(spark, tokenizer):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(bpe.encode(documents(spark, ODD_ROWS), tokenizer, frequent_words=5))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["for_origin"]
 
 
 def test_the_round_trip_report_digests_the_library_ids(spark, sample_dir, sample_rows, library_ids):
@@ -86,8 +94,9 @@ def test_the_round_trip_report_digests_the_library_ids(spark, sample_dir, sample
 
 
 def test_null_and_unknown_ids_spell_nothing(spark, tokenizer):
-    encoded = spark.createDataFrame([(1, None), (2, [0, None, -5, 1])], "doc_id int, ids array<int>")
-    assert_same_rows(bpe.decode(encoded, tokenizer), [(1, [], ""), (2, [0, -5, 1], '! "')])
+    encoded = spark.createDataFrame([(1, None), (2, [0, None, 99_999, 1])], "doc_id int, ids array<int>")
+    expected = [(1, "", b""), (2, '! "', packed([0, 99_999, 1]))]
+    assert_same_rows(bpe.decode(encoded, tokenizer), expected)
 
 
 def test_a_tokenizer_that_may_merge_across_words_is_refused(tmp_path):
