@@ -126,7 +126,7 @@ def _link(candidates: DataFrame, method: OrderMinHash, block_words: int) -> Data
     """The `component` of each `node` that has a near copy."""
     words = candidates.select("node", "words")
     entries = candidates.select("node", "claim", F.explode("buckets").alias("bucket"))
-    circles = store(_circles(entries).where("node != pivot"))
+    circles = store(_circles(entries, "bucket").where("node != pivot"))
     pairs = circles.join(words, "node").join(words.toDF("pivot", "pivot_words"), "pivot")
     settled = connected_components(
         map_batches(pairs, partial(_align_with_pivots, method=method), "left long, right long")
@@ -142,39 +142,37 @@ def _link(candidates: DataFrame, method: OrderMinHash, block_words: int) -> Data
     members = _deal_into_blocks(circles, standings)
     crowded = members.where("stray_blocks > 1")
     if not crowded.isEmpty():
-        regrouped = _circles(_rare_shingles(words.join(crowded, "node", "left_semi"), method))
-        members = members.where("stray_blocks = 1").unionByName(
-            _deal_into_blocks(regrouped, standings)
-        )
+        rarest = _rare_shingles(words.join(crowded, "node", "left_semi"), method)
+        regrouped = _deal_into_blocks(_circles(rarest, "shingle"), standings)
+        members = members.where("stray_blocks = 1").unionByName(regrouped)
     earlier = standings.select(F.col("node").alias("left"), F.col("component").alias("right"))
     return connected_components(earlier.unionByName(_compare_blocks(members, words, method)))
 
 
-def _circles(entries: DataFrame) -> DataFrame:
-    """Each `node` with the `pivot` of each bucket that it shares, so bucket mates share a pivot."""
+def _circles(entries: DataFrame, key: str) -> DataFrame:
+    """Each `node` with the `pivot` of each `key` that it shares: the holder of the best `claim`."""
     pivots = (
-        entries.groupBy("bucket")
+        entries.groupBy(key)
         .agg(F.max_by("node", "claim").alias("pivot"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    around = _look_up(entries.drop("claim"), pivots.drop("size"), "bucket", "node")
+    around = _look_up(entries.drop("claim"), pivots.drop("size"), key, "node")
     return around.select("node", "pivot").distinct()
 
 
 def _rare_shingles(words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each text's rarest shingles as its buckets.
+    """A row for each `node` and each `shingle` among the rarest fifth or so of its text's.
 
     Rarity is judged by a tally of fixed size, so each task picks them without a join. A poor guess
-    only makes a bucket larger.
+    only makes a circle larger.
     """
     words, tally = store(words), np.zeros(_TALLY_CELLS, np.int64)
     repeats = map_batches(words, partial(_tally, method=method), "cell long, count long")
     cells, counts = repeats.groupBy("cell").sum("count").toArrow().columns
     tally[cells.to_numpy()] = counts.to_numpy()
     pick = partial(_pick_rarest, method=method, tally=tally)
-    return store(map_batches(words, pick, "node long, buckets array<long>")).select(
-        "node", F.col("node").alias("claim"), F.explode("buckets").alias("bucket")
-    )
+    entries = store(map_batches(words, pick, "node long, shingle long"))
+    return entries.withColumn("claim", F.col("node"))
 
 
 def _deal_into_blocks(circles: DataFrame, standings: DataFrame) -> DataFrame:
@@ -251,7 +249,8 @@ def _tally(batches: Batches, method: OrderMinHash) -> Batches:
 def _pick_rarest(batches: Batches, method: OrderMinHash, tally: np.ndarray) -> Batches:
     for texts in _few_at_once(batches):
         rarest = method.rarest_shingles(texts["words"], tally)
-        yield pa.record_batch({"node": texts["node"], "buckets": rarest})
+        nodes = texts["node"].take(rarest.value_parent_indices())
+        yield pa.record_batch({"node": nodes, "shingle": rarest.flatten()})
 
 
 def _few_at_once(batches: Batches) -> Batches:
