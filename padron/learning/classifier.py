@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,27 +42,32 @@ def threshold_traits(name: str, number: Column, thresholds: Sequence[int]) -> Co
     return F.when(number.isNull(), F.array(F.lit(name))).otherwise(traits)
 
 
-def learn_and_score(rows: DataFrame, n_classes: int, model_path: str) -> DataFrame:
+def learn_and_score(
+    rows: DataFrame, model_path: str, inputs: Sequence[str] = ("traits",)
+) -> DataFrame:
     """Add `chances`, one per class, learned from the rows whose `split` is 'train'.
 
-    `rows` has `traits` and a `target` from 0 to `n_classes` - 1. If the train rows show fewer
+    `rows` has a `target` of 0 or 1 and lists of traits in the `inputs`. Each list is hashed on its
+    own, so free text in one can't crowd out the traits of another. If the train rows show fewer
     than two classes there is nothing to tell apart, and all rows get the classes' smoothed shares.
     """
     examples = materialize(
         rows.where("split = 'train' AND target IS NOT NULL")
-        .groupBy("traits", "target")
+        .groupBy(*inputs, "target")
         .count()
-        .sortWithinPartitions("traits", "target")
+        .sortWithinPartitions(*inputs, "target")
     )
     seen = dict(examples.groupBy("target").sum("count").collect())
     if len(seen) < 2:
-        total = sum(seen.values()) + n_classes
-        shares = [(seen.get(target, 0) + 1) / total for target in range(n_classes)]
+        total = sum(seen.values()) + 2
+        shares = [(seen.get(target, 0) + 1) / total for target in (0, 1)]
         return rows.withColumn("chances", F.lit(shares))
 
-    hasher = HashingTF(
-        inputCol="traits", outputCol="features", numFeatures=_HASHED_TRAITS, binary=True
-    )
+    hashers = [
+        HashingTF(inputCol=name, outputCol=f"{name}_slots", numFeatures=_HASHED_TRAITS, binary=True)
+        for name in inputs
+    ]
+    joiner = VectorAssembler(inputCols=[f"{name}_slots" for name in inputs], outputCol="features")
     # A fixed prior on the weights, which counts for less the more examples there are.
     regression = LogisticRegression(
         labelCol="target",
@@ -71,7 +76,8 @@ def learn_and_score(rows: DataFrame, n_classes: int, model_path: str) -> DataFra
         standardization=False,
         maxIter=40,
     )
-    Pipeline(stages=[hasher, regression]).fit(examples).write().overwrite().save(model_path)
+    model = Pipeline(stages=[*hashers, joiner, regression]).fit(examples)
+    model.write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
 

@@ -42,7 +42,7 @@ def learned_record_matcher(
         F.concat(*(trait(field, level) for field, level in levels.items())).alias("traits"),
     )
     score = F.col("chances")[1]
-    scored = learn_and_score(materialize(examples), 2, f"{folder}/model").select(
+    scored = learn_and_score(materialize(examples), f"{folder}/model").select(
         "pair_id", "split", score.alias("score"), (score >= 0.5).alias("predicted"), "target"
     )
     scores = publish(scored, folder, "scores")

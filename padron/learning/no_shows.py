@@ -60,8 +60,10 @@ def learned_no_show_risk(
         split.alias("split"),
         F.isnull("seconds").cast("int").alias("target"),
         _traits().alias("traits"),
+        _answers().alias("answers"),
     )
-    scored = learn_and_score(materialize(examples), 2, f"{folder}/model").select(
+    inputs = ("traits", "answers")
+    scored = learn_and_score(materialize(examples), f"{folder}/model", inputs).select(
         "row_id",
         "split",
         (F.col("target") == 1).alias("no_show"),
@@ -91,11 +93,14 @@ def _history(asked: DataFrame, forms: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def _traits() -> Column:
-    answers = F.transform(
+def _answers() -> Column:
+    return F.transform(
         read_pairs(fold("preguntas_respuestas")),
         lambda pair: F.concat_ws("=", pair["question"], pair["answer"]),
     )
+
+
+def _traits() -> Column:
     return F.concat(
         trait("status", fold("formulario_status")),
         trait("guest", F.isnull("member_id")),
@@ -103,5 +108,4 @@ def _traits() -> Column:
         threshold_traits("lead_days", F.datediff("first_start", "event_time"), _LEAD_DAYS),
         threshold_traits("days_enrolled", F.col("days_enrolled"), _HISTORY_DAYS),
         threshold_traits("days_attended", F.col("days_attended"), _HISTORY_DAYS),
-        answers,
     )
