@@ -1,6 +1,8 @@
 """Running the library's own array code inside Spark's tasks."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -24,7 +26,20 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    run.__name__ = getattr(function, "func", function).__name__
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since Spark keeps a worker alive after its task."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def ship_package(spark: SparkSession) -> None:
