@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.arrays import as_lists, list_bounds, places
-from padron.llm.tasks import store, text_function, text_slices, type_of, whole_text
+from padron.llm.tasks import LEAN_STORAGE, store, type_of, whole_text
 from padron.llm.tokenizer import Tokenizer, joined_ids
+from padron.session import changed_settings
 from padron.storage import materialize_bucketed
 from padron.workers import Batches, map_batches
 
@@ -43,20 +44,18 @@ def encode(
 
     At most `frequent_words` words are broadcast. Neither that nor `block_bytes` changes the result.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    split = partial(_split_into_blocks, tokenizer=tokenizer, block_bytes=block_bytes)
-    names = {"origin": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
-    blocks = materialize_bucketed(
-        map_batches(texts, split, "words array<string>, texts binary").withColumns(names), "origin"
-    )
+    blocks = _stored_blocks(docs, tokenizer, block_bytes)
     table = store(word_table(blocks, tokenizer))
     is_frequent = _frequency_rule(table, frequent_words)
     frequent = F.broadcast(table.where(is_frequent).select("word", "ids"))
-    rare = store(
-        blocks.select(*names, F.posexplode("words").alias("position", "word"))
+    placed = store(
+        blocks.select("origin", "block", F.posexplode("words").alias("position", "word"))
         .join(frequent, "word", "left_anti")
         .join(table.where(~is_frequent), "word")
-        .groupBy("origin", F.col("block").alias("for_block"))
+        .drop("word", "count")
+    )
+    rare = store(
+        placed.groupBy("origin", F.col("block").alias("for_block"))
         .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids"))
         .withColumnRenamed("origin", "for_origin")
     )
@@ -73,9 +72,12 @@ def encode(
 
 def word_table(lists: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct `word` of lists of `words`, with its `count` in them and its packed `ids`."""
-    ids_of = text_function(lists.sparkSession, tokenizer.encode_words, "binary")
-    words = lists.select(F.explode("words").alias("word"))
-    return words.groupBy("word").count().withColumn("ids", ids_of(F.col("word")))
+
+    def encode_words(batches: Batches) -> Batches:
+        return (rows.append_column("ids", tokenizer.encode_words(rows["word"])) for rows in batches)
+
+    words = lists.select(F.explode("words").alias("word")).groupBy("word").count()
+    return map_batches(words, encode_words, "word string, count long, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -120,22 +122,35 @@ def _one_row_each(rows: DataFrame, entries: Column, *carried: str) -> DataFrame:
     )
 
 
-def _split_into_blocks(batches: Batches, tokenizer: Tokenizer, block_bytes: int) -> Batches:
-    """Per block: its `words`, and its `texts` as a compressed table that Spark need not unpack."""
-    for batch in batches:
-        for part in text_slices(batch["text"], block_bytes):
-            words = tokenizer.split(batch["text"][part])
-            listed = words.flatten().dictionary_encode()
-            positions, packed = as_lists(listed.indices, list_bounds(words)), pa.BufferOutputStream()
-            pq.write_table(
-                pa.table({"doc_id": batch["doc_id"][part], "positions": positions}),
-                packed,
-                compression="zstd",
-                use_dictionary=False,
-                use_byte_stream_split=["positions.list.element"],
-            )
-            distinct = as_lists(listed.dictionary, np.array([0, len(listed.dictionary)]))
-            yield pa.record_batch({"words": distinct, "texts": [packed.getvalue().to_pybytes()]})
+def _stored_blocks(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int) -> DataFrame:
+    """Each `block` with its `words` and `texts`, in buckets by `origin`, the task that made it."""
+
+    def split(batches: Batches) -> Batches:
+        return (_as_block(batch, tokenizer) for batch in batches)
+
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    blocks = map_batches(texts, split, "words array<string>, texts binary").withColumns(
+        {"origin": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
+    )
+    batch_size = {"spark.sql.execution.arrow.maxBytesPerBatch": str(block_bytes)}
+    with changed_settings(docs.sparkSession, LEAN_STORAGE | batch_size):
+        return materialize_bucketed(blocks, "origin")
+
+
+def _as_block(batch: pa.RecordBatch, tokenizer: Tokenizer) -> pa.RecordBatch:
+    """The `texts` become a compressed table of their own, which Spark need not unpack."""
+    words, packed = tokenizer.split(batch["text"]), pa.BufferOutputStream()
+    listed = words.flatten().dictionary_encode()
+    positions = as_lists(listed.indices, list_bounds(words))
+    pq.write_table(
+        pa.table({"doc_id": batch["doc_id"], "positions": positions}),
+        packed,
+        compression="zstd",
+        use_dictionary=False,
+        use_byte_stream_split=["positions.list.element"],
+    )
+    distinct = as_lists(listed.dictionary, np.array([0, len(listed.dictionary)]))
+    return pa.record_batch({"words": distinct, "texts": [packed.getvalue().to_pybytes()]})
 
 
 def _gather_ids(batches: Batches) -> Batches:

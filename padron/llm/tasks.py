@@ -1,6 +1,6 @@
 """Running array code on texts in Spark's tasks, and storing what they produce."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from padron.session import changed_settings
 from padron.storage import materialize
-from padron.workers import ship_package
+from padron.workers import release_memory, ship_package
 
 # Array code needs tens of bytes per byte of text, so it gets a batch's texts in slices.
 SLICE_BYTES = 2 * 1024 * 1024
 
+# Corpus steps are large: compress them well, and free a step's shuffle files once it is stored.
+LEAN_STORAGE = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as the empty text and U+FFFD for bytes that are not UTF-8."""
@@ -31,23 +37,26 @@ def text_function(
     ship_package(spark)
     shared = spark.sparkContext.broadcast(function)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[part]) for part in text_slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (
+            pa.concat_arrays([shared.value(texts[part]) for part in text_slices(texts)])
+            for texts in batches
+        )
+        release_memory()
 
     return F.arrow_udf(apply, returns)
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
-    """Runs of whole texts of about `size` bytes each."""
+def text_slices(texts: pa.Array) -> list[slice]:
+    """Runs of whole texts of about `SLICE_BYTES` each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = [0, *np.flatnonzero(np.diff(ends // size)) + 1, len(texts)]
+    cuts = [0, *np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1, len(texts)]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """`materialize`, and free at once the shuffle files that went into the table."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with changed_settings(rows.sparkSession, cleanup):
+    """`materialize` with as little disk as will do."""
+    with changed_settings(rows.sparkSession, LEAN_STORAGE):
         return materialize(rows)
 
 
