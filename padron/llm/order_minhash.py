@@ -19,6 +19,7 @@ from padron.llm.words import GOLDEN_GAMMA, mix, shingles, word_codes
 
 _POSITION_BITS = np.uint64(2**32 - 1)
 _TAKEN = np.uint64(2**64 - 1)
+_NARROW_BAND = 64
 _ROWS_PER_WINDOW = 512
 _SHINGLES_PER_PRODUCT = 2048
 
@@ -64,11 +65,22 @@ class OrderMinHash:
         return as_lists(labelled[order[places(bounds) < enough.repeat(lengths)]], bounds_of(enough))
 
     def are_near(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Whether two sequences of shingles reach the threshold."""
+        """Whether two sequences of shingles reach the threshold.
+
+        A narrow band proves most near copies. The widest that could matter is tried only on texts
+        that have enough shingles in common.
+        """
         needed = int(self._matches_needed(len(left) + len(right)))
         if needed > min(len(left), len(right)):
             return False
-        return aligned_length(left, right, band=max(len(left), len(right)) - needed) >= needed
+        widest = max(len(left), len(right)) - needed
+        if widest > _NARROW_BAND:
+            sets = (label_occurrences(side, np.array([0, len(side)])) for side in (left, right))
+            if len(np.intersect1d(*sets, assume_unique=True)) < needed:
+                return False
+            if aligned_length(left, right, _NARROW_BAND) >= needed:
+                return True
+        return aligned_length(left, right, widest) >= needed
 
     def spanning_links(
         self, words: pa.ListArray, classes: np.ndarray, left: np.ndarray, right: np.ndarray
@@ -131,16 +143,22 @@ def aligned_length(left: np.ndarray, right: np.ndarray, band: int) -> int:
         passed = max(top - band, 0) - first
         behind += (steps & ((1 << passed) - 1)).bit_count()
         first, steps = first + passed, steps >> passed
-        matches = dict.fromkeys(rows, 0)
-        for column, value in enumerate(right[first : top + len(rows) + band].tolist()):
-            if value in matches:
-                matches[value] |= 1 << column
+        matches = _match_bits(rows, right[first : top + len(rows) + band])
         for value in rows:
             either = matches[value] | steps
             steps = either & ~(either - (steps << 1 | 1))
     return behind + steps.bit_count()
 
 
+def _match_bits(values: list[int], window: np.ndarray) -> dict[int, int]:
+    """For each value, an integer with a bit set for each place of the window that holds it."""
+    marks = {value: bytearray(len(window) // 8 + 1) for value in set(values)}
+    for place, value in enumerate(window.tolist()):
+        if value in marks:
+            marks[value][place // 8] |= 1 << place % 8
+    return {value: int.from_bytes(bits, "little") for value, bits in marks.items()}
+
+
 def _count_shared(
     labelled: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:

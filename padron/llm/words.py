@@ -57,8 +57,11 @@ def cut_words(
 
 
 def word_codes(texts: pa.StringArray) -> pa.ListArray:
-    """Each text's words as 32-bit hashes."""
-    words = split_words(texts)
+    """Each text's words as 32-bit hashes. A symbol between spaces, as in a table, is a word too."""
+    data, bounds = utf8_bytes(pc.utf8_lower(pc.binary_join_element_wise("", texts, "", " ")))
+    space = data <= ord(" ")
+    stands_alone = ~space & np.roll(space, 1) & np.roll(space, -1)
+    words = cut_words(data, bounds, category_mask(data, LETTERS_AND_DIGITS) | stands_alone)
     distinct = words.flatten().dictionary_encode()
     spellings = distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     codes = np.fromiter(map(zlib.crc32, spellings), np.uint32).view(np.int32)

@@ -24,17 +24,19 @@ def common_length(left: list, right: list) -> int:
 def brute_force_classes(rows: list[tuple]) -> list[tuple]:
     sequences, having = {}, defaultdict(set)
     for number, text in rows:
-        words = re.findall(r"[^\W_]+", text.lower()) or [text]
+        words = re.findall(r"[^\W_]+|(?<!\S)[!-~](?!\S)", text.lower()) or [text]
         sequences[number] = [hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))]
         for shingle in sequences[number]:
             having[shingle].add(number)
     classes = {number: number for number in sequences}
     counts = {number: Counter(sequence) for number, sequence in sequences.items()}
-    for one, other in {pair for group in set(map(frozenset, having.values())) for pair in combinations(group, 2)}:
+    groups = set(map(frozenset, having.values()))
+    for one, other in {pair for group in groups for pair in combinations(group, 2)}:
         left, right = sequences[one], sequences[other]
         low, high = sorted((classes[one], classes[other]))
         needed = 4 * (len(left) + len(right)) / 9
-        if low < high and (counts[one] & counts[other]).total() >= needed <= common_length(left, right):
+        shared = (counts[one] & counts[other]).total()
+        if low < high and shared >= needed and common_length(left, right) >= needed:
             classes = {number: low if label == high else label for number, label in classes.items()}
     return list(classes.items())
 
@@ -69,8 +71,16 @@ def test_sketches_see_order_and_repetition():
 
 
 def test_the_threshold_is_inclusive():
-    method, shingles = OrderMinHash(), np.arange(100)
-    assert method.are_near(shingles, shingles[:80]) and not method.are_near(shingles, shingles[:79])
+    method, shingles = OrderMinHash(), np.arange(1000, dtype=np.uint64)
+    assert method.are_near(shingles, shingles[200:])
+    assert not method.are_near(shingles, shingles[201:])
+
+
+def test_long_repetitive_texts_are_aligned_whole():
+    left = np.arange(300_000, dtype=np.uint64) % 3
+    right = np.insert(left, [1_000, 200_000], 7)
+    assert OrderMinHash().are_near(left, right)
+    assert not OrderMinHash().are_near(left, np.append(left[:250_000], left[250_000:] + 3))
 
 
 def test_the_sample_classes_equal_brute_force(spark, sample_dir, sample_rows):
