@@ -47,37 +47,26 @@ class LanguageModel:
     automata: dict[str, SuffixAutomaton]
 
     def identify(self, texts: pa.StringArray) -> pa.StructArray:
-        """Each text's language, and its probability against the others and against none of them."""
-        spelled = _spell(texts)
-        foreign = _FOREIGN_BITS_PER_BYTE * np.array([len(text) for text in spelled])
-        bits = np.vstack([*self.cross_entropies(spelled), foreign])
+        """Each text's language, and as its score the share of the text likely to be in it."""
+        lanes, first_lanes = _lanes(_spell(texts))
+        lengths = (lanes != PADDING).sum(axis=0)
+        learned = [
+            automaton.count_phrases(lanes) * _bits_per_phrase(automaton.sample_length)
+            for automaton in self.automata.values()
+        ]
+        bits = np.vstack([*learned, _FOREIGN_BITS_PER_BYTE * lengths], dtype=float)
         odds = np.exp((bits.min(axis=0) - bits) / _BITS_PER_LOG_ODDS)
-        scores = odds / odds.sum(axis=0)
-        # The last row never wins against a language; it only takes probability away.
-        bits[-1], scores[-1] = np.iinfo(np.int64).max, 0
+        covered = np.add.reduceat(lengths * odds / odds.sum(axis=0), first_lanes, axis=1)
+        totals, shares = np.add.reduceat(bits, first_lanes, axis=1), covered / covered.sum(axis=0)
+        # The last row never wins against a language; it only takes shares away.
+        totals[-1], shares[-1] = np.inf, 0
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
-        best = np.where(has_letter, bits.argmin(axis=0), len(self.automata))
+        best = np.where(has_letter, totals.argmin(axis=0), len(self.automata))
         return pa.StructArray.from_arrays(
-            [pa.array([*self.automata, UNDETERMINED]).take(best), scores[best, range(len(texts))]],
+            [pa.array([*self.automata, UNDETERMINED]).take(best), shares[best, range(len(texts))]],
             names=["lang_pred", "score"],
         )
 
-    def cross_entropies(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Per language, the bits that each non-empty text takes as phrases of its sample."""
-        n_lanes = [math.ceil(len(text) / STRETCH) for text in texts]
-        padded = (text.ljust(n * STRETCH, bytes([PADDING])) for text, n in zip(texts, n_lanes))
-        lanes = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, STRETCH).T.copy()
-        return [
-            np.add.reduceat(automaton.count_phrases(lanes), bounds_of(n_lanes)[:-1])
-            * bits_per_phrase(automaton.sample_length)
-            for automaton in self.automata.values()
-        ]
-
-
-def bits_per_phrase(sample_length: int) -> float:
-    """A phrase is named by a place in the sample or a new byte, and by its length."""
-    return math.log2(sample_length + 256) + _BITS_FOR_PHRASE_LENGTH
-
 
 def fit_languages(
     labelled: DataFrame, most_examples: int = 1024, example_length: int = 256
@@ -124,7 +113,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: `doc_id`, `lang_pred`, and a `score` from 0 to 1 that is low for foreign text."""
+    """Per row: `doc_id`, `lang_pred`, and a `score` from 0 to 1: low for mixed or foreign text."""
     verdicts = docs.select("doc_id", _verdict(docs, model).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
 
@@ -157,6 +146,19 @@ def _spell(texts: pa.StringArray) -> list[bytes]:
     return [b" %b " % text for text in joined.to_pylist()]
 
 
+def _lanes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix with a column for each stretch of the non-empty texts, and each text's first."""
+    counts = [math.ceil(len(text) / STRETCH) for text in texts]
+    padded = (text.ljust(count * STRETCH, bytes([PADDING])) for text, count in zip(texts, counts))
+    lanes = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, STRETCH)
+    return lanes.T.copy(), bounds_of(counts)[:-1]
+
+
+def _bits_per_phrase(sample_length: int) -> float:
+    """A phrase is named by a place in the sample or a new byte, and by its length."""
+    return math.log2(sample_length + 256) + _BITS_FOR_PHRASE_LENGTH
+
+
 def _build_automaton(examples: pa.Table) -> pa.Table:
     sample = b"".join(sorted(set(_spell(examples["text"].combine_chunks()))))
     automaton = SuffixAutomaton.of(sample)

@@ -62,6 +62,12 @@ def test_the_whole_text_decides_even_against_a_larger_sample(spark, model):
     assert_same_rows(found.select("doc_id", "lang_pred"), [(1, "sk"), (2, "da")])
 
 
+def test_the_score_of_a_mixed_text_is_its_main_languages_share(spark, model):
+    text = f"{prose(1, 3000)[:12_000]} {prose(2, 3000, NORTHERN).encode()[:8_000].decode(errors='ignore')}"
+    [found] = identify_languages(documents(spark, [(1, text)]), model).collect()
+    assert found.score == pytest.approx({"ka": 0.6, "sk": 0.4}[found.lang_pred], abs=0.02)
+
+
 def test_texts_without_letters_are_undetermined_and_foreign_ones_go(spark, model):
     docs = documents(spark, ODD_ROWS)
     found = identify_languages(docs, model).collect()
