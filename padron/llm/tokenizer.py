@@ -38,6 +38,14 @@ PLAIN_CHARACTERS = r"\t-\r -~\xA1-\x{12F}\x{131}-\x{24F}\x{400}-\x{45F}\x{2010}-
 _VISIBLE = "LMNPS"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?")'))
 _REMEMBERED_WORDS = 500_000
+# A run of small Latin or Cyrillic letters, which no tokenizer here would change or split.
+_READY_WORD = re.compile("[a-zß-öø-ÿа-џ]+")
+
+# Pieces show visible Latin-1 bytes as such, and the others by stand-ins from U+0100 upwards.
+_HIDDEN_BYTES = dict(
+    enumerate((byte for byte in range(256) if not chr(byte).isprintable() or byte == 32), 0x100)
+)
+_STAND_INS = {byte: stand_in for stand_in, byte in _HIDDEN_BYTES.items()}
 
 
 class Tokenizer:
@@ -67,7 +75,7 @@ class Tokenizer:
     def pieces(self) -> pa.Table:
         """Each `id` with the bytes of its `piece`."""
         parts = json.loads(self._description)
-        to_bytes = str.encode if self.is_word_level else _stand_ins_to_bytes()
+        to_bytes = str.encode if self.is_word_level else _piece_bytes
         pieces = {number: to_bytes(piece) for piece, number in parts["model"]["vocab"].items()}
         pieces |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
         return pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
@@ -100,21 +108,25 @@ class Tokenizer:
         packed = pa.array(self._recall(_spellings(distinct.dictionary)), pa.binary())
         return joined_ids(packed.take(distinct.indices), list_bounds(words))
 
-    def _recall(self, words: np.ndarray) -> list[bytes]:
+    def _recall(self, words: np.ndarray) -> np.ndarray:
         if len(self._remembered) > _REMEMBERED_WORDS:
             self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
-        self._remembered.update(zip(new, self._pack(new)))
-        return [self._remembered[word] for word in words]
+        packed = np.fromiter(map(self._remembered.get, words), object, len(words))
+        new = np.equal(packed, None)
+        packed[new] = np.fromiter(self._pack(words[new]), object)
+        self._remembered.update(zip(words[new], packed[new]))
+        return packed
 
     def _pack(self, words) -> list[bytes]:
         """Each UTF-8 word's ids as machine integers."""
         library, model = self._library, self._library.model
 
         def ids_of(word: bytes) -> list[int]:
-            if word.isalpha() and word.islower():  # Nothing to normalise or split.
-                return [token.id for token in model.tokenize(word.decode())]
-            return library.encode(word.decode(), add_special_tokens=False).ids
+            text = word.decode()
+            if not _READY_WORD.fullmatch(text):
+                return library.encode(text, add_special_tokens=False).ids
+            shown = text if text.isascii() else word.decode("latin-1").translate(_STAND_INS)
+            return [token.id for token in model.tokenize(shown)]
 
         return [array("i", ids_of(word)).tobytes() for word in words]
 
@@ -155,11 +167,8 @@ def _adds_only_markers(parts: dict) -> bool:
     )
 
 
-def _stand_ins_to_bytes():
-    """Byte-level pieces show visible Latin-1 bytes as such, and the others from U+0100 upwards."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    table = dict(enumerate(hidden, 0x100))
-    return lambda piece: piece.translate(table).encode("latin-1")
+def _piece_bytes(piece: str) -> bytes:
+    return piece.translate(_HIDDEN_BYTES).encode("latin-1")
 
 
 def _spellings(words: pa.StringArray) -> np.ndarray:
