@@ -101,7 +101,8 @@ def test_no_link_is_lost_in_loose_families_chains_and_quotations(spark, block_wo
     assert_same_rows(found.select("doc_id", "class_id"), brute_force_classes(rows))
 
 
-def test_one_row_of_each_class_of_odd_rows_stays(spark):
+def test_one_row_of_each_class_of_odd_rows_stays_even_if_lookups_are_large(spark, monkeypatch):
+    monkeypatch.setattr("padron.operators.joins.measured_bytes", lambda rows: 2**40)
     long_text, no_id = ODD_ROWS[4][1], ODD_ROWS[8][1]
     other_ending = " ".join(long_text.split()[:40_000]) + prose("ending", 20_000)
     added = [(20, edited(long_text, 50, 0)), (21, other_ending), (22, no_id.upper()), (23, "123")]

@@ -5,7 +5,8 @@ import corpus_pipeline
 from padron.cli import find_jobs
 from padron.llm import jobs
 from padron.llm.tasks import store
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import assert_same_rows
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
@@ -32,6 +33,14 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert sorted(row.doc_id for row in pack(spark, docs, str(tmp_path)).collect()) == list(clean)
 
 
+def test_odd_rows_pass_through_all_stages(spark, tmp_path):
+    languages = ["ka" if number in (1, 5, 6) else None for number, _ in ODD_ROWS]
+    documents(spark, ODD_ROWS, lang=languages).write.parquet(f"{tmp_path}/documents.parquet")
+    pq.write_table(pa.table([[1, 5, None], [1, None, 0]], schema=LABELS), tmp_path / "labels.parquet")
+    first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
+    assert_same_rows(first_pieces.select("doc_id"), [(5,), (6,), (6,), (None,)])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(f"{tmp_path}/documents.parquet")
     pq.write_table(LABELS.empty_table(), tmp_path / "labels.parquet")
