@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. The filters return the rows that stay, with the
 columns that they came with; the last stage returns the place of each piece of each document.
+
+Null, empty and letterless texts go at the language stage. Of repeated rows, and of copies that tie,
+one stays at the exact stage, where a null id counts as the greatest. Texts of any length are
+processed whole, further columns of any name are passed on, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
