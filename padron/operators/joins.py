@@ -68,10 +68,15 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which costs no job, is so small that it would broadcast them."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def _pieces_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """Into how many pieces to split each hot key, by its hash."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+    if fits_one_task(rows):
         return {}
     # Hashes are never null, so the rollup's null row is the total, and it sorts first.
     heaviest = (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from padron import storage
+from padron.session import changed_settings
 from padron.sinks import jdbc
 from padron.sinks.files import publish_csv
 from padron.sinks.keyed import KeyedTable
@@ -66,10 +67,11 @@ def test_a_clustered_table_pushes_wanted_keys_into_its_scans(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], clustered=True)
     table.upsert(spark.range(20_000).withColumn("n", F.lit(0)), 0)
     table.upsert(spark.range(2).withColumn("n", F.lit(1)), 1, replacing=spark.range(3))
-    few = table.look_up(spark.range(1, 4))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        few, many = table.look_up(spark.range(1, 4)), table.look_up(spark.range(10_000))
     assert plan_of(few).count("In(_place") >= 2
     assert_same_rows(few, [(1, 1), (3, 0)])
-    assert table.look_up(spark.range(10_000)).count() == 9_999
+    assert many.count() == 9_999
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
