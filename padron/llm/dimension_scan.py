@@ -12,8 +12,8 @@ import numpy as np
 
 _QUERIES_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 256
-# Rotating and expanding squares are exact only to about this share of the vectors' squared length.
-_ROUNDING = 1e-12
+# Rotated vectors may be in single precision, and so be off by up to this share of their length.
+_ROUNDING = 1e-6
 
 
 class Vectors(NamedTuple):
@@ -66,8 +66,8 @@ def survivors(
     """The rows of the queries and candidates whose pairs pass the test after every block."""
     seen = np.cumsum([block.shape[1] for block in queries.blocks])
     allowed = np.minimum(seen / seen[-1] * (1 + margin / np.sqrt(seen)) ** 2, 1)
-    lengths = sum(map(_squares, queries.blocks))
-    limits = np.outer(allowed + _ROUNDING, radii**2) + _ROUNDING * lengths
+    lengths = np.sqrt(sum(map(_squares, queries.blocks)))
+    limits = (np.outer(np.sqrt(allowed), radii) + _ROUNDING * (lengths + radii)) ** 2
 
     partial = squared_distances(queries.blocks[0], candidates.blocks[0])
     alive = (partial <= limits[0][:, None]) & (queries.ids[:, None] != candidates.ids)

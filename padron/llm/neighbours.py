@@ -25,7 +25,7 @@ from padron.llm.arrays import as_lists, bounds_of
 from padron.llm.dimension_scan import Vectors, scan, squared_distances
 from padron.llm.quantizer import Quantizer, column_blocks, nearest
 from padron.llm.sampling import bounded_sample
-from padron.llm.tasks import store
+from padron.llm.tasks import store, type_of
 from padron.operators.groups import top_k
 from padron.workers import Batches, map_batches
 
@@ -57,8 +57,9 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, recall: float = 0
     quantizer = Quantizer.fit(
         _matrix(sample) if len(sample) else np.ones((1, dimensions)), math.isqrt(total), recall
     )
-    blocks = ", ".join(f"{name} array<double>" for name in quantizer.block_names)
-    schema = f"vec_id long, vector array<double>, list long, {blocks}"
+    vector = type_of(usable, "vector")
+    blocks = ", ".join(f"{name} {vector}" for name in quantizer.block_names)
+    schema = f"vec_id long, vector {vector}, list long, {blocks}"
     rows = store(map_batches(usable, partial(_file_vectors, quantizer=quantizer), schema))
     counts = dict(rows.groupBy("list").count().collect())
     sizes = np.array([counts.get(number, 0) for number in range(len(quantizer.centres))])
@@ -90,7 +91,8 @@ def search(
         .select("vec_id", "vector", (F.zeroifnull("own_rows") + k).alias("wanted"))
     )
     route = partial(_route, quantizer=quantizer, sizes=index.sizes, probes=probes or quantizer.probes)
-    schema = "query_id long, vector array<double>, first array<long>, further array<long>"
+    vector = type_of(distinct, "vector")
+    schema = f"query_id long, vector {vector}, first array<long>, further array<long>"
     routed = store(map_batches(distinct, route, schema))
 
     side = max(tile_values // len(quantizer.middle), 1)
@@ -110,9 +112,11 @@ def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    """The rows that take part. Single precision is kept, which halves what is stored and sent."""
+    vector = F.col("embedding")
+    if type_of(vectors, "embedding") != "array<float>":
+        vector = vector.cast("array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     # Spark orders NaN above infinity, and a null component makes the whole test null.
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return rows.where(
@@ -172,7 +176,8 @@ def _file_vectors(batches: Batches, quantizer: Quantizer) -> Batches:
         batch = batch.append_column("list", pa.array(nearest(rotated, quantizer.centres)))
         for name, block in zip(quantizer.block_names, column_blocks(rotated)):
             bounds = np.arange(len(block) + 1) * block.shape[1]
-            batch = batch.append_column(name, as_lists(block.ravel(), bounds))
+            values = pa.array(block.ravel(), batch["vector"].type.value_type, safe=False)
+            batch = batch.append_column(name, as_lists(values, bounds))
         yield batch
 
 
@@ -184,14 +189,14 @@ def _route(batches: Batches, quantizer: Quantizer, sizes: np.ndarray, probes: in
             rotated = quantizer.rotate(_matrix(vectors))
             lists = squared_distances(rotated, quantizer.centres).argsort(axis=1)
             held = sizes[lists]
-            first = held.cumsum(axis=1) - held < wanted.to_numpy()[:, None]
-            further = ~first & (np.arange(len(sizes)) < probes)
+            first = (held > 0) & (held.cumsum(axis=1) - held < wanted.to_numpy()[:, None])
+            further = (held > 0) & ~first & (np.arange(len(sizes)) < probes)
             routes = {
                 name: as_lists(lists[chosen], bounds_of(chosen.sum(axis=1)))
-                for name, chosen in (("first", first & (held > 0)), ("further", further & (held > 0)))
+                for name, chosen in (("first", first), ("further", further))
             }
             yield pa.record_batch({"query_id": ids, "vector": vectors, **routes})
 
 
 def _matrix(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
