@@ -1,4 +1,4 @@
-"""Lists laid end to end: a flat array of values, and `bounds` at which each list starts and ends."""
+"""Lists laid end to end: a flat array of values, and the `bounds` between the lists."""
 
 import numpy as np
 import pyarrow as pa

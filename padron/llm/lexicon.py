@@ -109,14 +109,20 @@ def _count_in_batches(batches: Batches) -> Batches:
             words = split_words(texts)
             distinct = words.flatten().dictionary_encode()
             size = len(distinct.dictionary)
+            # One number names a text and a word, so sorting brings a word's repeats together.
             uses = np.sort(owners(list_bounds(words)) * size + distinct.indices.to_numpy())
             text, word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(size, 1))
+            # Each word gets a row of (clean, toxic) counts for either value of the flag.
             kind = 2 * np.asarray(flag) + np.asarray(toxic)
             counts = np.bincount(4 * word + kind[text], minlength=4 * size).reshape(-1, 2)
             seen = np.flatnonzero(counts.any(axis=1))
             yield pa.record_batch(
-                [distinct.dictionary.take(seen // 2), seen % 2 == 1, counts[seen, 1], counts[seen, 0]],
-                names=["word", batch.column_names[2], "toxic", "clean"],
+                {
+                    "word": distinct.dictionary.take(seen // 2),
+                    batch.column_names[2]: seen % 2 == 1,
+                    "toxic": counts[seen, 1],
+                    "clean": counts[seen, 0],
+                }
             )
 
 

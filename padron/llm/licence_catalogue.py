@@ -87,6 +87,8 @@ def _names() -> Iterator[tuple[str, list[str]]]:
             numbers = sorted({version, version.removesuffix(".0")})
             forms = product((short, full), ("", "v", "version "), numbers)
             yield f"{short}-{version}", [f"{name} {word}{number}" for name, word, number in forms]
-    for (code, terms), (version, reach) in product(_COMMONS_TERMS.items(), _COMMONS_VERSIONS.items()):
+    for (code, terms), (version, reach) in product(
+        _COMMONS_TERMS.items(), _COMMONS_VERSIONS.items()
+    ):
         licence, full = f"CC-{code}-{version}", f"Creative Commons {terms} {version}"
         yield licence, with_and_without_noun(licence, full, f"{full} {reach}")

@@ -196,7 +196,12 @@ def _deal_into_blocks(circles: DataFrame, standings: DataFrame) -> DataFrame:
     strays, others, chance = F.col("stray_blocks"), F.col("home_blocks"), F.xxhash64("node")
     block = F.when(is_stray, F.pmod(chance, strays)).otherwise(strays + F.pmod(chance, others))
     return _look_up(members, unsettled, "pivot", "node").select(
-        "pivot", "node", "component", strays, (strays + others).alias("blocks"), block.alias("block")
+        "pivot",
+        "node",
+        "component",
+        strays,
+        (strays + others).alias("blocks"),
+        block.alias("block"),
     )
 
 

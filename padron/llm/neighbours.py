@@ -90,7 +90,9 @@ def search(
         .join(own_rows, "vec_id", "left")
         .select("vec_id", "vector", (F.zeroifnull("own_rows") + k).alias("wanted"))
     )
-    route = partial(_route, quantizer=quantizer, sizes=index.sizes, probes=probes or quantizer.probes)
+    route = partial(
+        _route, quantizer=quantizer, sizes=index.sizes, probes=probes or quantizer.probes
+    )
     vector = type_of(distinct, "vector")
     schema = f"query_id long, vector {vector}, first array<long>, further array<long>"
     routed = store(map_batches(distinct, route, schema))
@@ -157,7 +159,9 @@ def _visit(
             k,
             margin,
         )
-        return pa.table({"query_id": ids[hits.queries], "vec_id": hits.ids, "score": hits.distances})
+        return pa.table(
+            {"query_id": ids[hits.queries], "vec_id": hits.ids, "score": hits.distances}
+        )
 
     tile = ["list", "shard", "group"]
     tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))

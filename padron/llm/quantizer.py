@@ -26,7 +26,7 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, recall: float) -> "Quantizer":
-        """Cluster by k-means, and try on rows left out how many lists it takes to reach `recall`."""
+        """Cluster by k-means, and try on rows left out how many lists reach `recall`."""
         random = np.random.default_rng(0)
         sample = random.permutation(np.unique(sample, axis=0))
         middle = np.median(sample, axis=0)

@@ -26,7 +26,7 @@ from padron.session import run_together
 
 _CALIBRATION_SHARE = 0.2
 _FAMILY_SHINGLE_WORDS = 5
-# Before any example is seen, the odds are even for evidence that one clean text in 1,000 would give.
+# Before any example is seen, the odds are even at evidence that one clean text in 1,000 gives.
 _PRIOR_CURVE = (3.0, -3.0 * math.log1p(math.log(1_000)))
 
 _PASSAGE = pa.struct(
@@ -164,7 +164,8 @@ def _fit_curve(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]
     step = np.linalg.inv(inputs.T * total / 4 @ inputs + np.eye(2))
     curve = np.array(_PRIOR_CURVE)
     while True:
-        change = step @ (inputs.T @ (toxic - total * _logistic(inputs @ curve)) + _PRIOR_CURVE - curve)
+        errors = toxic - total * _logistic(inputs @ curve)
+        change = step @ (inputs.T @ errors + _PRIOR_CURVE - curve)
         curve += change
         if np.abs(change).max() < 1e-6:
             return tuple(curve.tolist())

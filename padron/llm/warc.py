@@ -23,7 +23,9 @@ from padron.workers import Batches, map_batches
 _log = logging.getLogger(__name__)
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 8 * 1024 * 1024
 
@@ -75,8 +77,9 @@ def write_warc(
     )
     captures = dimension_join(rows, store(originals), ["content"], "left", ["page_id"])
     compress = partial(_compress_records, date=f"{captured_at:%Y-%m-%dT%H:%M:%SZ}")
-    members = map_batches(captures, compress, "member binary").select(F.col("member").cast("string"))
-    writer = members.write.option("maxRecordsPerFile", records_per_file)
+    members = map_batches(captures, compress, "member binary")
+    lines = members.select(F.col("member").cast("string"))
+    writer = lines.write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression="none", lineSep="\0")
 
     spark = pages.sparkSession
@@ -171,7 +174,12 @@ def _without_last_zero(member: bytes) -> bytes:
 
 
 def _page_record(
-    page_id: int | None, url: bytes, payload: bytes, content: bytes, original: dict | None, date: str
+    page_id: int | None,
+    url: bytes,
+    payload: bytes,
+    content: bytes,
+    original: dict | None,
+    date: str,
 ) -> bytes:
     def record_id(number: int | None, address: bytes) -> str:
         name = f"{quote(address)} {number} {content.hex()} {date}"

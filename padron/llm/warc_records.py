@@ -147,7 +147,8 @@ def _digest_holds(stated: str, block: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in (base32, digest.hex())
 
 
 def _next_start(file: pa.NativeFile, offset: int) -> int:

@@ -17,7 +17,8 @@ ROWS = ODD_ROWS + SPACED + HOT + [(number, f"text {number // 2}") for number in
 
 
 def stated(table: pa.Table) -> list[tuple]:
-    return duckdb.connect().register("documents", table).sql(statement_of(exact_copy_report)).fetchall()
+    database = duckdb.connect().register("documents", table)
+    return database.sql(statement_of(exact_copy_report)).fetchall()
 
 
 def test_the_report_matches_its_sql(spark, sample_dir):

@@ -57,13 +57,16 @@ def test_the_automaton_parses_like_brute_force():
 
 
 def test_the_whole_text_decides_even_against_a_larger_sample(spark, model):
-    rows = [(1, f"{prose(1, 500)} {prose(2, 20_000, NORTHERN)}"), (2, prose(9, 20, EASTERN).upper())]
+    rows = [
+        (1, f"{prose(1, 500)} {prose(2, 20_000, NORTHERN)}"), (2, prose(9, 20, EASTERN).upper())
+    ]
     found = identify_languages(documents(spark, rows), model)
     assert_same_rows(found.select("doc_id", "lang_pred"), [(1, "sk"), (2, "da")])
 
 
 def test_the_score_of_a_mixed_text_is_its_main_languages_share(spark, model):
-    text = f"{prose(1, 3000)[:12_000]} {prose(2, 3000, NORTHERN).encode()[:8_000].decode(errors='ignore')}"
+    northern = prose(2, 3000, NORTHERN).encode()[:8_000].decode(errors="ignore")
+    text = f"{prose(1, 3000)[:12_000]} {northern}"
     [found] = identify_languages(documents(spark, [(1, text)]), model).collect()
     assert found.score == pytest.approx({"ka": 0.6, "sk": 0.4}[found.lang_pred], abs=0.02)
 
@@ -83,7 +86,9 @@ def test_texts_without_letters_are_undetermined_and_foreign_ones_go(spark, model
 
 def test_a_tie_goes_to_the_first_name(spark):
     docs = documents(spark, [(1, "same words"), (2, "same words")], lang=["b", "a"])
-    assert {row.lang_pred for row in identify_languages(docs, fit_languages(docs)).collect()} == {"a"}
+    assert {
+        row.lang_pred for row in identify_languages(docs, fit_languages(docs)).collect()
+    } == {"a"}
 
 
 def test_without_examples_nothing_is_named_and_only_letterless_texts_go(spark):

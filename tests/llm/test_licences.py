@@ -63,7 +63,9 @@ def test_the_notices_in_the_sample_are_found(spark, sample_dir, sample_rows):
 
 
 def test_odd_rows_against_a_catalogue_of_ones_own(spark):
-    catalogue = frame(spark, "licence text", [("Own", prose("repeated", 30)), ("Blank", None), (None, "x")])
+    catalogue = frame(
+        spark, "licence text", [("Own", prose("repeated", 30)), ("Blank", None), (None, "x")]
+    )
     assert_same_rows(
         scan_licences(documents(spark, ODD_ROWS), catalogue).select("doc_id", "licence"),
         [(number, "Own" if text == prose("repeated", 30) else None) for number, text in ODD_ROWS],

@@ -25,7 +25,9 @@ def brute_force_classes(rows: list[tuple]) -> list[tuple]:
     sequences, having = {}, defaultdict(set)
     for number, text in rows:
         words = re.findall(r"[^\W_]+|(?<!\S)[!-~](?!\S)", text.lower()) or [text]
-        sequences[number] = [hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))]
+        sequences[number] = [
+            hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))
+        ]
         for shingle in sequences[number]:
             having[shingle].add(number)
     classes = {number: number for number in sequences}

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows
 
 
 def table(spark, rows: list[tuple]):
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "list": "string"})
+    schema = pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "list": "string"}
+    )
     return spark.createDataFrame(
         pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     )
@@ -22,7 +24,9 @@ def table(spark, rows: list[tuple]):
 def brute_force(rows: list[tuple], every: int, k: int = 10) -> list[tuple]:
     found = []
     for query, asked in {number: vector for number, vector in rows if number % every == 0}.items():
-        ranked = sorted((math.dist(asked, vector), other) for other, vector in rows if other != query)
+        ranked = sorted(
+            (math.dist(asked, vector), other) for other, vector in rows if other != query
+        )
         found += [(query, rank, other, far) for rank, (far, other) in enumerate(ranked[:k], 1)]
     return found
 
@@ -40,7 +44,9 @@ def test_recall_against_brute_force(spark, large_dir):
     found = nearest_neighbour_report(spark, large_dir).collect()
     hits = [row for row in found if (row.query_id, row.vec_id) in distances]
     assert len(found) == len(truth) and len(hits) >= 0.9 * len(truth)
-    assert all(row.score == pytest.approx(distances[row.query_id, row.vec_id], 1e-12) for row in hits)
+    assert all(
+        row.score == pytest.approx(distances[row.query_id, row.vec_id], 1e-12) for row in hits
+    )
 
 
 def test_small_tiles_and_a_hot_vector_lose_nothing(spark):

@@ -36,7 +36,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     languages = ["ka" if number in (1, 5, 6) else None for number, _ in ODD_ROWS]
     documents(spark, ODD_ROWS, lang=languages).write.parquet(f"{tmp_path}/documents.parquet")
-    pq.write_table(pa.table([[1, 5, None], [1, None, 0]], schema=LABELS), tmp_path / "labels.parquet")
+    pq.write_table(
+        pa.table([[1, 5, None], [1, None, 0]], schema=LABELS), tmp_path / "labels.parquet"
+    )
     first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
     assert_same_rows(first_pieces.select("doc_id"), [(5,), (6,), (6,), (None,)])
 

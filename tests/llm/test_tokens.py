@@ -94,7 +94,9 @@ def test_the_round_trip_report_digests_the_library_ids(spark, sample_dir, sample
 
 
 def test_null_and_unknown_ids_spell_nothing(spark, tokenizer):
-    encoded = spark.createDataFrame([(1, None), (2, [0, None, 99_999, 1])], "doc_id int, ids array<int>")
+    encoded = spark.createDataFrame(
+        [(1, None), (2, [0, None, 99_999, 1])], "doc_id int, ids array<int>"
+    )
     expected = [(1, "", b""), (2, '! "', packed([0, 99_999, 1]))]
     assert_same_rows(bpe.decode(encoded, tokenizer), expected)
 
@@ -133,7 +135,9 @@ def test_planning_on_counts_equals_best_fit_on_pieces():
     chance = random.Random(1)
     for _ in range(300):
         capacity = chance.randint(1, 40)
-        lengths = chance.choices(chance.choices(range(1, capacity + 1), k=6), k=chance.randint(0, 80))
+        lengths = chance.choices(
+            chance.choices(range(1, capacity + 1), k=6), k=chance.randint(0, 80)
+        )
         places = [
             (slots.first_sequence + row, slots.first_offset + place * slots.length, slots.length)
             for slots in plan_best_fit(Counter(lengths), capacity)

@@ -23,7 +23,9 @@ def best_segments(scores: list[int], offset: int = 0) -> list[tuple]:
         return []
     start, end = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]))
     best = (offset + start, offset + end, sum(scores[start:end]))
-    return [*best_segments(scores[:start], offset), best, *best_segments(scores[end:], offset + end)]
+    return [
+        *best_segments(scores[:start], offset), best, *best_segments(scores[end:], offset + end)
+    ]
 
 
 @pytest.fixture(scope="module")

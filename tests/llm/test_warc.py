@@ -20,8 +20,12 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(number: int, block: bytes | None = None) -> bytes:
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2025-01-01T00:00:00Z"}
-    return record_bytes(fields, prose(number, 40 + 900 * (number % 2)).encode() if block is None else block)
+    fields = {
+        "WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2025-01-01T00:00:00Z"
+    }
+    return record_bytes(
+        fields, prose(number, 40 + 900 * (number % 2)).encode() if block is None else block
+    )
 
 
 def read(content: bytes, largest: int = 10**6) -> list[Record | Gap]:
@@ -43,7 +47,9 @@ def indexed(pages: list[tuple]) -> list[tuple]:
 
 
 def test_the_sample_pages_come_back(spark, sample_dir):
-    pages = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()]
+    pages = [
+        tuple(row.values()) for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    ]
     assert_same_rows(archive_round_trip(spark, sample_dir).drop("url"), indexed(pages))
 
 
@@ -78,7 +84,8 @@ def test_damage_costs_only_the_record_that_it_hits(wrap):
         hit, parts = chance.randrange(6), list(whole)
         start = chance.randrange(len(parts[hit]))
         end = chance.choice([start, start + 1, start + 50, len(parts[hit])])
-        parts[hit] = parts[hit][:start] + chance.randbytes(chance.choice([0, 1, 5000])) + parts[hit][end:]
+        rubbish = chance.randbytes(chance.choice([0, 1, 5000]))
+        parts[hit] = parts[hit][:start] + rubbish + parts[hit][end:]
         found = read(b"".join(parts))
         blocks = {one.block for one in found if isinstance(one, Record)}
         assert {read(part)[0].block for part in whole if part != whole[hit]} <= blocks
@@ -88,7 +95,9 @@ def test_damage_costs_only_the_record_that_it_hits(wrap):
 
 
 def test_a_false_length_hides_no_later_record():
-    liar = record(0, b"abc").replace(b"Content-Length: 3", b"Content-Length: %d" % (3 + len(record(1))))
+    liar = record(0, b"abc").replace(
+        b"Content-Length: 3", b"Content-Length: %d" % (3 + len(record(1)))
+    )
     found = read(liar + record(1) + record(2))
     assert found[0] == Gap(0, len(liar), "wrong block digest") and numbers(found) == [1, 2]
 
