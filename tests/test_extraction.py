@@ -69,9 +69,9 @@ def test_reports_run_on_extracted_tables_and_a_later_record_wins(spark, tmp_path
     assert_same_rows(turns, [(1, "usuario", "hola"), (2, "asistente", "buenas")])
 
 
-@pytest.mark.parametrize("block_bytes", ["128m", "16"])
+@pytest.mark.parametrize("block_bytes", ["128m", "100"])
 def test_long_and_unclosed_quotes_read_alike_at_every_split_size(spark, tmp_path, block_bytes):
-    lines = ['a,b,""c""', "", '"",x', "plain"] * 20
+    lines = ['a,b,""c""', "", '"",x', "plain"] * 20 + ["longer than a block " * 12]
     closed = 'Nota,Correo\n"{}",ana@correo.example\nfin,\n'.format("\n".join(lines)).encode()
     loose = ['b,"sin cierre', *(f"c,{number}" for number in range(60))]
     unclosed = "\n".join(["Correo,Nota", "a,1", *loose]).encode()
