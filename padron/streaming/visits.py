@@ -49,7 +49,9 @@ def _add_contacts(table: KeyedTable, contacts: DataFrame, batch: int, gap: timed
         .where("ended_at >= earliest AND started_at <= latest")
         .drop("earliest", "latest")
     )
-    table.upsert(materialize(_merge(visits.unionByName(stored), gap)), batch, replacing=stored)
+    merged = materialize(_merge(visits.unionByName(stored), gap))
+    # Most visits between an address's first and last new contact stay as they are.
+    table.upsert(merged.subtract(stored), batch, replacing=stored.subtract(merged))
 
 
 def _merge(visits: DataFrame, gap: timedelta) -> DataFrame:
