@@ -27,7 +27,7 @@ from padron.llm.order_minhash import OrderMinHash
 from padron.llm.tasks import store, text_function, whole_text
 from padron.llm.words import shingles, word_codes
 from padron.operators.components import connected_components
-from padron.operators.joins import dimension_join
+from padron.operators.joins import dimension_join, skew_join
 from padron.workers import Batches, map_batches
 
 # A side of a tile holds about this many words. A text counts as at least 1/512 of them.
@@ -127,7 +127,7 @@ def _link(candidates: DataFrame, method: OrderMinHash, block_words: int) -> Data
     words = candidates.select("node", "words")
     entries = candidates.select("node", "claim", F.explode("buckets").alias("bucket"))
     circles = store(_circles(entries, "bucket").where("node != pivot"))
-    pairs = circles.join(words, "node").join(words.toDF("pivot", "pivot_words"), "pivot")
+    pairs = _with_pivots(circles.join(words, "node"), words.toDF("pivot", "pivot_words"))
     settled = connected_components(
         map_batches(pairs, partial(_align_with_pivots, method=method), "left long, right long")
     )
@@ -143,7 +143,7 @@ def _link(candidates: DataFrame, method: OrderMinHash, block_words: int) -> Data
     crowded = members.where("stray_blocks > 1")
     if not crowded.isEmpty():
         rarest = _rare_shingles(words.join(crowded, "node", "left_semi"), method)
-        regrouped = _deal_into_blocks(_circles(rarest, "shingle"), standings)
+        regrouped = _deal_into_blocks(store(_circles(rarest, "shingle")), standings)
         members = members.where("stray_blocks = 1").unionByName(regrouped)
     earlier = standings.select(F.col("node").alias("left"), F.col("component").alias("right"))
     return connected_components(earlier.unionByName(_compare_blocks(members, words, method)))
@@ -160,6 +160,11 @@ def _circles(entries: DataFrame, key: str) -> DataFrame:
     return around.select("node", "pivot").distinct()
 
 
+def _with_pivots(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Join each member to its pivot's row, spreading the members of a large circle over tasks."""
+    return skew_join(members, pivots, ["pivot"], "inner", ["node"])
+
+
 def _rare_shingles(words: DataFrame, method: OrderMinHash) -> DataFrame:
     """A row for each `node` and each `shingle` among the rarest fifth or so of its text's.
 
@@ -178,7 +183,7 @@ def _rare_shingles(words: DataFrame, method: OrderMinHash) -> DataFrame:
 def _deal_into_blocks(circles: DataFrame, standings: DataFrame) -> DataFrame:
     """The members of circles with strays, each in one of its circle's `blocks`; strays first."""
     homes = standings.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
-    members = store(circles.join(standings, "node").join(homes, "pivot"))
+    members = store(_with_pivots(circles, homes).join(standings, "node"))
     is_stray = F.col("component") != F.col("home")
 
     def blocks_for(which: Column) -> Column:

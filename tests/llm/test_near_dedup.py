@@ -10,8 +10,9 @@ import pytest
 from padron.llm.jobs.corpus import near_copy_report
 from padron.llm.near_dedup import BLOCK_WORDS, drop_near_copies, find_near_copies
 from padron.llm.order_minhash import OrderMinHash, aligned_length
+from padron.session import changed_settings
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, written_plans
 
 
 def common_length(left: list, right: list) -> int:
@@ -103,6 +104,17 @@ def test_no_link_is_lost_in_loose_families_chains_and_quotations(spark, block_wo
     assert_same_rows(found.select("doc_id", "class_id"), brute_force_classes(rows))
 
 
+def test_thousands_of_variants_meet_their_pivot_in_several_tasks(spark):
+    base = prose("much varied", 150)
+    docs = documents(spark, [(number, f"{base} v{number}") for number in range(4000)])
+    unbroadcast = changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with unbroadcast, written_plans(spark) as plans:
+        found = find_near_copies(docs)
+    assert_same_rows(found.groupBy("class_id", "class_size").count(), [(0, 4000, 4000)])
+    (aligning,) = [plan for plan in plans[None] if "_align_with_pivots" in plan]
+    assert re.search(r"hashpartitioning\(pivot#\w+, _salt#", aligning)
+
+
 def test_one_row_of_each_class_of_odd_rows_stays_even_if_lookups_are_large(spark, monkeypatch):
     monkeypatch.setattr("padron.operators.joins.measured_bytes", lambda rows: 2**40)
     long_text, no_id = ODD_ROWS[4][1], ODD_ROWS[8][1]
