@@ -3,8 +3,8 @@
 Every vector is rotated, cut into blocks of dimensions and filed under its nearest centre. A query
 first scans its nearest list, which gives it a radius. It then visits its other lists, where tests
 on partial distances abandon most candidates early. Lists and queries meet in tiles of bounded size,
-so neither a crowded list nor a large query set ends up in one task, and nothing but the centres is
-broadcast.
+so neither a crowded list nor a large query set ends up in one task. A list is sent only as often as
+its own visitors need, and nothing but the centres is broadcast.
 
 Tables have a `vec_id` and an `embedding`. A row takes no part if its id is null, or if its vector
 is null, zero, not of the commonest length, or holds a null or non-finite component. Rows with the
@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.arrays import as_lists, bounds_of
@@ -61,9 +61,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, recall: float = 0
     blocks = ", ".join(f"{name} {vector}" for name in quantizer.block_names)
     schema = f"vec_id long, vector {vector}, list long, {blocks}"
     rows = store(map_batches(usable, partial(_file_vectors, quantizer=quantizer), schema))
-    counts = dict(rows.groupBy("list").count().collect())
-    sizes = np.array([counts.get(number, 0) for number in range(len(quantizer.centres))])
-    return VectorIndex(quantizer, rows, sizes)
+    return VectorIndex(quantizer, rows, _count_by_list(rows, len(quantizer.centres)))
 
 
 def search(
@@ -98,7 +96,7 @@ def search(
     routed = store(map_batches(distinct, route, schema))
 
     side = max(tile_values // len(quantizer.middle), 1)
-    visit = partial(_visit, index, side, max(math.ceil(routed.count() / side), 1), k, margin)
+    visit = partial(_visit, index, side, k, margin)
     near = store(_best(visit(routed.withColumn("radius", F.lit(math.inf)), "first"), k))
     radii = near.groupBy("query_id").agg(F.max("score").alias("radius"))
     further = visit(routed.join(radii, "query_id"), "further")
@@ -113,6 +111,35 @@ def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k:
     return next((value for value in share.first() if value is not None), 1.0)
 
 
+def deal_tiles(index: VectorIndex, visits: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
+    """The `visits` (`query_id`, `list`) and the indexed rows, once for each tile that they are in.
+
+    A tile is one `shard` of a `list` with one `group` of its visitors, each of about `side` rows.
+    A list without visitors is in no tile.
+    """
+    n_shards = _parts_of_list(index.sizes, side)
+    n_groups = _parts_of_list(_count_by_list(visits, len(index.sizes)), side)
+    asking = visits.withColumn("group", F.pmod(F.hash("query_id"), n_groups))
+    offered = index.rows.where(n_groups > 0).withColumn(
+        "shard", F.pmod(F.hash("vec_id", "vector"), n_shards)
+    )
+    return (
+        asking.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1))),
+        offered.withColumn("group", F.explode(F.sequence(F.lit(0), n_groups - 1))),
+    )
+
+
+def _count_by_list(rows: DataFrame, n_lists: int) -> np.ndarray:
+    counts = dict(rows.groupBy("list").count().collect())
+    return np.array([counts.get(number, 0) for number in range(n_lists)])
+
+
+def _parts_of_list(counts: np.ndarray, side: int) -> Column:
+    """Into how many parts of `side` rows the count of a row's `list` falls."""
+    parts = ", ".join(map(str, np.ceil(counts / side).astype(int)))
+    return F.expr(f"array({parts})")[F.col("list").cast("int")]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """The rows that take part. Single precision is kept, which halves what is stored and sent."""
     vector = F.col("embedding")
@@ -127,25 +154,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _visit(
-    index: VectorIndex,
-    side: int,
-    n_groups: int,
-    k: int,
-    margin: float,
-    queries: DataFrame,
-    lists: str,
+    index: VectorIndex, side: int, k: int, margin: float, queries: DataFrame, lists: str
 ) -> DataFrame:
-    """Scan the lists that each query names in `lists`: each shard of one with each query group."""
+    """Scan the lists that each query names in `lists`, tile by tile."""
     quantizer = index.quantizer
-    counts = ", ".join(map(str, np.ceil(index.sizes / side).astype(int)))
-    n_shards = F.expr(f"array({counts})")[F.col("list").cast("int")]
-    asking = (
-        queries.select("query_id", "vector", "radius", F.explode(lists).alias("list"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-        .withColumn("group", F.pmod(F.hash("query_id"), F.lit(n_groups)))
-    )
-    offered = index.rows.withColumn("shard", F.pmod(F.hash("vec_id", "vector"), n_shards))
-    offered = offered.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    visits = queries.select("query_id", "vector", "radius", F.explode(lists).alias("list"))
+    asking, offered = deal_tiles(index, visits, side)
 
     def scan_tile(asked: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(asked) or not len(rows):

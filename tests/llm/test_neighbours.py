@@ -7,9 +7,9 @@ import pytest
 
 from padron.llm.dimension_scan import Vectors, survivors
 from padron.llm.jobs.corpus import nearest_neighbour_report
-from padron.llm.neighbours import build_index, measure_recall, search
+from padron.llm.neighbours import build_index, deal_tiles, measure_recall, search
 from padron.llm.quantizer import column_blocks
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def table(spark, rows: list[tuple]):
@@ -60,6 +60,15 @@ def test_small_tiles_and_a_hot_vector_lose_nothing(spark):
     assert measure_recall(index, queries, search(index, queries)) >= 0.9
 
 
+def test_a_list_is_sent_only_as_often_as_its_visitors_need(spark):
+    index = build_index(table(spark, list(enumerate(clustered(900, 8).tolist()))))
+    busy, quiet = np.flatnonzero(index.sizes)[:2].tolist()
+    visits = frame(spark, "query_id list", [(0, quiet), *((query, busy) for query in range(250))])
+    _, offered = deal_tiles(index, visits, side=100)
+    expected = [(busy, 3 * index.sizes[busy]), (quiet, index.sizes[quiet])]
+    assert_same_rows(offered.groupBy("list").count(), expected)
+
+
 def test_far_candidates_are_abandoned_after_the_first_block():
     vectors = clustered(400, 64)
     query = Vectors(np.array([-1]), vectors[:1], column_blocks(vectors[:1]))
