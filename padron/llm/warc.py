@@ -9,12 +9,12 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.tasks import store
 from padron.llm.warc_records import Gap, Record, labelled_digest, record_bytes, salvage
+from padron.llm.warc_splits import open_archive, stretches
 from padron.operators.joins import dimension_join
 from padron.session import run_together
 from padron.storage import matching_paths, rename
@@ -22,6 +22,9 @@ from padron.workers import Batches, map_batches
 
 _log = logging.getLogger(__name__)
 
+# Cutting an archive costs a second pass over it, so those of the customary gigabyte stay whole.
+SPLIT_BYTES = 1536 * 1024 * 1024
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -93,6 +96,7 @@ def read_warc(
     path: str,
     largest_record: int = 256 * 1024 * 1024,
     streamed_from: int = 64 * 1024 * 1024,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The records of the .warc and .warc.gz files at `path`, and the gaps where checks failed.
 
@@ -102,14 +106,16 @@ def read_warc(
     version line. What would take over `largest_record` bytes of memory is reported as a gap.
 
     Spark hands small files to the tasks whole. Those of `streamed_from` bytes or more are read
-    piece by piece, which needs a file system that Arrow knows.
+    piece by piece, which needs a file system that Arrow knows, and by one task for every
+    `split_bytes`. Neither size changes the result.
     """
     files = spark.read.load(
         path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
     is_small = F.col("length") < streamed_from
-    sources = files.where(is_small).select("path", "content")
-    sources = sources.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
+    small = files.where(is_small).select("path", "content")
+    large = stretches(files.where(~is_small), split_bytes, largest_record)
+    sources = small.unionByName(large, allowMissingColumns=True)
     entries = map_batches(sources, partial(_read_files, largest=largest_record), _ENTRY_COLUMNS)
     named = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
     return entries.withColumns({name: F.col("fields")[field] for name, field in named.items()})
@@ -220,19 +226,16 @@ def _read_files(batches: Batches, largest: int) -> Batches:
 
 def _salvage_files(batches: Batches, largest: int) -> Iterator[tuple[str, Record | Gap]]:
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path) as file:
-                for found in salvage(file, largest):
+        places = zip(*batch.select(["path", "start", "stop"]).to_pydict().values())
+        for (path, start, stop), content in zip(places, batch["content"]):
+            file = pa.BufferReader(content.as_buffer()) if content.is_valid else open_archive(path)
+            with file:
+                for found in salvage(file, largest, start or 0, stop):
                     if isinstance(found, Gap):
                         _log.warning("%s: at offset %d, %d bytes quarantined: %s", path, *found)
                     yield path, found
 
 
-def _open(location: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), "/:@"))
-    return file_system.open_input_file(path)
-
-
 def _entry(found: Record | Gap) -> dict:
     if isinstance(found, Gap):
         return found._asdict()

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -54,17 +54,19 @@ def labelled_digest(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
-def salvage(file: pa.NativeFile, largest_record: int) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, largest_record: int, start: int = 0, stop: int | None = None
+) -> Iterator[Record | Gap]:
     """Every valid record of a file of plain records or gzip members, and the gaps between them.
 
     After a failed check the search goes on from the next byte, so a false length hides nothing.
-    Whatever is found within a gzip member has the member's offset and length.
+    Whatever is found within a gzip member has the member's offset and length. `start` and `stop`
+    confine the reading to the stretch between two results of `next_cut`.
     """
-    offset, size, gap = 0, file.size(), None
-    while offset < size:
+    offset, stop, gap = start, file.size() if stop is None else stop, None
+    while offset < stop:
         try:
-            is_member = file.read_at(len(_GZIP_START), offset) == _GZIP_START
-            found, end = (_read_member if is_member else _read_record)(file, offset, largest_record)
+            found, end = _read_at(file, offset, largest_record)
         except _Damaged as failed:
             gap = gap or Gap(offset, 0, str(failed))
             offset = _next_start(file, offset + 1)
@@ -74,7 +76,30 @@ def salvage(file: pa.NativeFile, largest_record: int) -> Iterator[Record | Gap]:
         yield from found
         offset, gap = end, None
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=stop - gap.offset)
+
+
+def next_cut(file: pa.NativeFile, largest_record: int, start: int, least: int) -> int:
+    """Where a reading from `start` first meets a valid member or record at `least` or later.
+
+    That is the file's size if it meets none. No record or gap of that reading spans the cut.
+    """
+    offset, size = start, file.size()
+    while offset < size:
+        try:
+            _, end = _read_at(file, offset, largest_record)
+        except _Damaged:
+            offset = _next_start(file, offset + 1)
+            continue
+        if offset >= least:
+            break
+        offset = end
+    return offset
+
+
+def _read_at(file: pa.NativeFile, offset: int, largest: int) -> tuple[Iterable, int]:
+    is_member = file.read_at(len(_GZIP_START), offset) == _GZIP_START
+    return (_read_member if is_member else _read_record)(file, offset, largest)
 
 
 def _read_member(file: pa.NativeFile, offset: int, largest: int) -> tuple[Iterator, int]:

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from padron.llm.jobs.corpus import archive_round_trip
 from padron.llm.warc import page_index, quarantined_gaps, read_warc, write_warc
 from padron.llm.warc_records import Gap, Record, record_bytes, salvage
+from padron.llm.warc_splits import chain, survey
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows
 
@@ -118,3 +120,34 @@ def test_gaps_are_reported_whether_a_file_is_streamed_or_not(spark, tmp_path, st
         quarantined_gaps(entries).select("offset", "length"),
         [(len(first), len(second) - 30), (len(first + second + third) - 30, 7)],
     )
+
+
+def tangled_archive(seed: int) -> bytes:
+    """Plain and compressed records, some of which quote whole archives, among torn ones."""
+    chance, parts = random.Random(seed), []
+    for number in range(30):
+        quoted = b"".join(chance.choice([bytes, gzip.compress])(record(n)) for n in (100, 102, 104))
+        wrap = chance.choice([bytes, gzip.compress, partial(gzip.compress, compresslevel=0)])
+        whole = wrap(record(number, chance.choice([None, quoted])))
+        torn = whole[: chance.randrange(len(whole))]
+        parts.append(chance.choice([whole, whole, whole, torn, chance.randbytes(3000)]))
+    return b"".join(parts)
+
+
+@pytest.mark.parametrize("split_bytes", [211, 1000, 9000, 10**6])
+def test_stretches_hold_the_records_and_gaps_of_one_reading(split_bytes):
+    for content in map(tangled_archive, range(12)):
+        file, starts = pa.BufferReader(content), range(0, len(content), split_bytes)
+        surveys = [survey(file, 10**6, start, start + split_bytes) for start in starts]
+        parts = [salvage(file, 10**6, *stretch) for stretch in chain(file, 10**6, surveys)]
+        assert [one for part in parts for one in part] == read(content)
+
+
+def test_a_large_archive_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "large.warc.gz").write_bytes(tangled_archive(0))
+    (tmp_path / "small.warc").write_bytes(record(0))
+    whole = read_warc(spark, str(tmp_path))
+    shared = read_warc(spark, str(tmp_path), streamed_from=0, split_bytes=2000)
+    assert_same_rows(shared.drop("fields"), whole.drop("fields"))
+    tasks = shared.withColumn("task", F.spark_partition_id()).where("file LIKE '%large.warc.gz'")
+    assert tasks.select("task").distinct().count() > 3
