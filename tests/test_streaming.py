@@ -118,6 +118,19 @@ def test_sign_ups_and_forms_meet_whichever_comes_first(deliver):
     assert_same_rows(matches.select("member_id", "seconds_to_enrol"), [("1", 0), ("2", 604_799)])
 
 
+def test_one_members_busy_week_is_kept_in_several_state_partitions(spark, tmp_path, deliver):
+    forms = [
+        {"member_id": "1", "formulario_entry_id": str(number), "fecha_inscripcion": "2/1/2025"}
+        for number in range(400)
+    ]
+    sign_up = {"member_id": "1", "fecha_creacion": "1/1/2025"}
+    assert deliver(quick_enrolments, registro=[sign_up], talleres=forms).count() == len(forms)
+    checkpoint = f"{tmp_path}/out/checkpoints/quick_enrolments"
+    state = spark.read.load(checkpoint, "statestore", joinSide="right")
+    sizes = [size for _, size in state.groupBy("partition_id").count().collect()]
+    assert sum(sizes) == len(forms) and max(sizes) < len(forms) / 2
+
+
 def test_a_refreshed_master_equals_one_built_from_all_files(spark, tmp_path, monkeypatch):
     def accounts(file_id, *pairs):
         lines = ["MEMBER_ID;EMAIL", *(f"{member};{name}@sede.example" for member, name in pairs)]
