@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from padron.llm import bpe
 from padron.llm.exact_dedup import find_exact_copies
 from padron.llm.language import fit_languages, identify_languages
+from padron.llm.licence_catalogue import read_catalogue
 from padron.llm.licences import scan_licences
 from padron.llm.near_dedup import find_near_copies
 from padron.llm.neighbours import build_index, search
@@ -50,9 +51,15 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the known licences and licence notices in each document."""
-    return scan_licences(read_table(spark, data_dir, "documents"))
+def licence_report(
+    spark: SparkSession, data_dir: str, catalogue_dir: str | None = None
+) -> DataFrame:
+    """List the known licences and licence notices in each document.
+
+    The files `<licence>.txt` of `catalogue_dir`, if given, replace the built-in licences.
+    """
+    catalogue = read_catalogue(spark, catalogue_dir) if catalogue_dir else None
+    return scan_licences(read_table(spark, data_dir, "documents"), catalogue)
 
 
 def encoding_round_trip(

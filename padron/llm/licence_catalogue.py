@@ -1,4 +1,4 @@
-"""The licences that a scan knows: full texts and standard headers, and one-sentence notices."""
+"""The licences that a scan knows: short texts, headers and notices, and digests of long texts."""
 
 from collections.abc import Iterator
 from importlib.resources import files
@@ -6,6 +6,7 @@ from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -58,6 +59,20 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
 
 
+def long_licence_digests(spark: SparkSession) -> DataFrame:
+    """The `licence` and canonical `digest` of texts too long to carry, such as the whole GPL."""
+    lines = files(__package__).joinpath("licence_digests.txt").read_text("utf-8").splitlines()
+    licences, _, digests = zip(*(line.split() for line in lines if not line.startswith("#")))
+    return spark.createDataFrame(pa.table({"licence": licences, "digest": digests}))
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The `licence` and `text` of each file `<licence>.txt` in a folder, as SPDX publishes them."""
+    licence = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    return texts.select(licence.alias("licence"), F.col("value").alias("text"))
+
+
 def _wordings() -> Iterator[tuple[str, str]]:
     names = dict(_names())
     for file in files(__package__).joinpath("licence_texts").iterdir():

@@ -9,7 +9,7 @@ and notices. So a match is never a guess: one changed word, or a mere mention, m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.licence_catalogue import known_licences
+from padron.llm.licence_catalogue import known_licences, long_licence_digests
 from padron.llm.tasks import store, whole_text
 from padron.operators.joins import dimension_join
 
@@ -51,20 +51,29 @@ def canonical_lines(text: Column) -> Column:
     return text
 
 
+def licence_digests(catalogue: DataFrame) -> DataFrame:
+    """The canonical `digest` of each `licence` and `text`; none if either is missing or blank."""
+    return (
+        catalogue.select("licence", _unbroken(canonical_lines(whole_text())).alias("unit"))
+        .where(F.col("licence").isNotNull() & (F.col("unit") != ""))
+        .select("licence", F.sha2("unit", 256).alias("digest"))
+    )
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per row: `doc_id`, the sorted `licences` found in it, and its `canonical_sha256`.
 
-    `licence` is the first of them, or null, and `whole_text` says that the entire text is a known
-    one. Rows that agree in id and canonical text get the same answer. A `catalogue` of `licence`
-    and `text`, such as the whole SPDX list, replaces the built-in one.
+    `whole_text` says that the entire text is a known one. `licence` is that one, else the first
+    found, else null, as for a null or empty text. Rows that agree in id and canonical text get the
+    same answer. A `catalogue` of `licence` and `text`, such as the whole SPDX list, replaces the
+    built-in one.
     """
-    catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = (
-        catalogue.select("licence", _unbroken(canonical_lines(whole_text())).alias("unit"))
-        .where(F.col("licence").isNotNull() & (F.col("unit") != ""))
-        .groupBy(F.sha2("unit", 256).alias("digest"))
-        .agg(F.collect_set("licence").alias("licences"))
-    )
+    spark = docs.sparkSession
+    if catalogue is None:
+        listed = licence_digests(known_licences(spark)).unionByName(long_licence_digests(spark))
+    else:
+        listed = licence_digests(catalogue)
+    known = listed.groupBy("digest").agg(F.collect_set("licence").alias("licences"))
     lines, is_whole = F.col("lines"), F.col("position") == 0
     paragraphs = F.split(_unbroken(F.replace(lines, F.lit("\n\n"), F.lit(" "))), " ")
     units = F.array_distinct(F.concat(F.array(_unbroken(lines)), paragraphs, F.split(lines, "\n")))
@@ -82,11 +91,12 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         .groupBy("doc_id", "canonical_sha256")
         .agg(
             found.alias("licences"),
-            F.bool_or(is_whole & is_known).alias("whole_text"),
+            F.min(F.when(is_whole, F.array_min("licences"))).alias("entire"),
             F.count_if(is_whole).alias("repeats"),
         )
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-        .withColumn("licence", F.get("licences", 0))
+        .withColumn("licence", F.coalesce("entire", F.get("licences", 0)))
+        .withColumn("whole_text", F.col("entire").isNotNull())
         .select("doc_id", "licence", "licences", "whole_text", "canonical_sha256")
     )
 

@@ -2,6 +2,9 @@
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from padron.llm.jobs.corpus import licence_report
 from padron.llm.licence_catalogue import ALL_RIGHTS_RESERVED, known_licences
@@ -13,6 +16,7 @@ MIT, BSD, MPL = (
     (files("padron.llm") / "licence_texts" / f"{name}.txt").read_text()
     for name in ("MIT", "BSD-3-Clause", "MPL-2.0")
 )
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -44,6 +48,40 @@ def test_only_insignificant_changes_still_match(spark):
     )
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs Debian's licence texts")
+def test_long_licences_match_whole_or_without_their_appendix(spark):
+    names = ("Apache-2.0", "GPL-3", "LGPL-3", "MPL-2.0")
+    apache, gpl, lesser, mozilla = ((SYSTEM_LICENCES / name).read_text() for name in names)
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2021 Ana Example"), "Apache-2.0"),
+        (apache.partition("APPENDIX:")[0].replace("License", "Licence"), "Apache-2.0"),
+        (textwrap.indent(gpl.upper(), "# ").replace("\n", "\r\n"), "GPL-3.0"),
+        (lesser, "LGPL-3.0"),
+        (mozilla, "MPL-2.0"),
+        (gpl.replace("You may not convey", "You may convey"), None),
+    ]
+    found = scan_licences(documents(spark, enumerate(text for text, _ in cases)))
+    assert_same_rows(
+        found.select("doc_id", "licence", "whole_text"),
+        [(number, licence, licence is not None) for number, (_, licence) in enumerate(cases)],
+    )
+
+
+def test_a_folder_of_texts_serves_as_catalogue_and_the_entire_text_comes_first(spark, tmp_path):
+    clause, terms = prose("clause", 20), f"{prose('clause', 20)}\n\n{prose('rest', 40)}"
+    (tmp_path / "texts").mkdir()
+    (tmp_path / "texts" / "Clause-1.0.txt").write_text(clause)
+    (tmp_path / "texts" / "Terms-2.0.txt").write_text(terms)
+    docs = documents(spark, enumerate([clause, terms, MIT]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = licence_report(spark, str(tmp_path), f"{tmp_path}/texts")
+    both = ["Clause-1.0", "Terms-2.0"]
+    assert_same_rows(
+        found.select("doc_id", "licence", "licences"),
+        [(0, "Clause-1.0", ["Clause-1.0"]), (1, "Terms-2.0", both), (2, None, [])],
+    )
+
+
 def test_no_two_licences_share_a_canonical_text(spark):
     found = scan_licences(known_licences(spark).toDF("doc_id", "text")).collect()
     assert all(row.licences == [row.doc_id] and row.whole_text for row in found)
