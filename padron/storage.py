@@ -77,6 +77,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def interim_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A fresh folder in `parent` that is removed once a block has succeeded, and else stays."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    yield folder
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` several independent tables at once."""
     return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
