@@ -15,7 +15,7 @@ from padron.llm.tables import is_held_out, read_table
 from padron.llm.token_counts import length_histogram, length_profile
 from padron.llm.tokenizer import Tokenizer
 from padron.llm.toxicity import fit_toxicity, score_toxicity
-from padron.llm.warc import page_index, read_warc, write_warc
+from padron.llm.warc import page_index, read_warc, require_intact, write_warc
 from padron.storage import output_folder
 
 
@@ -93,10 +93,13 @@ def packing_plan(
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all pages into a new folder of WARC archives, and index what is read back from it."""
+    """Write all pages into a new folder of WARC archives, and index what is read back from it.
+
+    The job fails if a record can't be read back, rather than leave its page out.
+    """
     folder = output_folder(spark, output)
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    return page_index(read_warc(spark, folder))
+    return page_index(require_intact(read_warc(spark, folder)))
 
 
 def nearest_neighbour_report(

@@ -103,7 +103,7 @@ def read_warc(
     Every row has its `file`, `offset` and `length`. A record has its `record_type`, `record_id`,
     `url`, all its `fields`, its `http_head` if it holds an HTTP message, and its `payload`. A gap
     has only its `damage`, and is logged too; reading resumes at the next valid gzip member or
-    version line. What would take over `largest_record` bytes of memory is reported as a gap.
+    version line. A single record of over `largest_record` bytes is reported as a gap.
 
     Spark hands small files to the tasks whole. Those of `streamed_from` bytes or more are read
     piece by piece, which needs a file system that Arrow knows, and by one task for every
@@ -126,6 +126,13 @@ def quarantined_gaps(entries: DataFrame) -> DataFrame:
     return entries.where("damage IS NOT NULL").select("file", "offset", "length", "damage")
 
 
+def require_intact(entries: DataFrame) -> DataFrame:
+    """The same entries, but reading the `record_type` of a gap fails the job and says why."""
+    complaint = F.format_string("%s has a gap at offset %d: %s", "file", "offset", "damage")
+    intact = F.when(F.isnull("damage"), F.col("record_type"))
+    return entries.withColumn("record_type", intact.otherwise(F.raise_error(complaint)))
+
+
 def page_index(entries: DataFrame) -> DataFrame:
     """Per response or revisit: `page_id`, the size and SHA-1 of its payload, and its record.
 

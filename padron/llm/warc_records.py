@@ -3,11 +3,10 @@
 import base64
 import hashlib
 import re
-import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-import pyarrow as pa
+from padron.llm.gzip_members import Member, Readable, chunks
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_START = b"\x1f\x8b\x08"
@@ -17,8 +16,8 @@ _LONGEST_START = len(b"WARC/0.18\r\n")
 _FIELD = re.compile(r"([!-9;-~]+):(.*)")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 
-_FIRST_READ = 4096
-_LARGEST_READ = 1024 * 1024
+# An archive is now and then compressed twice. One that contains itself would never end.
+_DEEPEST_MEMBER = 4
 
 
 class Record(NamedTuple):
@@ -55,12 +54,14 @@ def labelled_digest(content: bytes) -> str:
 
 
 def salvage(
-    file: pa.NativeFile, largest_record: int, start: int = 0, stop: int | None = None
+    file: Readable, largest_record: int, start: int = 0, stop: int | None = None
 ) -> Iterator[Record | Gap]:
     """Every valid record of a file of plain records or gzip members, and the gaps between them.
 
     After a failed check the search goes on from the next byte, so a false length hides nothing.
-    Whatever is found within a gzip member has the member's offset and length. `start` and `stop`
+    Whatever is found within a gzip member has the member's offset and length. A member may be of
+    any size, as when an archive was compressed as a whole. If such a member is damaged, it ends
+    with the last record whose own checks hold, and the rest of it is a gap. `start` and `stop`
     confine the reading to the stretch between two results of `next_cut`.
     """
     offset, stop, gap = start, file.size() if stop is None else stop, None
@@ -79,7 +80,7 @@ def salvage(
         yield gap._replace(length=stop - gap.offset)
 
 
-def next_cut(file: pa.NativeFile, largest_record: int, start: int, least: int) -> int:
+def next_cut(file: Readable, largest_record: int, start: int, least: int) -> int:
     """Where a reading from `start` first meets a valid member or record at `least` or later.
 
     That is the file's size if it meets none. No record or gap of that reading spans the cut.
@@ -97,28 +98,37 @@ def next_cut(file: pa.NativeFile, largest_record: int, start: int, least: int) -
     return offset
 
 
-def _read_at(file: pa.NativeFile, offset: int, largest: int) -> tuple[Iterable, int]:
+def _read_at(file: Readable, offset: int, largest: int) -> tuple[Iterable, int]:
     is_member = file.read_at(len(_GZIP_START), offset) == _GZIP_START
     return (_read_member if is_member else _read_record)(file, offset, largest)
 
 
-def _read_member(file: pa.NativeFile, offset: int, largest: int) -> tuple[Iterator, int]:
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), offset
-    for chunk in _chunks(file, offset):
-        try:
-            content += inflater.decompress(chunk, largest + 1 - len(content))
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        if len(content) > largest:
-            raise _Damaged("oversized gzip member")
-        end += len(chunk) - len(inflater.unused_data)
-        if inflater.eof:
-            found = salvage(pa.BufferReader(content), largest)
-            return (one._replace(offset=offset, length=end - offset) for one in found), end
-    raise _Damaged("truncated gzip member")
-
-
-def _read_record(file: pa.NativeFile, offset: int, largest: int) -> tuple[list[Record], int]:
+def _read_member(file: Readable, offset: int, largest: int) -> tuple[Iterator, int]:
+    member = Member(file, offset)
+    if member.depth > _DEEPEST_MEMBER:
+        raise _Damaged("gzip members nested too deeply")
+    stop, end = member.size(), member.end
+    if member.damage:
+        stop = _end_of_last_record(member, largest)
+        end = member.source_of(stop - 1)
+    found = salvage(member, largest, stop=stop)
+    return (one._replace(offset=offset, length=end - offset) for one in found), end
+
+
+def _end_of_last_record(member: Member, largest: int) -> int:
+    """How far a damaged member is worth reading. It must hold several records, with digests."""
+    try:
+        [first], end = _read_record(member, 0, largest)
+    except _Damaged as failed:
+        raise _Damaged(member.damage) from failed
+    has_second = _VERSION_LINE.match(member.read_at(_LONGEST_START, end))
+    if not has_second or "warc-block-digest" not in first.fields:
+        raise _Damaged(member.damage)
+    later = (one for one in salvage(member, largest, end) if isinstance(one, Record))
+    return max((one.offset + one.length for one in later), default=end)
+
+
+def _read_record(file: Readable, offset: int, largest: int) -> tuple[list[Record], int]:
     header = _read_header(file, offset, largest)
     fields = _parse_fields(header)
     if not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
@@ -137,9 +147,9 @@ def _read_record(file: pa.NativeFile, offset: int, largest: int) -> tuple[list[R
     return [Record(offset, end - offset, fields, block)], end
 
 
-def _read_header(file: pa.NativeFile, offset: int, largest: int) -> bytes:
+def _read_header(file: Readable, offset: int, largest: int) -> bytes:
     header = bytearray()
-    for chunk in _chunks(file, offset):
+    for chunk in chunks(file, offset):
         searched = max(len(header) - len(_BLANK_LINE), 0)
         header += chunk
         if not _VERSION_LINE.match(header):
@@ -176,19 +186,11 @@ def _digest_holds(stated: str, block: bytes) -> bool:
     return value.rstrip("=") in (base32, digest.hex())
 
 
-def _next_start(file: pa.NativeFile, offset: int) -> int:
+def _next_start(file: Readable, offset: int) -> int:
     """Where the next gzip member or version line may start; the file's size if nowhere."""
     carried = b""
-    for chunk in _chunks(file, offset):
+    for chunk in chunks(file, offset):
         if found := _RECORD_START.search(carried + chunk):
             return offset - len(carried) + found.start()
         offset, carried = offset + len(chunk), chunk[-_LONGEST_START:]
     return offset
-
-
-def _chunks(file: pa.NativeFile, offset: int) -> Iterator[bytes]:
-    """The file from `offset` on, in reads that start small since most records are."""
-    length, size = _FIRST_READ, file.size()
-    while offset < size:
-        yield file.read_at(min(length, size - offset), offset)
-        offset, length = offset + length, min(2 * length, _LARGEST_READ)

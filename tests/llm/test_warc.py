@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import zlib
 from functools import partial
 from itertools import accumulate
 
@@ -11,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from padron.llm import gzip_members
 from padron.llm.jobs.corpus import archive_round_trip
-from padron.llm.warc import page_index, quarantined_gaps, read_warc, write_warc
+from padron.llm.warc import page_index, quarantined_gaps, read_warc, require_intact, write_warc
 from padron.llm.warc_records import Gap, Record, record_bytes, salvage
 from padron.llm.warc_splits import chain, survey
 from tests.llm.corpus import prose
@@ -107,7 +109,41 @@ def test_a_false_length_hides_no_later_record():
 def test_a_member_may_hold_several_records_but_not_exhaust_memory():
     assert numbers(read(gzip.compress(record(0) + record(1)))) == [0, 1]
     found = read(gzip.compress(record(0, bytes(10**7))) + gzip.compress(record(1)))
-    assert found[0].damage == "oversized gzip member" and numbers(found) == [1]
+    assert found[0].damage == "oversized record" and numbers(found) == [1]
+
+
+@pytest.mark.parametrize("page_bytes", [777, len(record(0)), 10**7])
+def test_an_archive_compressed_as_a_whole_is_read_whatever_its_size(monkeypatch, page_bytes):
+    monkeypatch.setattr(gzip_members, "PAGE_BYTES", page_bytes)
+    plain = b"".join(map(record, range(60)))
+    for content in (gzip.compress(plain), gzip.compress(gzip.compress(plain))):
+        found = read(content + gzip.compress(record(0)), largest=10_000)
+        assert [one[2:] for one in found] == [one[2:] for one in read(plain + record(0))]
+
+
+@pytest.mark.parametrize("page_bytes", [777, 10**7])
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_torn_member_of_many_records_gives_those_before_the_tear(monkeypatch, page_bytes, level):
+    monkeypatch.setattr(gzip_members, "PAGE_BYTES", page_bytes)
+    member = gzip.compress(b"".join(map(record, range(20))) * 3, level)
+    for cut in random.Random(1).sample(range(9000, len(member)), 20):
+        surely_kept, at_most = (
+            numbers(read(zlib.decompressobj(31).decompress(member[:end])))
+            for end in (cut - 4096, cut)
+        )
+        alone = read(member[:cut])
+        assert numbers(alone) == at_most and isinstance(alone[-1], Gap)
+        assert alone[0].length + alone[-1].length == cut
+        *before, last = numbers(read(member[:cut] + gzip.compress(record(99))))
+        assert last == 99 and before == at_most[: len(before)] and len(before) >= len(surely_kept)
+
+
+def test_endlessly_nested_members_are_a_gap():
+    content = record(0)
+    for _ in range(600):
+        content = gzip.compress(content)
+    found = read(content + record(1))
+    assert found[0].damage == "gzip members nested too deeply" and numbers(found)[-1] == 1
 
 
 @pytest.mark.parametrize("streamed_from", [0, 10**6])
@@ -120,6 +156,8 @@ def test_gaps_are_reported_whether_a_file_is_streamed_or_not(spark, tmp_path, st
         quarantined_gaps(entries).select("offset", "length"),
         [(len(first), len(second) - 30), (len(first + second + third) - 30, 7)],
     )
+    with pytest.raises(Exception, match=f"has a gap at offset {len(first)}"):
+        page_index(require_intact(entries))
 
 
 def tangled_archive(seed: int) -> bytes:
