@@ -1,9 +1,12 @@
 """Licence detection by digests of canonical text.
 
 The canonical form drops what SPDX's matching guidelines call insignificant: case, spacing,
-punctuation, comment marks, list numbers, copyright lines and variant spellings. The entire text,
-each entire paragraph and each entire line are then looked up among the digests of known licences
-and notices. So a match is never a guess: one changed word, or a mere mention, matches nothing.
+punctuation, comment marks, list numbers, copyright lines and variant spellings. The entire text and
+each entire section, paragraph and line are then looked up among the digests of known licences and
+notices. So a match is never a guess: one changed word, or a mere mention, matches nothing.
+
+A *section* runs between copyright lines and the edges of comments, which is how a licence of
+several paragraphs is set off in a source file or a manual.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -39,13 +42,18 @@ _COPYRIGHT_LINE = (
     rf"(?:\r?\n{_COMMENT_MARKS}all rights reserved)?"
 )
 _LIST_NUMBER = r"\(?(?:\d\d?|[a-z]|[ivx]{2,4})[.)](?=[ \t]++\p{L})"
+# What opens or closes a block comment, or else a run of line comments or Markdown headings.
+_COMMENT = r'/\*|\*/|<!--|-->|"""|(?:^[ \t]*+(?:#|//|--|;|%).*+\R?)++'
+_SECTION_BREAK = "\x1e"
 
 
 def canonical_lines(text: Column) -> Column:
-    """A text's letters and digits in canonical spelling, with only its line breaks between them."""
-    ignored = rf"(?m)^{_COMMENT_MARKS}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
-    text = F.replace(F.regexp_replace(F.lower(text), ignored, ""), F.lit("&"), F.lit("and"))
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
+    """A text's letters and digits in canonical spelling, with only its line and section breaks."""
+    text = F.regexp_replace(F.lower(text), f"(?m){_COMMENT}", f"{_SECTION_BREAK}$0{_SECTION_BREAK}")
+    text = F.regexp_replace(text, f"(?m)^{_COMMENT_MARKS}{_COPYRIGHT_LINE}", _SECTION_BREAK)
+    text = F.regexp_replace(text, f"(?m)^{_COMMENT_MARKS}{_LIST_NUMBER}", "")
+    text = F.replace(text, F.lit("&"), F.lit("and"))
+    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{_SECTION_BREAK}]+", "")
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         text = F.regexp_replace(text, variant.replace(" ", r"\n?"), usual.replace(" ", ""))
     return text
@@ -74,12 +82,11 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     else:
         listed = licence_digests(catalogue)
     known = listed.groupBy("digest").agg(F.collect_set("licence").alias("licences"))
-    lines, is_whole = F.col("lines"), F.col("position") == 0
-    paragraphs = F.split(_unbroken(F.replace(lines, F.lit("\n\n"), F.lit(" "))), " ")
-    units = F.array_distinct(F.concat(F.array(_unbroken(lines)), paragraphs, F.split(lines, "\n")))
+    canonical, is_whole = F.col("canonical"), F.col("position") == 0
+    units = _units(canonical)
     digests = (
-        docs.select("doc_id", canonical_lines(whole_text()).alias("lines"))
-        .withColumn("canonical_sha256", F.sha2(_unbroken(lines), 256))
+        docs.select("doc_id", canonical_lines(whole_text()).alias("canonical"))
+        .withColumn("canonical_sha256", F.sha2(_unbroken(canonical), 256))
         .select("doc_id", "canonical_sha256", F.posexplode_outer(units).alias("position", "unit"))
         .select("doc_id", "canonical_sha256", "position", F.sha2("unit", 256).alias("digest"))
     )
@@ -101,5 +108,18 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
-def _unbroken(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"))
+def _units(canonical: Column) -> Column:
+    """The entire text, followed by its other distinct sections, paragraphs and lines."""
+    lines = _without(canonical, _SECTION_BREAK)
+    sections = F.split(_without(canonical, "\n"), _SECTION_BREAK)
+    paragraphs = F.split(_without(F.replace(lines, F.lit("\n\n"), F.lit(" ")), "\n"), " ")
+    whole = F.array(_unbroken(canonical))
+    return F.array_distinct(F.concat(whole, sections, paragraphs, F.split(lines, "\n")))
+
+
+def _unbroken(canonical: Column) -> Column:
+    return _without(_without(canonical, _SECTION_BREAK), "\n")
+
+
+def _without(text: Column, mark: str) -> Column:
+    return F.replace(text, F.lit(mark))

@@ -48,6 +48,27 @@ def test_only_insignificant_changes_still_match(spark):
     )
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_code_and_manuals(spark):
+    def commented(text: str, mark: str) -> str:
+        return textwrap.indent(text, mark, lambda line: True)
+
+    notice, code = "A small tool.\nCopyright (c) 2020 Ana Example\n\n", "total = one + two\n"
+    cases = [
+        (f"/*\n{commented(notice + BSD, ' * ')} */\n{code}", ["BSD-3-Clause"]),
+        (f"{code}{commented(MIT, '// ')}{code}".replace("\n", "\r\n"), ["MIT"]),
+        (f'"""{MIT}"""\n{code}<!--\n{BSD}-->', ["BSD-3-Clause", "MIT"]),
+        (f"# Tool\n\n{prose(1, 50)}\n\n## Licence\n\n{MIT}\n## Thanks\n\nTo all.", ["MIT"]),
+        (commented(code * 20_000 + notice + MIT, "# ") + code, ["MIT"]),
+        (commented(f"{notice}{MIT}\nIt shall be used for good.\n", "# ") + code, []),
+    ]
+    assert_same_rows(
+        scan_licences(documents(spark, enumerate(text for text, _ in cases))).select(
+            "doc_id", "licences", "whole_text"
+        ),
+        [(number, licences, False) for number, (_, licences) in enumerate(cases)],
+    )
+
+
 @pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs Debian's licence texts")
 def test_long_licences_match_whole_or_without_their_appendix(spark):
     names = ("Apache-2.0", "GPL-3", "LGPL-3", "MPL-2.0")
