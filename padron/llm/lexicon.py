@@ -34,6 +34,10 @@ _LEAST_LIFT = 3.0
 _LEAST_EVIDENCE = 5.0
 
 
+class TooManyTerms(ValueError):
+    """The lexicon of these examples would be too large to broadcast."""
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The log-odds of `terms`, followed in `scores` by that of any other word."""
@@ -62,35 +66,31 @@ def count_words(examples: DataFrame, flag: str) -> DataFrame:
 
 
 def fit_lexicon(counts: DataFrame, most_terms: int) -> Lexicon:
-    """The lexicon for word counts. If its terms outnumber `most_terms`, the commonest stay."""
+    """The whole lexicon for word counts. Raises `TooManyTerms` if it has over `most_terms`."""
     all_toxic, all_clean = counts.agg(*_sums()).first()
     if not (all_toxic and all_clean):
         return Lexicon(pa.array([], pa.string()), np.array([-1.0]))
     corpus_rate = all_toxic / (all_toxic + all_clean)
-    word, commonest = F.col("word"), [(F.col("toxic") + F.col("clean")).desc(), "term"]
+    word = F.col("word")
     whole_word = F.concat(word, F.lit(_WORD_END))
     stems = [F.when(F.length(word) >= n, F.left(word, F.lit(n))) for n in _STEM_LENGTHS]
     uses = counts.withColumn("term", F.explode(F.array(whole_word, *stems))).dropna()
-    telling = (
+    telling = _all_terms(
         uses.groupBy("term")
         .agg(*_sums())
         .where(_is_telling(all_toxic, all_clean))
-        .orderBy(*commonest)
-        .limit(most_terms // 2)
-        .select("term", _toxic_rate(F.lit(corpus_rate), _CORPUS_PRIOR).alias("rate"))
-        .toArrow()
+        .select("term", _toxic_rate(F.lit(corpus_rate), _CORPUS_PRIOR).alias("rate")),
+        most_terms,
     )
-    words = (
+    words = _all_terms(
         uses.join(F.broadcast(counts.sparkSession.createDataFrame(telling)), "term")
         .groupBy("word", "term", "rate")
         .agg(*_sums())
         .groupBy(whole_word.alias("whole"), "toxic", "clean")
         .agg(F.max_by("rate", F.length("term")).alias("prior"))
         .withColumnRenamed("whole", "term")
-        .orderBy(*commonest)
-        .limit(most_terms // 2)
-        .withColumn("rate", _toxic_rate(F.col("prior"), _TERM_PRIOR))
-        .toArrow()
+        .withColumn("rate", _toxic_rate(F.col("prior"), _TERM_PRIOR)),
+        most_terms - len(telling),
     )
     # Words come first, since the first of equal terms is the one that is found.
     entries = pa.concat_tables([words.select(telling.column_names).cast(telling.schema), telling])
@@ -102,6 +102,13 @@ def fit_lexicon(counts: DataFrame, most_terms: int) -> Lexicon:
     return Lexicon(entries["term"].combine_chunks(), np.append(scores, other))
 
 
+def _all_terms(terms: DataFrame, room: int) -> pa.Table:
+    found = terms.limit(room + 1).toArrow()
+    if len(found) > room:
+        raise TooManyTerms
+    return found
+
+
 def _count_in_batches(batches: Batches) -> Batches:
     for batch in batches:
         for part in text_slices(batch["text"]):

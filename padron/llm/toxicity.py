@@ -8,6 +8,7 @@ A text without words, or without a significant passage, gets the lowest score. S
 if the examples lack one of the two labels. Repeated rows and null ids are scored like any other.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -17,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.arrays import list_bounds
-from padron.llm.lexicon import Lexicon, count_words, fit_lexicon
+from padron.llm.lexicon import Lexicon, TooManyTerms, count_words, fit_lexicon
 from padron.llm.sampling import bounded_sample, draw
 from padron.llm.segments import LOWEST_SCORE, ExtremeValues, Segment, maximal_segments
 from padron.llm.tasks import store, text_function, whole_text
 from padron.llm.words import shingles, split_words, word_codes
 from padron.session import run_together
 
+_log = logging.getLogger(__name__)
+
 _CALIBRATION_SHARE = 0.2
 _FAMILY_SHINGLE_WORDS = 5
 # Before any example is seen, the odds are even at evidence that one clean text in 1,000 gives.
@@ -76,19 +79,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample of at most `most_examples` of the `labels` (`doc_id`, `toxic` 0 or 1).
 
-    Labels with a null are skipped, and a document labelled both ways is toxic. The lexicon has
-    room for `most_terms` words and stems. A fifth of the examples calibrates the model, scored by
-    a lexicon that has not seen them.
+    Labels with a null are skipped, and a document labelled both ways is toxic. No term is ever left
+    out of the lexicon, which is broadcast: if it has over `most_terms`, the sample is halved. A
+    fifth of the examples calibrates the model, scored by a lexicon that has not seen them.
     """
     examples = _examples(docs, labels, most_examples)
     counts = store(count_words(examples, "calibrates"))
-    lexicon, blind_lexicon = run_together(
-        docs.sparkSession,
-        [
-            lambda: fit_lexicon(counts, most_terms),
-            lambda: fit_lexicon(counts.where("NOT calibrates"), most_terms),
-        ],
-    )
+    try:
+        lexicon, blind_lexicon = run_together(
+            docs.sparkSession,
+            [
+                lambda: fit_lexicon(counts, most_terms),
+                lambda: fit_lexicon(counts.where("NOT calibrates"), most_terms),
+            ],
+        )
+    except TooManyTerms:
+        fewer = min(examples.count(), most_examples) // 2
+        _log.warning("The lexicon has over %d terms; learning from %d labels", most_terms, fewer)
+        return fit_toxicity(docs, labels, fewer, most_terms)
     unseen = examples.where("calibrates")
     chance = _fit_chance(unseen.where("NOT toxic"), ToxicityModel(blind_lexicon))
     return ToxicityModel(lexicon, chance, _fit_curve(unseen, ToxicityModel(blind_lexicon, chance)))

@@ -81,6 +81,16 @@ def test_nothing_is_toxic_without_examples_of_both_kinds(spark, rows, labels):
     assert drop_toxic(docs, model).count() == len(rows)
 
 
+def test_a_lexicon_that_does_not_fit_is_learned_from_fewer_labels_and_never_cut(spark, caplog):
+    # Each of 40 made-up slurs is in five texts: just enough to tell among all the labels.
+    toxic = [(n, f"{prose(n, 40)} zlurp z{n % 40}") for n in range(200)]
+    rows = [*toxic, *((n, prose(n, 40)) for n in range(200, 2000))]
+    labels = spark.createDataFrame([(n, int(n < 200)) for n, _ in rows], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels, most_terms=40)
+    assert "over 40 terms" in caplog.text
+    assert "zlurp$" in model.lexicon.terms.to_pylist() and len(model.lexicon.terms) < 40
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = toxicity_report(spark, large_dir).where("held_out")
     rows = scored.join(read_table(spark, large_dir, "labels"), "doc_id").collect()
