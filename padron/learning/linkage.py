@@ -12,14 +12,16 @@ from collections import Counter
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from padron.functions.values import look_up
 from padron.learning.comparison import DETAILS, agreement_levels, first_word, personal_details
 from padron.operators.dedup import merge_fields
 from padron.operators.identity import with_personal_values
-from padron.operators.similarity import similar_rows
+from padron.operators.joins import skew_join
+from padron.operators.reshape import union_all
+from padron.operators.similarity import similar_rows, similar_rows_between
 from padron.session import run_together
 from padron.sinks.files import publish
 from padron.sources.tables import Tables
@@ -33,6 +35,7 @@ Level = tuple[str, str]
 _PRIOR = ("prior", "any")
 # What two birth dates still have in common if one of their three parts was mistyped.
 _TWO_OF_THREE = ("yyyy-MM-'?'", "yyyy-'?'-dd", "'?'-MM-dd")
+_LACKS_A_NAME = "given_name IS NULL OR surnames IS NULL"
 _ACCOUNTS_PER_SHUFFLED_DECK = 10_000
 _MOST_ITERATIONS = 200
 
@@ -43,8 +46,10 @@ def probabilistic_member_linkage(
     """List the pairs of accounts that are more likely than not one human, with that chance.
 
     Pairs are considered if their names are similar and they share a birth date, a district and
-    two parts of a birth date, or a phone or address of their own (not one of more than five
-    accounts). Writes the learned `linkage_weights`.
+    two parts of a birth date, a district and both surnames (one may be mistyped), or a phone or
+    address of their own (not one of more than five accounts). An account that lacks part of its
+    name is compared on the part it has; if two have no part to compare, it takes such a phone or
+    address. Writes the learned `linkage_weights`.
     """
     registrations = personal_details(Tables(spark, data_dir))
     accounts = materialize(merge_fields(registrations, "member_id", DETAILS))
@@ -72,14 +77,24 @@ def probabilistic_member_linkage(
 
 
 def candidate_pairs(accounts: DataFrame) -> DataFrame:
-    """The pairs of accounts worth weighing, once for each block that they share."""
+    """The pairs of accounts worth weighing, the smaller id on the `left`. A pair may repeat."""
     born = F.col("birth_date")
     nearly = (F.concat(F.date_format(born, parts), "comuna") for parts in _TWO_OF_THREE)
-    by_birth = accounts.withColumn("block", F.explode(F.array(born.cast("string"), *nearly)))
+    # The first surname is compared as part of the name, so the block needs only the second.
+    blocks = F.array(born.cast("string"), *nearly, _in_district(_second_surname()))
     contacts = accounts.withColumn("block", F.explode(F.array("phone", "email")))
-    entries = by_birth.unionByName(with_personal_values(contacts, contacts, "block"))
-    named = entries.withColumn("name", F.concat("given_name", F.lit(" "), first_word("surnames")))
-    return similar_rows(materialize(named), "member_id", ["block"], "name", max_distance=2)
+    contacts = materialize(with_personal_values(contacts, contacts, "block"))
+    entries = accounts.withColumn("block", F.explode(blocks)).unionByName(contacts)
+    entries = entries.dropna(subset="block")
+    found = run_together(
+        accounts.sparkSession,
+        [
+            lambda: _pairs_on_whole_names(accounts, entries),
+            lambda: _pairs_on_one_name_part(entries),
+            lambda: _pairs_without_comparable_names(contacts),
+        ],
+    )
+    return union_all(found)
 
 
 def fit_weights(
@@ -105,6 +120,51 @@ def fit_weights(
     return weights
 
 
+def _pairs_on_whole_names(accounts: DataFrame, entries: DataFrame) -> DataFrame:
+    name, second = F.concat("given_name", F.lit(" "), first_word("surnames")), _second_surname()
+    # A mistyped second surname is found by blocking on the name and comparing that surname.
+    turned = accounts.withColumns({"block": _in_district(F.lit("|"), name), "name": second})
+    named = entries.withColumn("name", name).unionByName(turned).dropna(subset=["block", "name"])
+    pairs = similar_rows(materialize(named), "member_id", ["block"], "name", max_distance=2)
+    return pairs.select("left", "right")
+
+
+def _pairs_on_one_name_part(entries: DataFrame) -> DataFrame:
+    """Each account with half a name, and all in its blocks that are similar in that half."""
+    parts = F.posexplode(F.array("given_name", first_word("surnames"))).alias("part", "name")
+    named, block = entries.select("*", parts).dropna(subset="name"), ["block", "part"]
+    lacking = materialize(named.where(_LACKS_A_NAME))
+    others = skew_join(named, lacking.select(block).distinct(), block, "left_semi", ["member_id"])
+    pairs = similar_rows_between(lacking, materialize(others), block, "name", max_distance=2)
+    return _in_order(pairs)
+
+
+def _pairs_without_comparable_names(contacts: DataFrame) -> DataFrame:
+    """The holders of one personal phone or address, of whom no name part is known for both."""
+    account = F.struct(*contacts.drop("block").columns)
+    lacking = contacts.where(_LACKS_A_NAME).select("block", account.alias("left"))
+    pairs = lacking.join(contacts.select("block", account.alias("right")), "block")
+    levels = agreement_levels(F.col("left"), F.col("right"))
+    return _in_order(pairs.where(levels["given_name"].isNull() & levels["surnames"].isNull()))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    left, right = F.col("left"), F.col("right")
+    ordered = left["member_id"] < right["member_id"]
+    return pairs.where(left["member_id"] != right["member_id"]).select(
+        F.when(ordered, left).otherwise(right).alias("left"),
+        F.when(ordered, right).otherwise(left).alias("right"),
+    )
+
+
+def _second_surname() -> Column:
+    return F.nullif(F.regexp_extract("surnames", " (.+)", 1), F.lit(""))
+
+
+def _in_district(*details: Column) -> Column:
+    return F.concat("comuna", F.lit("|"), *details)
+
+
 def _levels(pattern: Pattern) -> list[Level]:
     return [(field, level) for field, level in zip(DETAILS, pattern) if level]
 

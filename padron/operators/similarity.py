@@ -62,17 +62,22 @@ def similar_rows(
 
     The left row has the smaller `key`. `rows` is read several times.
     """
-    rows = rows.dropna(subset=[*block, text])
-    pairs = similar_texts(rows, rows, block, text, max_distance)
-    details = F.struct(*(name for name in rows.columns if name not in (*block, text)))
-    lefts = rows.select(*block, text, details.alias("left"))
-    rights = rows.select(*block, F.col(text).alias("match"), details.alias("right"))
+    pairs = similar_rows_between(rows, rows, block, text, max_distance)
+    return pairs.where(F.col("left")[key] < F.col("right")[key])
+
+
+def similar_rows_between(
+    left: DataFrame, right: DataFrame, block: Sequence[str], text: str, max_distance: int
+) -> DataFrame:
+    """Like `similar_rows`, but of one row from each of two tables with the same columns."""
+    left, right = (rows.dropna(subset=[*block, text]) for rows in (left, right))
+    pairs = similar_texts(left, right, block, text, max_distance)
+    details = F.struct(*(name for name in left.columns if name not in (*block, text)))
+    lefts = left.select(*block, text, details.alias("left"))
+    rights = right.select(*block, F.col(text).alias("match"), details.alias("right"))
     halves = skew_join(lefts, pairs, [*block, text], "inner", ["left"])
-    return (
-        skew_join(rights, halves, [*block, "match"], "inner", ["right"])
-        .where(F.col("left")[key] < F.col("right")[key])
-        .select("left", "right", "distance")
-    )
+    matched = skew_join(rights, halves, [*block, "match"], "inner", ["right"])
+    return matched.select("left", "right", "distance")
 
 
 def fuzzy_match(

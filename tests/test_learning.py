@@ -93,6 +93,43 @@ def test_a_crowd_neither_hides_a_pair_nor_pairs_all_its_namesakes(spark):
     assert {("a0000", "a0001"), ("b0000", "b0001")} <= pairs and len(pairs) < 2 * len(rows)
 
 
+def paired_ids(spark, rows) -> set[str]:
+    columns = """member_id string, given_name string, surnames string, birth_date date,
+        phone string, email string, comuna string"""
+    pairs = candidate_pairs(spark.createDataFrame(rows, columns))
+    return {left.member_id + right.member_id for left, right, *_ in pairs.collect()}
+
+
+def test_a_district_and_both_surnames_pair_accounts_without_a_common_birth_date(spark):
+    rows = [
+        ("a", "camila", "soto perez", date(1980, 1, 2), None, None, "norte"),
+        ("b", "camila", "soto perez", None, None, None, "norte"),
+        ("c", "camila", "soto fuentes", None, None, None, "norte"),
+        ("d", "rodrigo", "soto perez", None, None, None, "norte"),
+        ("e", "manuel", "rojas vidal", date(1970, 3, 4), None, None, "sur"),
+        ("f", "manuel", "rojsa vidal", date(1991, 5, 6), None, None, "sur"),
+        ("g", "irene", "lagos tapia", date(1960, 7, 8), None, None, "sur"),
+        ("h", "irene", "lagos tpaia", None, None, None, "sur"),
+    ]
+    assert paired_ids(spark, rows) == {"ab", "ef", "gh"}
+
+
+def test_an_account_is_compared_on_the_name_part_that_it_has(spark):
+    born = date(1980, 1, 2)
+    rows = [
+        ("a", None, "soto perez", born, None, None, None),
+        ("b", "camila", "soto perez", born, None, None, None),
+        ("c", "camlia", None, born, None, None, None),
+        ("d", "rodrigo", "soto", born, None, None, None),
+        ("e", "manuel", "fuentes", born, None, "manuel@correo.example", None),
+        ("f", None, None, None, None, "manuel@correo.example", None),
+        ("g", "irene", None, None, "912345678", None, None),
+        ("h", None, "lagos tapia", None, "912345678", None, None),
+        ("i", "gonzalo", "vidal", None, "912345678", None, None),
+    ]
+    assert paired_ids(spark, rows) == {"ab", "ad", "bc", "ef", "gh"}
+
+
 def test_no_show_risk_ignores_attendance_at_the_workshop_and_all_test_outcomes(spark, tmp_path):
     def risks(name, came_in_august):
         forms, stays, sessions = [], [], []
