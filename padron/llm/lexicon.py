@@ -1,10 +1,13 @@
 """Log-odds of words between toxic and clean documents, under Dirichlet priors.
 
-A word counts once per document. Its *terms* are the word itself and its stems, the beginnings of
-four to eight letters. A term is *telling* if toxic documents favour it strongly and significantly.
-Its prior is the corpus as a whole, and it is in turn the prior of the words that have it. So an
-unseen form of an insult scores like its stem, while a common innocent word with the same beginning
-is cleared by its own counts. All other words share one slightly negative score.
+A word counts once per document. Its *terms* are the word itself and its stems: any four to eight
+letters in a row, wherever they stand, or one to eight in a script that is written without spaces.
+A term is *telling* if toxic documents favour it strongly and significantly. Its prior is the corpus
+as a whole, and a word's most toxic term is in turn the prior of that word. So an unseen form of an
+insult, or a clause that holds one, scores like its stem, while a common innocent word with the same
+stem is cleared by its own counts. All other words share one slightly negative score.
+
+A long run of letters is read as overlapping *pieces*, each of which is treated as a word.
 """
 
 import math
@@ -16,13 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.arrays import list_bounds, owners
-from padron.llm.tasks import text_slices
-from padron.llm.words import split_words
+from padron.llm.arrays import as_lists, bounds_of, list_bounds, owners, places
+from padron.llm.tasks import text_function, text_slices
+from padron.llm.words import split_words, utf8_bytes
 from padron.workers import Batches, map_batches
 
-_LONGEST_WORD = 40
-_STEM_LENGTHS = (8, 7, 6, 5, 4)
+_SHORTEST_STEM, _LONGEST_STEM = 4, 8
+_PIECE_LENGTH = 40
+# Pieces overlap by so much that every stem lies whole in one of them.
+_OVERLAP = _LONGEST_STEM - 1
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
+_UNSPACED = "|".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
+# Stems take many times the memory of their words, so they are made for so many words at a time.
+_WORDS_AT_ONCE = 4_096
 # Follows a whole word, to tell it from the stem with the same letters.
 _WORD_END = "$"
 
@@ -46,13 +55,35 @@ class Lexicon:
     scores: np.ndarray
 
     def score(self, words: pa.StringArray) -> np.ndarray:
-        """Each word's log-odds: its own if it has any, else those of its longest known stem."""
+        """Each word's log-odds: its own if it has any, else those of its most toxic known stem."""
         encoded = words.dictionary_encode()
-        distinct = pc.utf8_slice_codeunits(encoded.dictionary, 0, _LONGEST_WORD)
-        terms = [pc.binary_join_element_wise(distinct, _WORD_END, "")]
-        terms += [pc.utf8_slice_codeunits(distinct, 0, length) for length in _STEM_LENGTHS]
-        found = pc.coalesce(*(pc.index_in(term, self.terms) for term in terms), len(self.terms))
-        return self.scores.take(found.to_numpy()).take(encoded.indices.to_numpy())
+        distinct = encoded.dictionary
+        is_stem = pc.invert(pc.ends_with(self.terms, _WORD_END))
+        known_stems = self.terms.filter(is_stem)
+        stem_scores = self.scores[:-1][np.asarray(is_stem)]
+        by_stem = np.full(len(distinct), np.nan)
+        for start in range(0, len(distinct), _WORDS_AT_ONCE):
+            stems = _stems(distinct[start : start + _WORDS_AT_ONCE])
+            found = pc.index_in(stems.flatten(), known_stems)
+            word = start + owners(list_bounds(stems))[np.asarray(found.is_valid())]
+            np.fmax.at(by_stem, word, stem_scores.take(found.drop_null().to_numpy()))
+        own = pc.index_in(pc.binary_join_element_wise(distinct, _WORD_END, ""), self.terms)
+        scores = self.scores.take(own.fill_null(len(self.terms)).to_numpy())
+        scores = np.where(np.asarray(own.is_valid()) | np.isnan(by_stem), scores, by_stem)
+        return scores.take(encoded.indices.to_numpy())
+
+
+def split_pieces(texts: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
+    """Each text's words, long ones in pieces, and for each piece its word's number in the text."""
+    words = split_words(texts)
+    runs, bounds = words.flatten(), list_bounds(words)
+    lengths, step = pc.utf8_length(runs).to_numpy(), _PIECE_LENGTH - _OVERLAP
+    if lengths.max(initial=0) <= _PIECE_LENGTH:
+        return words, places(bounds)
+    of_run = bounds_of(np.maximum((lengths - _OVERLAP + step - 1) // step, 1))
+    run, starts = owners(of_run), places(of_run) * step
+    pieces = _substrings(runs, run, starts, np.minimum(starts + _PIECE_LENGTH, lengths[run]))
+    return as_lists(pieces, of_run[bounds]), places(bounds)[run]
 
 
 def count_words(examples: DataFrame, flag: str) -> DataFrame:
@@ -60,7 +91,7 @@ def count_words(examples: DataFrame, flag: str) -> DataFrame:
     schema = f"word string, {flag} boolean, toxic long, clean long"
     return (
         map_batches(examples.select("text", "toxic", flag), _count_in_batches, schema)
-        .groupBy(F.left("word", F.lit(_LONGEST_WORD)).alias("word"), flag)
+        .groupBy("word", flag)
         .agg(*_sums())
     )
 
@@ -73,8 +104,8 @@ def fit_lexicon(counts: DataFrame, most_terms: int) -> Lexicon:
     corpus_rate = all_toxic / (all_toxic + all_clean)
     word = F.col("word")
     whole_word = F.concat(word, F.lit(_WORD_END))
-    stems = [F.when(F.length(word) >= n, F.left(word, F.lit(n))) for n in _STEM_LENGTHS]
-    uses = counts.withColumn("term", F.explode(F.array(whole_word, *stems))).dropna()
+    stems = F.array_distinct(text_function(counts.sparkSession, _stems, "array<string>")(word))
+    uses = counts.withColumn("term", F.explode(F.array_append(stems, whole_word))).dropna()
     telling = _all_terms(
         uses.groupBy("term")
         .agg(*_sums())
@@ -87,7 +118,7 @@ def fit_lexicon(counts: DataFrame, most_terms: int) -> Lexicon:
         .groupBy("word", "term", "rate")
         .agg(*_sums())
         .groupBy(whole_word.alias("whole"), "toxic", "clean")
-        .agg(F.max_by("rate", F.length("term")).alias("prior"))
+        .agg(F.max("rate").alias("prior"))
         .withColumnRenamed("whole", "term")
         .withColumn("rate", _toxic_rate(F.col("prior"), _TERM_PRIOR)),
         most_terms - len(telling),
@@ -102,6 +133,32 @@ def fit_lexicon(counts: DataFrame, most_terms: int) -> Lexicon:
     return Lexicon(entries["term"].combine_chunks(), np.append(scores, other))
 
 
+def _stems(words: pa.StringArray) -> pa.ListArray:
+    """Each word's stems, once for every place where they stand."""
+    lengths = pc.utf8_length(words).to_numpy()
+    shortest = np.where(np.asarray(pc.match_substring_regex(words, _UNSPACED)), 1, _SHORTEST_STEM)
+    sizes = np.arange(1, _LONGEST_STEM + 1)
+    n_stems = np.maximum(lengths[:, None] - sizes + 1, 0) * (sizes >= shortest[:, None])
+    bounds = bounds_of(n_stems.ravel())
+    (word, size), starts = np.divmod(owners(bounds), len(sizes)), places(bounds)
+    return as_lists(_substrings(words, word, starts, starts + sizes[size]), bounds[:: len(sizes)])
+
+
+def _substrings(
+    words: pa.StringArray, word: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.StringArray:
+    """For each number in `word`, that word's characters from `starts` up to `ends`."""
+    data, _ = utf8_bytes(words)
+    # In UTF-8, only the bytes 10xxxxxx don't begin a character.
+    offsets = np.append(np.flatnonzero(data >> 6 != 0b10), len(data)).astype(np.int32)
+    first = bounds_of(pc.utf8_length(words).to_numpy())[word]
+    begins = offsets[first + starts]
+    sizes = offsets[first + ends] - begins
+    bounds = bounds_of(sizes).astype(np.int32)
+    kept = data[np.repeat(begins - bounds[:-1], sizes) + np.arange(bounds[-1], dtype=np.int32)]
+    return pa.StringArray.from_buffers(len(word), pa.py_buffer(bounds), pa.py_buffer(kept))
+
+
 def _all_terms(terms: DataFrame, room: int) -> pa.Table:
     found = terms.limit(room + 1).toArrow()
     if len(found) > room:
@@ -113,7 +170,7 @@ def _count_in_batches(batches: Batches) -> Batches:
     for batch in batches:
         for part in text_slices(batch["text"]):
             texts, toxic, flag = batch[part].columns
-            words = split_words(texts)
+            words, _ = split_pieces(texts)
             distinct = words.flatten().dictionary_encode()
             size = len(distinct.dictionary)
             # One number names a text and a word, so sorting brings a word's repeats together.

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.arrays import list_bounds
-from padron.llm.lexicon import Lexicon, TooManyTerms, count_words, fit_lexicon
+from padron.llm.lexicon import Lexicon, TooManyTerms, count_words, fit_lexicon, split_pieces
 from padron.llm.sampling import bounded_sample, draw
 from padron.llm.segments import LOWEST_SCORE, ExtremeValues, Segment, maximal_segments
 from padron.llm.tasks import store, text_function, whole_text
-from padron.llm.words import shingles, split_words, word_codes
+from padron.llm.words import shingles, word_codes
 from padron.session import run_together
 
 _log = logging.getLogger(__name__)
@@ -39,11 +39,11 @@ _VERDICT = pa.struct(
     {
         "score": pa.float64(),
         "evidence": pa.float64(),
-        "n_words": pa.int32(),
+        "n_pieces": pa.int32(),
         "passages": pa.list_(_PASSAGE),
     }
 )
-_VERDICT_COLUMN = """score double, evidence double, n_words int,
+_VERDICT_COLUMN = """score double, evidence double, n_pieces int,
     passages array<struct<start: int, end: int, log_odds: double, e_value: double>>"""
 
 
@@ -57,21 +57,27 @@ class ToxicityModel:
 
     def judge(self, texts: pa.StringArray) -> pa.StructArray:
         """Each text's probability of being toxic, with its high-scoring passages."""
-        words = split_words(texts)
-        scores, bounds = self.lexicon.score(words.flatten()), list_bounds(words)
-        return pa.array([self._verdict(part) for part in np.split(scores, bounds[1:-1])], _VERDICT)
-
-    def _verdict(self, scores: np.ndarray) -> tuple:
-        n_words = len(scores)
+        pieces, words = split_pieces(texts)
+        scores, cuts = self.lexicon.score(pieces.flatten()), list_bounds(pieces)[1:-1]
+        verdicts = map(self._verdict, np.split(scores, cuts), np.split(words, cuts))
+        return pa.array(list(verdicts), _VERDICT)
+
+    def _verdict(self, scores: np.ndarray, words: np.ndarray) -> tuple:
+        """From the score of each piece of a text, and the number of the word that it is from."""
+        n_pieces = len(scores)
         found = maximal_segments(scores) if scores.max(initial=0) > 0 else []
         passages = [passage for passage in found if passage.score > LOWEST_SCORE]
-        evidence = self.chance.evidence((passage.score for passage in passages), n_words)
+        evidence = self.chance.evidence((passage.score for passage in passages), n_pieces)
         slope, intercept = self.curve
         score = _logistic(slope * math.log1p(evidence) + intercept)
-        return score, evidence, n_words, [(*one, self._e_value(one, n_words)) for one in passages]
+        located = [
+            (words[one.start], words[one.end - 1] + 1, one.score, self._e_value(one, n_pieces))
+            for one in passages
+        ]
+        return score, evidence, n_pieces, located
 
-    def _e_value(self, passage: Segment, n_words: int) -> float:
-        return math.exp(-self.chance.surprise(passage.score, n_words))
+    def _e_value(self, passage: Segment, n_pieces: int) -> float:
+        return math.exp(-self.chance.surprise(passage.score, n_pieces))
 
 
 def fit_toxicity(
@@ -154,7 +160,7 @@ def _fit_chance(clean: DataFrame, model: ToxicityModel) -> ExtremeValues:
     figures = F.size(log_odds), F.aggregate(log_odds, F.lit(0.0), lambda total, one: total + one)
     totals = (
         clean.select(_verdict(clean, model).alias("verdict"))
-        .agg(*map(F.sum, figures), F.sum("verdict.n_words"))
+        .agg(*map(F.sum, figures), F.sum("verdict.n_pieces"))
         .first()
     )
     return ExtremeValues.fit(*(total or 0 for total in totals))

@@ -67,6 +67,33 @@ def test_a_stem_covers_unseen_forms_but_not_known_innocent_words(spark, model):
     assert [row.doc_id for row in drop_toxic(documents(spark, rows), model).collect()] == [2]
 
 
+def test_an_insult_is_found_wherever_it_stands_in_a_run_of_letters(spark, model):
+    filler = prose(3, 100).replace(" ", "")
+    runs = [f"{filler[:n]}grobnard{filler[:after]}" for n in range(120) for after in (0, 150)]
+    texts = [f"{prose(1, 40)} {run} {prose(2, 40)} {run}" for run in runs]
+    for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
+        assert row.score > 0.5 and (row.passages[0].start, row.passages[-1].end) == (40, 82)
+
+
+@pytest.mark.parametrize("clause_length", [12, 90])
+def test_an_insult_is_learned_from_text_without_spaces(spark, clause_length):
+    # Random Han characters, and two others as an insult that is made up for the test.
+    def text(number):
+        chance = random.Random(number)
+        clauses = [
+            [chr(0x4E00 + chance.randrange(200)) for _ in range(clause_length)] for _ in range(4)
+        ]
+        if number % 5 == 0:
+            clauses[number % 4].insert(clause_length - chance.randrange(4), "瓜瓦")
+        return "。".join(map("".join, clauses))
+
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(600)], LABELS)
+    model = fit_toxicity(documents(spark, [(n, text(n)) for n in range(600)]), labels)
+    unseen = range(600, 700)
+    kept = drop_toxic(documents(spark, [(n, text(n)) for n in unseen]), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in unseen if n % 5]
+
+
 def test_odd_rows_get_the_lowest_score_and_stay(spark, model):
     docs = documents(spark, ODD_ROWS)
     scores = [row.score for row in score_toxicity(docs, model).collect()]
