@@ -1,4 +1,4 @@
-"""Reports on the tables `documents`, `labels`, `pages` and `embeddings` of a folder."""
+"""Reports on a folder's `documents`, `labels`, `pages`, `embeddings` and `conversations`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,12 @@ from padron.llm.exact_dedup import find_exact_copies
 from padron.llm.language import fit_languages, identify_languages
 from padron.llm.licence_catalogue import read_catalogue
 from padron.llm.licences import scan_licences
+from padron.llm.merkle import build_manifest
 from padron.llm.near_dedup import find_near_copies
 from padron.llm.neighbours import build_index, search
 from padron.llm.packing import CAPACITY, pack_documents
+from padron.llm.prefix_trie import build_trie
+from padron.llm.substring_dedup import remove_repeats
 from padron.llm.tables import is_held_out, read_table
 from padron.llm.token_counts import length_histogram, length_profile
 from padron.llm.tokenizer import Tokenizer
@@ -29,6 +32,33 @@ def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
+    """Say what each document loses once all `length`-byte strings of earlier ones are cut out."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), length).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each distinct beginning of a conversation, its last turn, and what sharing it saves."""
+    return build_trie(read_table(spark, data_dir, "conversations")).with_texts()
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, arity: int = 3) -> DataFrame:
+    """Give each document its Merkle leaf, its source's subroot, the root and a proof."""
+    return build_manifest(read_table(spark, data_dir, "documents"), arity).entries()
+
+
+def verify_copy(spark: SparkSession, data_dir: str, copy_dir: str, arity: int = 3) -> DataFrame:
+    """Say for each document whether its row in a copy of the folder still leads to the root."""
+    manifest = build_manifest(read_table(spark, data_dir, "documents"), arity)
+    return manifest.verify(read_table(spark, copy_dir, "documents")).drop("proof")
+
+
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, having learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")

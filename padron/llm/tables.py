@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `pages` and `embeddings`."""
+    """One of `documents`, `labels`, `pages`, `embeddings` and `conversations`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
