@@ -60,10 +60,12 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 
 def long_licence_digests(spark: SparkSession) -> DataFrame:
-    """The `licence` and canonical `digest` of texts too long to carry, such as the whole GPL."""
+    """What `licence_digests` gives for texts too long to carry, such as the whole GPL."""
     lines = files(__package__).joinpath("licence_digests.txt").read_text("utf-8").splitlines()
-    licences, _, digests = zip(*(line.split() for line in lines if not line.startswith("#")))
-    return spark.createDataFrame(pa.table({"licence": licences, "digest": digests}))
+    entries = (line.split() for line in lines if not line.startswith("#"))
+    licences, _, lengths, openings, digests = zip(*entries)
+    columns = [licences, list(map(int, lengths)), openings, digests]
+    return spark.createDataFrame(pa.table(columns, ["licence", "length", "opening", "digest"]))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,70 +1,86 @@
 """Licence detection by digests of canonical text.
 
-The canonical form drops what SPDX's matching guidelines call insignificant: case, spacing,
-punctuation, comment marks, list numbers, copyright lines and variant spellings. The entire text and
-each entire section, paragraph and line are then looked up among the digests of known licences and
-notices. So a match is never a guess: one changed word, or a mere mention, matches nothing.
+The digest of the entire text is looked up among those of known licences and notices. So is that of
+every *run* of entire sentences, lines or paragraphs that begins like a known text and is just as
+long. A match is thus never a guess: one changed word, or a mere mention, matches nothing.
 
-A *section* runs between copyright lines and the edges of comments, which is how a licence of
-several paragraphs is set off in a source file or a manual.
+A run is *set off* if it ends its section, or if the break after it is stronger than any within it.
+Otherwise the text that follows may be a clause that was added to the licence.
 """
 
+import hashlib
+import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.licence_catalogue import known_licences, long_licence_digests
-from padron.llm.tasks import store, whole_text
+from padron.llm.licence_form import BREAKS, SECTION_BREAK, unbroken, with_canonical_text
+from padron.llm.tasks import store, text_function
 from padron.operators.joins import dimension_join
 
-# Spellings that count as the same, each with the one that stands for both.
-EQUIVALENT_SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "analyse": "analyze",
-    "authoris": "authoriz",
-    "centre": "center",
-    "copyright owner": "copyright holder",
-    "favour": "favor",
-    "fulfill": "fulfil",
-    "https": "http",
-    "judgement": "judgment",
-    "licence": "license",
-    "organis": "organiz",
-    "programme": "program",
-    "recognis": "recogniz",
-    "utilis": "utiliz",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-_COMMENT_MARKS = r"[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT_LINE = (
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|\(c\)[ \t]*+\d{4}|©).*+"
-    rf"(?:\r?\n{_COMMENT_MARKS}all rights reserved)?"
-)
-_LIST_NUMBER = r"\(?(?:\d\d?|[a-z]|[ivx]{2,4})[.)](?=[ \t]++\p{L})"
-# What opens or closes a block comment, or else a run of line comments or Markdown headings.
-_COMMENT = r'/\*|\*/|<!--|-->|"""|(?:^[ \t]*+(?:#|//|--|;|%).*+\R?)++'
-_SECTION_BREAK = "\x1e"
-
-
-def canonical_lines(text: Column) -> Column:
-    """A text's letters and digits in canonical spelling, with only its line and section breaks."""
-    text = F.regexp_replace(F.lower(text), f"(?m){_COMMENT}", f"{_SECTION_BREAK}$0{_SECTION_BREAK}")
-    text = F.regexp_replace(text, f"(?m)^{_COMMENT_MARKS}{_COPYRIGHT_LINE}", _SECTION_BREAK)
-    text = F.regexp_replace(text, f"(?m)^{_COMMENT_MARKS}{_LIST_NUMBER}", "")
-    text = F.replace(text, F.lit("&"), F.lit("and"))
-    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{_SECTION_BREAK}]+", "")
-    for variant, usual in EQUIVALENT_SPELLINGS.items():
-        text = F.regexp_replace(text, variant.replace(" ", r"\n?"), usual.replace(" ", ""))
-    return text
+# The outlines of a catalogue go to every task. SPDX lists under a thousand licences.
+MOST_OUTLINES = 1_000_000
+
+_OPENING = 16
+_BREAK = re.compile(f"([{BREAKS}]+)")
+_RUN = pa.struct({"digest": pa.string(), "set_off": pa.bool_()})
+_SECTION_END = 3
+
+
+@dataclass(frozen=True)
+class Outlines:
+    """The `lengths` of the known texts by their first `opening` characters."""
+
+    opening: int
+    lengths: dict[str, set[int]]
+
+    @classmethod
+    def of(cls, listed: DataFrame) -> "Outlines":
+        """Raises if a catalogue's texts have over `MOST_OUTLINES` distinct openings and lengths."""
+        rows = listed.select("opening", "length").distinct().limit(MOST_OUTLINES + 1).collect()
+        if len(rows) > MOST_OUTLINES:
+            raise ValueError(f"The catalogue has over {MOST_OUTLINES} texts; scan for it in parts")
+        shortest, lengths = min((len(row.opening) for row in rows), default=0), defaultdict(set)
+        for opening, length in rows:
+            lengths[opening[:shortest]].add(length)
+        return cls(shortest, dict(lengths))
+
+    def runs(self, texts: pa.StringArray) -> pa.ListArray:
+        """For each canonical text: the entire text, and then the runs that have a known outline."""
+        return pa.array([list(self._runs(text)) for text in texts.to_pylist()], pa.list_(_RUN))
+
+    def _runs(self, text: str) -> Iterator[tuple[str, bool]]:
+        parts = [*_BREAK.split(text.strip(BREAKS)), SECTION_BREAK]
+        whole, ends, breaks = "".join(parts[::2]), list(accumulate(map(len, parts[::2]))), parts[1::2]
+        yield _digest(whole), True
+        for first, start in enumerate([0, *ends[:-1]]):
+            for length in self.lengths.get(whole[start : start + self.opening], ()):
+                last = bisect_left(ends, start + length, hi=len(ends) - 1)
+                if ends[last] == start + length:
+                    within = max(map(_strength, breaks[first:last]), default=-1)
+                    set_off = _strength(breaks[last]) > min(within, _SECTION_END - 1)
+                    yield _digest(whole[start : start + length]), set_off
 
 
 def licence_digests(catalogue: DataFrame) -> DataFrame:
-    """The canonical `digest` of each `licence` and `text`; none if either is missing or blank."""
-    return (
-        catalogue.select("licence", _unbroken(canonical_lines(whole_text())).alias("unit"))
-        .where(F.col("licence").isNotNull() & (F.col("unit") != ""))
-        .select("licence", F.sha2("unit", 256).alias("digest"))
+    """Each `licence` with the canonical `length`, `opening` and `digest` of its `text`.
+
+    There is no row if either is missing or blank.
+    """
+    canonical = with_canonical_text(catalogue, "licence")
+    texts = store(canonical.select("licence", unbroken(F.col("canonical")).alias("text")))
+    return texts.where("licence IS NOT NULL AND text != ''").select(
+        "licence",
+        F.length("text").alias("length"),
+        F.left("text", F.lit(_OPENING)).alias("opening"),
+        F.sha2("text", 256).alias("digest"),
     )
 
 
@@ -72,54 +88,52 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """Per row: `doc_id`, the sorted `licences` found in it, and its `canonical_sha256`.
 
     `whole_text` says that the entire text is a known one. `licence` is that one, else the first
-    found, else null, as for a null or empty text. Rows that agree in id and canonical text get the
-    same answer. A `catalogue` of `licence` and `text`, such as the whole SPDX list, replaces the
-    built-in one.
+    found, else null, as for a null or empty text. Licences that are there word for word but not
+    set off are `possibly_amended`. Rows that agree in id and canonical text get the same answer. A
+    `catalogue` of `licence` and `text`, such as the whole SPDX list, replaces the built-in one.
     """
     spark = docs.sparkSession
     if catalogue is None:
         listed = licence_digests(known_licences(spark)).unionByName(long_licence_digests(spark))
     else:
         listed = licence_digests(catalogue)
-    known = listed.groupBy("digest").agg(F.collect_set("licence").alias("licences"))
-    canonical, is_whole = F.col("canonical"), F.col("position") == 0
-    units = _units(canonical)
+    known = listed.groupBy("digest").agg(F.collect_set("licence").alias("known"))
+    runs_of = text_function(
+        spark, Outlines.of(listed).runs, "array<struct<digest: string, set_off: boolean>>"
+    )
     digests = (
-        docs.select("doc_id", canonical_lines(whole_text()).alias("canonical"))
-        .withColumn("canonical_sha256", F.sha2(_unbroken(canonical), 256))
-        .select("doc_id", "canonical_sha256", F.posexplode_outer(units).alias("position", "unit"))
-        .select("doc_id", "canonical_sha256", "position", F.sha2("unit", 256).alias("digest"))
+        with_canonical_text(docs, "doc_id")
+        .select("doc_id", runs_of(F.col("canonical")).alias("runs"))
+        .withColumn("canonical_sha256", F.col("runs")[0]["digest"])
+        .select("doc_id", "canonical_sha256", F.posexplode_outer("runs").alias("position", "run"))
+        .select("doc_id", "canonical_sha256", "position", "run.*")
     )
-    is_known = F.col("licences").isNotNull()
-    found = F.sort_array(F.array_distinct(F.flatten(F.collect_set("licences"))))
+
+    def found(wanted: Column) -> Column:
+        lists = F.collect_set(F.when(wanted, F.col("known")))
+        return F.sort_array(F.array_distinct(F.flatten(lists)))
+
+    is_whole, set_off = F.col("position") == 0, F.col("set_off")
     return (
         dimension_join(digests, store(known), ["digest"], "left", ["doc_id"])
-        .where(is_whole | is_known)
         .groupBy("doc_id", "canonical_sha256")
         .agg(
-            found.alias("licences"),
-            F.min(F.when(is_whole, F.array_min("licences"))).alias("entire"),
+            found(set_off).alias("licences"),
+            F.array_except(found(~set_off), found(set_off)).alias("possibly_amended"),
+            F.min(F.when(is_whole, F.array_min("known"))).alias("entire"),
             F.count_if(is_whole).alias("repeats"),
         )
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
         .withColumn("licence", F.coalesce("entire", F.get("licences", 0)))
         .withColumn("whole_text", F.col("entire").isNotNull())
-        .select("doc_id", "licence", "licences", "whole_text", "canonical_sha256")
+        .select("doc_id", "licence", "licences", "whole_text", "canonical_sha256", "possibly_amended")
     )
 
 
-def _units(canonical: Column) -> Column:
-    """The entire text, followed by its other distinct sections, paragraphs and lines."""
-    lines = _without(canonical, _SECTION_BREAK)
-    sections = F.split(_without(canonical, "\n"), _SECTION_BREAK)
-    paragraphs = F.split(_without(F.replace(lines, F.lit("\n\n"), F.lit(" ")), "\n"), " ")
-    whole = F.array(_unbroken(canonical))
-    return F.array_distinct(F.concat(whole, sections, paragraphs, F.split(lines, "\n")))
-
-
-def _unbroken(canonical: Column) -> Column:
-    return _without(_without(canonical, _SECTION_BREAK), "\n")
+def _strength(marks: str) -> int:
+    """0 for the end of a sentence, then up through those of a line, a paragraph and a section."""
+    return _SECTION_END if SECTION_BREAK in marks else min(marks.count("\n"), 2)
 
 
-def _without(text: Column, mark: str) -> Column:
-    return F.replace(text, F.lit(mark))
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

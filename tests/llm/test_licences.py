@@ -1,5 +1,7 @@
 """The copyright holders named here are made up."""
 
+import hashlib
+import re
 import textwrap
 from importlib.resources import files
 from pathlib import Path
@@ -88,6 +90,62 @@ def test_long_licences_match_whole_or_without_their_appendix(spark):
     )
 
 
+def test_only_the_copyright_statement_is_removed_from_its_line(spark):
+    one_line, reserved = " ".join(MIT.split()), [ALL_RIGHTS_RESERVED]
+    cases = [
+        ("Copyright 2020 Ana. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("Copyright (c) 2020 Acme. All rights reserved.", reserved),
+        ("Inicio | © 2019-2021 Acme, Inc. | All rights reserved", reserved),
+        (f"Copyright (c) 2020 Ana B. Example <ana@correo.example>. {one_line}", ["MIT"]),
+        (f"MIT License Copyright (c) 2020 Ana Example {one_line}", ["MIT"]),
+        (f"© 2020 Acme. All rights reserved. {' '.join(BSD.split())}", ["BSD-3-Clause"]),
+        (f"© 2020 {prose(1, 5_000)}", []),
+    ]
+    found = scan_licences(documents(spark, enumerate(text for text, _ in cases))).collect()
+    assert_same_rows([(row.doc_id, row.licences) for row in found], enumerate(c[1] for c in cases))
+    rest = prose(1, 5_000).replace(" ", "").encode()
+    assert max(found).canonical_sha256 == hashlib.sha256(rest).hexdigest()
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs Debian's licence texts")
+def test_real_files_match_with_a_named_holder_or_after_a_plain_paragraph(spark):
+    regents, gpl = ((SYSTEM_LICENCES / name).read_text() for name in ("BSD", "GPL-3"))
+    named = BSD.replace("the copyright holder nor", "Acme S.A. nor")
+    named = named.replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "ACME\nS.A.")
+    cases = [
+        (named, ["BSD-3-Clause"], []),
+        (regents, ["BSD-3-Clause"], []),
+        (f"{prose(1, 50)}\n\n{MIT}", ["MIT"], []),
+        (f"{prose(1, 50)}\n\n{gpl}", ["GPL-3.0"], ["GPL-3.0-or-later"]),
+        (f"{prose(1, 50)}\n\n{MIT}\nThe Software shall be used for good.", [], ["MIT"]),
+        (named.replace("without specific prior", "with or without"), [], []),
+        (f"{prose(1, 50)}\n\n{MIT.replace('free of charge', 'for a fee')}", [], []),
+    ]
+    found = scan_licences(documents(spark, enumerate(text for text, *_ in cases)))
+    assert_same_rows(
+        found.select("doc_id", "licences", "possibly_amended"),
+        [(number, *case[1:]) for number, case in enumerate(cases)],
+    )
+
+
+def test_the_report_equals_a_look_up_of_every_run_of_sentences(spark, sample_rows, tmp_path):
+    def letters(text: str) -> str:
+        return "".join(filter(str.isalnum, text.lower())).replace("licence", "license")
+
+    known = {letters(text): licence for licence, text in known_licences(spark).collect()}
+    plain = [text for _, text in sample_rows[:300] if not re.search(r"(?i)copyright|©|\(c\)", text)]
+    quoted = [MIT, BSD, MPL, *NOTICES, MIT.replace("free", "libre")]
+    texts = ["\n\n".join([text, quoted[n % 9], "Fin" * (n % 2)]) for n, text in enumerate(plain[:40])]
+    rows, expected = list(enumerate(plain + texts)), []
+    for number, text in rows:
+        pieces = [piece for piece in map(letters, re.split(r"\. |\n", text)) if piece]
+        runs = {"".join(pieces[at : at + n]) for at in range(len(pieces)) for n in range(1, 30)}
+        expected.append((number, sorted({known[run] for run in runs & known.keys()})))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = licence_report(spark, str(tmp_path)).collect()
+    assert_same_rows([(r.doc_id, sorted(r.licences + r.possibly_amended)) for r in found], expected)
+
+
 def test_a_folder_of_texts_serves_as_catalogue_and_the_entire_text_comes_first(spark, tmp_path):
     clause, terms = prose("clause", 20), f"{prose('clause', 20)}\n\n{prose('rest', 40)}"
     (tmp_path / "texts").mkdir()
