@@ -9,13 +9,14 @@ A text without a letter is `und` with score 0, and so is every text if nothing w
 Repeated rows and null ids are treated like any other.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padron.llm.arrays import bounds_of
@@ -26,11 +27,16 @@ from padron.llm.words import LETTERS, split_words
 from padron.operators.groups import top_k
 from padron.workers import ship_package
 
+_log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
-# A text is parsed in stretches of so many bytes, side by side. Each starts a new phrase.
+# A text's phrases are counted per stretch of so many bytes, which shows where its language changes.
 STRETCH = 256
 
+# A document is very long if it is over so many bytes, and would leave room for fewer than so many.
+_ORDINARY_BYTES, _FEWEST_EXAMPLES = 4_096, 32
+
 _BITS_FOR_PHRASE_LENGTH = 4
 # What a text in no learned language costs: about one phrase for every two bytes.
 _FOREIGN_BITS_PER_BYTE = 10
@@ -50,8 +56,9 @@ class LanguageModel:
         """Each text's language, and as its score the share of the text likely to be in it."""
         lanes, first_lanes = _lanes(_spell(texts))
         lengths = (lanes != PADDING).sum(axis=0)
+        continues = ~np.isin(np.arange(len(lengths)), first_lanes)
         learned = [
-            automaton.count_phrases(lanes) * _bits_per_phrase(automaton.sample_length)
+            automaton.count_phrases(lanes, continues) * _bits_per_phrase(automaton.sample_length)
             for automaton in self.automata.values()
         ]
         bits = np.vstack([*learned, _FOREIGN_BITS_PER_BYTE * lengths], dtype=float)
@@ -69,33 +76,37 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, most_examples: int = 1024, example_length: int = 256
+    labelled: DataFrame, most_examples: int = 1024, sample_bytes: int = 400_000
 ) -> LanguageModel:
-    """Learn each non-null `lang` from the `text` of its documents.
+    """Learn each non-null `lang` from the whole `text` of a sample of its documents.
 
-    The languages share equally in a sample of at most `most_examples` documents, each of which
-    gives `example_length` characters from a place of its own. That bounds the model; the defaults
-    take about 60 MB in a task for Latin script.
+    The languages share equally in at most `most_examples` documents, and each draws no further one
+    once it has its share of `sample_bytes`. Very long documents are drawn last, lest one be a
+    language's only example. If there are more languages than examples, the commonest get one each,
+    with a warning. The defaults take about 100 MB in a task for Latin script.
     """
     rows = labelled.select("doc_id", "lang", whole_text().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sizes = rows.groupBy("lang").count().limit(most_examples + 1).toArrow()
+    commonest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = commonest.limit(most_examples + 1).toArrow()
     if len(sizes) > most_examples:
-        raise ValueError(f"There are more languages than the {most_examples} examples allowed")
-    each = most_examples // max(len(sizes), 1)
-    room = F.greatest(F.length("text") - example_length + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("text"), room).cast("int") + 1
+        _log.warning("Only the %d commonest languages get an example", most_examples)
+        sizes = sizes[:most_examples]
+    each, share = (total // max(len(sizes), 1) for total in (most_examples, sample_bytes))
+    size, ordinary = F.octet_length("text"), max(share // _FEWEST_EXAMPLES, _ORDINARY_BYTES)
     hopeful = (
         rows.withColumn("draw", draw("doc_id", "text"))
         .join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
         .where(F.col("draw") * F.col("count") < 2 * each + 20)
-        .select("lang", "draw", F.substring("text", start, example_length).alias("text"))
     )
+    drawn = top_k(hopeful, [F.greatest(size, F.lit(ordinary)), "draw", "text"], each, per=["lang"])
+    bytes_before = F.sum(size).over(Window.partitionBy("lang").orderBy("position")) - size
     ship_package(labelled.sparkSession)
     schema = f"lang string, sample_length long, {', '.join(f'{e} array<int>' for e in _EDGES)}"
     built = (
-        top_k(hopeful, ["draw", "text"], each, per=["lang"])
+        drawn.withColumn("bytes_before", bytes_before)
+        .where(F.col("bytes_before") <= share)
         .groupBy("lang")
         .applyInArrow(_build_automaton, schema)
         .toArrow()

@@ -8,6 +8,8 @@ import numpy as np
 # The byte that fills a lane after its text has ended. No sample or text contains it.
 PADDING = 0
 
+_RUN_UP = 48
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -46,18 +48,41 @@ class SuffixAutomaton:
         triples = [(state, *edge) for state, own in enumerate(edges) for edge in own.items()]
         return cls(len(sample), *np.array(triples, np.int32).reshape(-1, 3).T)
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of a matrix of bytes falls.
+    def count_phrases(self, lanes: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many longest matches begin in each column of a matrix of bytes.
+
+        A column that `continues` the one before goes on with its last phrase, so the counts are
+        those of one parse of the whole text. A byte that the sample lacks is a phrase of its own.
 
-        A byte that the sample lacks is a phrase of its own. All columns advance in step.
+        All columns advance in step. Greedy parses soon fall in with each other, so a run-up through
+        the end of the column before nearly always gives the state to start from. The few columns
+        for which it didn't are parsed again, one after the other.
         """
+        _, guessed = self._parse(lanes[-_RUN_UP:], np.zeros(len(continues), np.int32))
+        starts = np.roll(guessed, 1) * continues
+        phrases, ends = self._parse(lanes, starts)
+        for lane in np.flatnonzero(continues & (starts != np.roll(ends, 1))).tolist():
+            while lane < len(starts) and continues[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                phrases[lane], ends[lane] = self._parse_one(lanes[:, lane], starts.item(lane))
+                lane += 1
+        return phrases
+
+    def _parse(self, lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         columns, moves = self._moves
-        state, phrases = np.zeros((2, lanes.shape[1]), moves.dtype)
+        phrases = np.zeros(len(states), moves.dtype)
         for symbols in lanes:
-            move = moves.take(state + columns.take(symbols))
+            move = moves.take(states + columns.take(symbols))
             phrases += move & 1
-            state = move >> 1
-        return phrases
+            states = move >> 1
+        return phrases, states
+
+    def _parse_one(self, symbols: np.ndarray, state: int) -> tuple[int, int]:
+        (columns, moves), phrases = self._moves, 0
+        for column in columns.take(symbols).tolist():
+            state, began = divmod(moves.item(state + column), 2)
+            phrases += began
+        return phrases, state
 
     @cached_property
     def _moves(self) -> tuple[np.ndarray, np.ndarray]:

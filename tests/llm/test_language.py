@@ -1,5 +1,7 @@
+import math
 import random
 import unicodedata
+import zlib
 from itertools import groupby
 
 import numpy as np
@@ -20,13 +22,20 @@ NORTHERN, EASTERN = "sk jor ång vel brü hus", "да ну ро ми же по"
 
 
 def phrases(text: bytes, sample: bytes) -> int:
-    count = 0
-    while text:
-        longest = max(length for length in range(len(text) + 1) if text[:length] in sample)
-        text, count = text[max(longest, 1) :], count + 1
+    count, start = 0, 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        count, start = count + 1, end
     return count
 
 
+def spelled(text: str) -> bytes:
+    runs = groupby(text.lower(), lambda one: unicodedata.category(one)[0] in "LM")
+    return f" {' '.join(''.join(run) for inside, run in runs if inside)} ".encode()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     labelled = [(prose(seed, 60), "ka") for seed in range(200)]
@@ -52,10 +61,45 @@ def test_the_automaton_parses_like_brute_force():
         sample = bytes(chance.choices(b"abc", k=chance.randint(0, 60)))
         texts = [bytes(chance.choices(b"aaabbcd", k=chance.randint(0, 30))) for _ in range(10)]
         lanes = np.array([list(text.ljust(30, b"\0")) for text in texts], np.uint8).T
-        counted = SuffixAutomaton.of(sample).count_phrases(lanes)
+        counted = SuffixAutomaton.of(sample).count_phrases(lanes, np.zeros(len(texts), bool))
         assert counted.tolist() == [phrases(text, sample) for text in texts]
 
 
+def test_a_parse_goes_on_across_stretches_even_where_it_never_falls_in_step():
+    chance = random.Random(2)
+    noise, other = (bytes(chance.choices(b"abc", k=6_400)) for _ in range(2))
+    cases = [(other, noise), (noise, noise), (other[:5] + noise[:-5], noise), (b"a" * 6_400, b"a" * 7)]
+    for text, sample in cases:
+        lanes = np.frombuffer(text * 2, np.uint8).reshape(-1, 256).T
+        counted = SuffixAutomaton.of(sample).count_phrases(lanes, np.arange(50) % 25 > 0)
+        assert counted.reshape(2, -1).sum(axis=1).tolist() == [phrases(text, sample)] * 2
+
+
+def test_the_report_equals_plain_cross_parsing_against_whole_texts(spark, tmp_path):
+    # Dialects so close that their texts are told apart by a few phrases.
+    dialects = {"a": "ka lo mi ne su", "b": "ka lo mi ne su su", "c": "ka ka lo mi ne su"}
+    languages = [*dialects] * 20
+    rows = [(n, prose(n, 40 * n + 1, dialects[lang])) for n, lang in enumerate(languages)]
+    documents(spark, rows, lang=languages).write.parquet(f"{tmp_path}/documents.parquet")
+    learned = [(languages[n], spelled(text)) for n, text in rows if zlib.crc32(b"%d" % n) % 5]
+    samples = {name: b"".join(sorted(t for lang, t in learned if lang == name)) for name in dialects}
+
+    def bits(text: str, name: str) -> float:
+        return phrases(spelled(text), samples[name]) * (math.log2(len(samples[name]) + 256) + 4)
+
+    expected = [(n, min(samples, key=lambda name: bits(text, name))) for n, text in rows[:30]]
+    found = language_report(spark, str(tmp_path)).where("doc_id < 30").select("doc_id", "lang_pred")
+    assert_same_rows(found, expected)
+
+
+def test_sampled_texts_are_learned_whole_and_too_many_languages_are_no_error(spark, caplog):
+    texts, languages = [prose(n, 3_000) for n in range(7)], ["a", "b", "b", "c", "c", "d", "e"]
+    docs = documents(spark, enumerate(texts), lang=languages)
+    automata = fit_languages(docs, most_examples=3, sample_bytes=100).automata
+    assert list(automata) == ["a", "b", "c"] and "3 commonest" in caplog.text
+    assert automata["a"].sample_length == len(spelled(texts[0]))
+
+
 def test_the_whole_text_decides_even_against_a_larger_sample(spark, model):
     rows = [
         (1, f"{prose(1, 500)} {prose(2, 20_000, NORTHERN)}"), (2, prose(9, 20, EASTERN).upper())
