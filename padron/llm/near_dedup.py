@@ -6,13 +6,15 @@ two steps that together miss none between the members of any bucket:
 1. Every text is aligned with the best-connected text of each of its buckets, the *pivot*. That is
    linear work, and settles most classes. The texts around a pivot form its *circle*.
 2. The *strays* of a circle, which did not end up in the pivot's class, are compared with all its
-   members, in tiles of bounded size that return only links that join classes. Where strays are
-   many, as among texts that merely quote one passage, the circle is first regrouped by rare
-   shingles, which keeps near copies together and parts the rest.
+   members by their small outlines, in tiles of bounded size. Words are fetched only for the pairs
+   that outlines can't rule out: each pair once, the likeliest first, and further ones only while
+   their classes stay apart. Where strays are many, as among pages of one template, the circle is
+   first regrouped by rare shingles, which keeps near copies together and parts the rest.
 
 A class is named by its smallest `doc_id`, whose row stays; a null id counts as the greatest.
 Identical texts are always of one class. Texts without words match only identical ones, and texts
-shorter than a shingle only those with the same words.
+shorter than a shingle only those with the same words. In scripts without spaces, each character
+counts as a word.
 """
 
 from functools import partial
@@ -30,9 +32,11 @@ from padron.operators.components import connected_components
 from padron.operators.joins import dimension_join, skew_join
 from padron.workers import Batches, map_batches
 
-# A side of a tile holds about this many words. A text counts as at least 1/512 of them.
-BLOCK_WORDS = 262_144
-_TEXTS_PER_BLOCK = 512
+# A side of a tile outlines about this many words. A text counts as at least 1/1024 of them.
+BLOCK_WORDS = 2**20
+_TEXTS_PER_BLOCK = 1_024
+# With how many partners of each tile a text is aligned at first, and by what factor that then grows.
+_FIRST_PARTNERS, _MORE_PARTNERS = 8, 16
 _TEXTS_AT_ONCE = 256
 _TALLY_CELLS = 2**18
 
@@ -126,38 +130,60 @@ def _link(candidates: DataFrame, method: OrderMinHash, block_words: int) -> Data
     """The `component` of each `node` that has a near copy."""
     words = candidates.select("node", "words")
     entries = candidates.select("node", "claim", F.explode("buckets").alias("bucket"))
-    circles = store(_circles(entries, "bucket").where("node != pivot"))
-    pairs = _with_pivots(circles.join(words, "node"), words.toDF("pivot", "pivot_words"))
-    settled = connected_components(
-        map_batches(pairs, partial(_align_with_pivots, method=method), "left long, right long")
+    circles = store(_circles(entries.withColumn("leads", F.lit(True))).where("node != pivot"))
+    outlines = map_batches(
+        words, partial(_outline, method=method), "node long, length long, outline binary"
     )
-    weight = F.greatest(F.size("words") / block_words, F.lit(1 / _TEXTS_PER_BLOCK))
-    standings = store(
-        words.join(settled, "node", "left").select(
-            "node",
-            F.coalesce("component", "node").alias("component"),
-            F.least(weight, F.lit(1)).alias("weight"),
-        )
+    weight = F.greatest(F.col("length") / block_words, F.lit(1 / _TEXTS_PER_BLOCK))
+    standings = _with_components(
+        outlines.withColumn("weight", F.least(weight, F.lit(1))), _aligned(circles, words, method)
     )
-    members = _deal_into_blocks(circles, standings)
-    crowded = members.where("stray_blocks > 1")
+    members = store(_deal_into_blocks(circles, standings))
+    crowded = members.where("active_blocks > 1")
     if not crowded.isEmpty():
         rarest = _rare_shingles(words.join(crowded, "node", "left_semi"), method)
-        regrouped = _deal_into_blocks(store(_circles(rarest, "shingle")), standings)
-        members = members.where("stray_blocks = 1").unionByName(regrouped)
-    earlier = standings.select(F.col("node").alias("left"), F.col("component").alias("right"))
-    return connected_components(earlier.unionByName(_compare_blocks(members, words, method)))
+        regrouped = store(_deal_into_blocks(store(_circles(rarest)), standings))
+        members = members.where("active_blocks = 1").unionByName(regrouped)
+
+    most, tried = _FIRST_PARTNERS, circles.limit(0)
+    while True:
+        pairs = store(_hopeful_pairs(members.join(standings, "node"), method, most))
+        links = standings.select(F.col("node").alias("left"), F.col("component").alias("right"))
+        has_more = pairs.agg(F.bool_or("has_more")).first()[0]
+        if has_more is not None:
+            untried = pairs.join(tried, ["node", "pivot"], "left_anti")
+            links = links.union(_aligned(untried, words, method))
+        if not has_more:
+            return connected_components(links)
+        standings, most, tried = _with_components(standings, links), most * _MORE_PARTNERS, pairs
+
+
+def _aligned(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Those pairs of a `node` and a `pivot` that are near copies, as `left` and `right`."""
+    own = pairs.select("node", "pivot").join(words, "node")
+    both = _with_pivots(own, words.toDF("pivot", "pivot_words"))
+    return map_batches(both, partial(_align_with_pivots, method=method), "left long, right long")
 
 
-def _circles(entries: DataFrame, key: str) -> DataFrame:
-    """Each `node` with the `pivot` of each `key` that it shares: the holder of the best `claim`."""
+def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Store the nodes, each with its `component` under the links."""
+    joined = nodes.drop("component").join(connected_components(links), "node", "left")
+    return store(joined.withColumn("component", F.coalesce("component", "node")))
+
+
+def _circles(entries: DataFrame) -> DataFrame:
+    """Each `node` with the `pivot` of each `bucket` that it shares: who has the best `claim` there.
+
+    Two members of a bucket need comparing only if one of them `leads` it.
+    """
     pivots = (
-        entries.groupBy(key)
-        .agg(F.max_by("node", "claim").alias("pivot"), F.count("*").alias("size"))
-        .where("size > 1")
+        entries.groupBy("bucket")
+        .agg(F.max_by("node", "claim").alias("pivot"), F.count("*"), F.bool_or("leads"))
+        .toDF("bucket", "pivot", "size", "is_led")
+        .where("size > 1 AND is_led")
     )
-    around = _look_up(entries.drop("claim"), pivots.drop("size"), key, "node")
-    return around.select("node", "pivot").distinct()
+    around = _look_up(entries.drop("claim"), pivots.select("bucket", "pivot"), "bucket", "node")
+    return around.groupBy("node", "pivot").agg(F.bool_or("leads").alias("leads"))
 
 
 def _with_pivots(members: DataFrame, pivots: DataFrame) -> DataFrame:
@@ -166,7 +192,7 @@ def _with_pivots(members: DataFrame, pivots: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """A row for each `node` and each `shingle` among the rarest fifth or so of its text's.
+    """Each `node` with the rarest fifth or so of its text's shingles, each of them a `bucket`.
 
     Rarity is judged by a tally of fixed size, so each task picks them without a join. A poor guess
     only makes a circle larger.
@@ -176,58 +202,58 @@ def _rare_shingles(words: DataFrame, method: OrderMinHash) -> DataFrame:
     cells, counts = repeats.groupBy("cell").sum("count").toArrow().columns
     tally[cells.to_numpy()] = counts.to_numpy()
     pick = partial(_pick_rarest, method=method, tally=tally)
-    entries = store(map_batches(words, pick, "node long, shingle long"))
+    entries = store(map_batches(words, pick, "node long, bucket long, leads boolean"))
     return entries.withColumn("claim", F.col("node"))
 
 
 def _deal_into_blocks(circles: DataFrame, standings: DataFrame) -> DataFrame:
-    """The members of circles with strays, each in one of its circle's `blocks`; strays first."""
-    homes = standings.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
-    members = store(_with_pivots(circles, homes).join(standings, "node"))
-    is_stray = F.col("component") != F.col("home")
-
-    def blocks_for(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("weight")).otherwise(0)))
+    """The members of circles with strays, each in one of its circle's `blocks`; active ones first.
 
+    Every pair that matters has a stray, and has a leader. Whichever are fewer are the *active* ones.
+    """
+    homes = standings.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
+    weighed = standings.select("node", "component", "weight")
+    members = store(_with_pivots(circles, homes).join(weighed, "node"))
+    is_stray, leads = F.col("component") != F.col("home"), F.col("leads")
+    of_strays, of_leaders = (F.sum(F.col("weight") * who.cast("int")) for who in (is_stray, leads))
+    of_active = F.least(of_strays, of_leaders)
     unsettled = (
         members.groupBy("pivot")
         .agg(
-            blocks_for(is_stray).alias("stray_blocks"),
-            blocks_for(~is_stray).alias("home_blocks"),
+            (of_leaders < of_strays).alias("by_leaders"),
+            F.ceil(of_active).alias("active_blocks"),
+            F.greatest(F.ceil(F.sum("weight") - of_active), F.lit(1)).alias("other_blocks"),
             F.count("*").alias("size"),
         )
-        .where("stray_blocks > 0 AND size > 1")
+        .where("active_blocks > 0 AND size > 1")
     )
-    strays, others, chance = F.col("stray_blocks"), F.col("home_blocks"), F.xxhash64("node")
-    block = F.when(is_stray, F.pmod(chance, strays)).otherwise(strays + F.pmod(chance, others))
+    active, others, chance = F.col("active_blocks"), F.col("other_blocks"), F.xxhash64("node")
+    is_active = F.when(F.col("by_leaders"), leads).otherwise(is_stray)
+    block = F.when(is_active, F.pmod(chance, active)).otherwise(active + F.pmod(chance, others))
     return _look_up(members, unsettled, "pivot", "node").select(
-        "pivot",
-        "node",
-        "component",
-        strays,
-        (strays + others).alias("blocks"),
-        block.alias("block"),
+        "pivot", "node", active, (active + others).alias("blocks"), block.alias("block")
     )
 
 
-def _compare_blocks(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Links between components, from one tile for each block of strays with each other block."""
-    block, strays = F.col("block"), F.col("stray_blocks")
-    partners = F.sequence(F.lit(0), F.when(block < strays, F.col("blocks")).otherwise(strays) - 1)
+def _hopeful_pairs(members: DataFrame, method: OrderMinHash, most: int) -> DataFrame:
+    """Distinct pairs to align, from one tile for each active block with each block of its circle."""
+    block, active = F.col("block"), F.col("active_blocks")
+    partners = F.sequence(F.lit(0), F.when(block < active, F.col("blocks")).otherwise(active) - 1)
+    pair = pa.struct({"left": pa.int64(), "right": pa.int64(), "has_more": pa.bool_()})
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
-        blocks = tile["block"].to_numpy()
-        sides = [np.flatnonzero(blocks == side.as_py()) for side in key[1:]]
-        texts, components = tile["words"].combine_chunks(), tile["component"].to_numpy()
-        links = np.array(method.spanning_links(texts, components, *sides), np.int64).reshape(-1, 2)
-        return pa.table({"left": links[:, 0], "right": links[:, 1]})
+        sides = (tile.filter(tile["block"].to_numpy() == side.as_py()) for side in key[1:])
+        found = pa.array(list(method.hopeful_pairs(*sides, most)), pair)
+        return pa.table(found.flatten(), names=pair.names)
 
     return (
-        members.join(words, "node")
-        .select("pivot", "block", "component", "words", F.explode(partners).alias("partner"))
+        members.withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
+        .select("pivot", "low", "high", "block", "node", "component", "length", "outline")
         .groupBy("pivot", "low", "high")
-        .applyInArrow(compare, "left long, right long")
+        .applyInArrow(compare, "left long, right long, has_more boolean")
+        .groupBy(F.least("left", "right").alias("node"), F.greatest("left", "right").alias("pivot"))
+        .agg(F.bool_or("has_more").alias("has_more"))
     )
 
 
@@ -248,6 +274,11 @@ def _align_with_pivots(batches: Batches, method: OrderMinHash) -> Batches:
         yield pa.record_batch({"left": pairs["node"], "right": pairs["pivot"]}).filter(list(near))
 
 
+def _outline(batches: Batches, method: OrderMinHash) -> Batches:
+    for texts in _few_at_once(batches):
+        yield pa.record_batch({"node": texts["node"], **method.outline(texts["words"])})
+
+
 def _tally(batches: Batches, method: OrderMinHash) -> Batches:
     """The cells that several of a task's shingles hash to."""
     counts = np.zeros(_TALLY_CELLS, np.int64)
@@ -260,7 +291,7 @@ def _pick_rarest(batches: Batches, method: OrderMinHash, tally: np.ndarray) -> B
     for texts in _few_at_once(batches):
         rarest = method.rarest_shingles(texts["words"], tally)
         nodes = texts["node"].take(rarest.value_parent_indices())
-        yield pa.record_batch({"node": nodes, "shingle": rarest.flatten()})
+        yield pa.record_batch([nodes, *rarest.flatten().flatten()], ["node", "bucket", "leads"])
 
 
 def _few_at_once(batches: Batches) -> Batches:

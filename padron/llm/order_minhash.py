@@ -8,20 +8,20 @@ The sketch is that of Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensit
 edit distance" (Bioinformatics, 2019).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from padron.llm.arrays import as_lists, bounds_of, owners, places
+from padron.llm.outlines import OutlineTable, draw_outlines
 from padron.llm.words import GOLDEN_GAMMA, mix, shingles, word_codes
 
 _POSITION_BITS = np.uint64(2**32 - 1)
 _TAKEN = np.uint64(2**64 - 1)
 _NARROW_BAND = 64
 _ROWS_PER_WINDOW = 512
-_SHINGLES_PER_PRODUCT = 2048
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,22 @@ class OrderMinHash:
 
         Near copies lack at most 1 - `threshold` of each other's shingles, so under any common order
         they agree within the first that many plus one (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+        The shorter text lacks even fewer, so the shingle is one of the first few that it `leads`.
         """
         hashes, bounds = shingles(words, self.shingle_words)
         labelled, lengths = label_occurrences(hashes, bounds).view(np.int64), np.diff(bounds)
         order = np.lexsort((labelled, tally[labelled % len(tally)], owners(bounds)))
         enough = lengths - np.ceil(lengths * self.threshold - 1e-9).astype(np.int64) + 1
-        return as_lists(labelled[order[places(bounds) < enough.repeat(lengths)]], bounds_of(enough))
+        picked = places(bounds) < enough.repeat(lengths)
+        leads = places(bounds) <= (lengths - self._matches_needed(2 * lengths)).repeat(lengths)
+        entries = pa.StructArray.from_arrays([labelled[order], leads], names=["bucket", "leads"])
+        return as_lists(entries.filter(picked), bounds_of(enough))
+
+    def outline(self, words: pa.ListArray) -> dict:
+        """Each text's `length` in shingles, and its `outline`."""
+        hashes, bounds = shingles(words, self.shingle_words)
+        outlines = draw_outlines(label_occurrences(hashes, bounds), bounds)
+        return {"length": np.diff(bounds), "outline": outlines}
 
     def are_near(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two sequences of shingles reach the threshold.
@@ -82,25 +92,22 @@ class OrderMinHash:
                 return True
         return aligned_length(left, right, widest) >= needed
 
-    def spanning_links(
-        self, words: pa.ListArray, classes: np.ndarray, left: np.ndarray, right: np.ndarray
-    ) -> list[tuple[int, int]]:
-        """Pairs of `classes` that join them as all near copies between two sets of texts would.
+    def hopeful_pairs(self, left: pa.Table, right: pa.Table, most: int) -> Iterator[tuple]:
+        """Each `node` on the left with the likeliest `most` on the right that may be near it.
 
-        `left` and `right` index the texts. A pair is aligned only if it shares enough shingles in
-        any order, and only while its classes are still apart.
+        Nodes have a `length`, an `outline` and a `component`, within which no pair is needed. Each
+        pair also says whether its left node has further partners.
         """
-        hashes, bounds = shingles(words, self.shingle_words)
-        texts, lengths = np.split(hashes, bounds[1:-1]), np.diff(bounds)
-        shared = _count_shared(label_occurrences(hashes, bounds), bounds, left, right)
-        hopeful = shared >= self._matches_needed(lengths[left, None] + lengths[right])
-        classes, links = classes.copy(), []
-        for one, partners in zip(left, hopeful):
-            for other in right[partners & (classes[right] != classes[one])]:
-                if classes[one] != classes[other] and self.are_near(texts[one], texts[other]):
-                    links.append((classes.item(one), classes.item(other)))
-                    classes[classes == classes[other]] = classes[one]
-        return links
+        table = OutlineTable(right["outline"].to_pylist())
+        nodes, lengths, components = (right[n].to_numpy() for n in ("node", "length", "component"))
+        for one in left.to_pylist():
+            both = lengths + one["length"]
+            apart = np.maximum(table.differences(one["outline"]), abs(lengths - one["length"]))
+            spare = (both - apart) / 2 - self._matches_needed(both)
+            partners = np.flatnonzero((spare >= 0) & (components != one["component"]))
+            likeliest = partners[np.lexsort((nodes[partners], -spare[partners]))[:most]]
+            for other in nodes[likeliest].tolist():
+                yield one["node"], other, len(partners) > most
 
     def _matches_needed(self, total_length):
         return np.ceil(total_length * self.threshold / (1 + self.threshold) - 1e-9)
@@ -157,20 +164,3 @@ def _match_bits(values: list[int], window: np.ndarray) -> dict[int, int]:
         if value in marks:
             marks[value][place // 8] |= 1 << place % 8
     return {value: int.from_bytes(bits, "little") for value, bits in marks.items()}
-
-
-def _count_shared(
-    labelled: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """How many shingles each of the texts `left` has in common with each of the texts `right`."""
-    order = np.argsort(labelled)
-    again = np.append(False, labelled[order[1:]] == labelled[order[:-1]])
-    in_several = again | np.roll(again, -1)
-    texts, columns = owners(bounds)[order[in_several]], np.cumsum(~again[in_several]) - 1
-    shared = np.zeros((len(left), len(right)))
-    cuts = np.flatnonzero(np.diff(columns // _SHINGLES_PER_PRODUCT, prepend=-1, append=-1))
-    for start, end in pairwise(cuts):
-        has = np.zeros((len(bounds) - 1, _SHINGLES_PER_PRODUCT), np.float32)
-        has[texts[start:end], columns[start:end] % _SHINGLES_PER_PRODUCT] = 1
-        shared += has[left] @ has[right].T
-    return shared

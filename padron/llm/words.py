@@ -13,6 +13,10 @@ from padron.llm.arrays import as_lists, bounds_of, list_bounds, owners, places
 LETTERS = "LM"
 LETTERS_AND_DIGITS = "LMN"
 
+# The scripts that are written without spaces between words, and a pattern for their characters.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
+UNSPACED = "|".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
+
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -57,7 +61,13 @@ def cut_words(
 
 
 def word_codes(texts: pa.StringArray) -> pa.ListArray:
-    """Each text's words as 32-bit hashes. A symbol between spaces, as in a table, is a word too."""
+    """Each text's words as 32-bit hashes.
+
+    A symbol between spaces, as in a table, is a word too. So is each character of a script that is
+    written without spaces, where a word would otherwise be a whole clause.
+    """
+    if pc.any(pc.match_substring_regex(_beyond_ascii(texts), UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \0 ")
     data, bounds = utf8_bytes(pc.utf8_lower(pc.binary_join_element_wise("", texts, "", " ")))
     space = data <= ord(" ")
     stands_alone = ~space & np.roll(space, 1) & np.roll(space, -1)
@@ -95,6 +105,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _beyond_ascii(texts: pa.StringArray) -> pa.StringArray:
+    data, _ = utf8_bytes(texts)
+    return pa.array([data[data >= 0x80].tobytes()], pa.string())
+
+
 def _in_categories(points: np.ndarray, categories: str) -> np.ndarray:
     answers = np.bincount(points) > 0
     present = np.flatnonzero(answers)

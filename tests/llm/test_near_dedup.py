@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from padron.llm import near_dedup
 from padron.llm.jobs.corpus import near_copy_report
 from padron.llm.near_dedup import BLOCK_WORDS, drop_near_copies, find_near_copies
 from padron.llm.order_minhash import OrderMinHash, aligned_length
+from padron.llm.outlines import OutlineTable, draw_outlines
 from padron.session import changed_settings
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, written_plans
@@ -92,7 +94,8 @@ def test_the_sample_classes_equal_brute_force(spark, sample_dir, sample_rows):
 
 
 @pytest.mark.parametrize("block_words", [1500, BLOCK_WORDS])
-def test_no_link_is_lost_in_loose_families_chains_and_quotations(spark, block_words):
+def test_no_link_is_lost_in_loose_families_chains_and_quotations(spark, monkeypatch, block_words):
+    monkeypatch.setattr(near_dedup, "_FIRST_PARTNERS", 1)
     base, passage = prose("base", 100), prose("passage", 80)
     texts = [edited(base, seed % 9, seed) for seed in range(120)]
     texts += [edited(text, 1, text) for text in texts[::3]]
@@ -104,6 +107,54 @@ def test_no_link_is_lost_in_loose_families_chains_and_quotations(spark, block_wo
     assert_same_rows(found.select("doc_id", "class_id"), brute_force_classes(rows))
 
 
+def test_outlines_never_overstate_how_much_sets_of_any_sizes_differ():
+    pool = np.random.default_rng(1).integers(2**63, size=1_200).astype(np.uint64)
+    sets = [pool[start:end] for start in (0, 7, 60) for end in (61, 130, 270, 1_200)]
+    bounds = np.cumsum([0, *map(len, sets)])
+    outlines = draw_outlines(np.concatenate(sets), bounds).to_pylist()
+    for own, outline in zip(sets, outlines):
+        exact = np.array([len(np.setxor1d(own, other)) for other in sets])
+        found = OutlineTable(outlines).differences(outline)
+        assert all(found <= exact) and all(found >= np.minimum(0.7 * exact, 100))
+
+
+def test_pages_of_one_template_cost_a_few_alignments_each(spark, monkeypatch):
+    def page(number):
+        chance, words = random.Random(number), prose("template", 300).split()
+        for slot in chance.sample(range(50), 8):
+            words[6 * slot + 3] = f"v{chance.randrange(20)}"
+        return " ".join(words)
+
+    aligned, counts = near_dedup._aligned, []
+    monkeypatch.setattr(
+        near_dedup, "_aligned", lambda pairs, *rest: counts.append(pairs.count()) or aligned(pairs, *rest)
+    )
+    texts = [page(number) for number in range(300)]
+    rows = list(enumerate(texts + [edited(text, 2, text) for text in texts[::10]]))
+    found = find_near_copies(documents(spark, rows), block_words=30_000)
+    assert_same_rows(found.select("doc_id", "class_id"), brute_force_classes(rows))
+    assert sum(counts[1:]) < len(rows) / 4
+
+
+def test_a_changed_character_leaves_a_text_without_spaces_a_near_copy(spark):
+    def text(number, changed=False):
+        chance = random.Random(number)
+        characters = [chr(0x4E00 + chance.randrange(500)) for _ in range(900)]
+        characters[450] = "瓜" if changed else characters[450]
+        return "。".join("".join(characters[at : at + 30]) for at in range(0, 900, 30))
+
+    docs = documents(spark, [(n, text(n // 2, changed=n % 2)) for n in range(40)])
+    found = find_near_copies(docs).select("doc_id", "class_id")
+    assert_same_rows(found, [(n, n - n % 2) for n in range(40)])
+
+
+def test_the_report_gives_odd_rows_their_class_its_size_and_who_stays(spark):
+    alone = [(number, number, 1, True) for number in (3, 4, 5, 6, None, -7, 2**62)]
+    empty = [(1, 1, 3, True), (2, 1, 3, False), (None, 1, 3, False)]
+    found = find_near_copies(documents(spark, ODD_ROWS))
+    assert_same_rows(found, [*alone, *empty, (6, 6, 2, True), (6, 6, 2, True)])
+
+
 def test_thousands_of_variants_meet_their_pivot_in_several_tasks(spark):
     base = prose("much varied", 150)
     docs = documents(spark, [(number, f"{base} v{number}") for number in range(4000)])
