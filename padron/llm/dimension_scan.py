@@ -4,94 +4,102 @@ After a random rotation, the first d of D dimensions hold about d / D of any squ
 candidate is abandoned as soon as its partial distance refutes that it lies within the query's
 current radius (Gao and Long, "High-dimensional approximate nearest neighbor search: with reliable
 and efficient distance comparison operations", SIGMOD 2023).
+
+Vectors are given in column blocks: one matrix for each run of `BLOCK_DIMENSIONS` dimensions.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
+BLOCK_DIMENSIONS = 16
+
 _QUERIES_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 256
 # Rotated vectors may be in single precision, and so be off by up to this share of their length.
 _ROUNDING = 1e-6
 
-
-class Vectors(NamedTuple):
-    """Vectors as given, and their rotated form as one matrix for each block of dimensions."""
-
-    ids: np.ndarray
-    originals: np.ndarray
-    blocks: list[np.ndarray]
-
-    def part(self, start: int, size: int) -> "Vectors":
-        rows = slice(start, start + size)
-        return Vectors(self.ids[rows], self.originals[rows], [block[rows] for block in self.blocks])
+Blocks = list[np.ndarray]
 
 
 class Hits(NamedTuple):
-    """For each neighbour found: its query's row, its own id, and their distance."""
+    """For each neighbour found: its query's row, its own row, and their distance."""
 
     queries: np.ndarray
-    ids: np.ndarray
+    candidates: np.ndarray
     distances: np.ndarray
 
 
+def column_blocks(rotated: np.ndarray) -> Blocks:
+    """A matrix's columns in contiguous blocks."""
+    starts = range(0, rotated.shape[1], BLOCK_DIMENSIONS)
+    return [rotated[:, start : start + BLOCK_DIMENSIONS].copy() for start in starts]
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """From each row of one matrix to each row of another."""
     return _squares(left)[:, None] - 2 * left @ right.T + _squares(right)
 
 
-def scan(queries: Vectors, radii: np.ndarray, candidates: Vectors, k: int, margin: float) -> Hits:
-    """Each query's `k` nearest candidates within its radius, but for those with its own id.
+def with_rounding(distance, norm):
+    """How far a rotated vector may seem from a query of that norm, and really be as near."""
+    return distance + _ROUNDING * (norm + distance)
+
+
+def scan(
+    queries: Blocks, radii: np.ndarray, wanted: np.ndarray, candidates: Blocks, margin: float
+) -> Hits:
+    """Each query's `wanted` nearest candidates within its radius, and any that may tie with them.
 
     A true neighbour is abandoned with a chance that falls like exp(-`margin`²).
     """
     found = []
     for first in range(0, len(radii), _QUERIES_AT_ONCE):
-        asking = queries.part(first, _QUERIES_AT_ONCE)
-        reach = radii[first : first + _QUERIES_AT_ONCE].copy()
+        some = slice(first, first + _QUERIES_AT_ONCE)
+        asking, reach = [block[some] for block in queries], radii[some].copy()
         best = Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        for start in range(0, len(candidates.ids), _CANDIDATES_AT_ONCE):
-            offered = candidates.part(start, _CANDIDATES_AT_ONCE)
-            rows, columns = survivors(asking, reach, offered, margin)
-            distances = np.sqrt(_squares(asking.originals[rows] - offered.originals[columns]))
-            best = _keep_best(_stack([best, Hits(rows, offered.ids[columns], distances)]), k, reach)
+        for start in range(0, len(candidates[0]), _CANDIDATES_AT_ONCE):
+            offered = [block[start : start + _CANDIDATES_AT_ONCE] for block in candidates]
+            hits = survivors(asking, reach, offered, margin)
+            best = _stack([best, hits._replace(candidates=hits.candidates + start)])
+            _shrink(reach, best, wanted[some])
+            close = best.distances <= with_rounding(reach, _norms(asking))[best.queries]
+            best = Hits(*(column[close] for column in best))
         found.append(best._replace(queries=best.queries + first))
     return _stack(found)
 
 
-def survivors(
-    queries: Vectors, radii: np.ndarray, candidates: Vectors, margin: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the queries and candidates whose pairs pass the test after every block."""
-    seen = np.cumsum([block.shape[1] for block in queries.blocks])
+def survivors(queries: Blocks, radii: np.ndarray, candidates: Blocks, margin: float) -> Hits:
+    """The pairs that pass the test after every block."""
+    seen = np.cumsum([block.shape[1] for block in queries])
     allowed = np.minimum(seen / seen[-1] * (1 + margin / np.sqrt(seen)) ** 2, 1)
-    lengths = np.sqrt(sum(map(_squares, queries.blocks)))
-    limits = (np.outer(np.sqrt(allowed), radii) + _ROUNDING * (lengths + radii)) ** 2
+    limits = with_rounding(np.outer(np.sqrt(allowed), radii), _norms(queries)) ** 2
 
-    partial = squared_distances(queries.blocks[0], candidates.blocks[0])
-    alive = (partial <= limits[0][:, None]) & (queries.ids[:, None] != candidates.ids)
+    partial = squared_distances(queries[0], candidates[0])
+    alive = partial <= limits[0][:, None]
     (rows, columns), partial = np.nonzero(alive), partial[alive]
-    for asked, offered, limit in zip(queries.blocks[1:], candidates.blocks[1:], limits[1:]):
+    for asked, offered, limit in zip(queries[1:], candidates[1:], limits[1:]):
         partial += _squares(asked.take(rows, axis=0) - offered.take(columns, axis=0))
         alive = partial <= limit[rows]
         rows, columns, partial = rows[alive], columns[alive], partial[alive]
-    return rows, columns
+    return Hits(rows, columns, np.sqrt(np.maximum(partial, 0)))
 
 
-def _keep_best(hits: Hits, k: int, radii: np.ndarray) -> Hits:
-    """The `k` best hits of each query, whose radius shrinks to the last of them."""
-    order = np.lexsort((hits.ids, hits.distances, hits.queries))
+def _shrink(radii: np.ndarray, hits: Hits, wanted: np.ndarray) -> None:
+    """Draw each query's radius in to the last of the hits that it wants, once it has as many."""
+    order = np.lexsort((hits.distances, hits.queries))
     queries = hits.queries[order]
-    ranks = np.arange(len(order)) - np.searchsorted(queries, queries)
-    last = order[ranks == k - 1]
-    radii[hits.queries[last]] = hits.distances[last]
-    return Hits(*(column[order[ranks < k]] for column in hits))
+    last = order[np.arange(len(order)) - np.searchsorted(queries, queries) == wanted[queries] - 1]
+    np.minimum.at(radii, hits.queries[last], hits.distances[last])
 
 
 def _stack(parts: list[Hits]) -> Hits:
     return Hits(*map(np.concatenate, zip(*parts)))
 
 
+def _norms(vectors: Blocks) -> np.ndarray:
+    return np.sqrt(sum(map(_squares, vectors)))
+
+
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)

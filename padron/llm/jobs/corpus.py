@@ -10,14 +10,20 @@ from padron.llm.licence_catalogue import read_catalogue
 from padron.llm.licences import scan_licences
 from padron.llm.merkle import build_manifest
 from padron.llm.near_dedup import find_near_copies
-from padron.llm.neighbours import build_index, search
+from padron.llm.neighbours import search
 from padron.llm.packing import CAPACITY, pack_documents
 from padron.llm.prefix_trie import build_trie
 from padron.llm.substring_dedup import remove_repeats
 from padron.llm.tables import is_held_out, read_table
-from padron.llm.token_counts import length_histogram, length_profile
+from padron.llm.token_counts import (
+    length_histogram,
+    length_profile,
+    length_quantiles,
+    truncated_totals,
+)
 from padron.llm.tokenizer import Tokenizer
 from padron.llm.toxicity import fit_toxicity, score_toxicity
+from padron.llm.vector_index import build_index
 from padron.llm.warc import page_index, read_warc, require_intact, write_warc
 from padron.storage import output_folder
 
@@ -114,6 +120,25 @@ def token_length_report(
     return length_profile(length_histogram(docs, Tokenizer(tokenizer_file)))
 
 
+def context_limit_report(
+    spark: SparkSession,
+    data_dir: str,
+    limits: str = "512,2048,8192,32768",
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Say for each context limit how many documents it cuts and how many tokens it keeps."""
+    profile = token_length_report(spark, data_dir, tokenizer_file)
+    return truncated_totals(profile, [int(limit) for limit in limits.split(",")])
+
+
+def token_quantile_report(
+    spark: SparkSession, data_dir: str, shares: str = "0.5,0.9,0.99", tokenizer_file: str | None = None
+) -> DataFrame:
+    """Give for each share of the documents the encoded length that they stay within."""
+    profile = token_length_report(spark, data_dir, tokenizer_file)
+    return length_quantiles(profile, [float(share) for share in shares.split(",")])
+
+
 def packing_plan(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = CAPACITY
 ) -> DataFrame:

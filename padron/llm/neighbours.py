@@ -1,74 +1,60 @@
-"""Approximate nearest neighbours by Euclidean distance, over inverted lists in column blocks.
+"""Approximate nearest neighbours by Euclidean distance, over a `VectorIndex`.
 
-Every vector is rotated, cut into blocks of dimensions and filed under its nearest centre. A query
-first scans its nearest list, which gives it a radius. It then visits its other lists, where tests
-on partial distances abandon most candidates early. Lists and queries meet in tiles of bounded size,
-so neither a crowded list nor a large query set ends up in one task. A list is sent only as often as
-its own visitors need, and nothing but the centres is broadcast.
+A query first scans its nearest lists, which gives it a radius. It then visits its other lists, where
+tests on partial distances abandon most candidates early. Lists and queries meet in tiles of bounded
+size, so neither a crowded list nor a large query set ends up in one task. Only rotated vectors enter
+a tile; the originals are fetched for the few finalists, and decide their order.
 
-Tables have a `vec_id` and an `embedding`. A row takes no part if its id is null, or if its vector
-is null, zero, not of the commonest length, or holds a null or non-finite component. Rows with the
-same id are separate candidates, but one query, which has the least of their vectors.
+A query is compared with the vectors of its own length, since others have no distance to it. Rows with
+the same id are separate candidates, but one query, which has the least of their vectors. Other
+columns, whatever their names, are ignored. No queries, or no candidates, give no rows.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.llm.arrays import as_lists, bounds_of
-from padron.llm.dimension_scan import Vectors, scan, squared_distances
-from padron.llm.quantizer import Quantizer, column_blocks, nearest
+from padron.llm.dimension_scan import column_blocks, scan, squared_distances, with_rounding
 from padron.llm.sampling import bounded_sample
-from padron.llm.tasks import store, type_of
+from padron.llm.tasks import store
+from padron.llm.vector_index import (
+    TILE_VALUES,
+    VectorIndex,
+    by_length,
+    matrix,
+    meet,
+    usable,
+    with_cells,
+)
 from padron.operators.groups import top_k
+from padron.operators.joins import dimension_join, skew_join
 from padron.workers import Batches, map_batches
 
-# Each side of a tile holds about this many numbers.
-TILE_VALUES = 2**20
+_FIRST_LISTS = 2
+_TRIALS = 256
+_HITS = pa.schema({"query_id": pa.int64(), "key": pa.int64(), "distance": pa.float64()})
 
-_QUERIES_AT_ONCE = 1024
 
+class Probes(NamedTuple):
+    """A query scans its nearest so many `lists` among those of its nearest so many `cells`."""
 
-@dataclass(frozen=True)
-class VectorIndex:
-    """Stored `rows` of `vec_id`, `vector`, `list` and rotated blocks; `sizes` counts each list."""
+    cells: int
+    lists: int
 
-    quantizer: Quantizer
-    rows: DataFrame
-    sizes: np.ndarray
 
-
-def build_index(vectors: DataFrame, sample_size: int = 20_000, recall: float = 0.97) -> VectorIndex:
-    """Index every vector, in about as many lists as a list has vectors.
-
-    The centres, and how many lists to probe for `recall`, are fitted on at most `sample_size` rows.
-    """
-    usable = _usable(vectors)
-    lengths = usable.groupBy(F.size("vector").alias("dimensions")).count()
-    dimensions, total = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimensions)
-    sample = bounded_sample(usable, sample_size, usable.columns).toArrow()["vector"]
-    quantizer = Quantizer.fit(
-        _matrix(sample) if len(sample) else np.ones((1, dimensions)), math.isqrt(total), recall
-    )
-    vector = type_of(usable, "vector")
-    blocks = ", ".join(f"{name} {vector}" for name in quantizer.block_names)
-    schema = f"vec_id long, vector {vector}, list long, {blocks}"
-    rows = store(map_batches(usable, partial(_file_vectors, quantizer=quantizer), schema))
-    return VectorIndex(quantizer, rows, _count_by_list(rows, len(quantizer.centres)))
+EVERYTHING = Probes(2**31 - 1, 2**31 - 1)
 
 
 def search(
     index: VectorIndex,
     queries: DataFrame,
     k: int = 10,
-    probes: int | None = None,
+    probes: Probes | None = None,
     margin: float = 2.1,
     tile_values: int = TILE_VALUES,
 ) -> DataFrame:
@@ -76,145 +62,123 @@ def search(
 
     The score is the distance between the original vectors, and ties go to the smaller id. A query
     never finds its own id, and gets fewer than `k` rows only if no more exist. More `probes` than
-    the index proposes, or a wider `margin` for the tests, trade time for recall.
+    `tune_probes` proposes, or a wider `margin` for the tests, trade time for recall.
     """
-    quantizer = index.quantizer
-    own_rows = index.rows.groupBy("vec_id").agg(F.count("*").alias("own_rows"))
+    probes = probes or tune_probes(index, k)
+    own = index.originals.groupBy("vec_id").count()
     distinct = (
-        _usable(queries)
-        .where(F.size("vector") == len(quantizer.middle))
+        usable(queries)
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
-        .join(own_rows, "vec_id", "left")
-        .select("vec_id", "vector", (F.zeroifnull("own_rows") + k).alias("wanted"))
-    )
-    route = partial(
-        _route, quantizer=quantizer, sizes=index.sizes, probes=probes or quantizer.probes
+        .join(own, "vec_id", "left")
+        .select(F.col("vec_id").alias("query_id"), "vector", (F.zeroifnull("count") + k).alias("wanted"))
     )
-    vector = type_of(distinct, "vector")
-    schema = f"query_id long, vector {vector}, first array<long>, further array<long>"
-    routed = store(map_batches(distinct, route, schema))
+    # No cell or list is empty, so as many of them hold as many vectors as a query wants.
+    n_cells, n_lists = (F.greatest("wanted", F.lit(count)) for count in probes)
+    asked = store(with_cells(distinct, index.quantizers, n_cells))
+    ranked = index.rank_lists(asked).join(asked.select("query_id", "wanted"), "query_id")
+    routes, is_first = store(ranked.where(F.col("position") <= n_lists)), F.col("position") <= _FIRST_LISTS
+
+    def visit(which: Column, visitors: DataFrame) -> DataFrame:
+        visits = routes.where(which).join(visitors.select("query_id", "rotated", "radius"), "query_id")
+        schema = "query_id long, key long, distance double"
+        scan_tile = _tile_scanner(margin)
+        return meet(visits, index.rows, "list", scan_tile, schema, index.sizes, tile_values)
 
-    side = max(tile_values // len(quantizer.middle), 1)
-    visit = partial(_visit, index, side, k, margin)
-    near = store(_best(visit(routed.withColumn("radius", F.lit(math.inf)), "first"), k))
-    radii = near.groupBy("query_id").agg(F.max("score").alias("radius"))
-    further = visit(routed.join(radii, "query_id"), "further")
-    return _best(near.drop("rank").unionByName(further), k)
+    near = store(_closest(visit(is_first, asked.withColumn("radius", F.lit(math.inf))), asked))
+    radii = near.groupBy("query_id").agg(F.min("radius").alias("radius"))
+    further = visit(~is_first, asked.join(radii, "query_id", "left").fillna({"radius": math.inf}))
+    finalists = store(_closest(near.drop("radius").unionByName(further), asked))
+    return _rank_exactly(finalists, asked, index.originals, k)
+
+
+def tune_probes(index: VectorIndex, k: int = 10, recall: float = 0.97) -> Probes:
+    """The fewest probes that reach a share `recall` of the true neighbours of 256 indexed vectors.
+
+    Those are found in one scan of the whole index, so the answer fits its real density.
+    """
+    trials = bounded_sample(index.originals, _TRIALS, ["vec_id", "key"])
+    trials = trials.select(F.col("key").alias("query_id"), "vector").dropDuplicates(["query_id"])
+    trials = store(with_cells(trials.coalesce(1), index.quantizers, F.lit(EVERYTHING.cells)))
+    compare = partial(_nearest_lists, trials=trials.select("query_id", "rotated").toArrow(), k=k)
+    found = map_batches(index.rows, compare, "query_id long, list long, distance double")
+    neighbours = top_k(found, ["distance", "list"], k, per=["query_id"]).drop("position")
+    places = neighbours.join(index.rank_lists(trials), ["query_id", "list"]).toArrow()
+    if not len(places):
+        return EVERYTHING
+    # A third of the misses is allowed for in the choice of cells, the rest in that of lists.
+    shares = {"cell_position": (2 + recall) / 3, "position": (1 + 2 * recall) / 3}
+    return Probes(*(int(np.quantile(places[n], q, method="higher")) for n, q in shares.items()))
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
     """The share of the true neighbours that `found` holds, by a scan that skips nothing."""
-    exact = search(index, queries, k, probes=len(index.sizes), margin=math.inf)
+    exact = search(index, queries, k, EVERYTHING, margin=math.inf)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
     share = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit")))
     return next((value for value in share.first() if value is not None), 1.0)
 
 
-def deal_tiles(index: VectorIndex, visits: DataFrame, side: int) -> tuple[DataFrame, DataFrame]:
-    """The `visits` (`query_id`, `list`) and the indexed rows, once for each tile that they are in.
-
-    A tile is one `shard` of a `list` with one `group` of its visitors, each of about `side` rows.
-    A list without visitors is in no tile.
-    """
-    n_shards = _parts_of_list(index.sizes, side)
-    n_groups = _parts_of_list(_count_by_list(visits, len(index.sizes)), side)
-    asking = visits.withColumn("group", F.pmod(F.hash("query_id"), n_groups))
-    offered = index.rows.where(n_groups > 0).withColumn(
-        "shard", F.pmod(F.hash("vec_id", "vector"), n_shards)
-    )
+def _closest(hits: DataFrame, asked: DataFrame) -> DataFrame:
+    """The hits that may be among those a query wants, with the `radius` that holds as many."""
+    of_query = Window.partitionBy("query_id")
+    is_last = F.row_number().over(of_query.orderBy("distance")) == F.col("wanted")
+    norm = _length_of(F.col("rotated").cast("array<double>")).alias("norm")
     return (
-        asking.withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1))),
-        offered.withColumn("group", F.explode(F.sequence(F.lit(0), n_groups - 1))),
+        hits.join(asked.select("query_id", "wanted", norm), "query_id")
+        .withColumn("radius", F.when(is_last, F.col("distance")).otherwise(math.inf))
+        .withColumn("radius", F.min("radius").over(of_query))
+        .where(F.col("distance") <= with_rounding(F.col("radius"), F.col("norm")))
+        .select(*_HITS.names, "radius")
     )
 
 
-def _count_by_list(rows: DataFrame, n_lists: int) -> np.ndarray:
-    counts = dict(rows.groupBy("list").count().collect())
-    return np.array([counts.get(number, 0) for number in range(n_lists)])
-
-
-def _parts_of_list(counts: np.ndarray, side: int) -> Column:
-    """Into how many parts of `side` rows the count of a row's `list` falls."""
-    parts = ", ".join(map(str, np.ceil(counts / side).astype(int)))
-    return F.expr(f"array({parts})")[F.col("list").cast("int")]
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    """The rows that take part. Single precision is kept, which halves what is stored and sent."""
-    vector = F.col("embedding")
-    if type_of(vectors, "embedding") != "array<float>":
-        vector = vector.cast("array<double>")
-    rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
-    # Spark orders NaN above infinity, and a null component makes the whole test null.
-    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return rows.where(
-        F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
+def _rank_exactly(finalists: DataFrame, asked: DataFrame, originals: DataFrame, k: int) -> DataFrame:
+    """Order the finalists' rows by their true distance. Of equal vectors only the first can place."""
+    keys = store(finalists.select("key").distinct())
+    needed = dimension_join(originals, keys, ["key"], "left_semi", ["vec_id"])
+    firsts = top_k(needed, ["vec_id"], k + 1, per=["key", "vector"]).drop("position")
+    gaps = F.zip_with("vector", "asked", lambda one, other: one.cast("double") - other)
+    scored = (
+        skew_join(finalists.select("query_id", "key").distinct(), firsts, ["key"], "inner", ["query_id"])
+        .join(asked.select("query_id", F.col("vector").alias("asked")), "query_id")
+        .where((F.col("vec_id") != F.col("query_id")) & (F.size("vector") == F.size("asked")))
+        .withColumn("score", _length_of(gaps))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)))))
     )
-
-
-def _visit(
-    index: VectorIndex, side: int, k: int, margin: float, queries: DataFrame, lists: str
-) -> DataFrame:
-    """Scan the lists that each query names in `lists`, tile by tile."""
-    quantizer = index.quantizer
-    visits = queries.select("query_id", "vector", "radius", F.explode(lists).alias("list"))
-    asking, offered = deal_tiles(index, visits, side)
-
-    def scan_tile(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        if not len(asked) or not len(rows):
-            return pa.schema({"query_id": "int64", "vec_id": "int64", "score": "f8"}).empty_table()
-        ids, vectors = asked["query_id"].to_numpy(), _matrix(asked["vector"])
-        blocks = [_matrix(rows[name]) for name in quantizer.block_names]
-        hits = scan(
-            Vectors(ids, vectors, column_blocks(quantizer.rotate(vectors))),
-            asked["radius"].to_numpy(),
-            Vectors(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), blocks),
-            k,
-            margin,
-        )
-        return pa.table(
-            {"query_id": ids[hits.queries], "vec_id": hits.ids, "score": hits.distances}
-        )
-
-    tile = ["list", "shard", "group"]
-    tiles = asking.groupBy(*tile).cogroup(offered.groupBy(*tile))
-    return tiles.applyInArrow(scan_tile, "query_id long, vec_id long, score double")
-
-
-def _best(hits: DataFrame, k: int) -> DataFrame:
-    return top_k(hits, ["score", "vec_id"], k, per=["query_id"]).select(
+    return top_k(scored, ["score", "vec_id"], k, per=["query_id"]).select(
         "query_id", F.col("position").alias("rank"), "vec_id", "score"
     )
 
 
-def _file_vectors(batches: Batches, quantizer: Quantizer) -> Batches:
-    for batch in batches:
-        rotated = quantizer.rotate(_matrix(batch["vector"]))
-        batch = batch.append_column("list", pa.array(nearest(rotated, quantizer.centres)))
-        for name, block in zip(quantizer.block_names, column_blocks(rotated)):
-            bounds = np.arange(len(block) + 1) * block.shape[1]
-            values = pa.array(block.ravel(), batch["vector"].type.value_type, safe=False)
-            batch = batch.append_column(name, as_lists(values, bounds))
-        yield batch
+def _length_of(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+
+
+def _tile_scanner(margin: float):
+    def scan_tile(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(queries) or not len(rows):
+            return _HITS.empty_table()
+        asking, offered = (column_blocks(matrix(side["rotated"])) for side in (queries, rows))
+        radii, wanted = (queries[name].to_numpy() for name in ("radius", "wanted"))
+        hits = scan(asking, radii, wanted, offered, margin)
+        found = queries["query_id"].take(hits.queries), rows["key"].take(hits.candidates)
+        return pa.table([*found, hits.distances], schema=_HITS)
+
+    return scan_tile
 
 
-def _route(batches: Batches, quantizer: Quantizer, sizes: np.ndarray, probes: int) -> Batches:
-    """Give each query the `first` lists that hold its wanted number of rows, and `further` ones."""
+def _nearest_lists(batches: Batches, trials: pa.Table, k: int) -> Batches:
+    """For each trial and batch, the `list` and `distance` of the `k` nearest other vectors."""
+    asking = dict(by_length(trials, "rotated"))
     for batch in batches:
-        for start in range(0, len(batch), _QUERIES_AT_ONCE):
-            ids, vectors, wanted = batch[start : start + _QUERIES_AT_ONCE].columns
-            rotated = quantizer.rotate(_matrix(vectors))
-            lists = squared_distances(rotated, quantizer.centres).argsort(axis=1)
-            held = sizes[lists]
-            first = (held > 0) & (held.cumsum(axis=1) - held < wanted.to_numpy()[:, None])
-            further = (held > 0) & ~first & (np.arange(len(sizes)) < probes)
-            routes = {
-                name: as_lists(lists[chosen], bounds_of(chosen.sum(axis=1)))
-                for name, chosen in (("first", first), ("further", further))
-            }
-            yield pa.record_batch({"query_id": ids, "vector": vectors, **routes})
-
-
-def _matrix(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
+        for length, rows in by_length(batch, "rotated"):
+            if length not in asking:
+                continue
+            ids, keys = asking[length]["query_id"].to_numpy(), rows["key"].to_numpy()
+            distances = squared_distances(matrix(asking[length]["rotated"]), matrix(rows["rotated"]))
+            best = distances.argpartition(min(k, len(rows) - 1), axis=1)[:, : k + 1]
+            trial, turn = np.nonzero(keys[best] != ids[:, None])
+            row = best[trial, turn]
+            found = [ids[trial], rows["list"].take(row), distances[trial, row]]
+            yield pa.record_batch(found, names=["query_id", "list", "distance"])

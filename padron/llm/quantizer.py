@@ -1,60 +1,53 @@
-"""The part of a vector index that is fitted on a sample: a rotation, and the centres of lists."""
+"""The part of a vector index that every task has: a rotation, and the centres of the cells."""
 
+import math
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
 from padron.llm.dimension_scan import squared_distances
 
-BLOCK_DIMENSIONS = 16
+LEAST_SAMPLE_PER_CENTRE = 16
 
-_LEAST_SAMPLE_PER_LIST = 16
 _ITERATIONS = 10
-_TRIAL_QUERIES = 256
-_TRIAL_NEIGHBOURS = 10
 _ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """`centres` lie in rotated space. A query should probe the `probes` nearest of their lists."""
+    """How vectors of one length are turned about their `middle`, and the `centres` they then have."""
 
     middle: np.ndarray
-    rotation: np.ndarray
     centres: np.ndarray
-    probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, recall: float) -> "Quantizer":
-        """Cluster by k-means, and try on rows left out how many lists reach `recall`."""
-        random = np.random.default_rng(0)
-        sample = random.permutation(np.unique(sample, axis=0))
+    def fit(cls, sample: np.ndarray, n_lists: float) -> "Quantizer":
+        """Cluster into about as many cells as each will have lists."""
+        sample = np.unique(sample, axis=0)
         middle = np.median(sample, axis=0)
-        rotation = np.linalg.qr(random.standard_normal((len(middle), len(middle)))).Q
-        rotated = (sample - middle) @ rotation
-        trials, points = np.split(rotated, [min(_TRIAL_QUERIES, len(rotated) // 4)])
-        centres = points[: max(min(n_lists, len(points) // _LEAST_SAMPLE_PER_LIST), 1)].copy()
-        for _ in range(_ITERATIONS):
-            homes, sums = nearest(points, centres), np.zeros_like(centres)
-            np.add.at(sums, homes, points)
-            sizes = np.bincount(homes, minlength=len(centres))[:, None]
-            np.divide(sums, sizes, out=centres, where=sizes > 0)
-        return cls(middle, rotation, centres, _probes_needed(trials, points, centres, recall))
-
-    @property
-    def block_names(self) -> list[str]:
-        """The columns that hold a rotated vector."""
-        return [f"from_{start}" for start in range(0, len(self.middle), BLOCK_DIMENSIONS)]
+        return cls(middle, k_means((sample - middle) @ _rotation(len(middle)), math.sqrt(n_lists)))
+
+    @classmethod
+    def blank(cls, length: int) -> "Quantizer":
+        """A single cell, for a length too rare to be sampled."""
+        return cls(np.zeros(length), np.zeros((1, length)))
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """Turn vectors about the sample's middle, which keeps all distances."""
-        return (vectors - self.middle) @ self.rotation
+        """Turn vectors at random, which keeps all distances."""
+        return (vectors - self.middle) @ _rotation(len(self.middle))
 
 
-def column_blocks(rotated: np.ndarray) -> list[np.ndarray]:
-    """A matrix's columns in contiguous blocks."""
-    starts = range(0, rotated.shape[1], BLOCK_DIMENSIONS)
-    return [rotated[:, start : start + BLOCK_DIMENSIONS].copy() for start in starts]
+def k_means(points: np.ndarray, wanted: float) -> np.ndarray:
+    """About so many centres if the points allow it, each of which is nearest to one of them."""
+    points = np.random.default_rng(0).permutation(np.unique(points, axis=0))
+    centres = points[: max(min(round(wanted), len(points) // LEAST_SAMPLE_PER_CENTRE), 1)].copy()
+    for _ in range(_ITERATIONS):
+        homes, sums = nearest(points, centres), np.zeros_like(centres)
+        np.add.at(sums, homes, points)
+        sizes = np.bincount(homes, minlength=len(centres))[:, None]
+        np.divide(sums, sizes, out=centres, where=sizes > 0)
+    return centres[np.unique(nearest(points, centres))]
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -63,12 +56,6 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(part, centres).argmin(axis=1) for part in parts])
 
 
-def _probes_needed(
-    trials: np.ndarray, points: np.ndarray, centres: np.ndarray, recall: float
-) -> int:
-    if len(centres) == 1:
-        return 1
-    closest = squared_distances(trials, points).argpartition(_TRIAL_NEIGHBOURS, axis=1)
-    homes = nearest(points, centres)[closest[:, :_TRIAL_NEIGHBOURS]]
-    turns = squared_distances(trials, centres).argsort(axis=1).argsort(axis=1)
-    return int(np.quantile(np.take_along_axis(turns, homes, axis=1), recall, method="higher")) + 1
+@lru_cache(maxsize=8)
+def _rotation(length: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(0).standard_normal((length, length))).Q

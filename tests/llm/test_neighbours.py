@@ -1,15 +1,16 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from padron.llm.dimension_scan import Vectors, survivors
+from padron.llm.dimension_scan import column_blocks, survivors
 from padron.llm.jobs.corpus import nearest_neighbour_report
-from padron.llm.neighbours import build_index, deal_tiles, measure_recall, search
-from padron.llm.quantizer import column_blocks
-from tests.support import assert_same_rows, frame
+from padron.llm.neighbours import EVERYTHING, measure_recall, search, tune_probes
+from padron.llm.vector_index import build_index, deal_tiles
+from tests.support import assert_same_rows, frame, written_plans
 
 
 def table(spark, rows: list[tuple]):
@@ -24,9 +25,8 @@ def table(spark, rows: list[tuple]):
 def brute_force(rows: list[tuple], every: int, k: int = 10) -> list[tuple]:
     found = []
     for query, asked in {number: vector for number, vector in rows if number % every == 0}.items():
-        ranked = sorted(
-            (math.dist(asked, vector), other) for other, vector in rows if other != query
-        )
+        others = [row for row in rows if row[0] != query and len(row[1]) == len(asked)]
+        ranked = sorted((math.dist(asked, vector), other) for other, vector in others)
         found += [(query, rank, other, far) for rank, (far, other) in enumerate(ranked[:k], 1)]
     return found
 
@@ -54,37 +54,44 @@ def test_small_tiles_and_a_hot_vector_lose_nothing(spark):
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     index, queries = build_index(table(spark, rows), sample_size=600), table(spark, rows[::10])
-    assert index.sizes.sum() == len(rows) and index.quantizer.probes < len(index.sizes) / 2
-    exact = search(index, queries, probes=len(index.sizes), margin=math.inf, tile_values=2000)
+    sizes, probes = [size for _, size in index.sizes.collect()], tune_probes(index)
+    assert sum(sizes) == len(np.unique(vectors, axis=0)) and probes.lists < len(sizes) / 2
+    exact = search(index, queries, probes=EVERYTHING, margin=math.inf, tile_values=1000)
     assert_same_rows(exact, brute_force(rows, 10))
-    assert measure_recall(index, queries, search(index, queries)) >= 0.9
+    assert measure_recall(index, queries, search(index, queries, probes=probes)) >= 0.9
 
 
-def test_a_list_is_sent_only_as_often_as_its_visitors_need(spark):
-    index = build_index(table(spark, list(enumerate(clustered(900, 8).tolist()))))
-    busy, quiet = np.flatnonzero(index.sizes)[:2].tolist()
+def test_lists_outnumber_the_sample_and_are_sent_only_as_needed_without_originals(spark):
+    rows = list(enumerate(clustered(3_000, 8).tolist()))
+    index = build_index(table(spark, rows), sample_size=64)
+    sizes = dict(index.sizes.collect())
+    assert len(sizes) > 64
+    busy, quiet, *_ = sizes
     visits = frame(spark, "query_id list", [(0, quiet), *((query, busy) for query in range(250))])
-    _, offered = deal_tiles(index, visits, side=100)
-    expected = [(busy, 3 * index.sizes[busy]), (quiet, index.sizes[quiet])]
-    assert_same_rows(offered.groupBy("list").count(), expected)
+    _, offered = deal_tiles(visits, index.rows, "list", index.sizes, tile_values=800)
+    assert_same_rows(offered.groupBy("list").count(), [(busy, 3 * sizes[busy]), (quiet, sizes[quiet])])
+    with written_plans(spark) as written:
+        search(index, table(spark, rows[:1]), probes=EVERYTHING)
+    scans = [plan for plan in written[None] if "scan_tile" in plan]
+    assert len(scans) == 2 and not re.search(r"\bvector#", "".join(scans))
 
 
 def test_far_candidates_are_abandoned_after_the_first_block():
     vectors = clustered(400, 64)
-    query = Vectors(np.array([-1]), vectors[:1], column_blocks(vectors[:1]))
     # Later blocks copy the query's, so only the test on the first block can reject a candidate.
     blocks = column_blocks(np.hstack([vectors[:, :16], np.tile(vectors[0, 16:], (400, 1))]))
     distances = np.linalg.norm(vectors - vectors[0], axis=1)
     radius = np.sort(distances)[10:11]
-    _, passed = survivors(query, radius, Vectors(np.arange(400), vectors, blocks), 2.1)
+    passed = survivors(column_blocks(vectors[:1]), radius, blocks, 2.1).candidates
     assert set(np.flatnonzero(distances <= radius)) <= set(passed) and len(passed) < 40
 
 
-def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
+def test_odd_vectors_take_no_part_and_each_length_is_searched_apart(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [0, 1]), (2, [0, -1]), (3, [1, 0]), (4, [1e30, 1])]
-    odd = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 2, 3]]
+    usable += [(5, [1, 2, 3]), (6, [1, 2, 4]), (7, [9])]
+    odd = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     vectors = table(spark, [*usable, *enumerate(odd, 10), (None, [1, 1])])
-    assert_same_rows(search(build_index(vectors), vectors), brute_force(usable, 1))
+    assert_same_rows(search(build_index(vectors, sample_size=2), vectors), brute_force(usable, 1))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
