@@ -1,4 +1,8 @@
-"""Writing web pages as WARC archives, and reading archives even when they are damaged."""
+"""Writing web pages as WARC archives, and reading archives even when they are damaged.
+
+Columns of the pages other than those named, whatever they are called, are ignored. No pages give a
+folder without records, and that reads as no rows.
+"""
 
 import gzip
 import logging

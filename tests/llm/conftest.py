@@ -13,9 +13,13 @@ def tokenizer() -> Tokenizer:
 
 
 @pytest.fixture(scope="session")
-def library_ids():
+def library() -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}")
+
+
+@pytest.fixture(scope="session")
+def library_ids(library):
     """Encodes a whole text with the tokenizers library itself."""
-    library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}")
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 

@@ -1,5 +1,7 @@
+import hashlib
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow as pa
@@ -26,6 +28,18 @@ def test_the_report_matches_its_sql(spark, sample_dir):
     assert_same_rows(exact_copy_report(spark, sample_dir), stated(table))
 
 
+def test_the_report_equals_plain_python(spark, sample_dir, sample_rows):
+    copies = defaultdict(list)
+    for number, text in sample_rows:
+        copies[hashlib.sha256(re.sub("[ \t-\r]+", " ", text).encode()).hexdigest()].append(number)
+    expected = [
+        (number, min(group), len(group), number == min(group), digest)
+        for digest, group in copies.items()
+        for number in group
+    ]
+    assert_same_rows(exact_copy_report(spark, sample_dir), expected)
+
+
 @pytest.mark.parametrize("counters", [1, 8, None])
 def test_the_split_between_frequent_and_rare_texts_changes_nothing(spark, counters):
     docs = documents(spark, ROWS)

@@ -85,12 +85,15 @@ def test_the_blocks_stay_where_they_are_stored(spark, tokenizer):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["for_origin"]
 
 
-def test_the_round_trip_report_digests_the_library_ids(spark, sample_dir, sample_rows, library_ids):
-    encoded = [(number, library_ids(text)) for number, text in sample_rows]
-    assert_same_rows(
-        encoding_round_trip(spark, sample_dir).drop("decoded_sha256"),
-        [(number, len(ids), hashlib.sha256(packed(ids)).hexdigest()) for number, ids in encoded],
-    )
+def test_the_round_trip_report_digests_what_the_library_gives(
+    spark, sample_dir, sample_rows, library, library_ids
+):
+    def digests(ids):
+        forms = packed(ids), library.decode(ids, skip_special_tokens=False).encode()
+        return len(ids), *(hashlib.sha256(form).hexdigest() for form in forms)
+
+    expected = [(number, *digests(library_ids(text))) for number, text in sample_rows]
+    assert_same_rows(encoding_round_trip(spark, sample_dir), expected)
 
 
 def test_null_and_unknown_ids_spell_nothing(spark, tokenizer):
