@@ -1,4 +1,4 @@
-"""Showing numbers, and testing them against long lists."""
+"""Showing numbers, and summing a table up in one."""
 
 from collections.abc import Sequence
 
@@ -16,7 +16,8 @@ def chilean_number(number: Column | str, decimals: int = 0) -> Column:
     return F.replace(text, F.lit("∞"), F.lit("inf"))
 
 
-def is_among(expression: str, numbers: Sequence[int]) -> Column:
-    """Like `isin` on a SQL expression, without a call into the JVM for each number."""
-    listed = ", ".join(f"{number:d}L" for number in numbers)
-    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+def fingerprint(columns: Sequence[str]) -> Column:
+    """An aggregate that tells tables with different rows apart, whatever order the rows are in."""
+    # A hash skips nulls, so it must be told where they were.
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
+    return F.concat_ws(":", F.count("*"), F.sum(hashes))

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from padron.storage import matching_paths
 
@@ -54,7 +55,12 @@ def publish_csv(
     path = f"{folder}/{name}"
     written = rows.repartition(1) if single_file else rows
     written.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS)
+    return read_csv(rows.sparkSession, path, rows.schema, multi_line)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool) -> DataFrame:
+    """A table that `publish_csv` has stored."""
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
     # An empty field is null anyway; a null word that no value can be keeps "" an empty text.
     return reader.csv(path, multiLine=multi_line, lineSep="\n", nullValue=uuid.uuid4().hex)
 

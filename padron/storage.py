@@ -77,13 +77,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+class FreshFolder:
+    """A folder in `parent` whose name nobody else knows, so that all in it is its maker's."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self._file_system, self._path = _locate(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        self._file_system.delete(self._path, True)
+
+
 @contextmanager
 def interim_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """A fresh folder in `parent` that is removed once a block has succeeded, and else stays."""
-    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-    yield folder
-    file_system, path = _locate(spark, folder)
-    file_system.delete(path, True)
+    folder = FreshFolder(spark, parent, label)
+    yield f"{parent}/{folder.name}"
+    folder.remove()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -103,6 +114,31 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it doesn't exist."""
+    file_system, path = _locate(spark, folder)
+    found = file_system.listStatus(path) if file_system.exists(path) else []
+    return [status.getPath().getName() for status in found]
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small file appear whole or not at all. Raises if it is there already."""
+    unfinished = f"{location}.{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, unfinished)
+    with closing(file_system.create(path)) as stream:
+        stream.write(content)
+    if file_system.exists(_locate(spark, location)[1]):
+        raise FileExistsError(location)
+    rename(spark, unfinished, location)
+
+
 def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Put a small file into a scratch folder that lasts until the application ends."""
     file_system, folder = _locate(spark, scratch_folder(spark, "file"))

@@ -10,10 +10,12 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from padron.plans.statements import over_shared_views, statement_of
+from padron.sinks.releases import Draft
 from padron.sources.programme import SOURCES
 
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
@@ -139,3 +141,18 @@ def written_plans(spark: SparkSession) -> Iterator[dict[str | None, list[str]]]:
 
     with patch.object(type(spark.range(0)), "write", property(write)):
         yield plans
+
+
+@contextmanager
+def stopping_after(table: str) -> Iterator[None]:
+    """Expect a block to die once it has written the files of one table of a release."""
+    store = Draft._store
+
+    def store_and_stop(draft: Draft, name: str, *arguments):
+        folders = store(draft, name, *arguments)
+        if name == table:
+            raise OSError("power cut")
+        return folders
+
+    with patch.object(Draft, "_store", store_and_stop), pytest.raises(OSError, match="power cut"):
+        yield

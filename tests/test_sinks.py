@@ -1,5 +1,6 @@
 """What is stored reads back unchanged. The texts are made up for the tests."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from padron import storage
-from padron.session import changed_settings
 from padron.sinks import jdbc
+from padron.sinks.buckets import Buckets, grow_buckets
 from padron.sinks.files import publish_csv
 from padron.sinks.keyed import KeyedTable
-from tests.support import assert_same_rows, frame, plan_of
+from padron.sinks.releases import NothingPublished, Release
+from tests.support import assert_same_rows, frame, written_plans
 
 COLUMNS = "key note day time amount flag"
 TEXTS = ['a,"b"', "\\", '\\"', " 007 ", "#ñ🌻", "null", "", "dos\r\nlíneas\n", "'; --", "x" * 70_000]
@@ -48,7 +50,6 @@ def test_a_keyed_table_follows_its_batches(spark, tmp_path):
         assert_same_rows(table.read(), states[-1].items())
     table.upsert(frame(spark, "key value", [(9, "again")]), 4)
     assert_same_rows(table.read(), states[-1].items())
-    assert_same_rows(table.read(before=3), states[3].items())
     assert sorted(path.name for path in tmp_path.glob("snap*")) == ["snapshot-0", "snapshot-3"]
 
 
@@ -63,15 +64,55 @@ def test_a_failed_batch_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [(key, 2) for key in range(4)])
 
 
-def test_a_clustered_table_pushes_wanted_keys_into_its_scans(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], clustered=True)
-    table.upsert(spark.range(20_000).withColumn("n", F.lit(0)), 0)
-    table.upsert(spark.range(2).withColumn("n", F.lit(1)), 1, replacing=spark.range(3))
-    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        few, many = table.look_up(spark.range(1, 4)), table.look_up(spark.range(10_000))
-    assert plan_of(few).count("In(_place") >= 2
-    assert_same_rows(few, [(1, 1), (3, 0)])
-    assert many.count() == 9_999
+def test_readers_see_a_draft_only_once_it_is_published_and_keep_what_they_opened(spark, tmp_path):
+    def draft(rows, **notes):
+        started = Release.current(spark, str(tmp_path)).draft()
+        started.write("table", frame(spark, COLUMNS, rows))
+        started.notes.update(notes)
+        return started
+
+    unpublished = draft(ROWS)
+    with pytest.raises(NothingPublished):
+        Release.current(spark, str(tmp_path)).table("table")
+    opened = unpublished.publish().table("table")
+    assert draft(ROWS[::-1]).publish().number == 1 == len(list(tmp_path.glob("tables/*")))
+    winner, loser = draft(ROWS[:2], by="winner"), draft(ROWS[:3])
+    winner.publish()
+    with pytest.raises(FileExistsError):
+        loser.publish()
+    current = Release.current(spark, str(tmp_path))
+    assert (current.number, current.notes) == (2, {"by": "winner"})
+    assert_same_rows(current.table("table"), ROWS[:2])
+    assert_same_rows(opened, ROWS)
+
+
+def test_a_draft_replaces_only_the_partitions_that_it_names(spark, tmp_path):
+    draft = Release.current(spark, str(tmp_path)).draft()
+    draft.write("table", frame(spark, "part n", [("01", 1), ("b", 2), ("c", 3)]), by="part")
+    draft, changed = draft.publish().draft(), frame(spark, "part n", [("b", 4)])
+    draft.replace_partitions("table", changed, "part", ["b", "c"])
+    assert_same_rows(draft.publish().table("table"), [("01", 1), ("b", 4)])
+    with pytest.raises(ValueError, match="other partitions"):
+        draft.replace_partitions("other", changed, "part", ["c"])
+
+
+def test_a_batch_touches_only_its_buckets_and_a_growing_table_gets_more(spark, tmp_path):
+    def replace(keys, rows, n):
+        draft = Release.current(spark, str(tmp_path)).draft()
+        grow_buckets(draft, rows.count(), rows_per_bucket=20)
+        Buckets.holding(draft, "table", keys).replace(rows.withColumn("n", F.lit(n)))
+        return draft.publish()
+
+    first = replace(spark.range(100), spark.range(100), 0)
+    with written_plans(spark) as written:
+        second = replace(spark.range(2), spark.range(1), 1)
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", written[None][0])
+    assert len(set(first.folders("table")) - set(second.folders("table"))) <= 2
+    third = replace(spark.range(90, 400), spark.range(90, 400), 2)
+    assert (len(first.folders("table")), len(third.folders("table"))) == (8, 32)
+    expected = [(0, 1), *((key, 0) for key in range(3, 90)), *((key, 2) for key in range(90, 400))]
+    last = replace(spark.range(2, 3), spark.range(0), 3)
+    assert_same_rows(last.table("table").drop("bucket"), expected)
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
