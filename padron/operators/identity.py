@@ -77,6 +77,11 @@ def resolve_keys(
     ).drop("group")
 
 
+def stored_keys(rows: DataFrame) -> DataFrame:
+    """Each `key` with its `person_id` from `resolve_keys`, computed once for all who read it."""
+    return materialize(resolve_keys(rows).select("key", "person_id"))
+
+
 def individuals_of_members(rows: DataFrame, same_accounts: DataFrame | None = None) -> DataFrame:
     """Each `member_id` with its `person_id` from `resolve_keys`."""
     keys = resolve_keys(rows.where("member_id IS NOT NULL"), same_accounts)

@@ -20,6 +20,7 @@ from padron.storage import materialize, output_folder, scratch_scope
 
 _LOAD = ["source", "loaded_at"]
 _LEDGER = "source string, loaded_at timestamp_ntz, batch int"
+_CLOSED = {name: f"closed_{name}" for name in PRIORITY_FIELDS}
 
 
 def consolidate_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def consolidate_master(spark: SparkSession, data_dir: str, output: str | None =
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     rows = materialize(tables.rows(SOURCES, "source", "row_id", "member_id", "email"))
-    keys = materialize(identity.resolve_keys(rows).drop("n_keys"))
+    keys = identity.stored_keys(rows)
 
     def publish_map() -> None:
         assigned = identity.assign_individuals(rows, keys).select("source", "row_id", "person_id")
@@ -46,10 +47,13 @@ def consolidate_master(spark: SparkSession, data_dir: str, output: str | None =
     return run_together(spark, [partial(publish, master, folder, "master"), publish_map])[0]
 
 
-def build_master(keys: DataFrame, registrations: DataFrame, activities: DataFrame) -> DataFrame:
+def build_master(
+    keys: DataFrame, registrations: DataFrame, activities: DataFrame, **figures: Column
+) -> DataFrame:
     """Per individual of `keys`: contact keys, priority fields, activities per source, time span.
 
     Rows are summed up per key before they meet their individual, so both joins are one to one.
+    `figures` are further aggregates over an individual's keys.
     """
     key = identity.main_key().alias("key")
     counts = {f"n_{source.name}": F.col("source") == source.name for source in SOURCES}
@@ -70,84 +74,102 @@ def build_master(keys: DataFrame, registrations: DataFrame, activities: DataFram
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
     )
 
 
+def n_activities() -> Column:
+    """All activities of a row of `build_master`."""
+    return sum(F.col(f"n_{source.name}") for source in SOURCES).alias("n_activities")
+
+
 def master_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, since: date = LAST_CLOSE
 ) -> DataFrame:
-    """Merge the loads from `since` on into the stored master of addresses, `people`.
+    """Merge all loads that it doesn't have yet into the stored master of addresses, `people`.
 
-    If there is none yet, it is first built from the earlier loads. Returns the master with what
-    the new loads did to each person: the `action`, and whether the profile changed.
+    If there is none yet, it is first built from the loads before `since`. Returns the master with
+    what the loads from `since` on did to each person: the `action`, and whether the profile
+    changed. A late load from before `since` counts as if it had come in time.
     """
     master = KeyedTable(spark, f"{output_folder(spark, output)}/people", ["email"])
     rows = Tables(spark, data_dir).rows(SOURCES, "source", "email", *LOAD_ORDER, *PRIORITY_FIELDS)
     start = midnight(since)
     if master.last_batch() is None:
-        merge_into_master(master, rows.where(F.col("loaded_at") < start))
-    merge_into_master(master, rows.where(F.col("loaded_at") >= start))
+        merge_into_master(master, rows.where(F.col("loaded_at") < start), since)
+    merge_into_master(master, rows, since)
     action = (
         F.when(F.col("first_loaded_at") >= start, "inserted")
         .when(F.col("last_loaded_at") >= start, "updated")
         .otherwise("untouched")
     )
+    profile = [_value(name, F.col(name)) for name in PRIORITY_FIELDS]
+    earlier = [_value(name, _best_before(name, since)) for name in PRIORITY_FIELDS]
+    changed = F.struct(*profile) != F.struct(*earlier)
     return master.read().select(
         "email",
-        *(_value(name, F.col(name)) for name in PRIORITY_FIELDS),
+        *profile,
         "n_rows",
         action.alias("action"),
-        ((action == "updated") & F.col("profile_changed")).alias("profile_changed"),
+        ((action == "updated") & changed).alias("profile_changed"),
     )
 
 
-def merge_into_master(master: KeyedTable, batch: DataFrame) -> None:
+def merge_into_master(master: KeyedTable, batch: DataFrame, since: date = LAST_CLOSE) -> None:
     """Insert and update the people of a batch of whole loads, writing only their rows.
 
     A load is the rows of one `source` with one `loaded_at`. Loads may come in any order, and those
     in the master's ledger are skipped, so it is safe to offer a batch again, alone or with others.
     A batch's part of the ledger is written first, and counts once the master has that batch.
+    Beside each field's best claim, the master keeps the best from before `since`.
     """
     spark, ledger, last = master.spark, f"{master.path}_loads", master.last_batch()
-    number = 0 if last is None else last + 1
+    number, loads = 0 if last is None else last + 1, batch.select(*_LOAD).distinct()
     if number:
         merged = spark.read.schema(_LEDGER).parquet(ledger).where(F.col("batch") < number)
-        batch = dimension_join(batch, merged.select(*_LOAD), _LOAD, "left_anti")
-    loads = publish(batch.select(*_LOAD).distinct(), ledger, f"batch={number}")
-    people = (
-        batch.where("email IS NOT NULL")
-        .groupBy("email")
-        .agg(
-            *_best_claims(),
-            F.count("*").alias("n_rows"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-    )
+        loads = loads.join(merged, _LOAD, "left_anti")
+    loads = publish(loads, ledger, f"batch={number}")
     if not number:
-        master.upsert(people.withColumn("profile_changed", F.lit(False)), number)
-    elif not loads.isEmpty():
+        master.upsert(_sum_up(_as_people(batch), since), number)
+    elif earliest := loads.agg(F.min("loaded_at").cast("string")).first()[0]:
+        # A plain bound on the load time lets the scan skip the files of older loads.
+        recent = batch.where(F.col("loaded_at") >= F.lit(earliest).cast("timestamp_ntz"))
         with scratch_scope(spark):
-            master.upsert(_combine(materialize(people), master.read()), number)
+            rows = _as_people(dimension_join(recent, loads, _LOAD, "left_semi"))
+            people = materialize(_sum_up(rows, since))
+            known = master.read().join(people, "email", "left_semi")
+            master.upsert(_sum_up(people.unionByName(known), since), number)
 
 
-def _combine(people: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's people with what the master already knows of them."""
-    old = F.col("old")
-    winners = {name: F.greatest(name, old[name]) for name in PRIORITY_FIELDS}
-    before = F.struct(*(_value(name, old[name]) for name in PRIORITY_FIELDS))
-    after = F.struct(*(_value(name, winner) for name, winner in winners.items()))
-    return people.join(stored.select("email", F.struct("*").alias("old")), "email", "left").select(
+def _as_people(rows: DataFrame) -> DataFrame:
+    """Each row with an address as the master would hold it if it were the person's only one."""
+    claims = {name: claim(name, placeholder=PLACEHOLDERS.get(name)) for name in PRIORITY_FIELDS}
+    return rows.where("email IS NOT NULL").select(
         "email",
-        *(winner.alias(name) for name, winner in winners.items()),
-        (F.col("n_rows") + F.coalesce(old["n_rows"], F.lit(0))).alias("n_rows"),
-        F.least("first_loaded_at", old["first_loaded_at"]).alias("first_loaded_at"),
-        F.greatest("last_loaded_at", old["last_loaded_at"]).alias("last_loaded_at"),
-        (before != after).alias("profile_changed"),
+        *(own.alias(kept) for name, own in claims.items() for kept in (name, _CLOSED[name])),
+        F.lit(1).alias("n_rows"),
+        *(F.col("loaded_at").alias(name) for name in ("first_loaded_at", "last_loaded_at")),
     )
 
 
+def _sum_up(people: DataFrame, since: date) -> DataFrame:
+    """Combine the master's rows of each address into one."""
+    return people.groupBy("email").agg(
+        *(F.max(name).alias(name) for name in PRIORITY_FIELDS),
+        *(F.max(_best_before(name, since)).alias(kept) for name, kept in _CLOSED.items()),
+        F.sum("n_rows").alias("n_rows"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+
+
+def _best_before(name: str, since: date) -> Column:
+    """Of a master row's two claims to a field, the better one that was loaded before a day."""
+    claims = F.col(name), F.col(_CLOSED[name])
+    return F.greatest(*(F.when(one["loaded_at"] < midnight(since), one) for one in claims))
+
+
 def _best_claims() -> list[Column]:
     return [
         F.max(claim(name, placeholder=PLACEHOLDERS.get(name))).alias(name)
