@@ -1,8 +1,9 @@
 """Erasing the individuals who don't accept the terms from stored copies of the tables.
 
 A stored table is a folder of versions, each of which counts once Spark has marked it complete. The
-`whole` version serves readers until the `erased` one is complete, and is then removed. Who refuses
-is judged from the given tables on every run, so no list of erased addresses is left behind.
+`whole` version serves readers until an `erased` one is complete, and is then removed. Later loads
+and refusals add further erased versions, and readers take the newest. Who refuses is judged from
+the given tables on every run, so no list of erased addresses is left behind.
 """
 
 import uuid
@@ -10,9 +11,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from padron.functions.numbers import fingerprint
 from padron.operators.dedup import LOAD_ORDER
-from padron.operators.identity import assign_individuals, main_key, resolve_keys
+from padron.operators.identity import assign_individuals, main_key, stored_keys
 from padron.operators.joins import dimension_join, skew_join
 from padron.operators.reshape import union_all
 from padron.operators.staging import offers, read_columns, typed_column
@@ -31,7 +34,7 @@ class UnfinishedErasure(RuntimeError):
     """The tables read as erased, but `folders` of an earlier run still hold the erased rows."""
 
     def __init__(self, folders: list[str]):
-        super().__init__(f"Delete what a stopped run left, then run again: {', '.join(folders)}")
+        super().__init__(f"Delete what earlier runs left, then run again: {', '.join(folders)}")
         self.folders = folders
 
 
@@ -39,16 +42,19 @@ def consent_erasure(spark: SparkSession, data_dir: str, output: str | None = Non
     """Store the tables, erase there all rows of those who refuse the terms, and count per load.
 
     The given tables are never changed. A stop leaves the stored ones readable, and a rerun goes on
-    from there. A run removes only the copies that it made itself: if a stopped run left one, the
-    rerun completes every table and then raises `UnfinishedErasure` with the folders to delete.
+    from there. Run it again as loads arrive, on all loads so far. A run removes only the copies
+    that it made itself: if an earlier run's still hold rows that must go, it completes every table
+    and then raises `UnfinishedErasure` with the folders to delete.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     refusals = refusing_keys(tables)
-    run_together(
-        spark, [partial(_store_and_erase, tables, s, folder, refusals) for s in PERSONAL_SOURCES]
-    )
-    names = ",".join(source.name for source in PERSONAL_SOURCES)
-    if left_over := matching_paths(spark, f"{folder}/{{{names}}}/whole-*"):
+
+    def for_each_table(step, *arguments) -> list:
+        return run_together(spark, [partial(step, tables, s, *arguments) for s in PERSONAL_SOURCES])
+
+    for_each_table(_require_all_loads, folder)
+    for_each_table(_store_and_erase, folder, refusals)
+    if left_over := sum(for_each_table(_left_over, folder, refusals), []):
         raise UnfinishedErasure(left_over)
     return _count_by_load(tables, folder, refusals)
 
@@ -58,7 +64,7 @@ def refusing_keys(tables: Tables) -> DataFrame:
     # Rows without a member id have a single key, so the other sources link nothing.
     linking = [source for source in PERSONAL_SOURCES if offers(source, "member_id")]
     rows = materialize(tables.rows(linking, *LOAD_ORDER, "member_id", "email", "acepta_terminos"))
-    keys = materialize(resolve_keys(rows).select("key", "person_id"))
+    keys = stored_keys(rows)
     refusing = (
         assign_individuals(rows.where("acepta_terminos IS NOT NULL"), keys)
         .groupBy("person_id")
@@ -80,32 +86,65 @@ def erase(raw: DataFrame, source: Source, refusals: DataFrame) -> DataFrame:
 
 
 def stored_table(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """A source's table in the output of `consent_erasure`: erased if that is done, else whole."""
+    """A source's table in the output of `consent_erasure`: as last erased, or else whole."""
     home = f"{folder}/{source.name}"
-    version = _complete_version(spark, home, "erased") or _complete_version(spark, home, "whole")
-    if not version:
+    versions = _complete_versions(spark, home, "erased") or _complete_versions(spark, home, "whole")
+    if not versions:
         raise FileNotFoundError(f"Nothing has been stored in {home}")
-    return spark.read.schema(stored_schema(source)).parquet(version)
+    return _read_version(spark, source, versions[-1])
+
+
+def _require_all_loads(tables: Tables, source: Source, folder: str) -> None:
+    """Raise if the given table lacks a stored row, which a new version would lose."""
+    if _complete_versions(tables.spark, f"{folder}/{source.name}", "*"):
+        stored = stored_table(tables.spark, folder, source)
+        if not stored.join(tables.raw(source), [source.row_id, "loaded_at"], "left_anti").isEmpty():
+            raise ValueError(f"{folder} holds the erasure of other tables; name a new folder")
 
 
 def _store_and_erase(tables: Tables, source: Source, folder: str, refusals: DataFrame) -> None:
+    """Add an erased version, unless the newest holds just the rows that it would."""
     spark, home = tables.spark, f"{folder}/{source.name}"
-    if _complete_version(spark, home, "erased"):
-        return
+    earlier = _complete_versions(spark, home, "erased")
     with interim_folder(spark, home, "whole") as whole:
-        if not _complete_version(spark, home, "whole"):
-            _write_version(tables.raw(source), whole)
-        kept = erase(stored_table(spark, folder, source), source, refusals)
-        _write_version(kept, f"{home}/erased-{uuid.uuid4().hex}")
+        rows = tables.raw(source).select(*StructType.fromDDL(stored_schema(source)).names)
+        if not _complete_versions(spark, home, "*"):
+            _write_version(rows, whole)
+            rows = _read_version(spark, source, whole)
+        kept = erase(rows, source, refusals)
+        if not earlier or _content(kept) != _content(_read_version(spark, source, earlier[-1])):
+            number = int(earlier[-1].split("-")[-2]) + 1 if earlier else 1
+            _write_version(kept, f"{home}/erased-{number:06d}-{uuid.uuid4().hex}")
+
+
+def _left_over(tables: Tables, source: Source, folder: str, refusals: DataFrame) -> list[str]:
+    """The folders beside the newest version that hold a row to erase, or may: the unfinished."""
+    spark, home = tables.spark, f"{folder}/{source.name}"
+    *superseded, newest = _complete_versions(spark, home, "erased")
+    harmless = {newest}
+    for version in superseded:
+        rows = _read_version(spark, source, version)
+        if erase(rows, source, refusals).count() == rows.count():
+            harmless.add(version)
+    return [v for v in matching_paths(spark, f"{home}/{{whole,erased}}-*") if v not in harmless]
+
+
+def _content(rows: DataFrame) -> str:
+    return rows.agg(fingerprint(rows.columns)).first()[0]
 
 
 def _write_version(rows: DataFrame, path: str) -> None:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
-def _complete_version(spark: SparkSession, home: str, kind: str) -> str | None:
+def _read_version(spark: SparkSession, source: Source, path: str) -> DataFrame:
+    return spark.read.schema(stored_schema(source)).parquet(path)
+
+
+def _complete_versions(spark: SparkSession, home: str, kind: str) -> list[str]:
+    """From the oldest to the newest."""
     marks = matching_paths(spark, f"{home}/{kind}-*/_SUCCESS")
-    return marks[0].removesuffix("/_SUCCESS") if marks else None
+    return [mark.removesuffix("/_SUCCESS") for mark in marks]
 
 
 def _count_by_load(tables: Tables, folder: str, refusals: DataFrame) -> DataFrame:

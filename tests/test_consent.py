@@ -10,7 +10,7 @@ import pytest
 
 from padron.plans.identity import consent
 from padron.plans.identity.consent import UnfinishedErasure, consent_erasure, stored_table
-from padron.sources.programme import ZOOM
+from padron.sources.programme import ENCUESTAS, REGISTRO, ZOOM
 from tests.support import assert_same_rows, write_tables
 
 ANA, ANITA, BETO, ROOM = (f"{name}@correo.example" for name in ("ana", "anita", "beto", "sala"))
@@ -86,3 +86,25 @@ def test_a_rerun_goes_on_after_a_stop_and_names_the_copy_left_over(spark, tmp_pa
     shutil.rmtree(left_over)
     assert_same_rows(consent_erasure(spark, given, str(output)), REPORT)
     assert_only_kept_rows_are_on_disk(given, output)
+
+
+def test_later_loads_are_added_and_a_later_refusal_reaches_what_is_stored(spark, tmp_path):
+    def run(name, *further):
+        tables = TABLES | {"registro": [*TABLES["registro"], *further]}
+        return consent_erasure(spark, write_tables(tmp_path / name, **tables), output)
+
+    output, cris = f"{tmp_path}/stored", {"member_id": "z", "loaded_at": datetime(2025, 1, 20)}
+    refusal = {"member_id": "b", "acepta_terminos": "no", "loaded_at": datetime(2025, 1, 27)}
+    run("first")
+    run("second", cris)
+    assert_same_rows(stored_table(spark, output, REGISTRO).select("row_id"), zip([4, 5, 6, 7]))
+    with pytest.raises(UnfinishedErasure) as unfinished:
+        run("third", cris, refusal)
+    assert_same_rows(stored_table(spark, output, REGISTRO).select("row_id"), zip([6, 7]))
+    assert stored_table(spark, output, ENCUESTAS).count() == 0
+
+    for folder in unfinished.value.folders:
+        shutil.rmtree(urlparse(folder).path)
+    assert sum(row.rows_kept for row in run("again", cris, refusal).collect()) == 8
+    files = Path(output).rglob("*.parquet")
+    assert all(BETO not in pq.read_table(file)["email"].to_pylist() for file in files)
