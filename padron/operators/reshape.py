@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,13 @@ from padron.functions.text import WORD_BREAK, snake_case
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one lacks is null there."""
-    return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
+    first, *others = parts
+    if not others:
+        return first
+    # Spark analyses every intermediate union, so halving is far quicker for many parts.
+    half = len(others) // 2
+    top, bottom = union_all([first, *others[:half]]), union_all(others[half:])
+    return top.unionByName(bottom, allowMissingColumns=True)
 
 
 def melt(

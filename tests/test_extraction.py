@@ -1,7 +1,11 @@
 """Reading CSV exports. The files' contents, broken ones included, are made up for the tests."""
 
+import csv
+import io
 import os
-from datetime import datetime
+import re
+from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -9,18 +13,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from padron.plans.chat.conversations import transcript_turns
+from padron.plans.ingestion import etl
 from padron.plans.ingestion.etl import extract_exports, run_etl
 from padron.plans.ingestion.imports import import_table, ingest_surveys
 from padron.plans.quality.files import file_dialect_report, header_drift_audit, landing_dialects
 from padron.plans.workshops.feedback import survey_integration
 from padron.session import changed_settings
+from padron.sinks.releases import Release
+from padron.sources.dialects import detect_dialects, scan_lines
 from padron.sources.landing import read_exports
 from padron.sources.programme import SOURCES, ZOOM
 from padron.sources.spec import ADDRESS, TIME, Field, Source
 from padron.sources.tables import Tables
 from tests import brute_force
 from tests.awkward import export_files
-from tests.support import assert_same_rows, bag, land, write_table, written_plans
+from tests.support import assert_same_rows, bag, land, stopping_after, write_table, written_plans
 
 CALLS = Source(
     name="llamadas",
@@ -82,21 +89,65 @@ def test_long_and_unclosed_quotes_read_alike_at_every_split_size(spark, tmp_path
     assert broken == [["a", None, "1"], *loose]
 
 
-def test_a_huge_record_is_read_whole_or_refused_aloud(spark, tmp_path, monkeypatch):
+def test_a_huge_record_is_read_whole(spark, tmp_path):
     note = "\n".join(["x" * 1000] * 9000)
     content = f'Nota\n"{note}"\nfin'.encode()
     assert read_calls(spark, tmp_path, content) == [[[None, None, note], [None, None, "fin"]]]
-    monkeypatch.setattr("padron.sources.landing.LARGEST_STORABLE_RECORD", 1_000_000)
-    with pytest.raises(ValueError, match="record at line 2"):
-        read_calls(spark, tmp_path, content)
 
 
-def test_lines_are_stored_once_and_never_shuffled(spark, tmp_path):
-    content = "\n".join(["Nota", *map(str, range(200))]).encode()
+def test_a_large_file_is_split_and_records_meet_neither_python_nor_a_shuffle(spark, tmp_path):
+    notes = [str(number) for number in range(200)]
+    files = "\r\n".join(["Nota", *notes]).encode(), b"Nota;Correo\na;b", b"Correo;Nota\nc;d"
     with written_plans(spark) as written:
-        assert len(read_calls(spark, tmp_path, content, block_bytes="100")[0]) == 200
-    summaries, records = written[None]
-    assert "summarise_blocks" in summaries and "Exchange hashpartitioning" not in records
+        large, *_ = read_calls(spark, tmp_path, *files, block_bytes="100")
+    assert [fields[2] for fields in large] == notes
+    (records,) = [plan for plan in written[None] if "FileScan csv" in plan]
+    assert records.count("FileScan csv") == 2 and "Exchange" not in records
+    assert not re.search("Python|Arrow|Pandas", "".join(written[None]))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert len(read_exports(spark, str(tmp_path), [CALLS]).inputFiles()) > 8
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "3000"])
+def test_random_fields_of_every_dialect_read_as_they_were_written(spark, tmp_path, block_bytes):
+    chance, files, expected = Random(5), [], []
+    for delimiter, breaks, _ in product(",;|\t", ["", "\n"], range(3)):
+        pieces = [*'ab"", ;|\t#\\ñ', *breaks]
+        rows = [
+            ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(width)]
+            for width in chance.choices([3, 2, 4], [8, 1, 1], k=400)
+        ]
+        rows = [row for row in rows if breaks or "".join(row).strip()]
+        lines = [delimiter.join(["Correo", "Día", "Nota"])]
+        for row in rows:
+            csv.writer(text := io.StringIO(), delimiter=delimiter).writerow(row)
+            lines.append(text.getvalue().removesuffix("\r\n"))
+        content = "".join(chance.choice(["\n", "\r\n", "\n\r\n"]) + line for line in lines)
+        files.append(content.encode(chance.choice(["utf-8", "utf-8-sig", "latin-1"])))
+        expected.append([row if len(row) == 3 else line for row, line in zip(rows, lines[1:])])
+    assert read_calls(spark, tmp_path, *files, block_bytes=block_bytes) == expected
+
+
+def test_a_checksum_sees_the_order_of_lines_but_not_how_they_are_split(spark, tmp_path):
+    def checksums(block_bytes):
+        with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            files = detect_dialects(scan_lines(spark, str(tmp_path))).orderBy("file")
+            return [file.checksum for file in files.collect()]
+
+    lines = [str(number) for number in range(100)]
+    for name, own in dict(a=lines, b=lines, c=[*lines[:98], "99", "98"]).items():
+        (tmp_path / name).write_text("\n".join(own))
+    first, same, swapped = checksums("128m")
+    assert first == same != swapped and checksums("64") == [first, same, swapped]
+
+
+def test_file_names_are_never_read_as_patterns(spark, tmp_path):
+    names = ["a [1].csv", "a 1.csv", "{x,y}*?.csv", "100%25 +.csv"]
+    (folder := tmp_path / "in" / CALLS.name).mkdir(parents=True)
+    for name in names:
+        (folder / name).write_text(f'Nota\n"{name}"')
+    records = read_exports(spark, f"{tmp_path}/in", [CALLS]).collect()
+    assert sorted(record.fields[2] for record in records) == sorted(names)
 
 
 def test_odd_files(spark, tmp_path):
@@ -144,15 +195,17 @@ def test_the_batch_job_publishes_balanced_tables_and_can_be_repeated(spark, tmp_
     files = export_files(Random(3), 60)
     landing, output = land(tmp_path / "in", files), tmp_path / "out"
     first = {name: bag(table) for name, table in vars(run_etl(spark, landing, str(output))).items()}
-    # What a run leaves behind when it is stopped while writing.
-    (output / "master/part-unfinished.parquet").write_bytes(b"PAR1")
-    result = run_etl(spark, landing, str(output))
+    with stopping_after("master"):
+        run_etl(spark, land(tmp_path / "few", files[:3]), str(output))
+    assert bag(Release.current(spark, str(output)).table("master")) == first["master"]
+    result, release = run_etl(spark, landing, str(output)), Release.current(spark, str(output))
 
+    assert release.number == 1
     assert {name: bag(table) for name, table in vars(result).items()} == first
     master = list(brute_force.batch_master(files))
     assert_same_rows(result.master, master)
     assert result.kpis.first().people == len(master)
-    assert spark.read.csv(str(output / "usuarios_master"), header=True).count() == len(master)
+    assert spark.read.csv(release.folders("usuarios_master"), header=True).count() == len(master)
     records = list(brute_force.records(files))
     assert sum(row.read for row in result.balance.collect()) == len(records)
     assert result.quarantine.where("reason LIKE '%fields, but%'").count() == sum(
@@ -162,6 +215,19 @@ def test_the_batch_job_publishes_balanced_tables_and_can_be_repeated(spark, tmp_
     assert chats.count() == chats.distinct().count() > 0
 
 
+def test_records_lost_on_the_way_stop_the_release(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/registro_rcv.csv").write_text("MEMBER_ID,ROL\n1,a\n2,b\n3\n")
+    landing, output, days = f"{tmp_path}/in", f"{tmp_path}/out", [date(2025, n, 1) for n in (1, 2)]
+    balance = [run_etl(spark, landing, output, day).balance for day in days][-1]
+    assert_same_rows(balance.where("read > 0"), [("registro", 3, 2, 1)])
+    stage = etl.stage
+    monkeypatch.setattr(etl, "stage", lambda raw, source: stage(raw, source).limit(1))
+    with pytest.raises(RuntimeError, match="registro: 3 read, 1 staged, 1 quarantined"):
+        run_etl(spark, landing, output)
+    assert_same_rows(Release.current(spark, output).table("kpis").select("as_of"), zip(days))
+
+
 def test_a_further_source_needs_only_its_description(spark, tmp_path):
     (tmp_path / "in").mkdir()
     content = "Día|Correo\n5/3/2024|Ana@Correo.example\nayer|\n"
@@ -171,7 +237,7 @@ def test_a_further_source_needs_only_its_description(spark, tmp_path):
         result.activity.select("source", "person_id", "event_time"),
         [("llamadas", "email:ana@correo.example", datetime(2024, 3, 5))],
     )
-    staged = spark.read.parquet(str(tmp_path / "out/staged/llamadas"))
+    staged = Release.current(spark, f"{tmp_path}/out").table("staged_llamadas")
     assert_same_rows(staged.select("parse_errors"), [([],), (["dia"],)])
 
 
