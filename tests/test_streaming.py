@@ -1,6 +1,7 @@
 """Streams, stopped and resumed after each delivery. All rows are made up for the tests."""
 
 import os
+import re
 from datetime import date, datetime
 from random import Random
 
@@ -9,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from padron.plans.ingestion.etl import run_etl
 from padron.sinks.keyed import KeyedTable
+from padron.sinks.releases import Release
 from padron.streaming.enrolments import current_enrolments, quick_enrolments
 from padron.streaming.refresh import refresh_master, refresh_tables
 from padron.streaming.tallies import daily_attendance, poll_results
 from padron.streaming.visits import chat_visits
 from tests import brute_force
 from tests.awkward import export_files
-from tests.support import assert_same_rows, land, write_table
+from tests.support import assert_same_rows, land, stopping_after, write_table, written_plans
 
 ANA, BETO = "ana@correo.example", "beto@correo.example"
 
@@ -38,15 +40,14 @@ def deliver(spark, tmp_path):
     return run
 
 
-def stop_after_next_upsert(monkeypatch, name=""):
+def stop_after_next_upsert(monkeypatch):
     """Makes the stream die between storing a batch and recording that it did."""
     upsert = KeyedTable.upsert
 
     def upsert_and_stop(table, *arguments, **options):
         upsert(table, *arguments, **options)
-        if table.path.endswith(name):
-            monkeypatch.undo()
-            raise OSError("power cut")
+        monkeypatch.undo()
+        raise OSError("power cut")
 
     monkeypatch.setattr(KeyedTable, "upsert", upsert_and_stop)
     return pytest.raises((StreamingQueryException, OSError), match="power cut")
@@ -131,7 +132,7 @@ def test_one_members_busy_week_is_kept_in_several_state_partitions(spark, tmp_pa
     assert sum(sizes) == len(forms) and max(sizes) < len(forms) / 2
 
 
-def test_a_refreshed_master_equals_one_built_from_all_files(spark, tmp_path, monkeypatch):
+def test_a_refreshed_master_equals_one_built_from_all_files(spark, tmp_path):
     def accounts(file_id, *pairs):
         lines = ["MEMBER_ID;EMAIL", *(f"{member};{name}@sede.example" for member, name in pairs)]
         content = "\n".join(lines).encode()
@@ -149,8 +150,10 @@ def test_a_refreshed_master_equals_one_built_from_all_files(spark, tmp_path, mon
     master = refresh([*others[:8], accounts(100, ("a", "a"), ("b", "b"), *committee[:5])])
     assert_same_rows(master, brute_force.refreshed_master(landed))
     # One record joins two individuals, and a sixth account splits the committee's.
-    with stop_after_next_upsert(monkeypatch, "master"):
+    with stopping_after("master"):
         refresh([*others[8:16], accounts(101, ("a", "b"), committee[5])])
+    visible = Release.current(spark, f"{tmp_path}/out").table("master")
+    assert_same_rows(visible.select(master.columns), master)
     refresh([*others[16:], accounts(102, committee[6], ("c0", "nuevo"))])
 
     assert_same_rows(refresh([]), brute_force.refreshed_master(landed))
@@ -174,7 +177,29 @@ def test_an_overwritten_export_is_taken_in_unless_it_is_the_same(spark, tmp_path
 
     export(1, "1,Zoe", "3,Cris")
     expected = [("member:1", "Ana", 2), ("member:2", "Beto", 1), ("member:3", "Cris", 1)]
-    assert_same_rows(export(2, "1,Ana", "2,Beto"), expected)
-    rewritten = spark.read.parquet(f"{tmp_path}/out/master/changes-1")
-    assert_same_rows(rewritten.select("nombre"), [("Ana",), ("Beto",)])
+    with written_plans(spark) as written:
+        assert_same_rows(export(2, "1,Ana", "2,Beto"), expected)
+    (rewritten,) = tmp_path.glob("out/tables/written_by=2-*/written_as=master")
+    assert_same_rows(spark.read.parquet(str(rewritten)).select("nombre"), [("Ana",), ("Beto",)])
+    state = r"written_as=(?:master|sightings|identity_keys|records)/.*?PartitionFilters: (\[.*?\])"
+    pruning = re.findall(state, "\n".join(written[None]))
+    assert len(pruning) >= 6 and all("bucket" in filters for filters in pruning)
     assert_same_rows(export(3, "1,Ana", "2,Beto"), expected)
+
+
+def test_every_correction_under_a_stamped_name_counts(spark, tmp_path, monkeypatch):
+    def export(region):
+        content = f"MEMBER_ID,REGION,FECHA_CREACION\n1,{region},20/12/2025\n".encode()
+        stamp = dict(file_id=38, loaded_at=datetime(2025, 1, 6), source="registro")
+        versions.append({**stamp, "content": content})
+        return refresh_tables(spark, land(tmp_path / "in", versions[-1:]), f"{tmp_path}/out")
+
+    versions = []
+    with stop_after_next_upsert(monkeypatch):
+        export("")
+    filled, at_once = export("Maule"), run_etl(spark, f"{tmp_path}/in", f"{tmp_path}/batch")
+    assert_same_rows(filled.master.select(at_once.master.columns), at_once.master)
+    assert_same_rows(filled.activity, at_once.activity)
+    assert_same_rows(filled.kpis, at_once.kpis)
+    corrected = export("Aisen").master.select("region", "n_records", "n_files")
+    assert_same_rows(corrected, [("Aisen", 3, 1)])
