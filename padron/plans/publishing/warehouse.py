@@ -1,7 +1,6 @@
-"""Building the typed layer once, and reporting any period from it."""
+"""Reporting any period from the typed layer."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +11,15 @@ from padron.operators.joins import skew_join
 from padron.operators.metrics import ALL, Median, aggregate_metrics
 from padron.operators.reshape import melt
 from padron.plans.dates import LAST_CLOSE, REPORTING_DATE, REPORTING_MONTH
-from padron.plans.people import home_region, profiles
+from padron.plans.people import home_region
 from padron.plans.publishing.dashboard import publish_monthly_report
-from padron.session import run_together
+from padron.plans.publishing.loading import build_warehouse
 from padron.sinks.files import publish
-from padron.sources.programme import PLACEHOLDERS, PRIORITY_FIELDS, SOURCES
-from padron.sources.spec import Source
-from padron.sources.tables import Tables
-from padron.sources.warehouse import Warehouse, warehouse_rows
+from padron.sinks.releases import Release
+from padron.sources.programme import SOURCES
+from padron.sources.warehouse import Warehouse
 from padron.storage import materialize, output_folder
 
-_ALL_TIME = (date(1900, 1, 1), date(2100, 1, 1))
-
 
 def warehouse_analytics_run(
     spark: SparkSession,
@@ -38,29 +34,6 @@ def warehouse_analytics_run(
     return report_period(spark, f"{folder}/warehouse", folder, first_day, day_after_last)
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
-    """Store each source's current rows, typed and split by month, and return the `people` in them.
-
-    A person has the priority fields of their profile and the time of their first activity.
-    """
-    tables = Tables(spark, tables_dir)
-
-    def store(source: Source) -> None:
-        rows = warehouse_rows(tables, source).hint("rebalance", "month")
-        publish(rows, warehouse, source.name, ["month"])
-
-    run_together(spark, [partial(store, source) for source in SOURCES])
-    firsts = (
-        Warehouse(spark, warehouse)
-        .activities(SOURCES, "email", "event_time", during=_ALL_TIME)
-        .where("email IS NOT NULL")
-        .groupBy("email")
-        .agg(F.min("event_time").alias("first_activity"))
-    )
-    people = profiles(tables, *PRIORITY_FIELDS).join(firsts, "email", "full").fillna(PLACEHOLDERS)
-    return publish(people, warehouse, "people")
-
-
 def report_period(
     spark: SparkSession,
     warehouse: str,
@@ -73,7 +46,7 @@ def report_period(
     Reads only that period's months of a warehouse, and replaces only that period in the table
     `period_reports`. A person is new if they have no earlier activity in any source.
     """
-    stored, period = Warehouse(spark, warehouse), (first_day, day_after_last)
+    stored, period = Warehouse(Release.current(spark, warehouse)), (first_day, day_after_last)
     columns = ("source", "row_id", "email", "event_time", "messages", "minutes", "ingresos")
     activities = stored.activities(SOURCES, *columns, during=period)
     persons = materialize(
@@ -115,4 +88,4 @@ def report_month(
     spark: SparkSession, warehouse: str, output: str, month: date = REPORTING_MONTH
 ) -> DataFrame:
     """Make `monthly_report` from three months of a warehouse instead of from all loaded rows."""
-    return publish_monthly_report(Warehouse(spark, warehouse), output, month)
+    return publish_monthly_report(Warehouse(Release.current(spark, warehouse)), output, month)

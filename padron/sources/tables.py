@@ -44,13 +44,21 @@ class Tables:
     and typed, so that nothing else is scanned, parsed or shuffled. See `read_columns` for the
     names. Given several sources they stack them, with nulls where a source lacks a column.
 
-    With `loaded_before`, the sources appear as they were at the start of that day.
+    With `loaded_before`, the sources appear as they were at the start of that day. With
+    `loaded_from`, they hold only the loads of that day and later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, loaded_before: date | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        loaded_before: date | None = None,
+        loaded_from: date | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.loaded_before = loaded_before
+        self.loaded_from = loaded_from
 
     def table(self, name: str) -> DataFrame:
         """One of the supporting tables: calendario, comunas, export_files or match_reviews."""
@@ -61,6 +69,8 @@ class Tables:
         rows = self.spark.read.schema(stored_schema(source)).parquet(self._path(source.name))
         if self.loaded_before:
             rows = rows.where(F.col("loaded_at") < midnight(self.loaded_before))
+        if self.loaded_from:
+            rows = rows.where(F.col("loaded_at") >= midnight(self.loaded_from))
         return rows if source.row_id == "row_id" else rows.withColumn("row_id", rows[source.row_id])
 
     def verified(self, source: Source) -> DataFrame:

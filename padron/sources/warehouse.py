@@ -9,25 +9,26 @@ from pyspark.sql import functions as F
 from padron.functions.times import falls_in, month_label
 from padron.operators.dedup import LOAD_ORDER
 from padron.operators.reshape import union_all
-from padron.operators.staging import read_columns, staged_columns
+from padron.operators.staging import staged_columns
+from padron.sinks.releases import Release
 from padron.sources.spec import Source
-from padron.sources.tables import Tables, stored_schema
+from padron.sources.tables import Tables
 
 NO_DATE = "sin_fecha"
 
 
-def warehouse_rows(tables: Tables, source: Source) -> DataFrame:
+def warehouse_rows(tables: Tables, source: Source, *further: str) -> DataFrame:
     """A source's current rows, typed, with the `month` that they are stored under."""
     month = F.coalesce(month_label(source.main_time), F.lit(NO_DATE))
-    return tables.current(source, *LOAD_ORDER, *source.columns).withColumn("month", month)
+    return tables.current(source, *LOAD_ORDER, *source.columns, *further).withColumn("month", month)
 
 
 class Warehouse:
-    """A folder with the `warehouse_rows` of each source, split by month, and the table `people`."""
+    """A release with the `warehouse_rows` of each source, split by month, and the table `people`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, release: Release):
+        self.spark = release.spark
+        self.release = release
 
     def activities(
         self, sources: Sequence[Source], *columns: str, during: tuple[date, date]
@@ -37,7 +38,7 @@ class Warehouse:
 
         def view(source: Source) -> DataFrame:
             rows = (
-                self._table(source)
+                self.release.table(source.name)
                 .withColumn("event_time", F.col(source.main_time))
                 .where(F.col("month").between(*months) & falls_in(F.col("event_time"), *during))
             )
@@ -47,11 +48,4 @@ class Warehouse:
 
     def people(self, *columns: str) -> DataFrame:
         """Per `email`: profile fields, and the time of the person's `first_activity`."""
-        return self.spark.read.parquet(f"{self.folder}/people").select("email", *columns)
-
-    def _table(self, source: Source) -> DataFrame:
-        # A source without rows has no file to take the schema from.
-        nothing = self.spark.createDataFrame([], stored_schema(source))
-        schema = read_columns(nothing, source, [*LOAD_ORDER, *source.columns]).schema
-        reader = self.spark.read.schema(f"{schema.toNullable().toDDL()}, month string")
-        return reader.parquet(f"{self.folder}/{source.name}")
+        return self.release.table("people").select("email", *columns)

@@ -20,12 +20,19 @@ from padron.plans.ingestion.validation import validate_and_quarantine
 from padron.plans.publishing.dashboard import monthly_report
 from padron.plans.publishing.exports import load_warehouse_tables
 from padron.plans.publishing.kpis import analytics_kpi_run
-from padron.plans.publishing.warehouse import build_warehouse, report_month, report_period
+from padron.plans.publishing.loading import build_warehouse
+from padron.plans.publishing.warehouse import report_month, report_period
 from padron.plans.quality.loads import load_quality_monitor
 from padron.plans.workshops.enrolment import enrolment_metrics
 from padron.sources.programme import SOURCES, ZOOM
 from padron.sources.tables import Tables
-from tests.support import assert_promised_columns, assert_same_rows, write_tables, written_plans
+from tests.support import (
+    assert_matches_statement,
+    assert_promised_columns,
+    assert_same_rows,
+    write_tables,
+    written_plans,
+)
 
 
 def test_staging_refuses_a_source_that_lacks_a_column(spark, tmp_path, awkward_dir):
@@ -87,9 +94,24 @@ def test_loads_in_any_order_add_up_to_a_full_build(spark, tmp_path, awkward_dir)
     ]
     for number, tables in enumerate(newest_first):
         folder = write_tables(tmp_path / str(number), **tables)
-        merged = master_upsert(spark, folder, str(tmp_path / "out"), since=date.min)
-    at_once = master_upsert(spark, awkward_dir, since=date.min)
-    assert_same_rows(merged, at_once)
+        merged = master_upsert(spark, folder, str(tmp_path / "out"))
+    assert_same_rows(merged, master_upsert(spark, awkward_dir))
+
+
+def test_a_late_load_from_before_the_close_counts_as_if_it_had_come_in_time(spark, tmp_path):
+    def account(row_id, email, month, day, nombre):
+        loaded_at, address = datetime(2025, month, day), f"{email}@correo.example"
+        return {"row_id": row_id, "email": address, "loaded_at": loaded_at, "nombre": nombre}
+
+    timely = [account(1, "a", 9, 1, "Ana"), account(2, "a", 10, 6, "Anita")]
+    timely += [account(3, "b", 10, 6, "Beto"), account(4, "c", 9, 1, "Cris")]
+    late = [account(5, "d", 9, 22, "Dora"), account(6, "a", 9, 22, "Anita")]
+    late += [account(7, "b", 9, 22, "Alberto")]
+    master_upsert(spark, write_tables(tmp_path / "timely", registro=timely), f"{tmp_path}/out")
+    everything = write_tables(tmp_path / "all", registro=timely + late)
+    merged = master_upsert(spark, everything, f"{tmp_path}/out")
+    assert_matches_statement(master_upsert, merged, everything)
+    assert_same_rows(merged.where("profile_changed").select("nombre"), [("Beto",)])
 
 
 def test_a_month_is_reported_from_its_folders_of_the_warehouse_alone(spark, tmp_path, sample_dir):
