@@ -12,6 +12,7 @@ A long run of letters is read as overlapping *pieces*, each of which is treated
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.arrays import as_lists, bounds_of, list_bounds, owners, places
-from padron.llm.tasks import text_function, text_slices
-from padron.llm.words import split_words, utf8_bytes
+from padron.llm.tasks import store, text_function, text_slices
+from padron.llm.words import UNSPACED, split_words, utf8_bytes
+from padron.session import run_together
 from padron.workers import Batches, map_batches
 
 _SHORTEST_STEM, _LONGEST_STEM = 4, 8
 _PIECE_LENGTH = 40
 # Pieces overlap by so much that every stem lies whole in one of them.
 _OVERLAP = _LONGEST_STEM - 1
-_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
-_UNSPACED = "|".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
 # Stems take many times the memory of their words, so they are made for so many words at a time.
 _WORDS_AT_ONCE = 4_096
 # Follows a whole word, to tell it from the stem with the same letters.
 _WORD_END = "$"
+_FIGURES = ("toxic", "clean", "blind_toxic", "blind_clean")
 
 # The weight of each prior, in documents.
 _CORPUS_PRIOR = 1.0
@@ -86,57 +87,88 @@ def split_pieces(texts: pa.StringArray) -> tuple[pa.ListArray, np.ndarray]:
     return as_lists(pieces, of_run[bounds]), places(bounds)[run]
 
 
-def count_words(examples: DataFrame, flag: str) -> DataFrame:
-    """Per `word` and value of the boolean `flag`: in how many `toxic` and `clean` texts it is."""
-    schema = f"word string, {flag} boolean, toxic long, clean long"
-    return (
-        map_batches(examples.select("text", "toxic", flag), _count_in_batches, schema)
-        .groupBy("word", flag)
-        .agg(*_sums())
+def count_words(examples: DataFrame) -> DataFrame:
+    """Per `word`: the weight of the toxic and the clean examples that have it.
+
+    The `blind` figures leave out those that calibrate. A copy's `own` words have a weight of 1.
+    """
+    kinds = ("toxic", "calibrates")
+    owns = examples.where("own IS NOT NULL").select("own", *kinds, 1 - F.col("weight"))
+    texts = examples.select("text", *kinds, "weight").union(owns)
+    schema = ", ".join(["word string", *(f"{name} double" for name in _FIGURES)])
+    return map_batches(texts, _count_in_batches, schema).groupBy("word").agg(*_sums())
+
+
+def fit_lexicons(counts: DataFrame, most_terms: int) -> list[Lexicon]:
+    """The whole lexicon and the blind one. Raises `TooManyTerms` if one has over `most_terms`."""
+    totals = [total or 0.0 for total in counts.agg(*_sums()).first()]
+    views = [_View(*map(F.col, _FIGURES[at : at + 2]), *totals[at : at + 2]) for at in (0, 2)]
+    stems = F.array_distinct(text_function(counts.sparkSession, _stems, "array<string>")("word"))
+    uses = counts.withColumn("whole", F.concat("word", F.lit(_WORD_END))).withColumn(
+        "term", F.explode(F.array_append(stems, F.col("whole")))
     )
+    either = views[0].is_telling() | views[1].is_telling()
+    terms = store(uses.groupBy("term").agg(*_sums()).where(either))
+    if terms.count() > len(views) * most_terms:
+        raise TooManyTerms
+    bearers = store(uses.join(F.broadcast(terms.select("term")), "term"))
+    fits = [partial(_fit_lexicon, terms, bearers, view, most_terms) for view in views]
+    return run_together(counts.sparkSession, fits)
 
 
-def fit_lexicon(counts: DataFrame, most_terms: int) -> Lexicon:
-    """The whole lexicon for word counts. Raises `TooManyTerms` if it has over `most_terms`."""
-    all_toxic, all_clean = counts.agg(*_sums()).first()
-    if not (all_toxic and all_clean):
+@dataclass(frozen=True)
+class _View:
+    """The columns of the counts that one lexicon learns from, and their totals."""
+
+    toxic: Column
+    clean: Column
+    all_toxic: float
+    all_clean: float
+
+    def toxic_rate(self, prior: Column, weight: float) -> Column:
+        """The posterior share of a term's uses that are in toxic documents."""
+        return ((self.toxic + weight * prior) / (self.toxic + self.clean + weight)).alias("rate")
+
+    def is_telling(self) -> Column:
+        """A one-sided likelihood-ratio test against the share that `_LEAST_LIFT` would give."""
+        if not (self.all_toxic and self.all_clean):
+            return F.lit(False)
+        least = _LEAST_LIFT * self.all_toxic / (_LEAST_LIFT * self.all_toxic + self.all_clean)
+        toxic, clean = self.toxic, self.clean
+        share = F.try_divide(toxic, toxic + clean)
+        from_clean = F.when(clean > 0, clean * F.log((1 - share) / (1 - least))).otherwise(0)
+        return (share > least) & (toxic * F.log(share / least) + from_clean > _LEAST_EVIDENCE)
+
+
+def _fit_lexicon(terms: DataFrame, bearers: DataFrame, view: _View, most_terms: int) -> Lexicon:
+    """From the counts of the `terms` that may be telling, and of the words that bear them."""
+    if not (view.all_toxic and view.all_clean):
         return Lexicon(pa.array([], pa.string()), np.array([-1.0]))
-    corpus_rate = all_toxic / (all_toxic + all_clean)
-    word = F.col("word")
-    whole_word = F.concat(word, F.lit(_WORD_END))
-    stems = F.array_distinct(text_function(counts.sparkSession, _stems, "array<string>")(word))
-    uses = counts.withColumn("term", F.explode(F.array_append(stems, whole_word))).dropna()
-    telling = _all_terms(
-        uses.groupBy("term")
-        .agg(*_sums())
-        .where(_is_telling(all_toxic, all_clean))
-        .select("term", _toxic_rate(F.lit(corpus_rate), _CORPUS_PRIOR).alias("rate")),
-        most_terms,
-    )
+    corpus_rate = F.lit(view.all_toxic / (view.all_toxic + view.all_clean))
+    rate = view.toxic_rate(corpus_rate, _CORPUS_PRIOR)
+    rated = terms.where(view.is_telling()).select("term", rate)
+    telling = _all_terms(rated, most_terms)
     words = _all_terms(
-        uses.join(F.broadcast(counts.sparkSession.createDataFrame(telling)), "term")
-        .groupBy("word", "term", "rate")
-        .agg(*_sums())
-        .groupBy(whole_word.alias("whole"), "toxic", "clean")
+        bearers.join(F.broadcast(rated), "term")
+        .groupBy("whole", *_FIGURES)
         .agg(F.max("rate").alias("prior"))
-        .withColumnRenamed("whole", "term")
-        .withColumn("rate", _toxic_rate(F.col("prior"), _TERM_PRIOR)),
+        .select("whole", view.toxic_rate(F.col("prior"), _TERM_PRIOR), view.toxic, view.clean)
+        .toDF("term", "rate", "toxic", "clean"),
         most_terms - len(telling),
     )
     # Words come first, since the first of equal terms is the one that is found.
-    entries = pa.concat_tables([words.select(telling.column_names).cast(telling.schema), telling])
-    rates = entries["rate"].to_numpy()
-    scores = np.log(rates / (1 - rates)) - math.log(all_toxic / all_clean)
-    other_toxic = 1 - words["toxic"].to_numpy().sum() / (all_toxic + _CORPUS_PRIOR)
-    other_clean = 1 - words["clean"].to_numpy().sum() / (all_clean + _CORPUS_PRIOR)
-    other = math.log(other_toxic / other_clean)
-    return Lexicon(entries["term"].combine_chunks(), np.append(scores, other))
+    rates = np.concatenate([words["rate"], telling["rate"]])
+    scores = np.log(rates / (1 - rates)) - math.log(view.all_toxic / view.all_clean)
+    other_toxic = 1 - words["toxic"].to_numpy().sum() / (view.all_toxic + _CORPUS_PRIOR)
+    other_clean = 1 - words["clean"].to_numpy().sum() / (view.all_clean + _CORPUS_PRIOR)
+    entries = pa.concat_arrays([table["term"].combine_chunks() for table in (words, telling)])
+    return Lexicon(entries, np.append(scores, math.log(other_toxic / other_clean)))
 
 
 def _stems(words: pa.StringArray) -> pa.ListArray:
     """Each word's stems, once for every place where they stand."""
     lengths = pc.utf8_length(words).to_numpy()
-    shortest = np.where(np.asarray(pc.match_substring_regex(words, _UNSPACED)), 1, _SHORTEST_STEM)
+    shortest = np.where(np.asarray(pc.match_substring_regex(words, UNSPACED)), 1, _SHORTEST_STEM)
     sizes = np.arange(1, _LONGEST_STEM + 1)
     n_stems = np.maximum(lengths[:, None] - sizes + 1, 0) * (sizes >= shortest[:, None])
     bounds = bounds_of(n_stems.ravel())
@@ -169,40 +201,20 @@ def _all_terms(terms: DataFrame, room: int) -> pa.Table:
 def _count_in_batches(batches: Batches) -> Batches:
     for batch in batches:
         for part in text_slices(batch["text"]):
-            texts, toxic, flag = batch[part].columns
+            texts, toxic, calibrates, weight = batch[part].columns
             words, _ = split_pieces(texts)
             distinct = words.flatten().dictionary_encode()
             size = len(distinct.dictionary)
             # One number names a text and a word, so sorting brings a word's repeats together.
             uses = np.sort(owners(list_bounds(words)) * size + distinct.indices.to_numpy())
             text, word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(size, 1))
-            # Each word gets a row of (clean, toxic) counts for either value of the flag.
-            kind = 2 * np.asarray(flag) + np.asarray(toxic)
-            counts = np.bincount(4 * word + kind[text], minlength=4 * size).reshape(-1, 2)
-            seen = np.flatnonzero(counts.any(axis=1))
-            yield pa.record_batch(
-                {
-                    "word": distinct.dictionary.take(seen // 2),
-                    batch.column_names[2]: seen % 2 == 1,
-                    "toxic": counts[seen, 1],
-                    "clean": counts[seen, 0],
-                }
+            toxic, blind = np.asarray(toxic), ~np.asarray(calibrates)
+            figures = (
+                np.bincount(word, (weight.to_numpy() * counted)[text], size).astype(float)
+                for counted in (toxic, ~toxic, toxic & blind, ~toxic & blind)
             )
+            yield pa.record_batch([distinct.dictionary, *figures], names=["word", *_FIGURES])
 
 
 def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("toxic", "clean")]
-
-
-def _toxic_rate(prior: Column, weight: float) -> Column:
-    """The posterior share of a term's uses that are in toxic documents."""
-    return (F.col("toxic") + weight * prior) / (F.col("toxic") + F.col("clean") + weight)
-
-
-def _is_telling(all_toxic: int, all_clean: int) -> Column:
-    """A one-sided likelihood-ratio test against the share that `_LEAST_LIFT` would give."""
-    least = _LEAST_LIFT * all_toxic / (_LEAST_LIFT * all_toxic + all_clean)
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
-    from_clean = F.when(clean > 0, clean * F.log((1 - share) / (1 - least))).otherwise(0)
-    return (share > least) & (toxic * F.log(share / least) + from_clean > _LEAST_EVIDENCE)
+    return [F.sum(name).alias(name) for name in _FIGURES]

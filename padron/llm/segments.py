@@ -59,7 +59,7 @@ class ExtremeValues:
     decay: float
 
     @classmethod
-    def fit(cls, segments: int, total_score: float, positions: int) -> "ExtremeValues":
+    def fit(cls, segments: float, total_score: float, positions: float) -> "ExtremeValues":
         """Estimate both from the chance segments above `LOWEST_SCORE` in so many positions.
 
         One imagined segment that decays as true log-odds do keeps the estimate defined.

@@ -18,17 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.llm.arrays import list_bounds
-from padron.llm.lexicon import Lexicon, TooManyTerms, count_words, fit_lexicon, split_pieces
-from padron.llm.sampling import bounded_sample, draw
+from padron.llm.examples import weighted_examples
+from padron.llm.lexicon import Lexicon, TooManyTerms, count_words, fit_lexicons, split_pieces
 from padron.llm.segments import LOWEST_SCORE, ExtremeValues, Segment, maximal_segments
 from padron.llm.tasks import store, text_function, whole_text
-from padron.llm.words import shingles, word_codes
-from padron.session import run_together
 
 _log = logging.getLogger(__name__)
 
-_CALIBRATION_SHARE = 0.2
-_FAMILY_SHINGLE_WORDS = 5
 # Before any example is seen, the odds are even at evidence that one clean text in 1,000 gives.
 _PRIOR_CURVE = (3.0, -3.0 * math.log1p(math.log(1_000)))
 
@@ -85,20 +81,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample of at most `most_examples` of the `labels` (`doc_id`, `toxic` 0 or 1).
 
-    Labels with a null are skipped, and a document labelled both ways is toxic. No term is ever left
-    out of the lexicon, which is broadcast: if it has over `most_terms`, the sample is halved. A
-    fifth of the examples calibrates the model, scored by a lexicon that has not seen them.
+    Labels with a null are skipped, and a document labelled both ways is toxic. Every sampled text
+    is learned from; verified copies only weigh less. No term is ever left out of the lexicon, which
+    is broadcast: if it has over `most_terms`, the sample is halved. A fifth of the examples
+    calibrates the model, scored by a lexicon that has not seen them.
     """
-    examples = _examples(docs, labels, most_examples)
-    counts = store(count_words(examples, "calibrates"))
+    examples = weighted_examples(docs, labels, most_examples)
     try:
-        lexicon, blind_lexicon = run_together(
-            docs.sparkSession,
-            [
-                lambda: fit_lexicon(counts, most_terms),
-                lambda: fit_lexicon(counts.where("NOT calibrates"), most_terms),
-            ],
-        )
+        lexicon, blind_lexicon = fit_lexicons(store(count_words(examples)), most_terms)
     except TooManyTerms:
         fewer = min(examples.count(), most_examples) // 2
         _log.warning("The lexicon has over %d terms; learning from %d labels", most_terms, fewer)
@@ -130,37 +120,13 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_function(docs.sparkSession, model.judge, _VERDICT_COLUMN)(whole_text())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Labelled texts, one per family of copies, lest a much-copied insult taint all its words."""
-    verdicts = (
-        labels.select("doc_id", F.col("toxic").cast("boolean"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-    )
-    family = text_function(docs.sparkSession, _least_shingle, "long")
-    return store(
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(bounded_sample(verdicts, most, ["doc_id"])), "doc_id")
-        .groupBy(family(F.col("text")).alias("family"), "toxic")
-        .agg(F.min("text").alias("text"))
-        .withColumn("calibrates", draw("family") < _CALIBRATION_SHARE)
-    )
-
-
-def _least_shingle(texts: pa.StringArray) -> pa.Array:
-    hashes, bounds = shingles(word_codes(texts), _FAMILY_SHINGLE_WORDS)
-    least, worded = np.zeros(len(texts), np.int64), np.diff(bounds) > 0
-    least[worded] = np.minimum.reduceat(hashes.view(np.int64), bounds[:-1][worded])
-    return pa.array(least)
-
-
 def _fit_chance(clean: DataFrame, model: ToxicityModel) -> ExtremeValues:
     log_odds = F.col("verdict.passages.log_odds")
-    figures = F.size(log_odds), F.aggregate(log_odds, F.lit(0.0), lambda total, one: total + one)
+    total_score = F.aggregate(log_odds, F.lit(0.0), lambda total, one: total + one)
+    figures = F.size(log_odds), total_score, F.col("verdict.n_pieces")
     totals = (
-        clean.select(_verdict(clean, model).alias("verdict"))
-        .agg(*map(F.sum, figures), F.sum("verdict.n_pieces"))
+        clean.select("weight", _verdict(clean, model).alias("verdict"))
+        .agg(*(F.sum(F.col("weight") * figure) for figure in figures))
         .first()
     )
     return ExtremeValues.fit(*(total or 0 for total in totals))
@@ -169,7 +135,8 @@ def _fit_chance(clean: DataFrame, model: ToxicityModel) -> ExtremeValues:
 def _fit_curve(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]:
     """Logistic regression on a histogram of the evidence, pulled towards the prior curve."""
     strength = F.round(F.log1p(_verdict(examples, model)["evidence"]), 2).alias("strength")
-    histogram = examples.groupBy(strength).agg(F.count_if("toxic"), F.count("*")).collect()
+    weights = F.col("weight") * F.col("toxic").cast("int"), F.col("weight")
+    histogram = examples.groupBy(strength).agg(*map(F.sum, weights)).collect()
     strengths, toxic, total = np.array(sorted(histogram), float).reshape(-1, 3).T
     if not 0 < toxic.sum() < total.sum():
         return _PRIOR_CURVE

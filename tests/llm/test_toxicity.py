@@ -8,6 +8,7 @@ from padron.llm.jobs.corpus import toxicity_report
 from padron.llm.segments import LOWEST_SCORE, ExtremeValues, maximal_segments
 from padron.llm.tables import is_held_out, read_table
 from padron.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tests.llm import plain_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
@@ -94,6 +95,36 @@ def test_an_insult_is_learned_from_text_without_spaces(spark, clause_length):
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in unseen if n % 5]
 
 
+@pytest.mark.parametrize("words_after", [0, 6])
+def test_a_footer_that_all_texts_share_hides_no_example(spark, words_after):
+    def comment(number):
+        insult = INSULTS[number % 3] * (number % 5 == 0)
+        return f"{prose(number, 6)} {insult} {prose(-number, words_after)} {prose('footer', 200)}"
+
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(2_000)], LABELS)
+    model = fit_toxicity(documents(spark, [(n, comment(n)) for n in range(2_000)]), labels)
+    unseen = range(2_000, 3_000)
+    kept = drop_toxic(documents(spark, [(n, comment(n)) for n in unseen]), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in unseen if n % 5]
+
+
+def test_a_much_copied_insult_does_not_taint_the_words_around_it(spark):
+    quoted = " ".join(f"q{number}" for number in range(60))
+    rows = [(n, f"{prose(n, 40)} {'zlurp' * (n % 5 == 0)} {prose(-n, 40)}") for n in range(1, 500)]
+    rows += [(n, f"{quoted} zlurp {prose(n, 1)} v{n}") for n in range(500, 2_500, 5)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n, _ in rows], LABELS)
+    terms = fit_toxicity(documents(spark, rows), labels).lexicon.terms.to_pylist()
+    assert "zlurp$" in terms and not [term for term in terms if term.startswith("q")]
+
+
+def test_the_report_equals_a_plain_python_model(spark, sample_dir, sample_rows):
+    texts, labels = dict(sample_rows), read_table(spark, sample_dir, "labels").where(~is_held_out())
+    labelled = {(texts[row.doc_id], bool(row.toxic)) for row in labels.collect()}
+    expected = dict(zip(texts, plain_toxicity.scores_of(list(texts.values()), labelled)))
+    found = dict(toxicity_report(spark, sample_dir).select("doc_id", "score").collect())
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_odd_rows_get_the_lowest_score_and_stay(spark, model):
     docs = documents(spark, ODD_ROWS)
     scores = [row.score for row in score_toxicity(docs, model).collect()]
