@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
 
@@ -47,6 +47,18 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_as_one(parts: Sequence[DataFrame], *partition_by: str) -> DataFrame:
+    """`materialize` the union of tables with the same columns, each by a job of its own."""
+    spark, schema = parts[0].sparkSession, parts[0].schema
+    with _step_folder(spark) as folder:
+        writes = (
+            partial(rows.write.parquet, f"{folder}/step_part={number}", partitionBy=partition_by)
+            for number, rows in enumerate(parts)
+        )
+        run_together(spark, writes)
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """`materialize` in buckets by `key`, so that a join on it moves only the other side.
 
