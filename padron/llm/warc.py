@@ -29,6 +29,8 @@ _log = logging.getLogger(__name__)
 # Cutting an archive costs a second pass over it, so those of the customary gigabyte stay whole.
 SPLIT_BYTES = 1536 * 1024 * 1024
 
+# The last kind is what `write_warc` leaves if it is stopped before it has renamed its files.
+_ARCHIVES = "{*.warc,*.warc.gz,part-*.txt}"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -113,9 +115,7 @@ def read_warc(
     piece by piece, which needs a file system that Arrow knows, and by one task for every
     `split_bytes`. Neither size changes the result.
     """
-    files = spark.read.load(
-        path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=_ARCHIVES, recursiveFileLookup=True)
     is_small = F.col("length") < streamed_from
     small = files.where(is_small).select("path", "content")
     large = stretches(files.where(~is_small), split_bytes, largest_record)

@@ -76,6 +76,14 @@ def test_odd_pages_and_revisits_come_back(spark, tmp_path):
     assert [type(one) for one in read(unpacked, 10**8)] == [Record] * len(pages)
 
 
+def test_archives_are_read_even_if_their_writer_never_renamed_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("padron.llm.warc.rename", lambda *_: None)
+    pages = [(1, "http://example.org/", "hola")]
+    write_warc(spark.createDataFrame(pages, PAGES), f"{tmp_path}/archives")
+    entries = read_warc(spark, f"{tmp_path}/archives")
+    assert_same_rows(page_index(entries).drop("url"), indexed(pages))
+
+
 def test_no_pages_give_no_rows(spark, tmp_path):
     write_warc(spark.createDataFrame([], PAGES), f"{tmp_path}/archives")
     assert page_index(read_warc(spark, f"{tmp_path}/archives")).collect() == []
