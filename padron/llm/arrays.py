@@ -28,3 +28,9 @@ def list_bounds(lists: pa.ListArray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow array."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Lists of bytes as an Arrow array."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -132,7 +132,10 @@ def context_limit_report(
 
 
 def token_quantile_report(
-    spark: SparkSession, data_dir: str, shares: str = "0.5,0.9,0.99", tokenizer_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    shares: str = "0.5,0.9,0.99",
+    tokenizer_file: str | None = None,
 ) -> DataFrame:
     """Give for each share of the documents the encoded length that they stay within."""
     profile = token_length_report(spark, data_dir, tokenizer_file)

@@ -1,9 +1,9 @@
 """The canonical form of a text, without what SPDX's matching guidelines call insignificant.
 
 That is case, spacing, punctuation, comment marks, list numbers, copyright statements, the holder's
-name in the clauses that have a slot for it, and variant spellings. Letters and digits are left, with
-marks where sentences, lines and sections ended. A *section* runs between copyright statements and
-the edges of comments, which is how a licence is set off in a source file or a manual.
+name in the clauses that have a slot for it, and variant spellings. Letters and digits are left,
+with marks where sentences, lines and sections ended. A *section* runs between copyright statements
+and the edges of comments, which is how a licence is set off in a source file or a manual.
 """
 
 from functools import reduce

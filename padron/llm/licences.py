@@ -58,7 +58,8 @@ class Outlines:
 
     def _runs(self, text: str) -> Iterator[tuple[str, bool]]:
         parts = [*_BREAK.split(text.strip(BREAKS)), SECTION_BREAK]
-        whole, ends, breaks = "".join(parts[::2]), list(accumulate(map(len, parts[::2]))), parts[1::2]
+        pieces, breaks = parts[::2], parts[1::2]
+        whole, ends = "".join(pieces), list(accumulate(map(len, pieces)))
         yield _digest(whole), True
         for first, start in enumerate([0, *ends[:-1]]):
             for length in self.lengths.get(whole[start : start + self.opening], ()):
@@ -126,7 +127,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
         .withColumn("licence", F.coalesce("entire", F.get("licences", 0)))
         .withColumn("whole_text", F.col("entire").isNotNull())
-        .select("doc_id", "licence", "licences", "whole_text", "canonical_sha256", "possibly_amended")
+        .select(
+            "doc_id", "licence", "licences", "whole_text", "canonical_sha256", "possibly_amended"
+        )
     )
 
 

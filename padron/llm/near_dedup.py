@@ -35,7 +35,7 @@ from padron.workers import Batches, map_batches
 # A side of a tile outlines about this many words. A text counts as at least 1/1024 of them.
 BLOCK_WORDS = 2**20
 _TEXTS_PER_BLOCK = 1_024
-# With how many partners of each tile a text is aligned at first, and by what factor that then grows.
+# With how many partners of each tile a text is aligned at first, and the factor that it grows by.
 _FIRST_PARTNERS, _MORE_PARTNERS = 8, 16
 _TEXTS_AT_ONCE = 256
 _TALLY_CELLS = 2**18
@@ -209,7 +209,7 @@ def _rare_shingles(words: DataFrame, method: OrderMinHash) -> DataFrame:
 def _deal_into_blocks(circles: DataFrame, standings: DataFrame) -> DataFrame:
     """The members of circles with strays, each in one of its circle's `blocks`; active ones first.
 
-    Every pair that matters has a stray, and has a leader. Whichever are fewer are the *active* ones.
+    Every pair that matters has a stray and a leader. Whichever are fewer are the *active* ones.
     """
     homes = standings.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
     weighed = standings.select("node", "component", "weight")
@@ -236,7 +236,7 @@ def _deal_into_blocks(circles: DataFrame, standings: DataFrame) -> DataFrame:
 
 
 def _hopeful_pairs(members: DataFrame, method: OrderMinHash, most: int) -> DataFrame:
-    """Distinct pairs to align, from one tile for each active block with each block of its circle."""
+    """Distinct pairs to align, from a tile for each active block with each block of its circle."""
     block, active = F.col("block"), F.col("active_blocks")
     partners = F.sequence(F.lit(0), F.when(block < active, F.col("blocks")).otherwise(active) - 1)
     pair = pa.struct({"left": pa.int64(), "right": pa.int64(), "has_more": pa.bool_()})

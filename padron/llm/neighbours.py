@@ -1,12 +1,12 @@
 """Approximate nearest neighbours by Euclidean distance, over a `VectorIndex`.
 
-A query first scans its nearest lists, which gives it a radius. It then visits its other lists, where
-tests on partial distances abandon most candidates early. Lists and queries meet in tiles of bounded
-size, so neither a crowded list nor a large query set ends up in one task. Only rotated vectors enter
-a tile; the originals are fetched for the few finalists, and decide their order.
+A query first scans its nearest lists, which gives it a radius. It then visits its other lists,
+where tests on partial distances abandon most candidates early. Lists and queries meet in tiles of
+bounded size, so neither a crowded list nor a large query set ends up in one task. Only rotated
+vectors enter a tile; the originals are fetched for the few finalists, and decide their order.
 
-A query is compared with the vectors of its own length, since others have no distance to it. Rows with
-the same id are separate candidates, but one query, which has the least of their vectors. Other
+A query is compared with the vectors of its own length, since others have no distance to it. Rows
+with the same id are separate candidates, but one query, which has the least of their vectors. Other
 columns, whatever their names, are ignored. No queries, or no candidates, give no rows.
 """
 
@@ -71,18 +71,20 @@ def search(
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
         .join(own, "vec_id", "left")
-        .select(F.col("vec_id").alias("query_id"), "vector", (F.zeroifnull("count") + k).alias("wanted"))
+        .select("vec_id", "vector", F.zeroifnull("count") + k)
+        .toDF("query_id", "vector", "wanted")
     )
     # No cell or list is empty, so as many of them hold as many vectors as a query wants.
     n_cells, n_lists = (F.greatest("wanted", F.lit(count)) for count in probes)
     asked = store(with_cells(distinct, index.quantizers, n_cells))
     ranked = index.rank_lists(asked).join(asked.select("query_id", "wanted"), "query_id")
-    routes, is_first = store(ranked.where(F.col("position") <= n_lists)), F.col("position") <= _FIRST_LISTS
+    routes = store(ranked.where(F.col("position") <= n_lists))
+    is_first = F.col("position") <= _FIRST_LISTS
 
     def visit(which: Column, visitors: DataFrame) -> DataFrame:
-        visits = routes.where(which).join(visitors.select("query_id", "rotated", "radius"), "query_id")
+        visitors = visitors.select("query_id", "rotated", "radius")
+        visits, scan_tile = routes.where(which).join(visitors, "query_id"), _tile_scanner(margin)
         schema = "query_id long, key long, distance double"
-        scan_tile = _tile_scanner(margin)
         return meet(visits, index.rows, "list", scan_tile, schema, index.sizes, tile_values)
 
     near = store(_closest(visit(is_first, asked.withColumn("radius", F.lit(math.inf))), asked))
@@ -133,14 +135,17 @@ def _closest(hits: DataFrame, asked: DataFrame) -> DataFrame:
     )
 
 
-def _rank_exactly(finalists: DataFrame, asked: DataFrame, originals: DataFrame, k: int) -> DataFrame:
-    """Order the finalists' rows by their true distance. Of equal vectors only the first can place."""
+def _rank_exactly(
+    finalists: DataFrame, asked: DataFrame, originals: DataFrame, k: int
+) -> DataFrame:
+    """Order the finalists' rows by true distance. Of equal vectors only the first can place."""
     keys = store(finalists.select("key").distinct())
     needed = dimension_join(originals, keys, ["key"], "left_semi", ["vec_id"])
     firsts = top_k(needed, ["vec_id"], k + 1, per=["key", "vector"]).drop("position")
     gaps = F.zip_with("vector", "asked", lambda one, other: one.cast("double") - other)
+    pairs = finalists.select("query_id", "key").distinct()
     scored = (
-        skew_join(finalists.select("query_id", "key").distinct(), firsts, ["key"], "inner", ["query_id"])
+        skew_join(pairs, firsts, ["key"], "inner", ["query_id"])
         .join(asked.select("query_id", F.col("vector").alias("asked")), "query_id")
         .where((F.col("vec_id") != F.col("query_id")) & (F.size("vector") == F.size("asked")))
         .withColumn("score", _length_of(gaps))
@@ -176,7 +181,7 @@ def _nearest_lists(batches: Batches, trials: pa.Table, k: int) -> Batches:
             if length not in asking:
                 continue
             ids, keys = asking[length]["query_id"].to_numpy(), rows["key"].to_numpy()
-            distances = squared_distances(matrix(asking[length]["rotated"]), matrix(rows["rotated"]))
+            distances = squared_distances(*(matrix(s["rotated"]) for s in (asking[length], rows)))
             best = distances.argpartition(min(k, len(rows) - 1), axis=1)[:, : k + 1]
             trial, turn = np.nonzero(keys[best] != ids[:, None])
             row = best[trial, turn]

@@ -2,8 +2,9 @@
 
 A set's *outline* has four to eight bits per shingle, and each shingle flips the bit that it hashes
 to. Shared shingles cancel between two outlines, so these differ in at most as many bits as the sets
-do in shingles (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins with
-bitwise operations", 2020). Sizes are powers of two, so that a longer outline folds onto a shorter.
+do in shingles (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins
+with bitwise operations", 2020). Sizes are powers of two, so that a longer outline folds onto a
+shorter.
 """
 
 from functools import cache
@@ -11,7 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from padron.llm.arrays import bounds_of
+from padron.llm.arrays import as_binaries, bounds_of
 
 _LEAST_BITS_PER_SHINGLE = 4
 _LEAST_BITS = 512
@@ -20,13 +21,13 @@ _LEAST_BITS = 512
 def draw_outlines(shingles: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The outline of each of the sets that lie end to end."""
     sizes = np.diff(bounds)
-    bits = 1 << np.ceil(np.log2(np.maximum(sizes * _LEAST_BITS_PER_SHINGLE, _LEAST_BITS))).astype(int)
+    least_bits = np.maximum(sizes * _LEAST_BITS_PER_SHINGLE, _LEAST_BITS)
+    bits = 1 << np.ceil(np.log2(least_bits)).astype(int)
     starts = bounds_of(bits)
     flips = np.zeros(starts[-1], np.uint8)
     places = shingles.view(np.int64) & (bits - 1).repeat(sizes)
     np.bitwise_xor.at(flips, starts[:-1].repeat(sizes) + places, np.uint8(1))
-    buffers = [None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(np.packbits(flips))]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    return as_binaries(np.packbits(flips), starts // 8)
 
 
 class OutlineTable:

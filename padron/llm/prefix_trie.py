@@ -15,6 +15,7 @@ and no conversations give no nodes, not even a root.
 """
 
 import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby, islice
 
@@ -37,9 +38,9 @@ _PIECE = 4_096
 class PrefixTrie:
     """The `nodes`, the node that each conversation ends at, and the numbered `turns`.
 
-    A node has its digest `node`, its smallest member `conv_id`, `depth`, `parent_conv_id`, `n_convs`
-    and `n_children`. Over its subtree it has `n_leaves`, and `saved_bytes`: each node's last text,
-    once for every member but one. `endings` has a `conv_id` and `node` for each conversation.
+    A node has its digest `node`, its smallest member `conv_id`, `depth`, `parent_conv_id`,
+    `n_convs` and `n_children`. Over its subtree it has `n_leaves`, and `saved_bytes`: each node's
+    last text, once for every member but one. `endings` has each `conv_id` with its `node`.
     """
 
     nodes: DataFrame
@@ -173,7 +174,7 @@ def _blocks(numbered: DataFrame, ids: DataFrame, block_turns: int) -> DataFrame:
         "conv_id",
         "depth",
         "turns",
-        _digest(F.col(f"running_{half}").bitwiseXOR(F.col(half)) for half in _HALVES).alias("parent"),
+        _digest(F.expr(f"running_{half} ^ {half}") for half in _HALVES).alias("parent"),
         _digest(F.col(f"running_{half}") for half in _HALVES).alias("node"),
         _digest(F.col(f"total_{half}") for half in _HALVES).alias("last_node"),
         (F.col("running_bytes") - F.col("bytes")).alias("bytes_before"),
@@ -229,7 +230,7 @@ def _after(prefix: Column, turns: Column) -> Column:
     )
 
 
-def _digest(halves) -> Column:
+def _digest(halves: Iterable[Column]) -> Column:
     return F.struct(*(half.alias(name) for half, name in zip(halves, _HALVES)))
 
 

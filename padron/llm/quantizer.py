@@ -16,7 +16,7 @@ _ROWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Quantizer:
-    """How vectors of one length are turned about their `middle`, and the `centres` they then have."""
+    """How vectors of one length are turned about their `middle`, and their cells' `centres`."""
 
     middle: np.ndarray
     centres: np.ndarray

@@ -1,13 +1,13 @@
 """Inverted lists of rotated vectors under two levels of centres.
 
 A vector lies in the `cell` of the nearest of a few centres that all tasks have. Each cell is
-clustered into `list`s in a task of its own, and their centres stay a table. So there are about twice
-as many lists as the square root of the number of vectors, however large that is. Equal vectors are
-filed once, under a `key` that leads back to their rows.
+clustered into `list`s in a task of its own, and their centres stay a table. So there are about
+twice as many lists as the square root of the number of vectors, however large that is. Equal
+vectors are filed once, under a `key` that leads back to their rows.
 
-Tables have a `vec_id` and an `embedding`. A row takes no part if its id is null, or if its vector is
-null, zero, or holds a null or non-finite component. Vectors of each length have cells of their own.
-Other columns, whatever their names, are ignored, and an empty table gives an empty index.
+Tables have a `vec_id` and an `embedding`. A row takes no part if its id is null, or if its vector
+is null, zero, or holds a null or non-finite component. Vectors of each length have cells of their
+own. Other columns, whatever their names, are ignored, and an empty table gives an empty index.
 """
 
 import math
@@ -54,7 +54,7 @@ class VectorIndex:
     sizes: DataFrame
 
     def rank_lists(self, queries: DataFrame) -> DataFrame:
-        """Per `query_id`: each `list` of its `cells`, with the `position` of list and cell from 1."""
+        """Per `query_id`: each `list` of its `cells`, with `position` and `cell_position`."""
         cells = F.posexplode("cells").alias("turn", "cell")
         visits = queries.select("query_id", "rotated", cells)
         schema = "query_id long, turn int, list long, distance double"

@@ -68,8 +68,8 @@ def test_the_automaton_parses_like_brute_force():
 def test_a_parse_goes_on_across_stretches_even_where_it_never_falls_in_step():
     chance = random.Random(2)
     noise, other = (bytes(chance.choices(b"abc", k=6_400)) for _ in range(2))
-    cases = [(other, noise), (noise, noise), (other[:5] + noise[:-5], noise), (b"a" * 6_400, b"a" * 7)]
-    for text, sample in cases:
+    cases = [(other, noise), (noise, noise), (other[:5] + noise[:-5], noise)]
+    for text, sample in [*cases, (b"a" * 6_400, b"a" * 7)]:
         lanes = np.frombuffer(text * 2, np.uint8).reshape(-1, 256).T
         counted = SuffixAutomaton.of(sample).count_phrases(lanes, np.arange(50) % 25 > 0)
         assert counted.reshape(2, -1).sum(axis=1).tolist() == [phrases(text, sample)] * 2
@@ -82,7 +82,9 @@ def test_the_report_equals_plain_cross_parsing_against_whole_texts(spark, tmp_pa
     rows = [(n, prose(n, 40 * n + 1, dialects[lang])) for n, lang in enumerate(languages)]
     documents(spark, rows, lang=languages).write.parquet(f"{tmp_path}/documents.parquet")
     learned = [(languages[n], spelled(text)) for n, text in rows if zlib.crc32(b"%d" % n) % 5]
-    samples = {name: b"".join(sorted(t for lang, t in learned if lang == name)) for name in dialects}
+    samples = {
+        name: b"".join(sorted(text for lang, text in learned if lang == name)) for name in dialects
+    }
 
     def bits(text: str, name: str) -> float:
         return phrases(spelled(text), samples[name]) * (math.log2(len(samples[name]) + 256) + 4)

@@ -135,7 +135,7 @@ def test_the_report_equals_a_look_up_of_every_run_of_sentences(spark, sample_row
     known = {letters(text): licence for licence, text in known_licences(spark).collect()}
     plain = [text for _, text in sample_rows[:300] if not re.search(r"(?i)copyright|©|\(c\)", text)]
     quoted = [MIT, BSD, MPL, *NOTICES, MIT.replace("free", "libre")]
-    texts = ["\n\n".join([text, quoted[n % 9], "Fin" * (n % 2)]) for n, text in enumerate(plain[:40])]
+    texts = ["\n\n".join([plain[n], quoted[n % 9], "Fin" * (n % 2)]) for n in range(40)]
     rows, expected = list(enumerate(plain + texts)), []
     for number, text in rows:
         pieces = [piece for piece in map(letters, re.split(r"\. |\n", text)) if piece]

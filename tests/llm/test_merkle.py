@@ -80,7 +80,7 @@ def test_a_changed_moved_or_missing_row_fails_and_no_other(spark):
 
 def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     docs = documents(spark, [(7, "ñ")], source=[None])
-    leaf = digest("1:7-2:ñ")
-    assert_same_rows(build_manifest(docs, fields=SOME_FIELDS).entries(), [(7, leaf, leaf, leaf, [])])
+    leaf, manifest = digest("1:7-2:ñ"), build_manifest(docs, fields=SOME_FIELDS)
+    assert_same_rows(manifest.entries(), [(7, leaf, leaf, leaf, [])])
     nothing = build_manifest(docs.limit(0), fields=SOME_FIELDS)
     assert nothing.root is None and nothing.verify(docs).collect() == []

@@ -125,10 +125,12 @@ def test_pages_of_one_template_cost_a_few_alignments_each(spark, monkeypatch):
             words[6 * slot + 3] = f"v{chance.randrange(20)}"
         return " ".join(words)
 
+    def count_and_align(pairs, *rest):
+        counts.append(pairs.count())
+        return aligned(pairs, *rest)
+
     aligned, counts = near_dedup._aligned, []
-    monkeypatch.setattr(
-        near_dedup, "_aligned", lambda pairs, *rest: counts.append(pairs.count()) or aligned(pairs, *rest)
-    )
+    monkeypatch.setattr(near_dedup, "_aligned", count_and_align)
     texts = [page(number) for number in range(300)]
     rows = list(enumerate(texts + [edited(text, 2, text) for text in texts[::10]]))
     found = find_near_copies(documents(spark, rows), block_words=30_000)

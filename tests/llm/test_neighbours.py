@@ -69,7 +69,8 @@ def test_lists_outnumber_the_sample_and_are_sent_only_as_needed_without_original
     busy, quiet, *_ = sizes
     visits = frame(spark, "query_id list", [(0, quiet), *((query, busy) for query in range(250))])
     _, offered = deal_tiles(visits, index.rows, "list", index.sizes, tile_values=800)
-    assert_same_rows(offered.groupBy("list").count(), [(busy, 3 * sizes[busy]), (quiet, sizes[quiet])])
+    expected = [(busy, 3 * sizes[busy]), (quiet, sizes[quiet])]
+    assert_same_rows(offered.groupBy("list").count(), expected)
     with written_plans(spark) as written:
         search(index, table(spark, rows[:1]), probes=EVERYTHING)
     scans = [plan for plan in written[None] if "scan_tile" in plan]

@@ -69,7 +69,8 @@ def test_bushy_deep_and_odd_conversations_equal_brute_force(spark, block_turns):
     ]
     rows += [(10**12 + copy, turn, "user", "otra vez") for copy in (0, 1) for turn in range(300)]
     rows += [(1, None, None, None), (1, None, "a", "bc"), (2, 0, "", ""), (2, 1, "ab", "c")]
-    rows += [(3, 5, "user", "x" * 300_000)] * 2 + [(4, -1, "user", "x" * 300_000), (None, 0, "", "")]
+    rows += [(3, 5, "user", "x" * 300_000)] * 2
+    rows += [(4, -1, "user", "x" * 300_000), (None, 0, "", "")]
     trie = build_trie(table(spark, rows), frame(spark, "conv_id", [(-999,), (3,)]), block_turns)
     expected = brute_force({-999: (), **in_order(rows)})
     assert_same_rows(trie.with_ending_digests().drop("node"), expected)
@@ -77,8 +78,9 @@ def test_bushy_deep_and_odd_conversations_equal_brute_force(spark, block_turns):
 
 def test_only_blocks_in_which_siblings_diverge_are_refined(spark):
     words = {1: "abcdefghijkl", 2: "abcdefXY", 3: "ZYXW"}
-    turns = table(spark, [(n, *turn[:1], "", turn[1]) for n in words for turn in enumerate(words[n])])
-    blocks = prefix_trie._blocks(prefix_trie.number_turns(turns), spark.range(1, 4).toDF("conv_id"), 4)
+    turns = table(spark, [(n, at, "", text) for n in words for at, text in enumerate(words[n])])
+    ids = turns.select("conv_id").distinct()
+    blocks = prefix_trie._blocks(prefix_trie.number_turns(turns), ids, 4)
     edges = prefix_trie.find_edges(blocks).where("size(turns) > 1")
     assert_same_rows(edges.select("conv_id", "depth", "n_convs"), [(1, 1, 2), (1, 9, 1), (3, 1, 1)])
 
