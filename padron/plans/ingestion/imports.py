@@ -16,8 +16,9 @@ from padron.session import run_together
 from padron.sinks.files import publish
 from padron.sources.landing import malformed_records, read_exports, source_table
 from padron.sources.programme import ENCUESTAS, SOURCES, SURVEY_ANSWERS
-from padron.sources.spec import IDENTIFIER
-from padron.sources.tables import SUPPORTING_SCHEMAS
+from padron.sources.spec import IDENTIFIER, Source
+from padron.sources.tables import SUPPORTING_SCHEMAS, Tables
+from padron.storage import names_in
 
 
 def ingest_surveys(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -71,21 +72,32 @@ def import_table(
     file_format: str = "csv",
     loaded_on: date = REPORTING_DATE,
 ) -> DataFrame:
-    """Make the table `name` of a folder of tables from a CSV, JSON, ORC or Parquet dump.
+    """Bring a CSV, JSON, ORC or Parquet dump into the table `name` of a folder of tables.
 
-    A source's dump has its export headers, and becomes one load of the day `loaded_on`. Any other
-    table, such as `calendario` or `comunas`, has headers whose snake case gives its columns.
+    A source's dump has its export headers, and is added as the load of the day `loaded_on`. Rows
+    that this load has already are not added again, so an import can be repeated. Any other table,
+    such as `calendario`, has headers whose snake case gives its columns, and is replaced.
     """
     rows = spark.read.load(
         path, file_format, header=True, escape='"', multiLine=file_format == "csv"
     )
     if source := next((source for source in SOURCES if source.name == name), None):
-        table = apply_schema_mapping(rows, source, required=[source.main_time]).select(
-            F.monotonically_increasing_id().alias("row_id"),
-            midnight(loaded_on).alias("loaded_at"),
-            *(F.col(column).cast("string") for column in source.columns),
-        )
-    else:
-        fields = StructType.fromDDL(SUPPORTING_SCHEMAS[name])
-        table = normalize_names(rows).select(*(F.col(f.name).cast(f.dataType) for f in fields))
+        mapped = apply_schema_mapping(rows, source, required=[source.main_time])
+        return _add_load(mapped, source, output, loaded_on)
+    fields = StructType.fromDDL(SUPPORTING_SCHEMAS[name])
+    table = normalize_names(rows).select(*(F.col(f.name).cast(f.dataType) for f in fields))
     return publish(table, output, f"{name}.parquet")
+
+
+def _add_load(rows: DataFrame, source: Source, folder: str, day: date) -> DataFrame:
+    tables, path, first_id = Tables(rows.sparkSession, folder), f"{folder}/{source.name}.parquet", 0
+    values = (F.col(column).cast("string") for column in source.columns)
+    load = rows.select(midnight(day).alias("loaded_at"), *values)
+    if names_in(tables.spark, path):
+        stored = tables.raw(source)
+        first_id = stored.agg(F.max("row_id") + 1).first()[0] or 0
+        same_day = stored.where(F.col("loaded_at") == midnight(day)).select(*load.columns)
+        load = load if same_day.isEmpty() else load.exceptAll(same_day)
+    row_id = (F.monotonically_increasing_id() + first_id).alias("row_id")
+    load.select(row_id, "*").write.parquet(path, mode="append")
+    return tables.raw(source)

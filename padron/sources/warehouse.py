@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padron.functions.times import falls_in, month_label
@@ -24,7 +24,7 @@ def warehouse_rows(tables: Tables, source: Source, *further: str) -> DataFrame:
 
 
 class Warehouse:
-    """A release with the `warehouse_rows` of each source, split by month, and the table `people`."""
+    """A release with the `warehouse_rows` of each source, split by month, and `people`."""
 
     def __init__(self, release: Release):
         self.spark = release.spark

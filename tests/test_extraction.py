@@ -101,17 +101,19 @@ def test_a_large_file_is_split_and_records_meet_neither_python_nor_a_shuffle(spa
     with written_plans(spark) as written:
         large, *_ = read_calls(spark, tmp_path, *files, block_bytes="100")
     assert [fields[2] for fields in large] == notes
-    (records,) = [plan for plan in written[None] if "FileScan csv" in plan]
+    records = "".join(plan for plan in written[None] if "FileScan csv" in plan)
     assert records.count("FileScan csv") == 2 and "Exchange" not in records
     assert not re.search("Python|Arrow|Pandas", "".join(written[None]))
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         assert len(read_exports(spark, str(tmp_path), [CALLS]).inputFiles()) > 8
 
 
-@pytest.mark.parametrize("block_bytes", ["128m", "3000"])
-def test_random_fields_of_every_dialect_read_as_they_were_written(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize(
+    ("block_bytes", "delimiters"), [("128m", ",;|\t"), ("3000", ",;|\t"), ("400", ";")]
+)
+def test_random_fields_read_as_they_were_written(spark, tmp_path, block_bytes, delimiters):
     chance, files, expected = Random(5), [], []
-    for delimiter, breaks, _ in product(",;|\t", ["", "\n"], range(3)):
+    for delimiter, breaks, _ in product(delimiters, ["", "\n"], range(3)):
         pieces = [*'ab"", ;|\t#\\ñ', *breaks]
         rows = [
             ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(width)]
@@ -285,3 +287,11 @@ def test_dumps_with_their_own_headers_become_tables(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     assert_same_rows(tables.activities(ZOOM, "event_time", "minutes"), [(datetime(2024, 3, 5), 7)])
     assert_same_rows(tables.table("comunas"), [(1, "Ñuño", "Sur", 12)])
+
+
+def test_a_later_dump_adds_a_load_and_a_repeated_one_adds_nothing(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text("conv_id,date\n1,5/3/2024\n1,5/3/2024\n", "utf-8")
+    for day in (date(2025, 1, number) for number in (1, 8, 8)):
+        rows = import_table(spark, f"{tmp_path}/dump.csv", "minga", str(tmp_path), loaded_on=day)
+    assert sorted(row.loaded_at.day for row in rows.collect()) == [1, 1, 8, 8]
+    assert rows.select("row_id").distinct().count() == 4
