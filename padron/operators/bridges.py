@@ -1,9 +1,9 @@
 """The bridges of a graph, and how much lies on either side of each, for components of any size.
 
 Every edge gets a random 128-bit *mark*, and every node the XOR of its edges' marks. Over any set of
-nodes the marks of inner edges cancel, which leaves those of the edges that lead out. So an edge of a
-spanning tree is a bridge just if the nodes on one side of it add up to its own mark (Pritchard and
-Thurimella, "Fast computation of small cuts via cycle space sampling", 2011).
+nodes the marks of inner edges cancel, which leaves those of the edges that lead out. So an edge of
+a spanning tree is a bridge just if the nodes on one side of it add up to its own mark (Pritchard
+and Thurimella, "Fast computation of small cuts via cycle space sampling", 2011).
 
 Small components get their trees and sums within a task. A large one is first shrunk in passes, in
 each of which a constant share of its nodes melts into a neighbour. The passes are then undone: what
@@ -187,10 +187,10 @@ def _solve_in_tasks(graph: _Graph, n_groups: int) -> DataFrame:
 
 
 def _span(edges: pa.Table, nodes: pa.Table) -> pa.Table:
-    """Search breadth first, then add each node to its parent, from the last reached to the first."""
+    """Search breadth first, then add each node to its parent, the last reached first."""
     number_of = {node: number for number, node in enumerate(nodes["node"].to_pylist())}
-    ways = defaultdict(list)
-    for edge, (left, right) in enumerate(zip(edges["left"].to_pylist(), edges["right"].to_pylist())):
+    ways, ends = defaultdict(list), zip(edges["left"].to_pylist(), edges["right"].to_pylist())
+    for edge, (left, right) in enumerate(ends):
         ways[number_of[left]].append((number_of[right], edge, False))
         ways[number_of[right]].append((number_of[left], edge, True))
     reached, steps = set(), []

@@ -1,9 +1,9 @@
 """Dividing series of counts into periods of steady level, at the least penalised cost.
 
-A period costs the squared deviations of its counts' square roots from their mean; the root evens out
-the noise of large and small counts. Each period also costs a penalty, so that only a lasting shift
-starts one. The best division is found by dynamic programming, which drops the candidates that can
-never win again (Killick, Fearnhead and Eckley, "Optimal detection of changepoints with a linear
+A period costs the squared deviations of its counts' square roots from their mean; the root evens
+out the noise of large and small counts. Each period also costs a penalty, so that only a lasting
+shift starts one. The best division is found by dynamic programming, which drops the candidates that
+can never win again (Killick, Fearnhead and Eckley, "Optimal detection of changepoints with a linear
 computational cost", JASA 2012).
 """
 
@@ -30,12 +30,12 @@ def find_periods(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     points = F.sort_array(F.collect_list(F.struct("step", "count"))).alias("points")
     series = counts.groupBy(*keys, "n_steps").agg(points)
-    schema = f"{counts.select(*keys).schema.toNullable().toDDL()}, start long, length long, total long"
-    return map_batches(series, _divide_all, schema)
+    key_columns = counts.select(*keys).schema.toNullable().toDDL()
+    return map_batches(series, _divide_all, f"{key_columns}, start long, length long, total long")
 
 
 def best_starts(levels: np.ndarray, penalty: float) -> list[int]:
-    """Where the periods of the cheapest division start; of equal ones the fewest, then the earliest.
+    """The starts of the cheapest division's periods; of equal ones the fewest, then the earliest.
 
     No period starts inside a run of equal levels, since the cost is concave in such a start. So
     the years of empty steps that one mistyped date adds are a single candidate.

@@ -47,7 +47,8 @@ def learn_reliability(
     reliability = channels.withColumns({"reliability": F.lit(UNDECIDED), "n_contested": F.lit(0)})
     is_small = measured_bytes(reliability) <= BROADCAST_BYTES
     for done in range(1, iterations + 1):
-        reliability = _update(line_ups, F.broadcast(reliability) if is_small else reliability, fixed)
+        known = F.broadcast(reliability) if is_small else reliability
+        reliability = _update(line_ups, known, fixed)
         if done % _UPDATES_PER_PLAN == 0:
             reliability = materialize(reliability)
     everyone = channels.join(reliability, "channel", "left")
@@ -87,12 +88,10 @@ def _update(line_ups: DataFrame, reliability: DataFrame, fixed: Sequence[str]) -
         by_side.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     learned = (1 + F.sum(F.col("items") * F.col("confidence"))) / (2 + F.sum("items"))
+    updated = F.when(F.col("channel").isin(*fixed), UNDECIDED).otherwise(learned)
     return (
         line_ups.join(reliability, "channel")
         .withColumn("confidence", own_side / all_sides)
         .groupBy("channel")
-        .agg(
-            F.when(F.col("channel").isin(*fixed), UNDECIDED).otherwise(learned).alias("reliability"),
-            F.sum("items").alias("n_contested"),
-        )
+        .agg(updated.alias("reliability"), F.sum("items").alias("n_contested"))
     )

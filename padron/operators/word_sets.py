@@ -2,7 +2,8 @@
 
 All sets list their words in one order, the heaviest first. If two sets are similar, their first
 common word comes early in both, since what follows it must still weigh enough. So each set is filed
-only under its early words (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
+only under its early words (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search",
+2007).
 
 A common surname would still gather a crowd. Under such a word a set is filed once for each word
 that could be the second in common, which splits the crowd into those who share two words.

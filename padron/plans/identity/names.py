@@ -24,9 +24,10 @@ def weighted_name_matches(spark: SparkSession, data_dir: str, threshold: float =
     keyless = tables.rows([ZOOM, TALLERES], "name_key", "email", "member_id").where(
         "name_key IS NOT NULL AND email IS NULL AND member_id IS NULL"
     )
+    accounts = tables.rows(REGISTRO, "member_id", "name_key").dropna()
     asked, names = materialize_all(
         keyless.select("name_key").distinct().select("name_key", as_set),
-        tables.rows(REGISTRO, "member_id", "name_key").dropna().select("member_id", as_set).distinct(),
+        accounts.select("member_id", as_set).distinct(),
     )
     owners, members = materialize_all(
         count_owners(names, "member_id"), names.groupBy("member_id").count()
@@ -42,7 +43,7 @@ def weighted_name_matches(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def _bearers(names: DataFrame, members: DataFrame) -> DataFrame:
-    """Who bears each name, `right`. Namesakes without another name share a row, that of the first."""
+    """Who bears each name, `right`. Namesakes without another name share the first one's row."""
     apart = F.when(F.col("count") > 1, F.col("member_id"))
     return (
         skew_join(names, members, ["member_id"], "inner", ["set"])
@@ -72,4 +73,5 @@ def _verdicts(similar: DataFrame, bearers: DataFrame) -> DataFrame:
             F.when(is_clear, F.min_by("member_id", "position")).alias("member_id"),
         )
     )
-    return levels.groupBy("left").agg(F.sum("n_members").alias("n_candidates")).join(leaders, "left")
+    counts = levels.groupBy("left").agg(F.sum("n_members").alias("n_candidates"))
+    return counts.join(leaders, "left")

@@ -31,8 +31,10 @@ def identity_bridge_links(
     # An address of one account has nobody behind it, and one of too many is no key.
     fusing = links.groupBy("email").count().where(F.col("count").between(2, identity.MOST_ACCOUNTS))
     shared = materialize(skew_join(links, fusing, ["email"], "left_semi", ["member_id"]))
-    edges = identity.assign_individuals(shared, keys, ["email"]).withColumns(
-        {"left": identity.member_key(), "right": identity.email_key(), "component": F.col("person_id")}
+    edges = (
+        identity.assign_individuals(shared, keys, ["email"])
+        .withColumns({"left": identity.member_key(), "right": identity.email_key()})
+        .withColumn("component", F.col("person_id"))
     )
     return find_bridges(edges, _is_account, task_edges).select(
         "member_id",
@@ -44,7 +46,9 @@ def identity_bridge_links(
     )
 
 
-def merged_member_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merged_member_master(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Build the master with one row per human: individuals that clerks confirmed as one are merged.
 
     `n_groups` tells how many individuals a human would be without the reviews. Publishes `master`
@@ -70,9 +74,7 @@ def merged_member_master(spark: SparkSession, data_dir: str, output: str | None
     ).select("person_id", "n_accounts", "n_groups", *PRIORITY_FIELDS, n_activities())
     assigned = identity.assign_individuals(rows, keys).select("source", "row_id", "person_id")
     draft = Release.current(spark, output_folder(spark, output)).draft(keep_tables=False)
-    run_together(
-        spark, [lambda: draft.write("master", master), lambda: draft.write("identity_map", assigned)]
-    )
+    draft.write_all(master=master, identity_map=assigned)
     return draft.publish().table("master")
 
 

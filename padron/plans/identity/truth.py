@@ -49,7 +49,8 @@ def channel_claims(tables: Tables) -> DataFrame:
         skew_join(newest, shared, ["email"], "left_anti", ["channel"])
         .unpivot(["email", "channel"], list(PRIORITY_FIELDS), "field", "claim")
         .where("claim IS NOT NULL")
-        .select(*_ITEM, "channel", "claim.value", F.col("claim").dropFields("value").alias("recency"))
+        .withColumn("recency", F.col("claim").dropFields("value"))
+        .select(*_ITEM, "channel", "claim.value", "recency")
     )
 
 

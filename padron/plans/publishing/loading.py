@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from padron.operators.dedup import LOAD_ORDER, claim, claimed_value
 from padron.operators.joins import skew_join
 from padron.operators.reshape import union_all
+from padron.operators.staging import staged_columns
 from padron.session import run_together
 from padron.sinks.buckets import Buckets, grow_buckets
 from padron.sinks.releases import Draft, Release
@@ -71,7 +72,7 @@ def _load(delivery: Tables, draft: Draft) -> tuple[Release, DataFrame]:
         compare = [partial(_newcomers, delivery, draft, source) for source in SOURCES]
         newcomers = dict(zip(SOURCES, run_together(spark, compare)))
         # A readable time lies in one of 2,400 months, which bounds what the driver gets here.
-        turnover = union_all(_turnover(rows, source) for source, rows in newcomers.items()).toArrow()
+        turnover = union_all(_turnover(newcomers[source], source) for source in SOURCES).toArrow()
         touched = turnover.to_pylist()
         months = {s: [row["month"] for row in touched if row["source"] == s.name] for s in SOURCES}
         run_together(
@@ -127,8 +128,9 @@ def _rewrite_months(draft: Draft, source: Source, newcomers: DataFrame, months:
         .where(F.col("month").isin(months))
         .withColumn("record", _record())
         .join(newcomers.where("old IS NOT NULL").select("record"), "record", "left_anti")
+        .drop("record")
     )
-    draft.replace_partitions(source.name, added.unionByName(staying.drop("record")), "month", months)
+    draft.replace_partitions(source.name, added.unionByName(staying), "month", months)
 
 
 def _recount_months(draft: Draft, months: dict[Source, list[str]]) -> None:
@@ -136,8 +138,8 @@ def _recount_months(draft: Draft, months: dict[Source, list[str]]) -> None:
     is_touched = {source: F.col("month").isin(own) for source, own in months.items()}
     recounted = (
         union_all(
-            draft.table(s.name).where(wanted).select(F.lit(s.name).alias("source"), "month", "email")
-            for s, wanted in is_touched.items()
+            staged_columns(draft.table(source.name).where(wanted), source, [*_MONTH, "email"])
+            for source, wanted in is_touched.items()
         )
         .groupBy(*_MONTH)
         .agg(F.count("*").alias("records"), F.count_distinct("email").alias("people"))

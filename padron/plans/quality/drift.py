@@ -73,14 +73,13 @@ def load_distribution_drift(
         "distance",
         (enough & (F.col("distance") > limit + _TOLERANCE)).eqNullSafe(True).alias("alert"),
     )
-    tables = {"drift_history": history, "drift_alerts": history.where("alert")}
-    run_together(spark, [partial(draft.write, *table) for table in tables.items()])
+    draft.write_all(drift_history=history, drift_alerts=history.where("alert"))
     return draft.publish().table("drift_history")
 
 
 def value_counts(raw: DataFrame, source: Source) -> DataFrame:
     """Per load and watched column of a source: the `count` of each `number` or `category`."""
-    watched = {field.name: value for field in source.fields if (value := _watched(field)) is not None}
+    watched = {f.name: value for f in source.fields if (value := _watched(f)) is not None}
     return (
         read_columns(raw, source, [*_LOAD, *watched])
         .select(*_LOAD, F.inline(F.array(*watched.values())))

@@ -4,19 +4,21 @@ A run writes plain Parquet into a fresh folder under `<output>/tables`. It then
 file into `<output>/releases/<number>.json`, which names the folders of every table: its own, and
 for the tables and partitions that it left alone, those of the release before. Readers take the
 highest number. Nothing is ever overwritten, so a stop anywhere leaves the last release whole, and
-whoever opened an earlier one can finish reading it. Expiring old releases is left to the operator.
+whoever opened an earlier one can finish reading it. `unused_folders` says what may be deleted.
 """
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from padron import storage
 from padron.functions.numbers import fingerprint
+from padron.session import run_together
 from padron.sinks.files import publish_csv, read_csv
 
 
@@ -43,10 +45,13 @@ class Release:
         output = storage.output_folder(spark, output)
         names = storage.names_in(spark, f"{output}/releases")
         numbers = [int(name.partition(".")[0]) for name in names if re.match(r"\d+\.json$", name)]
-        if not numbers:
-            return Release(spark, output)
-        content = storage.read_file(spark, f"{output}/releases/{max(numbers)}.json")
-        return Release(spark, output, max(numbers), **json.loads(content))
+        return Release.numbered(spark, output, max(numbers)) if numbers else Release(spark, output)
+
+    @staticmethod
+    def numbered(spark: SparkSession, output: str, number: int) -> "Release":
+        """A release that has been published."""
+        content = storage.read_file(spark, f"{output}/releases/{number}.json")
+        return Release(spark, output, number, **json.loads(content))
 
     def table(self, name: str, otherwise: DataFrame | None = None) -> DataFrame:
         """A table. If the release lacks it, an empty one with the columns of `otherwise`."""
@@ -64,7 +69,25 @@ class Release:
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files are, for readers other than Spark."""
-        return [f"{self.output}/tables/{folder}" for folder in self.tables[name]["folders"].values()]
+        return [f"{self.output}/tables/{path}" for path in self.tables[name]["folders"].values()]
+
+    def unused_folders(self, keep: int) -> Iterator[str]:
+        """What earlier and stopped runs wrote that none of the last `keep` releases still names."""
+        numbers = range(self.number, 0, -1)[: max(keep, 1)]
+        kept = [Release.numbered(self.spark, self.output, number) for number in numbers]
+        used = {path for one in kept for name in one.tables for path in one.folders(name)}
+        around = {path.rsplit("/", levels)[0] for path in used for levels in (1, 2)}
+        in_progress = f"written_by={self.number + 1}-"
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in storage.names_in(self.spark, folder):
+                path = f"{folder}/{name}"
+                if path in around:
+                    yield from unused_in(path)
+                elif path not in used and not name.startswith(("_", in_progress)):
+                    yield path
+
+        return unused_in(f"{self.output}/tables")
 
     def register(self, prefix: str = "") -> None:
         """Let the session's SQL find each table by its name."""
@@ -92,6 +115,10 @@ class Draft(Release):
         self._describe(name, rows, self._store(name, rows, by), content=content.get["content"])
         return self.table(name)
 
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """`write` several tables side by side."""
+        return run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
+
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that is kept as CSV. Its values must hold no line breaks."""
         rows, content = _fingerprinted(rows)
@@ -143,7 +170,7 @@ class Draft(Release):
         self, name: str, rows: DataFrame, folders: dict, kind: str = "parquet", content: str = ""
     ) -> None:
         schema = rows.schema.toNullable().toDDL()
-        self.tables[name] = {"schema": schema, "format": kind, "folders": folders, "content": content}
+        self.tables[name] = dict(schema=schema, format=kind, folders=folders, content=content)
 
 
 def _fingerprinted(rows: DataFrame) -> tuple[DataFrame, Observation]:

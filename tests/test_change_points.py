@@ -18,7 +18,7 @@ def exhaustive(levels: np.ndarray, penalty: float) -> list[int]:
     n = len(levels)
     divisions = [[0, *later] for count in range(n) for later in combinations(range(1, n), count)]
     costs = [
-        sum(levels[start:end].var() * (end - start) + penalty for start, end in pairwise([*starts, n]))
+        sum(period.var() * len(period) + penalty for period in np.split(levels, starts[1:]))
         for starts in divisions
     ]
     return next(starts for starts, cost in zip(divisions, costs) if cost <= min(costs) + 1e-9)
@@ -49,7 +49,8 @@ def test_the_division_is_that_of_an_exhaustive_search_ties_included():
 def test_planted_shifts_are_found_in_noise_and_a_steady_series_stays_whole():
     chance = np.random.default_rng(1)
     steady, shifting = (
-        np.sqrt(chance.poisson(np.repeat(means, [400, 250, 350]))) for means in ([50] * 3, [50, 120, 20])
+        np.sqrt(chance.poisson(np.repeat(means, [400, 250, 350])))
+        for means in ([50] * 3, [50, 120, 20])
     )
     assert best_starts(steady, 2 * penalty_for(steady)) == [0]
     assert best_starts(shifting, 2 * penalty_for(shifting)) == [0, 400, 650]
@@ -58,8 +59,8 @@ def test_planted_shifts_are_found_in_noise_and_a_steady_series_stays_whole():
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_the_job_equals_an_unpruned_search(spark, request, folder):
     folder, series, expected = request.getfixturevalue(folder), defaultdict(Counter), []
-    weekly = "SELECT source, home_region, date_trunc('week', event_time)::DATE FROM placed_activities"
-    for source, region, week in query(folder, weekly):
+    columns = "source, home_region, date_trunc('week', event_time)::DATE"
+    for source, region, week in query(folder, f"SELECT {columns} FROM placed_activities"):
         series[source, region][week] += 1
         series[source, "ALL"][week] += 1
     for (source, region), seen in series.items():
@@ -67,8 +68,8 @@ def test_the_job_equals_an_unpruned_search(spark, request, folder):
         weeks = [first + timedelta(days) for days in range(0, (last - first).days + 1, 7)]
         counts = [seen[week] for week in weeks]
         for start, end in pairwise([*unpruned(counts), len(weeks)]):
-            total = sum(counts[start:end])
-            expected.append((source, region, weeks[start], end - start, total, total / (end - start)))
+            length, total = end - start, sum(counts[start:end])
+            expected.append((source, region, weeks[start], length, total, total / length))
     periods = activity_change_points(spark, folder)
     assert_promised_columns("activity_change_points", periods)
     assert_same_rows(periods, expected)
@@ -84,5 +85,5 @@ def test_a_break_in_the_chats_is_dated_and_a_single_week_is_one_period(spark, tm
     folder = write_tables(tmp_path, minga=chats, zoom=[{"hora_entrada": "12/1/2025"}])
     assert_same_rows(
         activity_change_points(spark, folder).where("region = 'ALL'").drop("region", "n_events"),
-        [("minga", monday, 12, 4.5), ("minga", date(2025, 3, 31), 8, 30.5), ("zoom", monday, 1, 1.0)],
+        [("minga", monday, 12, 4.5), ("minga", date(2025, 3, 31), 8, 30.5), ("zoom", monday, 1, 1)],
     )

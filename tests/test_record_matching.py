@@ -47,7 +47,8 @@ def test_one_mistyped_address_is_the_link_between_two_families(spark, tmp_path):
 
     families = links(*product("12", "ab"), *product("345", "cd"), ("1", "solo"))
     room = links(*((member, "sala") for member in "123456"))
-    folder = write_tables(tmp_path, registro=families + room, talleres=links(("2", "c"), ("2", "C")))
+    mistyped = links(("2", "c"), ("2", "C"))
+    folder = write_tables(tmp_path, registro=families + room, talleres=mistyped)
     expected = [("2", "c@correo.example", "email:a@correo.example", 2, 2, 3)]
     assert_same_rows(identity_bridge_links(spark, folder), expected)
 
@@ -59,8 +60,9 @@ def test_the_latest_verdict_on_two_accounts_decides_and_never_cuts_a_link(spark,
 
     accounts = [{"member_id": str(n), "nombre": f"n{n}"} for n in range(1, 8)]
     accounts += [{"member_id": member, "email": "a@correo.example"} for member in "67"]
-    reviews = [review(1, 2, False), review(2, 1, True, 1), review(1, 2, None, 2), review(2, 3, True)]
-    reviews += [review(4, 5, True, 1), review(5, 4, False, 1), review(6, 7, False), review(4, 99, True)]
+    reviews = [review(1, 2, False), review(2, 1, True, 1), review(1, 2, None, 2)]
+    reviews += [review(2, 3, True), review(4, 5, True, 1), review(5, 4, False, 1)]
+    reviews += [review(6, 7, False), review(4, 99, True)]
     folder = write_tables(tmp_path, registro=accounts, match_reviews=reviews)
     master = merged_member_master(spark, folder, f"{tmp_path}/out")
     alone = [("member:4", 1, 1, "n4"), ("member:5", 1, 1, "n5")]
@@ -87,13 +89,15 @@ def test_the_weighted_join_equals_all_pairs(spark, threshold, common_from):
     def weight(words):
         return sum(math.log(1 + len(borne) / max(owned[word], 1)) for word in words)
 
-    scored = (
-        (one, other, weight({*one.split()} & {*other.split()}) / weight({*f"{one} {other}".split()}))
-        for one, other in product(set(asked), set(borne))
-    )
+    def similarity(*names):
+        one, other = (set(name.split()) for name in names)
+        return weight(one & other) / weight(one | other)
+
+    scored = ((*pair, similarity(*pair)) for pair in product(set(asked), set(borne)))
     names = frame(spark, "member set", enumerate(borne))
     owners, sides = count_owners(names, "member"), (frame(spark, "set", zip(asked)), names)
-    found = similar_sets(*(weigh(side, owners, len(borne)) for side in sides), threshold, common_from)
+    left, right = (weigh(side, owners, len(borne)) for side in sides)
+    found = similar_sets(left, right, threshold, common_from)
     assert_same_rows(found, [pair for pair in scored if pair[2] >= threshold])
 
 
@@ -114,11 +118,12 @@ def test_swapped_and_missing_parts_match_but_namesakes_tie(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         registro=[dict(zip(("member_id", "nombre", "apellido"), member)) for member in members],
-        zoom=[{"nombre_zoom": name} for name in ("HUENCHUMAN, Ana", "Huenchumán", "Soto Luis", "Ana")],
+        zoom=[{"nombre_zoom": n} for n in ("HUENCHUMAN, Ana", "Huenchumán", "Soto Luis", "Ana")],
     )
+    matched = [("huenchuman ana", 1, "1"), ("huenchuman", 1, "1")]
     assert_same_rows(
         weighted_name_matches(spark, folder).drop("similarity"),
-        [("huenchuman ana", 1, "1"), ("huenchuman", 1, "1"), ("soto luis", 2, None), ("ana", 0, None)],
+        [*matched, ("soto luis", 2, None), ("ana", 0, None)],
     )
 
 
@@ -132,8 +137,8 @@ def test_learned_reliability_beats_newest_wins_on_planted_errors(spark, tmp_path
             rows.append({"email": email, "proveedor_registro": channel, "comuna": comuna})
     folder = write_tables(tmp_path, registro=rows)
     settled = field_truth_discovery(spark, folder, f"{tmp_path}/out")
-    newest = profiles(Tables(spark, folder), "comuna")
+    newest_is_wrong = profiles(Tables(spark, folder), "comuna").where("comuna != 'cierta'")
     assert settled.count() == 600
-    assert settled.where("value != 'cierta'").count() < newest.where("comuna != 'cierta'").count() / 3
+    assert settled.where("value != 'cierta'").count() < newest_is_wrong.count() / 3
     learned = spark.read.parquet(f"{tmp_path}/out/channel_reliability").orderBy("reliability")
     assert [row.channel for row in learned.collect()] == ["feria", "web", "oficina"]

@@ -1,4 +1,4 @@
-"""Jobs that publish releases, stopped, repeated and fed late. All rows are made up for the tests."""
+"""Jobs that publish releases, stopped, repeated and fed late. All rows are made up."""
 
 import re
 from datetime import date, datetime
@@ -53,7 +53,9 @@ def test_a_stopped_or_inconsistent_release_stays_unseen(spark, tmp_path, monkeyp
     assert_same_rows(opened, first)
 
 
-@pytest.mark.parametrize(("listed", "active", "people"), [("ab", "ac", 2), ("aa", "a", 2), ("ab", "a", 3)])
+@pytest.mark.parametrize(
+    ("listed", "active", "people"), [("ab", "ac", 2), ("aa", "a", 2), ("ab", "a", 3)]
+)
 def test_a_stranger_a_double_or_a_wrong_count_is_a_disagreement(spark, listed, active, people):
     master = frame(spark, "person_id region", [(person, "Maule") for person in listed])
     activity, kpis = frame(spark, "person_id", zip(active)), frame(spark, "people", [(people,)])
@@ -97,8 +99,8 @@ def test_a_delivery_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     (written,) = set(after.folders("talleres")) - set(before.folders("talleres"))
     assert written.endswith("month=2025-04")
     assert_same_rows(spark.sql("SELECT row_id FROM warehouse_talleres"), zip([3, 4, 5]))
-    firsts = query_warehouse(spark, home, "SELECT email, month(first_activity) FROM warehouse_people")
-    assert_same_rows(firsts, [(ANA, 2), (BETO, 3)])
+    firsts = "SELECT email, month(first_activity) FROM warehouse_people"
+    assert_same_rows(query_warehouse(spark, home, firsts), [(ANA, 2), (BETO, 3)])
     assert load("again", *later)[1] == after
 
 

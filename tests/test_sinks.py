@@ -1,13 +1,16 @@
 """What is stored reads back unchanged. The texts are made up for the tests."""
 
 import re
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from padron import storage
+from padron.plans.publishing.releases import expirable_folders
 from padron.sinks import jdbc
 from padron.sinks.buckets import Buckets, grow_buckets
 from padron.sinks.files import publish_csv
@@ -96,6 +99,24 @@ def test_a_draft_replaces_only_the_partitions_that_it_names(spark, tmp_path):
         draft.replace_partitions("other", changed, "part", ["c"])
 
 
+def test_deleting_the_expirable_folders_leaves_just_what_the_kept_releases_need(spark, tmp_path):
+    def draft(*rows):
+        started = Release.current(spark, str(tmp_path)).draft()
+        started.replace_partitions("table", frame(spark, "part n", rows), "part", dict(rows))
+        return started
+
+    draft(("a", 1), ("b", 2)).publish()
+    draft(("b", 3))
+    draft(("b", 4)).publish()
+    draft(("b", 5)).publish()
+    running = draft(("c", 6))
+    for (folder,) in expirable_folders(spark, str(tmp_path), keep=2).collect():
+        shutil.rmtree(urlparse(folder).path)
+    left = spark.read.parquet(f"{tmp_path}/tables", recursiveFileLookup=True)
+    assert_same_rows(left, zip([1, 4, 5, 6]))
+    assert_same_rows(running.publish().table("table"), [("a", 1), ("b", 5), ("c", 6)])
+
+
 def test_a_batch_touches_only_its_buckets_and_a_growing_table_gets_more(spark, tmp_path):
     def replace(keys, rows, n):
         draft = Release.current(spark, str(tmp_path)).draft()
