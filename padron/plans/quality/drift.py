@@ -139,24 +139,29 @@ def _compare(fresh: DataFrame, counts: DataFrame, draft: Draft) -> DataFrame:
     new = counts.groupBy(*_SAMPLE).agg(
         F.sum("count").alias("n_now"),
         F.bool_or(F.isnotnull("number")).alias("numeric"),
+        F.lit(None).cast("timestamp_ntz").alias("previous_loaded_at"),
         F.lit(None).cast("double").alias("distance"),
     )
     kept = draft.table("comparisons", new).select(*new.columns).join(fresh, _LOAD, "left_anti")
     # A column has one row per load here.
     in_time = Window.partitionBy("source", "column_name").orderBy("loaded_at")
+    previous = F.lag("loaded_at").over(in_time)
+    still_holds = (previous == F.col("previous_loaded_at")) & F.lag("is_new").over(in_time).isNull()
     samples = materialize(
-        union_all([new.withColumn("is_new", F.lit(True)), kept]).select(
-            *new.columns,
-            F.lag("loaded_at").over(in_time).alias("previous_loaded_at"),
-            F.lag("n_now").over(in_time).alias("n_before"),
-            F.coalesce("is_new", F.lag("is_new").over(in_time)).alias("pending"),
+        union_all([new.withColumn("is_new", F.lit(True)), kept]).withColumns(
+            {
+                "previous_loaded_at": previous,
+                "n_before": F.lag("n_now").over(in_time),
+                "distance": F.when(still_holds, F.col("distance")),
+            }
         )
     )
-    found = distances(_side_by_side(samples.where("pending AND n_before > 0"), draft), _SAMPLE)
+    pending = samples.where("distance IS NULL AND n_before > 0")
+    found = distances(_side_by_side(pending, draft), _SAMPLE)
     return (
         samples.join(found.withColumnRenamed("distance", "found"), _SAMPLE, "left")
-        .withColumn("distance", F.coalesce("found", "distance"))
-        .drop("pending", "found")
+        .withColumn("distance", F.coalesce("distance", "found"))
+        .drop("is_new", "found")
     )
 
 

@@ -132,7 +132,10 @@ def test_late_completed_and_repeated_loads_give_the_history_of_one_run(spark, tm
         return load_distribution_drift(spark, write_tables(tmp_path / name, minga=rows), output)
 
     output, loads = f"{tmp_path}/out", {m: chats(m, 9_000 * m**2, m) for m in range(1, 7)}
-    run("first", loads[1] + loads[2] + loads[4] + loads[5][:7] + loads[6])
+    for month in (4, 6):
+        loads[month][0]["ahorro"] = "100"
+    # May first comes as a stub with savings, of which the complete load states none.
+    run("first", loads[1] + loads[2] + loads[4] + [{**loads[5][0], "ahorro": "7"}] + loads[6])
     with written_plans(spark) as written:
         run("late", loads[3])
     months = re.findall(r"distributions/.*?PartitionFilters: (\[.*?\])", "\n".join(written[None]))
