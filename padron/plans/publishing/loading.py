@@ -99,10 +99,11 @@ def _newcomers(delivery: Tables, draft: Draft, source: Source) -> DataFrame:
         delivered = [month for (month,) in rows.select("month").distinct().collect()]
         stored = stored.where(F.col("month").isin(delivered))
     old = F.struct(F.struct(*LOAD_ORDER).alias("order"), "month", "email").alias("old")
-    newer = (
-        rows.withColumn("record", _record())
-        .join(stored.select(_record().alias("record"), old), "record", "left")
-        .where(F.isnull("old") | (F.struct(*LOAD_ORDER) > F.col("old.order")))
+    keyed = rows.withColumn("record", _record())
+    # Spark broadcasts a small delivery's keys to this join, and the stored ones are never shuffled.
+    rivals = stored.select(_record().alias("record"), old).join(keyed, "record", "left_semi")
+    newer = keyed.join(rivals, "record", "left").where(
+        F.isnull("old") | (F.struct(*LOAD_ORDER) > F.col("old.order"))
     )
     return newer if is_first else materialize(newer)
 

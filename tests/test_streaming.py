@@ -154,7 +154,9 @@ def test_a_refreshed_master_equals_one_built_from_all_files(spark, tmp_path):
         refresh([*others[8:16], accounts(101, ("a", "b"), committee[5])])
     visible = Release.current(spark, f"{tmp_path}/out").table("master")
     assert_same_rows(visible.select(master.columns), master)
-    refresh([*others[16:], accounts(102, committee[6], ("c0", "nuevo"))])
+    landed += (last := [*others[16:], accounts(102, committee[6], ("c0", "nuevo"))])
+    refresh_tables(spark, land(tmp_path / "in", last), f"{tmp_path}/out", rows_per_bucket=15)
+    assert Release.current(spark, f"{tmp_path}/out").notes["buckets"] == 32
 
     assert_same_rows(refresh([]), brute_force.refreshed_master(landed))
     n_malformed = sum(values is None for _, values in brute_force.records(landed))
