@@ -1,29 +1,40 @@
 """Cutting texts into stretches whose suffixes can be sorted apart from all others.
 
 A *window* is the first `length` bytes of a suffix. Its `bucket` is the q-gram in it with the least
-hash, so equal windows share a bucket wherever they stand. So do most neighbouring windows, and a run
-of them travels as one *stretch* of text: a tenth of the bytes that they would take one by one.
+hash, so equal windows share a bucket wherever they stand. So do most neighbouring windows, and a
+run of them travels as one *stretch* of text: a tenth of the bytes that they would take one by one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from padron.llm.arrays import bounds_of, owners, places
 from padron.llm.suffix_array import eight_bytes, sort_suffixes
-from padron.llm.words import GOLDEN_GAMMA, utf8_bytes
+from padron.llm.words import GOLDEN_GAMMA
 
 LAST_RANK = 2**63 - 1
 
 _WINDOWS_AT_ONCE = 2**17
 _STRETCHES_PER_SORT = 2_048
-# Hashes only say where to look, and every bit of them has to be shuffled.
-_BUCKET_BITS = 48
+# Hashes only say where to look, so they may leave room for a count in a signed number.
+_BUCKET_BITS = 47
+
+
+class Cut(NamedTuple):
+    """The `data` from an `offset` on, and each stretch's start, windows, text and bucket there."""
+
+    data: np.ndarray
+    offset: int
+    starts: np.ndarray
+    counts: np.ndarray
+    texts: np.ndarray
+    buckets: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -48,40 +59,43 @@ class Windows:
 
     @cached_property
     def layout(self) -> np.dtype:
-        """A stretch: so many `windows` from byte `start` of the text with a `rank` and `checksum`.
+        """A stretch: so many `windows` from byte `start` of a `block`, in a text with a `rank`.
 
         One that is already `known` to repeat an earlier text carries no bytes.
         """
         return np.dtype(
             [
                 ("rank", "i8"),
-                ("checksum", "i4"),
+                ("block", "i8"),
                 ("known", "?"),
+                ("crowded", "?"),
                 ("start", "i4"),
                 ("windows", np.min_scalar_type(self.most)),
                 ("text", "u1", self.length + self.most - 1),
-                ("bucket", ">u8"),
+                ("bucket", "i8"),
             ]
         )
 
-    def cut(self, texts: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The stretches of rows of `rank`, `checksum` and `bytes`, a bounded number at a time."""
-        data, bounds = utf8_bytes(texts["bytes"])
-        for first in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
-            part = data[first : first + _WINDOWS_AT_ONCE + self.length - 1]
-            buckets, edges = self._buckets(part), bounds - first
-            starts, counts, text = self._runs(buckets, edges)
-            stretches = self._spell(part, starts, counts)
-            stretches["bucket"], stretches["start"] = buckets[starts], starts - edges[text]
-            for name in ("rank", "checksum"):
-                stretches[name] = texts[name].to_numpy()[text]
-            yield stretches
+    def cut(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[Cut]:
+        """Find the stretches of texts that lie end to end, a bounded number at a time."""
+        for offset in range(0, len(data) - self.length + 1, _WINDOWS_AT_ONCE):
+            part = data[offset : offset + _WINDOWS_AT_ONCE + self.length - 1]
+            buckets = self._buckets(part)
+            starts, counts, texts = self._runs(buckets, bounds - offset)
+            yield Cut(part, offset, starts, counts, texts, buckets[starts])
+
+    def spell(self, cut: Cut, wanted: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The wanted stretches of a cut in full, given the rank of each text."""
+        stretches = self._spell(cut.data, cut.starts[wanted], cut.counts[wanted])
+        stretches["rank"], stretches["bucket"] = ranks[cut.texts[wanted]], cut.buckets[wanted]
+        stretches["start"] = cut.offset + cut.starts[wanted]
+        return stretches
 
     def repeats(self, stretches: np.ndarray) -> np.ndarray:
         """As `known` stretches, the runs of windows that a text of smaller rank has too."""
         known = stretches["known"]
         found = [self._known(some, self._repeated(some)) for some in _contested(stretches, ~known)]
-        return np.concatenate([stretches[known], *found], dtype=self.layout)
+        return np.concatenate([stretches[known], *found])
 
     def thin_out(self, stretches: np.ndarray) -> Iterator[np.ndarray]:
         """Settle what these stretches prove about each other, and give the rest finer buckets.
@@ -159,7 +173,7 @@ class Windows:
         runs = np.zeros(len(row) // 2, self.layout)
         _locate(runs, stretches[row[::2]], column[::2])
         runs["known"], runs["windows"] = True, column[1::2] - column[::2]
-        runs["bucket"] = runs["rank"] ^ runs["checksum"]
+        runs["bucket"] = runs["block"] + runs["start"]
         return runs
 
     def _holds(self, stretches: np.ndarray) -> np.ndarray:
@@ -176,7 +190,7 @@ def _contested(stretches: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray
     rows = np.flatnonzero(wanted)
     if not len(rows):
         return
-    buckets = stretches["bucket"][rows].astype(np.int64)
+    buckets = stretches["bucket"][rows]
     order = np.argsort(buckets)
     rows, firsts = rows[order], np.flatnonzero(np.diff(buckets[order], prepend=-1))
     ranks = stretches["rank"][rows]
@@ -186,13 +200,13 @@ def _contested(stretches: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray
 
 def _whole_buckets(stretches: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     """The stretches at `rows`, which are in the order of their buckets, a few buckets at a time."""
-    buckets = stretches["bucket"][rows].astype(np.uint64)
+    buckets = stretches["bucket"][rows]
     cuts = np.unique(np.searchsorted(buckets, buckets[::_STRETCHES_PER_SORT]))
     return (stretches[rows[start:end]] for start, end in pairwise([*cuts, len(rows)]))
 
 
 def _locate(parts: np.ndarray, wholes: np.ndarray, offsets: np.ndarray) -> None:
-    parts["rank"], parts["checksum"] = wholes["rank"], wholes["checksum"]
+    parts["rank"], parts["block"] = wholes["rank"], wholes["block"]
     parts["start"] = wholes["start"] + offsets
 
 
@@ -207,4 +221,4 @@ def _hash(parts: Iterator[np.ndarray]) -> np.ndarray:
         hashes ^= hashes >> 32
         hashes += part
         hashes *= GOLDEN_GAMMA
-    return hashes >> (64 - _BUCKET_BITS)
+    return (hashes >> (64 - _BUCKET_BITS)).view(np.int64)

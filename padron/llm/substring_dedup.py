@@ -3,13 +3,15 @@
 A byte goes if it lies in a window of `length` bytes that also starts in a document with a smaller
 `doc_id`. Windows never cross documents, and are judged on the input, not on what is left of it.
 
-1. The suffixes are dealt into q-gram buckets, and the buckets into shards of bounded size.
-2. In each shard, bucket-pointer refinement sorts the buckets that several documents share. Equal
-   windows end up side by side and are compared byte for byte: no hash decides a match.
-3. The runs of repeated windows return to their documents and are cut out.
+1. The texts are stored in blocks, which never move again.
+2. The suffixes fall into q-gram buckets, of which only the hashes are shuffled and counted. A
+   bucket with a single stretch of text is finished, as most are.
+3. The text of the other buckets goes to shards of bounded size, where bucket-pointer refinement
+   sorts it. Equal windows end up side by side and are compared byte for byte: no hash decides.
+4. The runs of repeated windows return to their blocks and are cut out.
 
-A bucket that would crowd its shard, such as one of a passage in a third of all documents, is refined
-in the tasks that read it. They send on one copy of each window, under a bucket of its own.
+A bucket that would crowd its shard, such as one of a passage in a third of all documents, is first
+refined in the tasks that read it. They send on one copy of each window, in a bucket of its own.
 
 A null text is empty, and a text shorter than `length` loses nothing. A null id counts as the
 greatest 64-bit number. Rows with the same id, repeated rows too, take nothing from each other, and
@@ -19,134 +21,52 @@ ignored, and no documents give no rows.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from padron.llm.arrays import as_lists, bounds_of, list_bounds, owners
+from padron.llm.arrays import as_binaries, as_lists, bounds_of, owners
 from padron.llm.stretches import LAST_RANK, Windows
-from padron.llm.tasks import store, text_slices
-from padron.llm.words import mix, utf8_bytes
-from padron.operators.reshape import union_all
+from padron.llm.tasks import LEAN_STORAGE, store, text_slices, type_of
+from padron.llm.words import utf8_bytes
+from padron.session import changed_settings
+from padron.storage import materialize_bucketed
 from padron.workers import Batches, map_batches
 
-# About 30 MB. A task holds one shard when it sorts, and as much again when it reads.
+# About 30 MB. A task holds at most one shard when it sorts, and as much when it reads.
 SHARD_STRETCHES = 300_000
 
-# Crowded buckets are marked in a table of this many bits, however large the corpus is. A bucket
-# that is marked by chance, or missed by the sample, takes another way to the same result.
-_CROWD_CELLS = 2**24
-_SAMPLING = 50
-_TEXT = ["rank", "checksum"]
+# A bucket is crowded if it alone would fill this share of a shard.
+_CROWD = 1 / 8
+# A bucket travels with a count of its stretches in the last so many bits of one number.
+_COUNT_BITS = 16
+_FULL_COUNT = 2**_COUNT_BITS - 1
 
 
-@dataclass(frozen=True)
-class Shards:
-    """How many shards there are, and a bit for each cell of buckets that says if it is crowded."""
+class _Block(NamedTuple):
+    """Some texts end to end, and the numbers that the step before has sent to them."""
 
-    count: int
-    crowded_cells: np.ndarray
-
-    def of(self, stretches: np.ndarray) -> np.ndarray:
-        """Each stretch's shard."""
-        return (mix(stretches["bucket"]) % self.count).astype(np.int64)
-
-    def are_crowded(self, stretches: np.ndarray) -> np.ndarray:
-        """Which stretches lie in a crowded bucket."""
-        byte, bit = np.divmod(_cells(stretches), 8)
-        return self.crowded_cells[byte] >> bit & 1 == 1
+    number: int
+    ids: pa.Array
+    data: np.ndarray
+    bounds: np.ndarray
+    news: np.ndarray
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, passes: int = 3, shard_stretches: int = SHARD_STRETCHES
+    docs: DataFrame, length: int = 50, shard_stretches: int = SHARD_STRETCHES
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, the maximal removed `spans`, and the bytes that are `kept`.
 
     A span runs from the byte `start` up to `end`, and may split a character, so `kept` is binary.
-    The shards are done in so many `passes`: each reads the texts again, and only its share of the
-    suffixes is on disk at a time.
+    `shard_stretches` bounds a task's memory and doesn't change the result.
     """
-    windows, content = Windows(length), F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = docs.select(
-        "doc_id",
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK)).alias("rank"),
-        F.hash(content).alias("checksum"),
-        content.alias("bytes"),
-    )
-    shards = plan_shards(texts.drop("doc_id"), windows, passes, shard_stretches)
-    runs = union_all(
-        store(_repeated_runs(texts.drop("doc_id"), windows, shards, turn, passes))
-        for turn in range(passes)
-    )
-    run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("size")
-    per_text = store(runs.groupBy(*_TEXT).agg(F.collect_set(run).alias("runs")))
-    return map_batches(
-        texts.join(per_text, _TEXT, "left").select("doc_id", "bytes", "runs"),
-        _cut_out,
-        f"{docs.select('doc_id').schema.toNullable().toDDL()}, n_bytes long,"
-        " spans array<struct<start: long, end: long>>, kept binary",
-    )
-
-
-def plan_shards(texts: DataFrame, windows: Windows, passes: int, shard_stretches: int) -> Shards:
-    """Enough shards for the texts' size. A sample tells which buckets would fill much of one."""
-    n_stretches = 2 * (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) / (windows.most + 1)
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(math.ceil(n_stretches / shard_stretches), 4 * partitions * passes)
-
-    def count_cells(batches: Batches) -> Batches:
-        for stretches in _gathered(_cut_all(batches, windows)):
-            cells, counts = np.unique(_cells(stretches), return_counts=True)
-            yield pa.record_batch({"cell": cells, "count": counts})
-
-    usual = n_stretches / _CROWD_CELLS
-    crowd = 2 * usual + max(n_stretches / count / 8, 10 * _SAMPLING)
-    crowded = (
-        map_batches(texts.sample(1 / _SAMPLING, seed=0), count_cells, "cell int, count long")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") * _SAMPLING > crowd)
-    )
-    marks = np.zeros(_CROWD_CELLS, bool)
-    marks[crowded.select("cell").toArrow()["cell"].to_numpy()] = True
-    return Shards(count, np.packbits(marks, bitorder="little"))
-
-
-def deal_stretches(
-    texts: DataFrame, windows: Windows, shards: Shards, turn: int = 0, passes: int = 1
-) -> DataFrame:
-    """The stretches of one pass: a compressed `parcel` of `count` of them for each `shard`."""
-
-    def sifted(batches: Batches) -> Iterator[np.ndarray]:
-        cut = _cut_all(batches, windows)
-        for stretches in _gathered(some[shards.of(some) % passes == turn] for some in cut):
-            crowded = shards.are_crowded(stretches)
-            yield stretches[~crowded]
-            yield from windows.thin_out(stretches[crowded])
-
-    def deal(batches: Batches) -> Batches:
-        for stretches in _gathered(sifted(batches)):
-            homes = shards.of(stretches) // passes
-            order = np.argsort(homes, kind="stable")
-            numbers, counts = np.unique(homes, return_counts=True)
-            parcels = [
-                pa.compress(stretches.take(order[start:end]).tobytes(), "zstd", asbytes=True)
-                for start, end in pairwise(bounds_of(counts))
-            ]
-            yield pa.record_batch({"shard": numbers, "count": counts, "parcel": parcels})
-
-    return map_batches(texts, deal, "shard long, count long, parcel binary")
-
-
-def _repeated_runs(
-    texts: DataFrame, windows: Windows, shards: Shards, turn: int, passes: int
-) -> DataFrame:
-    """The `start` and `size` in bytes of each run of repeated windows that one pass finds."""
+    windows, blocks = Windows(length), stored_blocks(docs)
 
     def sort_shard(parcels: pa.Table) -> pa.Table:
         sizes = parcels["count"].to_numpy() * windows.layout.itemsize
@@ -155,20 +75,157 @@ def _repeated_runs(
             for parcel, size in zip(parcels["parcel"], sizes)
         )
         runs = windows.repeats(np.frombuffer(unpacked, windows.layout))
-        runs = runs[np.lexsort((runs["start"], runs["rank"]))]
-        located = {name: runs[name].copy() for name in (*_TEXT, "start")}
-        return pa.table({**located, "size": runs["windows"].astype(np.int32) + windows.length - 1})
-
-    return (
-        deal_stretches(texts, windows, shards, turn, passes)
-        .groupBy("shard")
-        .applyInArrow(sort_shard, "rank long, checksum int, start int, size int")
+        covered = (runs["start"].astype(np.int64) << 32) + runs["windows"] + length - 1
+        return pa.table(_addressed(covered, runs["block"], "block"))
+
+    shards = deal_stretches(blocks, windows, shard_stretches).groupBy("shard")
+    return map_batches(
+        _with_news(blocks, shards.applyInArrow(sort_shard, "block long, numbers binary")),
+        _cut_out,
+        f"doc_id {type_of(docs, 'doc_id')}, n_bytes long,"
+        " spans array<struct<start: long, end: long>>, kept binary",
     )
 
 
-def _cut_all(batches: Batches, windows: Windows) -> Iterator[np.ndarray]:
+def stored_blocks(docs: DataFrame) -> DataFrame:
+    """Each `block` of texts with their `ids`, `sizes` and `data`, in buckets by its task."""
+
+    def join_texts(batches: Batches) -> Batches:
+        for ids, texts in (b[part].columns for b in batches for part in text_slices(b["text"])):
+            (data, bounds), whole = utf8_bytes(texts), np.array([0, len(ids)])
+            lists = {"ids": as_lists(ids, whole), "sizes": as_lists(np.diff(bounds), whole)}
+            yield pa.record_batch({**lists, "data": as_binaries(data, bounds[whole])})
+
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
+    schema = f"ids array<{type_of(docs, 'doc_id')}>, sizes array<int>, data binary"
+    blocks = map_batches(docs.select("doc_id", text), join_texts, schema)
+    with changed_settings(docs.sparkSession, LEAN_STORAGE):
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        return materialize_bucketed(_with_origin(numbered), "origin")
+
+
+def deal_stretches(blocks: DataFrame, windows: Windows, shard_stretches: int) -> DataFrame:
+    """The stretches that share a bucket: a compressed `parcel` of `count` for each `shard`."""
+    n_bytes = blocks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
+    n_stretches = 2 * n_bytes / (windows.most + 1)
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(math.ceil(n_stretches / shard_stretches), 4 * partitions)
+    crowd = min(_CROWD * n_stretches / n_shards, _FULL_COUNT - 1)
+    count, deal = partial(_count, windows, n_shards), partial(_deal, windows, n_shards, crowd)
+    tallies = map_batches(blocks, count, "shard long, numbers binary, block long")
+    shared = tallies.groupBy("shard").applyInArrow(_find_shared, "block long, numbers binary")
+    return map_batches(_with_news(blocks, shared), deal, "shard long, count long, parcel binary")
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("origin", F.shiftright("block", 33))
+
+
+def _with_news(blocks: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each block with all the `numbers` addressed to it, which are fewer than its bytes."""
+    gathered = messages.groupBy("block").agg(F.collect_list("numbers").alias("news"))
+    news = store(_with_origin(gathered))
+    # With the block as a second join key, Spark would no longer use the buckets.
+    belongs = F.expr("origin = for_origin AND block - for_block = 0")
+    return blocks.join(news.toDF("for_block", "news", "for_origin"), belongs, "left")
+
+
+def _count(windows: Windows, n_shards: int, batches: Batches) -> Batches:
+    """Tell each bucket's shard how many stretches a block has in it."""
+    for block in _blocks(batches):
+        for found in _gathered(cut.buckets for cut in windows.cut(block.data, block.bounds)):
+            buckets, counts = np.unique(found, return_counts=True)
+            tallies = _addressed(_tallies(buckets, counts), buckets % n_shards, "shard")
+            yield pa.record_batch({**tallies, "block": [block.number] * len(tallies["shard"])})
+
+
+def _find_shared(tallies: pa.Table) -> pa.Table:
+    """Tell each block which of its buckets have several stretches in all, and how many."""
+    data, bounds = utf8_bytes(tallies["numbers"].combine_chunks())
+    buckets, counts = np.divmod(data.view(np.int64), 2**_COUNT_BITS)
+    _, bucket = np.unique(buckets, return_inverse=True)
+    totals = np.bincount(bucket, counts).astype(np.int64)[bucket]
+    senders, shared = tallies["block"].to_numpy()[owners(bounds // 8)], totals > 1
+    return pa.table(_addressed(_tallies(buckets, totals)[shared], senders[shared], "block"))
+
+
+def _deal(windows: Windows, n_shards: int, crowd: float, batches: Batches) -> Batches:
+    def shared() -> Iterator[np.ndarray]:
+        for block in _blocks(batches):
+            buckets, totals = np.divmod(np.sort(block.news), 2**_COUNT_BITS)
+            ranks = block.ids.cast(pa.int64()).fill_null(LAST_RANK).to_numpy()
+            for cut in windows.cut(block.data, block.bounds) if len(buckets) else ():
+                at = np.searchsorted(buckets[:-1], cut.buckets)
+                wanted = buckets[at] == cut.buckets
+                stretches = windows.spell(cut, wanted, ranks)
+                stretches["block"], stretches["crowded"] = block.number, totals[at[wanted]] > crowd
+                yield stretches
+
+    def thinned() -> Iterator[np.ndarray]:
+        for stretches in _gathered(shared()):
+            yield stretches[~stretches["crowded"]]
+            yield from windows.thin_out(stretches[stretches["crowded"]])
+
+    for stretches in _gathered(thinned()):
+        homes = stretches["bucket"] % n_shards
+        order, (shards, counts) = homes.argsort(kind="stable"), np.unique(homes, return_counts=True)
+        parcels = [
+            pa.compress(stretches.take(order[start:end]).tobytes(), "zstd", asbytes=True)
+            for start, end in pairwise(bounds_of(counts))
+        ]
+        yield pa.record_batch({"shard": shards, "count": counts, "parcel": parcels})
+
+
+def _cut_out(batches: Batches) -> Batches:
+    for block in _blocks(batches):
+        text, starts, ends = _merged(block.news, block.bounds)
+        marks = np.zeros(len(block.data) + 1, np.int8)
+        marks[starts] += 1
+        marks[ends] -= 1
+        kept = block.data[np.cumsum(marks[:-1], dtype=np.int8) == 0]
+        of_text = np.searchsorted(text, np.arange(len(block.bounds)))
+        limits = [starts - block.bounds[text], ends - block.bounds[text]]
+        yield pa.record_batch(
+            {
+                "doc_id": block.ids,
+                "n_bytes": np.diff(block.bounds),
+                "spans": as_lists(pa.StructArray.from_arrays(limits, ["start", "end"]), of_text),
+                "kept": as_binaries(kept, block.bounds - bounds_of(ends - starts)[of_text]),
+            }
+        )
+
+
+def _merged(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of each maximal span that a block's runs cover, in order."""
+    starts, sizes = np.divmod(np.sort(runs), 2**32)
+    text = np.searchsorted(bounds, starts, "right") - 1
+    reach = np.maximum.accumulate(starts + sizes)
+    opens = (starts > np.append(-1, reach[:-1])) | (np.diff(text, prepend=-1) > 0)
+    return text[opens], starts[opens], reach[np.roll(opens, -1)]
+
+
+def _blocks(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
-        yield from windows.cut(batch)
+        for row in range(len(batch)):
+            news = batch["news"][row].as_py() if "news" in batch.column_names else None
+            yield _Block(
+                batch["block"][row].as_py(),
+                batch["ids"][row].values,
+                np.frombuffer(batch["data"][row].as_buffer(), np.uint8),
+                bounds_of(batch["sizes"][row].values.to_numpy()),
+                np.frombuffer(b"".join(news or ()), np.int64),
+            )
+
+
+def _tallies(buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return buckets << _COUNT_BITS | np.minimum(counts, _FULL_COUNT)
+
+
+def _addressed(numbers: np.ndarray, addresses: np.ndarray, name: str) -> dict:
+    """The columns of one row per address, with all its `numbers` as bytes."""
+    distinct, counts = np.unique(addresses, return_counts=True)
+    packed = numbers[addresses.argsort()].view(np.uint8)
+    return {name: distinct, "numbers": as_binaries(packed, 8 * bounds_of(counts))}
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -178,49 +235,7 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         held.append(part)
         size += len(part)
         if size >= SHARD_STRETCHES:
-            joined, held, size = _joined(held), [], 0
+            joined, held, size = np.concatenate(held), [], 0
             yield joined
     if size:
-        yield _joined(held)
-
-
-def _joined(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
-
-
-def _cells(stretches: np.ndarray) -> np.ndarray:
-    return (stretches["bucket"] % _CROWD_CELLS).astype(np.int32)
-
-
-def _cut_out(batches: Batches) -> Batches:
-    for batch in batches:
-        for part in text_slices(batch["bytes"]):
-            ids, texts, runs = batch[part].columns
-            data, bounds = utf8_bytes(texts)
-            text, starts, ends = _merged(runs.fill_null([]))
-            marks = np.zeros(len(data) + 1, np.int8)
-            marks[bounds[text] + starts] += 1
-            marks[bounds[text] + ends] -= 1
-            kept = data[np.cumsum(marks[:-1], dtype=np.int8) == 0]
-            span_bounds = np.searchsorted(text, np.arange(len(bounds)))
-            kept_bounds = (bounds - bounds_of(ends - starts)[span_bounds]).astype(np.int32)
-            spans = pa.StructArray.from_arrays([starts, ends], names=["start", "end"])
-            buffers = [None, pa.py_buffer(kept_bounds), pa.py_buffer(kept)]
-            yield pa.record_batch(
-                {
-                    "doc_id": ids,
-                    "n_bytes": np.diff(bounds).astype(np.int64),
-                    "spans": as_lists(spans, span_bounds),
-                    "kept": pa.Array.from_buffers(pa.binary(), len(texts), buffers),
-                }
-            )
-
-
-def _merged(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start and end of each maximal span that the texts' runs cover, in order."""
-    starts, sizes = np.divmod(runs.flatten().to_numpy(), 2**32)
-    starts = starts + (owners(list_bounds(runs)) << 32)
-    order = np.argsort(starts)
-    starts, reach = starts[order], np.maximum.accumulate((starts + sizes)[order])
-    opens = starts > np.append(-1, reach[:-1])
-    return starts[opens] >> 32, starts[opens] % 2**32, reach[np.roll(opens, -1)] % 2**32
+        yield np.concatenate(held)

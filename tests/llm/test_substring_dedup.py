@@ -4,13 +4,14 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from padron.llm import stretches, substring_dedup, suffix_array
+from padron.llm import suffix_array
 from padron.llm.jobs.corpus import repeated_passage_report
-from padron.llm.substring_dedup import Shards, deal_stretches, plan_shards, remove_repeats
+from padron.llm.stretches import Windows
+from padron.llm.substring_dedup import deal_stretches, remove_repeats, stored_blocks
+from padron.session import changed_settings
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def brute_force(rows: list[tuple], length: int = 50):
@@ -69,27 +70,30 @@ def test_odd_rows_and_the_edges_of_a_match(spark):
 
 
 @pytest.mark.parametrize("length", [8, 21, 600])
-def test_any_length_gives_the_same_whichever_buckets_count_as_crowded(spark, monkeypatch, length):
+def test_any_length_gives_the_same_whichever_buckets_are_crowded(spark, length):
     chance = random.Random(length)
     parts = ["".join(chance.choices("ab\0", k=chance.randint(1, 2 * length))) for _ in range(30)]
-    rows = [(chance.randrange(60), "".join(chance.choices(parts, k=4))) for _ in range(80)]
-    half = Shards(7, np.full(2**21, 0b01010101, np.uint8))
-    monkeypatch.setattr(substring_dedup, "plan_shards", lambda *_: half)
-    found = remove_repeats(documents(spark, rows), length, passes=2)
-    assert_same_rows(found, brute_force(rows, length))
+    rows = [(chance.randrange(60), "".join(chance.choices(parts, k=8))) for _ in range(200)]
+    for shard_stretches in (8, 10_000):
+        found = remove_repeats(documents(spark, rows), length, shard_stretches)
+        assert_same_rows(found, brute_force(rows, length))
 
 
-def test_a_passage_in_every_document_crowds_no_shard(spark):
-    rows = [(n, f"{prose(n, 5)} {prose('footer', 12)} {prose(-n, 5)}") for n in range(1, 6_000)]
-    docs, windows = documents(spark, rows), stretches.Windows(50)
-    content = F.col("text").cast("binary").alias("bytes")
-    texts = docs.select(F.col("doc_id").alias("rank"), F.lit(0).alias("checksum"), content)
-    shards = plan_shards(texts, windows, passes=1, shard_stretches=500)
-    dealt = deal_stretches(texts, windows, shards).groupBy("shard").sum("count")
-    sizes = [size for _, size in dealt.collect()]
-    assert max(sizes) < 3 * sum(sizes) / shards.count
-    assert_same_rows(remove_repeats(docs, passes=1, shard_stretches=500), brute_force(rows))
+def test_a_passage_in_every_document_crowds_no_shard_and_other_text_never_moves(spark):
+    def own(number):
+        return hashlib.sha256(b"%d" % number).hexdigest()
+
+    rows = [(n, f"{own(n)} {prose('footer', 40)} {own(-n)}") for n in range(1, 3_000)]
+    dealt = deal_stretches(stored_blocks(documents(spark, rows)), Windows(50), 500)
+    sizes = [size for _, size in dealt.groupBy("shard").sum("count").collect()]
+    assert max(sizes) < 2 * sum(sizes) / len(sizes) < len(rows)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = remove_repeats(documents(spark, rows), shard_stretches=500)
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(found)) == ["for_origin"]
+    assert_same_rows(found, brute_force(rows))
+    unique = stored_blocks(documents(spark, [(n, own(n) + own(-n)) for n in range(1, 500)]))
+    assert deal_stretches(unique, Windows(50), 500).isEmpty()
 
 
 def test_no_documents_give_no_rows(spark):
-    assert remove_repeats(documents(spark, []), passes=1).collect() == []
+    assert remove_repeats(documents(spark, [])).collect() == []
