@@ -12,6 +12,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.recfunctions import repack_fields
 from numpy.lib.stride_tricks import sliding_window_view
 
 from padron.llm.arrays import bounds_of, owners, places
@@ -22,6 +23,7 @@ LAST_RANK = 2**63 - 1
 
 _WINDOWS_AT_ONCE = 2**17
 _STRETCHES_PER_SORT = 2_048
+_STRETCHES_PER_THINNING = 8_192
 # Hashes only say where to look, so they may leave room for a count in a signed number.
 _BUCKET_BITS = 47
 
@@ -61,7 +63,8 @@ class Windows:
     def layout(self) -> np.dtype:
         """A stretch: so many `windows` from byte `start` of a `block`, in a text with a `rank`.
 
-        One that is already `known` to repeat an earlier text carries no bytes.
+        One whose fate is `known` carries no bytes. It repeats an earlier text, unless it has a
+        `twin`: then each window goes just if the one so many bytes away in the block does.
         """
         return np.dtype(
             [
@@ -70,6 +73,7 @@ class Windows:
                 ("known", "?"),
                 ("crowded", "?"),
                 ("start", "i4"),
+                ("twin", "i4"),
                 ("windows", np.min_scalar_type(self.most)),
                 ("text", "u1", self.length + self.most - 1),
                 ("bucket", "i8"),
@@ -100,10 +104,12 @@ class Windows:
     def thin_out(self, stretches: np.ndarray) -> Iterator[np.ndarray]:
         """Settle what these stretches prove about each other, and give the rest finer buckets.
 
-        Of equal windows only those of the smallest rank are left. Each becomes a stretch of its
-        own, in a bucket that depends on all its bytes.
+        Of equal windows only those of the smallest rank are left, and of a text's equal stretches
+        only one. Each window becomes a stretch of its own, in a bucket named by all its bytes.
         """
-        for some in _whole_buckets(stretches, np.argsort(stretches["bucket"])):
+        order = np.argsort(stretches["bucket"], kind="stable")
+        for first in range(0, len(order), _STRETCHES_PER_THINNING):
+            some, echoes = self._without_twins(stretches[order[first:][:_STRETCHES_PER_THINNING]])
             repeated = self._repeated(some)
             row, column = np.nonzero(~repeated & self._holds(some))
             data, starts = some["text"].ravel(), row * some["text"].shape[1] + column
@@ -111,7 +117,7 @@ class Windows:
             words = eight_bytes(data)
             singles["bucket"] = _hash(words[starts + at] for at in _offsets(self.length))
             _locate(singles, some[row], column)
-            yield from (self._known(some, repeated), singles)
+            yield from (echoes, self._known(some, repeated), singles)
 
     def _buckets(self, data: np.ndarray) -> np.ndarray:
         """The least q-gram hash of each window, by minima over spans that double."""
@@ -140,13 +146,18 @@ class Windows:
         stretches["text"], stretches["windows"] = ahead[starts] * self._in_use[counts], counts
         return stretches
 
+    def _without_twins(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first of each text's equal stretches; and the others, `known` to share their fate."""
+        firsts, copy_of = _distinct(stretches, "text", "windows", "rank", "block")
+        twins = stretches["start"][firsts][copy_of] - stretches["start"]
+        echoes = self._known(stretches, self._holds(stretches) & (twins != 0)[:, None])
+        echoes["twin"] = twins[twins != 0]
+        return stretches[firsts], echoes
+
     def _repeated(self, stretches: np.ndarray) -> np.ndarray:
         """For each stretch and window: whether one of these stretches has it at a smaller rank."""
-        spelling = np.column_stack([stretches["text"], np.packbits(self._holds(stretches), axis=1)])
-        _, examples, copy_of = np.unique(
-            spelling.view(f"V{spelling.shape[1]}").ravel(), return_index=True, return_inverse=True
-        )
-        distinct = stretches[examples]
+        firsts, copy_of = _distinct(stretches, "text", "windows")
+        distinct = stretches[firsts]
         np.minimum.at(distinct["rank"], copy_of, stretches["rank"])
         return self._first_ranks(distinct)[copy_of] < stretches["rank"][:, None]
 
@@ -173,7 +184,7 @@ class Windows:
         runs = np.zeros(len(row) // 2, self.layout)
         _locate(runs, stretches[row[::2]], column[::2])
         runs["known"], runs["windows"] = True, column[1::2] - column[::2]
-        runs["bucket"] = runs["block"] + runs["start"]
+        runs["bucket"] = _hash(runs[name].astype(np.uint64) for name in ("start", "block"))
         return runs
 
     def _holds(self, stretches: np.ndarray) -> np.ndarray:
@@ -186,7 +197,7 @@ class Windows:
 
 
 def _contested(stretches: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:
-    """The wanted stretches of the buckets that hold several ranks; others need no refining."""
+    """The wanted stretches of the buckets that hold several ranks, a few buckets at a time."""
     rows = np.flatnonzero(wanted)
     if not len(rows):
         return
@@ -195,14 +206,16 @@ def _contested(stretches: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray
     rows, firsts = rows[order], np.flatnonzero(np.diff(buckets[order], prepend=-1))
     ranks = stretches["rank"][rows]
     mixed = np.minimum.reduceat(ranks, firsts) != np.maximum.reduceat(ranks, firsts)
-    yield from _whole_buckets(stretches, rows[np.repeat(mixed, np.diff(firsts, append=len(rows)))])
+    sizes = np.diff(firsts, append=len(rows))
+    rows, bounds = rows[np.repeat(mixed, sizes)], bounds_of(sizes[mixed])[:-1]
+    cuts = bounds[np.diff(bounds // _STRETCHES_PER_SORT, prepend=-1) > 0]
+    yield from (stretches[rows[start:end]] for start, end in pairwise([*cuts, len(rows)]))
 
 
-def _whole_buckets(stretches: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """The stretches at `rows`, which are in the order of their buckets, a few buckets at a time."""
-    buckets = stretches["bucket"][rows]
-    cuts = np.unique(np.searchsorted(buckets, buckets[::_STRETCHES_PER_SORT]))
-    return (stretches[rows[start:end]] for start, end in pairwise([*cuts, len(rows)]))
+def _distinct(stretches: np.ndarray, *fields: str) -> tuple[np.ndarray, np.ndarray]:
+    """The first stretch with each value of the fields, and for every stretch which that is."""
+    packed = repack_fields(stretches[list(fields)])
+    return np.unique(packed.view(f"V{packed.itemsize}"), return_index=True, return_inverse=True)[1:]
 
 
 def _locate(parts: np.ndarray, wholes: np.ndarray, offsets: np.ndarray) -> None:

@@ -46,6 +46,7 @@ _CROWD = 1 / 8
 # A bucket travels with a count of its stretches in the last so many bits of one number.
 _COUNT_BITS = 16
 _FULL_COUNT = 2**_COUNT_BITS - 1
+_RUN = np.dtype([("start", "i4"), ("twin", "i4"), ("windows", "i4")])
 
 
 class _Block(NamedTuple):
@@ -55,7 +56,7 @@ class _Block(NamedTuple):
     ids: pa.Array
     data: np.ndarray
     bounds: np.ndarray
-    news: np.ndarray
+    news: bytes
 
 
 def remove_repeats(
@@ -75,13 +76,12 @@ def remove_repeats(
             for parcel, size in zip(parcels["parcel"], sizes)
         )
         runs = windows.repeats(np.frombuffer(unpacked, windows.layout))
-        covered = (runs["start"].astype(np.int64) << 32) + runs["windows"] + length - 1
-        return pa.table(_addressed(covered, runs["block"], "block"))
+        return pa.table(_addressed(runs[list(_RUN.names)].astype(_RUN), runs["block"], "block"))
 
     shards = deal_stretches(blocks, windows, shard_stretches).groupBy("shard")
     return map_batches(
         _with_news(blocks, shards.applyInArrow(sort_shard, "block long, numbers binary")),
-        _cut_out,
+        partial(_cut_out, length),
         f"doc_id {type_of(docs, 'doc_id')}, n_bytes long,"
         " spans array<struct<start: long, end: long>>, kept binary",
     )
@@ -152,7 +152,8 @@ def _find_shared(tallies: pa.Table) -> pa.Table:
 def _deal(windows: Windows, n_shards: int, crowd: float, batches: Batches) -> Batches:
     def shared() -> Iterator[np.ndarray]:
         for block in _blocks(batches):
-            buckets, totals = np.divmod(np.sort(block.news), 2**_COUNT_BITS)
+            tallies = np.sort(np.frombuffer(block.news, np.int64))
+            buckets, totals = np.divmod(tallies, 2**_COUNT_BITS)
             ranks = block.ids.cast(pa.int64()).fill_null(LAST_RANK).to_numpy()
             for cut in windows.cut(block.data, block.bounds) if len(buckets) else ():
                 at = np.searchsorted(buckets[:-1], cut.buckets)
@@ -176,9 +177,9 @@ def _deal(windows: Windows, n_shards: int, crowd: float, batches: Batches) -> Ba
         yield pa.record_batch({"shard": shards, "count": counts, "parcel": parcels})
 
 
-def _cut_out(batches: Batches) -> Batches:
+def _cut_out(length: int, batches: Batches) -> Batches:
     for block in _blocks(batches):
-        text, starts, ends = _merged(block.news, block.bounds)
+        text, starts, ends = _spans(_repeated_windows(block), block.bounds, length)
         marks = np.zeros(len(block.data) + 1, np.int8)
         marks[starts] += 1
         marks[ends] -= 1
@@ -195,13 +196,24 @@ def _cut_out(batches: Batches) -> Batches:
         )
 
 
-def _merged(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start and end of each maximal span that a block's runs cover, in order."""
-    starts, sizes = np.divmod(np.sort(runs), 2**32)
+def _repeated_windows(block: _Block) -> np.ndarray:
+    """At which bytes of a block a repeated window starts. Twins are decided before their echoes."""
+    runs, marks = np.frombuffer(block.news, _RUN), np.zeros(len(block.data), bool)
+    for are_echoes in (False, True):
+        starts, twins, counts = (runs[n][(runs["twin"] != 0) == are_echoes] for n in _RUN.names)
+        for step in range(counts.max(initial=0)):
+            at = starts[counts > step] + step
+            marks[at] = marks[at + twins[counts > step]] if are_echoes else True
+    return marks
+
+
+def _spans(marks: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The text, start and end of each maximal span that the marked windows cover, in order."""
+    edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2] + length - 1
     text = np.searchsorted(bounds, starts, "right") - 1
-    reach = np.maximum.accumulate(starts + sizes)
-    opens = (starts > np.append(-1, reach[:-1])) | (np.diff(text, prepend=-1) > 0)
-    return text[opens], starts[opens], reach[np.roll(opens, -1)]
+    opens = (starts > np.append(-1, ends[:-1])) | (np.diff(text, prepend=-1) > 0)
+    return text[opens], starts[opens], ends[np.roll(opens, -1)]
 
 
 def _blocks(batches: Batches) -> Iterator[_Block]:
@@ -213,7 +225,7 @@ def _blocks(batches: Batches) -> Iterator[_Block]:
                 batch["ids"][row].values,
                 np.frombuffer(batch["data"][row].as_buffer(), np.uint8),
                 bounds_of(batch["sizes"][row].values.to_numpy()),
-                np.frombuffer(b"".join(news or ()), np.int64),
+                b"".join(news or ()),
             )
 
 
@@ -225,7 +237,7 @@ def _addressed(numbers: np.ndarray, addresses: np.ndarray, name: str) -> dict:
     """The columns of one row per address, with all its `numbers` as bytes."""
     distinct, counts = np.unique(addresses, return_counts=True)
     packed = numbers[addresses.argsort()].view(np.uint8)
-    return {name: distinct, "numbers": as_binaries(packed, 8 * bounds_of(counts))}
+    return {name: distinct, "numbers": as_binaries(packed, numbers.itemsize * bounds_of(counts))}
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -95,5 +95,13 @@ def test_a_passage_in_every_document_crowds_no_shard_and_other_text_never_moves(
     assert deal_stretches(unique, Windows(50), 500).isEmpty()
 
 
+def test_a_text_that_only_repeats_itself_crowds_no_shard_either(spark):
+    rows = [(1, "a" * 2_000_000), (2, "b" + "a" * 70), (3, "ja " * 400_000), (0, "ja " * 17)]
+    dealt = deal_stretches(stored_blocks(documents(spark, rows)), Windows(50), 2_000)
+    assert max(size for _, size in dealt.groupBy("shard").sum("count").collect()) < 4_000
+    spans = [(0, []), (1, []), (2, [(1, 71)]), (3, [(0, 1_200_000)])]
+    assert_same_rows(remove_repeats(documents(spark, rows)).select("doc_id", "spans"), spans)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
