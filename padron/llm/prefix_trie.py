@@ -79,21 +79,20 @@ def build_trie(
         ids = ids.union(conversations.select(F.col("conv_id").cast("long")))
     blocks = store(_blocks(numbered, ids.dropna().distinct(), block_turns))
 
-    ending = F.col("node") == F.col("last_node")
+    last_depth = F.col("depth") + F.size("turns") - 1
+    all_end = F.col("length") == F.col("n_convs") * last_depth
     owned = (
-        find_edges(blocks, n_ending=ending.cast("long"))
+        find_edges(blocks, length=F.col("length"))
         .groupBy("conv_id")
-        .agg(
-            F.min("bytes_before").alias("shared_bytes"),
-            F.count_if(F.col("n_ending") == F.col("n_convs")).alias("n_leaves"),
-        )
+        .agg(F.min("bytes_before").alias("shared_bytes"), F.count_if(all_end).alias("n_leaves"))
     )
     edges = find_edges(
         blocks.join(store(owned), "conv_id", "left"),
         shared_bytes=F.coalesce("shared_bytes", "all_bytes"),
         n_leaves=F.zeroifnull("n_leaves"),
     )
-    endings = blocks.where(ending).select("conv_id", _as_bytes(F.col("node")).alias("node"))
+    last_blocks = blocks.where(last_depth == F.col("length"))
+    endings = last_blocks.select("conv_id", _as_bytes(F.col("node")).alias("node"))
     return PrefixTrie(_nodes(store(edges)), endings, numbered)
 
 
@@ -113,7 +112,7 @@ def find_edges(blocks: DataFrame, **measures: Column) -> DataFrame:
     """The runs of `turns` from a `parent` to a `node` that have the same members all along.
 
     Each has `n_convs`, the sum of each measure over its members, and the `conv_id` and the `first`
-    measures of its smallest member. A measure named `n_ending` counts only at a block's end.
+    measures of its smallest member.
     """
     sums = ["n_convs", *measures]
 
@@ -133,10 +132,7 @@ def find_edges(blocks: DataFrame, **measures: Column) -> DataFrame:
     )
     forks = distinct.groupBy("opening").agg((F.count("*") > 1).alias("diverges")).where("diverges")
     marked = skew_join(distinct, forks, ["opening"], "left", ["node"])
-    refined = _single_turns(marked.where("diverges"))
-    if "n_ending" in measures:
-        refined = refined.withColumn("n_ending", F.col("n_ending") * F.col("is_last").cast("int"))
-    refined = merged(refined)
+    refined = merged(_single_turns(marked.where("diverges")))
     whole = marked.where("diverges IS NULL").select(*refined.columns)
     return whole.union(refined).withColumn("conv_id", F.col("first.conv_id"))
 
@@ -144,7 +140,8 @@ def find_edges(blocks: DataFrame, **measures: Column) -> DataFrame:
 def _blocks(numbered: DataFrame, ids: DataFrame, block_turns: int) -> DataFrame:
     """Each conversation's blocks: `turns` from `depth` on, that lead from `parent` to `node`.
 
-    The root is the only turn of a block that every conversation begins with.
+    The root is the only turn of a block that every conversation begins with. Each block also has
+    the `bytes_before` it, and its conversation's `length` in turns and `all_bytes`.
     """
     roots = ids.withColumns({"depth": F.lit(0), "role": F.lit(""), "text": F.lit("")})
     spelled = F.concat_ws(":", "depth", F.octet_length("role"), "role", "text")
@@ -155,13 +152,14 @@ def _blocks(numbered: DataFrame, ids: DataFrame, block_turns: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("depth", *_HALVES, "bytes")))
 
     def combine(name: str) -> Column:
-        return F.sum(name) if name == "bytes" else F.bit_xor(name)
+        return {"bytes": F.sum, "length": F.max}.get(name, F.bit_xor)(name)
 
-    figures = [*_HALVES, "bytes"]
+    figures = [*_HALVES, "bytes", "length"]
     own = store(
         numbered.unionByName(roots)
         .withColumn("digest", F.sha2(spelled, 256))
         .select("conv_id", "depth", *halves, F.octet_length("text").alias("bytes"))
+        .withColumn("length", F.col("depth"))
         .groupBy("conv_id", F.ceil(F.col("depth") / block_turns).alias("block"))
         .agg(
             F.min("depth").alias("depth"),
@@ -176,8 +174,8 @@ def _blocks(numbered: DataFrame, ids: DataFrame, block_turns: int) -> DataFrame:
         "turns",
         _digest(F.expr(f"running_{half} ^ {half}") for half in _HALVES).alias("parent"),
         _digest(F.col(f"running_{half}") for half in _HALVES).alias("node"),
-        _digest(F.col(f"total_{half}") for half in _HALVES).alias("last_node"),
         (F.col("running_bytes") - F.col("bytes")).alias("bytes_before"),
+        F.col("total_length").alias("length"),
         F.col("total_bytes").alias("all_bytes"),
     )
 
