@@ -38,7 +38,7 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-_GAP = r"[^\p{L}\p{N}]*+"
+_GAP = r"[^\p{L}\p{N}]{0,200}+"
 # What opens or closes a block comment, or else a run of line comments or Markdown headings.
 _COMMENT = r'/\*|\*/|<!--|-->|"""|(?:^[ \t]*+(?:#|//|--|;|%).*+\R?)++'
 

@@ -146,6 +146,12 @@ def test_the_report_equals_a_look_up_of_every_run_of_sentences(spark, sample_row
     assert_same_rows([(r.doc_id, sorted(r.licences + r.possibly_amended)) for r in found], expected)
 
 
+def test_endless_marks_and_years_take_linear_time(spark):
+    floods = [unit * 200_000 for unit in ("© . ", "© 2020, ", "in no event shall ", ". ", "(c) ")]
+    docs = documents(spark, enumerate(f"{flood}\n\nReleased under GPLv2" for flood in floods))
+    assert_same_rows(scan_licences(docs).select("licences"), [(["GPL-2.0"],)] * len(floods))
+
+
 def test_a_folder_of_texts_serves_as_catalogue_and_the_entire_text_comes_first(spark, tmp_path):
     clause, terms = prose("clause", 20), f"{prose('clause', 20)}\n\n{prose('rest', 40)}"
     (tmp_path / "texts").mkdir()
