@@ -183,7 +183,7 @@ def test_an_overwritten_export_is_taken_in_unless_it_is_the_same(spark, tmp_path
         assert_same_rows(export(2, "1,Ana", "2,Beto"), expected)
     (rewritten,) = tmp_path.glob("out/tables/written_by=2-*/written_as=master")
     assert_same_rows(spark.read.parquet(str(rewritten)).select("nombre"), [("Ana",), ("Beto",)])
-    state = r"written_as=(?:master|sightings|identity_keys|records)/.*?PartitionFilters: (\[.*?\])"
+    state = r"written_as=(?:master|sightings|identity_keys|activity)/.*?PartitionFilters: (\[.*?\])"
     pruning = re.findall(state, "\n".join(written[None]))
     assert len(pruning) >= 6 and all("bucket" in filters for filters in pruning)
     assert_same_rows(export(3, "1,Ana", "2,Beto"), expected)
