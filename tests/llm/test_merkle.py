@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from padron.llm import merkle
-from padron.llm.jobs.corpus import dataset_manifest
+from padron.llm.jobs.corpus import dataset_manifest, verify_copy
 from padron.llm.merkle import FIELDS, build_manifest
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_same_rows
@@ -65,15 +65,18 @@ def test_odd_rows_and_a_source_that_spans_many_ranges(spark, monkeypatch, arity)
     assert_same_rows(checked, [(*entry, entry[3], True) for entry in expected])
 
 
-def test_a_changed_moved_or_missing_row_fails_and_no_other(spark):
+def test_a_changed_moved_or_missing_row_fails_and_no_other(spark, tmp_path):
     docs = documents(spark, [(n, "texto") for n in range(6)], source=["a"] * 6)
+    docs = docs.withColumns({"lang": F.lit("es"), "n_chars": F.length("text")})
     copy = docs.where("doc_id != 3").withColumns(
         {
             "text": F.expr("if(doc_id = 1, NULL, text)"),
             "source": F.expr("if(doc_id = 2, 'b', source)"),
         }
     )
-    failed = build_manifest(docs, fields=SOME_FIELDS).verify(copy).where("NOT verified")
+    docs.write.parquet(f"{tmp_path}/given/documents.parquet")
+    copy.write.parquet(f"{tmp_path}/copy/documents.parquet")
+    failed = verify_copy(spark, f"{tmp_path}/given", f"{tmp_path}/copy").where("NOT verified")
     outcomes = failed.select("doc_id", F.isnull("folded_root"))
     assert_same_rows(outcomes, [(1, False), (2, False), (3, True)])
 

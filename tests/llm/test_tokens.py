@@ -15,7 +15,13 @@ import pytest
 import tokenizers
 
 from padron.llm import bpe
-from padron.llm.jobs.corpus import encoding_round_trip, packing_plan, token_length_report
+from padron.llm.jobs.corpus import (
+    context_limit_report,
+    encoding_round_trip,
+    packing_plan,
+    token_length_report,
+    token_quantile_report,
+)
 from padron.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_best_fit
 from padron.llm.token_counts import (
     length_histogram,
@@ -134,6 +140,12 @@ def test_quantiles_and_limits_between_lengths_on_odd_rows(spark, tokenizer, libr
     assert_same_rows(length_quantiles(profile, [0.25, 0.5, 0.51, 1]), expected)
 
 
+def test_jobs_take_their_limits_and_shares_as_text(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "a b c d e")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(context_limit_report(spark, str(tmp_path), "2,9"), [(2, 1, 3), (9, 0, 6)])
+    assert_same_rows(token_quantile_report(spark, str(tmp_path), "0.5,1"), [(0.5, 1), (1.0, 5)])
+
+
 def test_planning_on_counts_equals_best_fit_on_pieces():
     chance = random.Random(1)
     for _ in range(300):
