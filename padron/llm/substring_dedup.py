@@ -20,7 +20,7 @@ ignored, and no documents give no rows.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -109,12 +109,19 @@ def deal_stretches(blocks: DataFrame, windows: Windows, shard_stretches: int) ->
     n_bytes = blocks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
     n_stretches = 2 * n_bytes / (windows.most + 1)
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(n_stretches / shard_stretches), 4 * partitions)
+    n_shards = max(math.ceil(n_stretches / shard_stretches), partitions)
     crowd = min(_CROWD * n_stretches / n_shards, _FULL_COUNT - 1)
     count, deal = partial(_count, windows, n_shards), partial(_deal, windows, n_shards, crowd)
-    tallies = map_batches(blocks, count, "shard long, numbers binary, block long")
+
+    def to_shards(rows: DataFrame, function: Callable, columns: str) -> DataFrame:
+        # Dealt by hash, some tasks would get several shards and others none.
+        dealt = map_batches(rows, function, f"shard long, {columns}")
+        numbered = dealt.withColumn("shard", F.col("shard").cast("int"))
+        return numbered.repartitionById(n_shards, "shard")
+
+    tallies = to_shards(blocks, count, "numbers binary, block long")
     shared = tallies.groupBy("shard").applyInArrow(_find_shared, "block long, numbers binary")
-    return map_batches(_with_news(blocks, shared), deal, "shard long, count long, parcel binary")
+    return to_shards(_with_news(blocks, shared), deal, "count long, parcel binary")
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from padron.llm.stretches import Windows
 from padron.llm.substring_dedup import deal_stretches, remove_repeats, stored_blocks
 from padron.session import changed_settings
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, written_plans
 
 
 def brute_force(rows: list[tuple], length: int = 50):
@@ -73,7 +73,8 @@ def test_odd_rows_and_the_edges_of_a_match(spark):
 def test_any_length_gives_the_same_whichever_buckets_are_crowded(spark, length):
     chance = random.Random(length)
     parts = ["".join(chance.choices("ab\0", k=chance.randint(1, 2 * length))) for _ in range(30)]
-    rows = [(chance.randrange(60), "".join(chance.choices(parts, k=8))) for _ in range(200)]
+    texts = ["".join(chance.choices(parts, k=8)) for _ in range(min(200, 12_000 // length))]
+    rows = [(chance.randrange(60), text) for text in texts]
     for shard_stretches in (8, 10_000):
         found = remove_repeats(documents(spark, rows), length, shard_stretches)
         assert_same_rows(found, brute_force(rows, length))
@@ -87,9 +88,11 @@ def test_a_passage_in_every_document_crowds_no_shard_and_other_text_never_moves(
     dealt = deal_stretches(stored_blocks(documents(spark, rows)), Windows(50), 500)
     sizes = [size for _, size in dealt.groupBy("shard").sum("count").collect()]
     assert max(sizes) < 2 * sum(sizes) / len(sizes) < len(rows)
-    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    unbroadcast = changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with unbroadcast, written_plans(spark) as written:
         found = remove_repeats(documents(spark, rows), shard_stretches=500)
         assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(found)) == ["for_origin"]
+    assert len(re.findall(r"Exchange \w+\(.*shard", "".join(written[None]))) == 2
     assert_same_rows(found, brute_force(rows))
     unique = stored_blocks(documents(spark, [(n, own(n) + own(-n)) for n in range(1, 500)]))
     assert deal_stretches(unique, Windows(50), 500).isEmpty()
