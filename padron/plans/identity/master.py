@@ -10,41 +10,44 @@ from padron.functions.times import midnight
 from padron.operators import identity
 from padron.operators.dedup import LOAD_ORDER, claim, claimed_value
 from padron.operators.joins import dimension_join
+from padron.operators.reshape import union_all
 from padron.plans.dates import LAST_CLOSE
 from padron.session import run_together
 from padron.sinks.files import publish
 from padron.sinks.keyed import KeyedTable
+from padron.sinks.releases import Release
 from padron.sources.programme import PLACEHOLDERS, PRIORITY_FIELDS, REGISTRO, SOURCES
 from padron.sources.tables import Tables
 from padron.storage import materialize, output_folder, scratch_scope
 
 _LOAD = ["source", "loaded_at"]
-_LEDGER = "source string, loaded_at timestamp_ntz, batch int"
+_SHARE = [*_LOAD, "email"]
 _CLOSED = {name: f"closed_{name}" for name in PRIORITY_FIELDS}
 
 
 def consolidate_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resolve identities across all sources and build the master, one row per individual.
 
-    Writes `master`, the `identity_map` from source rows to individuals, and `unassigned`: per
-    source, how many rows belong to nobody (they have a null `person_id` in the map).
+    Publishes one release of `master`, the `identity_map` from source rows to individuals, and
+    `unassigned`: per source, how many rows belong to nobody and so have no `person_id` in the map.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    tables = Tables(spark, data_dir)
+    draft = Release.current(spark, output_folder(spark, output)).draft(keep_tables=False)
     rows = materialize(tables.rows(SOURCES, "source", "row_id", "member_id", "email"))
     keys = identity.stored_keys(rows)
 
-    def publish_map() -> None:
+    def write_map() -> None:
         assigned = identity.assign_individuals(rows, keys).select("source", "row_id", "person_id")
-        unassigned = publish(assigned, folder, "identity_map").where("person_id IS NULL")
-        counts = unassigned.groupBy("source").agg(F.count("*").alias("n_rows"))
-        publish(counts, folder, "unassigned")
+        unassigned = draft.write("identity_map", assigned).where("person_id IS NULL")
+        draft.write("unassigned", _count_rows(unassigned, ["source"]))
 
     master = build_master(
         keys,
         tables.rows(REGISTRO, "member_id", "email", *LOAD_ORDER, *PRIORITY_FIELDS),
         tables.activities(SOURCES, "source", "member_id", "email", "event_time"),
     )
-    return run_together(spark, [partial(publish, master, folder, "master"), publish_map])[0]
+    run_together(spark, [partial(draft.write, "master", master), write_map])
+    return draft.publish().table("master")
 
 
 def build_master(
@@ -120,26 +123,58 @@ def merge_into_master(master: KeyedTable, batch: DataFrame, since: date = LAST_C
     """Insert and update the people of a batch of whole loads, writing only their rows.
 
     A load is the rows of one `source` with one `loaded_at`. Loads may come in any order, and those
-    in the master's ledger are skipped, so it is safe to offer a batch again, alone or with others.
-    A batch's part of the ledger is written first, and counts once the master has that batch.
+    known with the same number of rows are skipped, so it is safe to offer a batch again, alone or
+    with others. A load that has grown is merged again without counting its earlier rows twice.
     Beside each field's best claim, the master keeps the best from before `since`.
     """
-    spark, ledger, last = master.spark, f"{master.path}_loads", master.last_batch()
-    number, loads = 0 if last is None else last + 1, batch.select(*_LOAD).distinct()
-    if number:
-        merged = spark.read.schema(_LEDGER).parquet(ledger).where(F.col("batch") < number)
-        loads = loads.join(merged, _LOAD, "left_anti")
-    loads = publish(loads, ledger, f"batch={number}")
-    if not number:
-        master.upsert(_sum_up(_as_people(batch), since), number)
-    elif earliest := loads.agg(F.min("loaded_at").cast("string")).first()[0]:
-        # A plain bound on the load time lets the scan skip the files of older loads.
-        recent = batch.where(F.col("loaded_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        with scratch_scope(spark):
-            rows = _as_people(dimension_join(recent, loads, _LOAD, "left_semi"))
-            people = materialize(_sum_up(rows, since))
-            known = master.read().join(people, "email", "left_semi")
-            master.upsert(_sum_up(people.unionByName(known), since), number)
+    spark, ledger, loads = master.spark, _Ledger(master), _count_rows(batch, _LOAD)
+    rows = batch.where("email IS NOT NULL")
+    if not ledger.batch:
+        entries = {"loads": loads, "shares": _count_rows(rows, _SHARE)}
+        run_together(spark, [partial(ledger.add, *entry) for entry in entries.items()])
+        master.upsert(_sum_up(_as_people(rows), since), ledger.batch)
+        return
+    loads = ledger.add("loads", loads.join(ledger.read("loads", loads), loads.columns, "left_anti"))
+    if not (earliest := loads.agg(F.min("loaded_at").cast("string")).first()[0]):
+        return
+    # A plain bound on the load time lets the scans skip the files of older loads.
+    is_recent = F.col("loaded_at") >= F.lit(earliest).cast("timestamp_ntz")
+    with scratch_scope(spark):
+        rows = materialize(dimension_join(rows.where(is_recent), loads, _LOAD, "left_semi"))
+        shares = ledger.add("shares", _count_rows(rows, _SHARE))
+        repeats = _counted_before(shares, ledger.read("shares", shares).where(is_recent))
+        people = materialize(_sum_up(union_all([_as_people(rows), repeats]), since))
+        known = master.read().join(people, "email", "left_semi")
+        master.upsert(_sum_up(people.unionByName(known), since), ledger.batch)
+
+
+class _Ledger:
+    """How many rows a master has merged: of each of its `loads`, and of each address's `shares`.
+
+    The entries of the next `batch` are written first, and count once the master has that batch.
+    """
+
+    def __init__(self, master: KeyedTable):
+        last = master.last_batch()
+        self.master, self.batch = master, 0 if last is None else last + 1
+
+    def add(self, name: str, counts: DataFrame) -> DataFrame:
+        return publish(counts, f"{self.master.path}_{name}", f"batch={self.batch}")
+
+    def read(self, name: str, like: DataFrame) -> DataFrame:
+        reader = self.master.spark.read.schema(f"{like.schema.toDDL()}, batch int")
+        return reader.parquet(f"{self.master.path}_{name}").where(F.col("batch") < self.batch)
+
+
+def _count_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+
+
+def _counted_before(shares: DataFrame, merged: DataFrame) -> DataFrame:
+    """Negative `n_rows` for the rows that come again, which change no other column."""
+    counted = merged.groupBy(*_SHARE).agg(F.max("n_rows").alias("counted"))
+    repeated = F.least("n_rows", "counted")
+    return shares.join(counted, _SHARE).select("email", (-repeated).alias("n_rows"))
 
 
 def _as_people(rows: DataFrame) -> DataFrame:

@@ -24,12 +24,14 @@ from padron.plans.publishing.loading import build_warehouse
 from padron.plans.publishing.warehouse import report_month, report_period
 from padron.plans.quality.loads import load_quality_monitor
 from padron.plans.workshops.enrolment import enrolment_metrics
+from padron.sinks.releases import Release
 from padron.sources.programme import SOURCES, ZOOM
 from padron.sources.tables import Tables
 from tests.support import (
     assert_matches_statement,
     assert_promised_columns,
     assert_same_rows,
+    stopping_after,
     write_tables,
     written_plans,
 )
@@ -51,11 +53,27 @@ def test_validation_keeps_every_raw_row_on_one_side(spark, tmp_path, awkward_dir
 
 def test_consolidation_accounts_for_every_row(spark, tmp_path, awkward_dir):
     master = consolidate_master(spark, awkward_dir, str(tmp_path))
-    rows = spark.read.parquet(f"{tmp_path}/identity_map")
+    release = Release.current(spark, str(tmp_path))
+    rows = release.table("identity_map")
     assert rows.count() == Tables(spark, awkward_dir).rows(SOURCES, "row_id").count()
     assert_same_rows(rows.select("person_id").dropna().distinct(), master.select("person_id"))
     nobody = rows.where("person_id IS NULL").groupBy("source").count()
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/unassigned"), nobody)
+    assert_same_rows(release.table("unassigned"), nobody)
+
+
+def test_a_stopped_consolidation_leaves_the_earlier_master_and_map(spark, tmp_path):
+    def visible():
+        release = Release.current(spark, output)
+        return release.number, *(release.table(name).count() for name in ("master", "identity_map"))
+
+    output, accounts = f"{tmp_path}/out", [{"member_id": "1"}, {"member_id": "2"}]
+    earlier = consolidate_master(spark, write_tables(tmp_path / "a", registro=accounts[:1]), output)
+    both = write_tables(tmp_path / "b", registro=accounts)
+    with stopping_after("master"):
+        consolidate_master(spark, both, output)
+    assert visible() == (1, 1, 1)
+    consolidate_master(spark, both, output)
+    assert visible() == (2, 2, 2) and earlier.count() == 1
 
 
 def test_a_merge_needs_only_its_batch_and_can_be_repeated(spark, tmp_path):
@@ -114,6 +132,21 @@ def test_a_late_load_from_before_the_close_counts_as_if_it_had_come_in_time(spar
     assert_same_rows(merged.where("profile_changed").select("nombre"), [("Beto",)])
 
 
+def test_a_load_that_has_grown_is_merged_again_and_no_row_counts_twice(spark, tmp_path):
+    def account(email, month, nombre):
+        address = f"{email}@correo.example"
+        return {"email": address, "loaded_at": datetime(2025, month, 6), "nombre": nombre}
+
+    rows = [account("a", 9, "Ana"), account("a", 10, None), account("b", 10, "Beto")]
+    second_part = [account("a", 10, "Anita"), account("c", 10, "Cris"), account("d", 9, "Dora")]
+    for number, part in enumerate([[], second_part, [account("a", 10, None)], []]):
+        # The earlier rows get other ids each time, as they do when exports are extracted anew.
+        rows = part + rows
+        folder = write_tables(tmp_path / str(number), registro=rows)
+        merged = master_upsert(spark, folder, f"{tmp_path}/out")
+    assert_matches_statement(master_upsert, merged, folder)
+
+
 def test_a_month_is_reported_from_its_folders_of_the_warehouse_alone(spark, tmp_path, sample_dir):
     build_warehouse(spark, sample_dir, f"{tmp_path}/typed")
     with written_plans(spark) as written:
