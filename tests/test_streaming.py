@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from padron.plans.ingestion.etl import run_etl
 from padron.sinks.keyed import KeyedTable
 from padron.sinks.releases import Release
+from padron.sources import landing
 from padron.streaming.enrolments import current_enrolments, quick_enrolments
 from padron.streaming.refresh import refresh_master, refresh_tables
 from padron.streaming.tallies import daily_attendance, poll_results
@@ -205,3 +206,34 @@ def test_every_correction_under_a_stamped_name_counts(spark, tmp_path, monkeypat
     assert_same_rows(filled.kpis, at_once.kpis)
     corrected = export("Aisen").master.select("region", "n_records", "n_files")
     assert_same_rows(corrected, [("Aisen", 3, 1)])
+
+
+def test_an_export_replaced_during_a_refresh_is_taken_in_once(spark, tmp_path, monkeypatch):
+    def export(file_id, content):
+        stamp = dict(file_id=file_id, loaded_at=datetime(2025, 1, 6), source="registro")
+        return land(tmp_path / "in", [{**stamp, "content": content}])
+
+    def replace_and_read(*arguments):
+        monkeypatch.undo()
+        export(2, b"MEMBER_ID\n2\n3\n")
+        return landing.read_records(*arguments)
+
+    def refresh():
+        return refresh_master(spark, folder, f"{tmp_path}/out").select("person_id", "n_records")
+
+    export(1, b"MEMBER_ID\n1\n")
+    folder = export(2, b"MEMBER_ID\n2\n")
+    monkeypatch.setattr(landing, "read_records", replace_and_read)
+    disturbed = refresh()
+    assert_same_rows(refresh(), [("member:1", 1), ("member:2", 1), ("member:3", 1)])
+    assert_same_rows(disturbed, [("member:1", 1)])
+
+
+def test_the_kpis_follow_the_reporting_date_even_without_new_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/registro_rcv.csv").write_text("MEMBER_ID,FECHA_CREACION\n1,20/1/2025\n")
+    for month, active in [(2, 1), (4, 0), (4, 0)]:
+        day = date(2025, month, 1)
+        kpis = refresh_tables(spark, f"{tmp_path}/in", f"{tmp_path}/out", day).kpis
+        assert_same_rows(kpis.select("as_of", "people", "active_30d"), [(day, 1, active)])
+    assert Release.current(spark, f"{tmp_path}/out").number == 2
