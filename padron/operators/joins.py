@@ -1,19 +1,20 @@
 """Joins that stay balanced when one key holds much of a table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padron.session import size_setting
+from padron.storage import materialize
 
 # A key is split once it holds 1/200 of the rows, into pieces of a size between these bounds.
 _PIECES_PER_TABLE = 200
 _SMALLEST_PIECE = 1_000
 _LARGEST_PIECE = 2_000_000
-# Only the heaviest keys are split. The others join whole, which changes no result.
-_MOST_SPLIT_KEYS = 1_000
+# Up to so many hot keys are written into the plan. More are looked up in a table.
+_MOST_LISTED_KEYS = 1_000
 # Keys are weighed on one row in so many, which still shows the smallest piece 20 times.
 _SAMPLING = 50
 
@@ -36,16 +37,15 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Repeating rows of the right side would change a {how} join")
-    key = F.xxhash64(*on)
-    pieces = _pieces_of_hot_keys(rows, key)
-    if not pieces:
+    with_pieces = _piece_counter(rows, F.xxhash64(*on))
+    if not with_pieces:
         return rows.join(other, list(on), how)
-    entries = ", ".join(f"{hot}L, {count}" for hot, count in pieces.items())
-    n_pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_pieces).cast("int"))
+    salt = F.pmod(F.xxhash64(*spread_by), F.col("_pieces")).cast("int")
+    salted = with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
     # Equal keys hash alike only if they are of one type.
     other = other.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    repeated = with_pieces(other).withColumn("_salt", salts).drop("_pieces")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -74,21 +74,30 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimate <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def _pieces_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
-    """Into how many pieces to split each hot key, by its hash."""
+def _piece_counter(rows: DataFrame, key: Column) -> Callable[[DataFrame], DataFrame] | None:
+    """A step that adds into how many `_pieces` a row's key is split; None if no key is hot."""
     if fits_one_task(rows):
-        return {}
+        return None
     # Hashes are never null, so the rollup's null row is the total, and it sorts first.
-    heaviest = (
-        rows.select(key.alias("key"))
+    weights = (
+        rows.select(key.alias("_key"))
         .sample(1 / _SAMPLING, seed=0)
-        .rollup("key")
+        .rollup("_key")
         .agg((F.count("*") * _SAMPLING).alias("count"))
         .where(F.col("count") > _SMALLEST_PIECE)
-        .orderBy(F.desc("count"), "key")
-        .limit(_MOST_SPLIT_KEYS + 1)
     )
-    counts = dict(heaviest.collect())
-    total = counts.pop(None, 0)
-    piece = min(max(total // _PIECES_PER_TABLE, _SMALLEST_PIECE), _LARGEST_PIECE)
-    return {hot: math.ceil(count / piece) for hot, count in counts.items() if count > piece}
+    counts = dict(weights.orderBy(F.desc("count"), "_key").limit(_MOST_LISTED_KEYS + 2).collect())
+    piece = min(max(counts.pop(None, 0) // _PIECES_PER_TABLE, _SMALLEST_PIECE), _LARGEST_PIECE)
+    entries = [f"{hot}L, {math.ceil(n / piece)}" for hot, n in counts.items() if n > piece]
+    if not entries:
+        return None
+    if len(entries) <= _MOST_LISTED_KEYS:
+        listed = F.try_element_at(F.expr(f"map({', '.join(entries)})"), key)
+        return lambda side: side.withColumn("_pieces", F.coalesce(listed, F.lit(1)))
+    pieces = F.ceil(F.col("count") / piece).cast("int").alias("_pieces")
+    hot = materialize(weights.dropna().select("_key", pieces).where("_pieces > 1"))
+    # If even these are too many to broadcast, adaptive execution can split a join to a plain table.
+    hot = F.broadcast(hot) if measured_bytes(hot) <= BROADCAST_BYTES else hot
+    return lambda side: (
+        side.withColumn("_key", key).join(hot, "_key", "left").drop("_key").fillna(1, "_pieces")
+    )

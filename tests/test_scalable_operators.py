@@ -35,6 +35,13 @@ def skewed(spark):
     return spark.range(90_000).select(F.col("id").alias("row_id"), key.alias("key"))
 
 
+@pytest.fixture(params=[1_000, 1])
+def listed_keys(request, monkeypatch):
+    """Once with the hot keys written into the plan, and once with too many of them for that."""
+    monkeypatch.setattr("padron.operators.joins._MOST_LISTED_KEYS", request.param)
+
+
+@pytest.mark.usefixtures("listed_keys")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_skew_join_equals_a_plain_join(spark, skewed, how):
     other = frame(spark, "key label", [(0, "a"), (0, "b"), (4, "c"), (None, "d")])
@@ -47,6 +54,7 @@ def test_skew_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(salted.agg(*figures), plain.agg(*figures))
 
 
+@pytest.mark.usefixtures("listed_keys")
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark, skewed):
     totals = skewed.groupBy("key").count()
     with changed_settings(spark, NO_BROADCAST):
