@@ -14,11 +14,26 @@ from padron.operators.staging import apply_schema_mapping, read_columns
 from padron.plans.dates import REPORTING_DATE
 from padron.session import run_together
 from padron.sinks.files import publish
-from padron.sources.landing import malformed_records, read_exports, source_table
+from padron.sources.dialects import scan_lines
+from padron.sources.landing import (
+    describe_exports,
+    malformed_records,
+    read_exports,
+    read_records,
+    source_table,
+)
 from padron.sources.programme import ENCUESTAS, SOURCES, SURVEY_ANSWERS
 from padron.sources.spec import IDENTIFIER, Source
 from padron.sources.tables import SUPPORTING_SCHEMAS, Tables
-from padron.storage import names_in
+from padron.storage import materialize, names_in
+
+_DUMP_OPTIONS = {
+    "csv": {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"},
+    # Beside a 7.5, the number 7 would otherwise become the text 7.0.
+    "json": {"primitivesAsString": True, "mode": "FAILFAST"},
+    "orc": {"mergeSchema": True},
+    "parquet": {"mergeSchema": True},
+}
 
 
 def ingest_surveys(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -74,30 +89,58 @@ def import_table(
 ) -> DataFrame:
     """Bring a CSV, JSON, ORC or Parquet dump into the table `name` of a folder of tables.
 
-    A source's dump has its export headers, and is added as the load of the day `loaded_on`. Rows
-    that this load has already are not added again, so an import can be repeated. Any other table,
-    such as `calendario`, has headers whose snake case gives its columns, and is replaced.
+    A source's dump has its export headers, and is added to the load of the day `loaded_on`. Rows
+    that this load has already are not added again, so an import can be repeated. Its CSV files may
+    be of any dialect, and their malformed records go to `malformed_dumps/<name>`. Any other table,
+    such as `calendario`, has headers whose snake case gives its columns, and is replaced. A broken
+    record there, or in JSON, fails the import before anything is changed.
     """
-    rows = spark.read.load(
-        path, file_format, header=True, escape='"', multiLine=file_format == "csv"
-    )
-    if source := next((source for source in SOURCES if source.name == name), None):
-        mapped = apply_schema_mapping(rows, source, required=[source.main_time])
-        return _add_load(mapped, source, output, loaded_on)
-    fields = StructType.fromDDL(SUPPORTING_SCHEMAS[name])
-    table = normalize_names(rows).select(*(F.col(f.name).cast(f.dataType) for f in fields))
-    return publish(table, output, f"{name}.parquet")
+    source = next((source for source in SOURCES if source.name == name), None)
+    if not source:
+        fields = StructType.fromDDL(SUPPORTING_SCHEMAS[name])
+        rows = normalize_names(_read_dump(spark, path, file_format))
+        table = materialize(rows.select(*(F.col(f.name).cast(f.dataType) for f in fields)))
+        return publish(table, output, f"{name}.parquet")
+    if file_format == "csv":
+        records = _read_csv_dump(spark, path, source)
+        malformed = malformed_records(records).select("file", "record", "reason", "text")
+        quarantine = f"{output}/malformed_dumps/{name}"
+        _new_in_load(malformed, quarantine, loaded_on).write.parquet(quarantine, mode="append")
+        rows = source_table(records, source)
+    else:
+        dump = _read_dump(spark, path, file_format)
+        # JSON without a record has no columns either.
+        rows = apply_schema_mapping(dump, source, [source.main_time] if dump.columns else [])
+    return _add_load(rows, source, output, loaded_on)
+
+
+def _read_dump(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    return spark.read.load(path, file_format, **_DUMP_OPTIONS[file_format])
+
+
+def _read_csv_dump(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """Raises if a file lacks the source's main time, which suggests that it is another's."""
+    files = materialize(describe_exports(scan_lines(spark, path)).drop("checksum"))
+    header = source.fields[source.columns.index(source.main_time)].header
+    if foreign := files.where(F.array_position("headers", header) == 0).select("file").first():
+        raise ValueError(f"{foreign.file} lacks the column {header} of {source.name}")
+    return read_records(files, [source])
 
 
 def _add_load(rows: DataFrame, source: Source, folder: str, day: date) -> DataFrame:
     tables, path, first_id = Tables(rows.sparkSession, folder), f"{folder}/{source.name}.parquet", 0
-    values = (F.col(column).cast("string") for column in source.columns)
-    load = rows.select(midnight(day).alias("loaded_at"), *values)
     if names_in(tables.spark, path):
-        stored = tables.raw(source)
-        first_id = stored.agg(F.max("row_id") + 1).first()[0] or 0
-        same_day = stored.where(F.col("loaded_at") == midnight(day)).select(*load.columns)
-        load = load if same_day.isEmpty() else load.exceptAll(same_day)
+        first_id = tables.raw(source).agg(F.max("row_id") + 1).first()[0] or 0
+    values = rows.select(*(F.col(column).cast("string") for column in source.columns))
     row_id = (F.monotonically_increasing_id() + first_id).alias("row_id")
-    load.select(row_id, "*").write.parquet(path, mode="append")
+    _new_in_load(values, path, day).select(row_id, "*").write.parquet(path, mode="append")
     return tables.raw(source)
+
+
+def _new_in_load(rows: DataFrame, path: str, day: date) -> DataFrame:
+    """The rows as `loaded_at` a day, less as many copies of each as that load has at `path`."""
+    spark, load = rows.sparkSession, rows.select(midnight(day).alias("loaded_at"), "*")
+    if not names_in(spark, path):
+        return load
+    stored = spark.read.schema(load.schema).parquet(path).where(F.col("loaded_at") == midnight(day))
+    return load if stored.isEmpty() else load.exceptAll(stored)

@@ -295,3 +295,36 @@ def test_a_later_dump_adds_a_load_and_a_repeated_one_adds_nothing(spark, tmp_pat
         rows = import_table(spark, f"{tmp_path}/dump.csv", "minga", str(tmp_path), loaded_on=day)
     assert sorted(row.loaded_at.day for row in rows.collect()) == [1, 1, 8, 8]
     assert rows.select("row_id").distinct().count() == 4
+
+
+def test_a_csv_dump_may_mix_dialects_and_its_malformed_records_are_kept_once(spark, tmp_path):
+    (folder := tmp_path / "dump").mkdir()
+    (folder / "a").write_text("date;conv_id\n5/3/2024;año\ncorta\n", "latin-1")
+    (folder / "b").write_text('conv_id|date|conv_id\n"dos\nlíneas"|6/3/2024|no\n', "utf-8-sig")
+    with pytest.raises(ValueError, match="lacks the column Hora de entrada"):
+        import_table(spark, str(folder), "zoom", str(tmp_path))
+    for _ in range(2):
+        rows = import_table(spark, str(folder), "minga", str(tmp_path))
+    expected = [("año", "5/3/2024"), ("dos\nlíneas", "6/3/2024")]
+    assert_same_rows(rows.select("conv_id", "fecha_conversacion"), expected)
+    malformed = spark.read.parquet(f"{tmp_path}/malformed_dumps/minga")
+    assert_same_rows(malformed.select("text"), [("corta",)])
+
+
+def test_json_numbers_keep_their_notation(spark, tmp_path):
+    lines = [f'{{"date": null, "conv_id": {number}}}' for number in (7, 7.5)]
+    (tmp_path / "dump").write_text("\n".join(lines))
+    rows = import_table(spark, f"{tmp_path}/dump", "minga", str(tmp_path), "json")
+    assert_same_rows(rows.select("conv_id"), [("7",), ("7.5",)])
+
+
+@pytest.mark.parametrize("broken", ["2,Lota", "dos,Lota,Sur,3"])
+def test_a_broken_dump_leaves_a_supporting_table_as_it_was(spark, tmp_path, broken):
+    def import_districts(line):
+        (tmp_path / "dump").write_text(f"comuna_id,comuna,region,hogares\n{line}\n")
+        import_table(spark, f"{tmp_path}/dump", "comunas", str(tmp_path))
+
+    import_districts("1,Tome,Sur,12")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|CAST_INVALID_INPUT"):
+        import_districts(broken)
+    assert_same_rows(Tables(spark, str(tmp_path)).table("comunas"), [(1, "Tome", "Sur", 12)])
