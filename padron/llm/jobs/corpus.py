@@ -8,6 +8,7 @@ from padron.llm.exact_dedup import find_exact_copies
 from padron.llm.language import fit_languages, identify_languages
 from padron.llm.licence_catalogue import read_catalogue
 from padron.llm.licences import scan_licences
+from padron.llm.manifest_audit import find_differences
 from padron.llm.merkle import build_manifest
 from padron.llm.near_dedup import find_near_copies
 from padron.llm.neighbours import search
@@ -49,6 +50,12 @@ def repeated_passage_report(spark: SparkSession, data_dir: str, length: int = 50
     )
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
+    """Return each document's `text` without the passages of earlier ones, cut at characters."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), length, whole_characters=True)
+    return cut.select("doc_id", F.col("kept").cast("string").alias("text"))
+
+
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each distinct beginning of a conversation, its last turn, and what sharing it saves."""
     return build_trie(read_table(spark, data_dir, "conversations")).with_texts()
@@ -65,6 +72,12 @@ def verify_copy(spark: SparkSession, data_dir: str, copy_dir: str, arity: int =
     return manifest.verify(read_table(spark, copy_dir, "documents")).drop("proof")
 
 
+def audit_copy(spark: SparkSession, manifest_dir: str, root: str, copy_dir: str) -> DataFrame:
+    """List a copy's altered, missing and added documents, by a saved manifest and its root."""
+    copy = read_table(spark, copy_dir, "documents")
+    return find_differences(spark.read.parquet(manifest_dir), root, copy)
+
+
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, having learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")

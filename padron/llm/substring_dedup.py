@@ -60,12 +60,16 @@ class _Block(NamedTuple):
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, shard_stretches: int = SHARD_STRETCHES
+    docs: DataFrame,
+    length: int = 50,
+    shard_stretches: int = SHARD_STRETCHES,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, the maximal removed `spans`, and the bytes that are `kept`.
 
     A span runs from the byte `start` up to `end`, and may split a character, so `kept` is binary.
-    `shard_stretches` bounds a task's memory and doesn't change the result.
+    With `whole_characters`, a character that is repeated only in part stays, so UTF-8 remains
+    valid. `shard_stretches` bounds a task's memory and doesn't change the result.
     """
     windows, blocks = Windows(length), stored_blocks(docs)
 
@@ -81,7 +85,7 @@ def remove_repeats(
     shards = deal_stretches(blocks, windows, shard_stretches).groupBy("shard")
     return map_batches(
         _with_news(blocks, shards.applyInArrow(sort_shard, "block long, numbers binary")),
-        partial(_cut_out, length),
+        partial(_cut_out, length, whole_characters),
         f"doc_id {type_of(docs, 'doc_id')}, n_bytes long,"
         " spans array<struct<start: long, end: long>>, kept binary",
     )
@@ -184,9 +188,11 @@ def _deal(windows: Windows, n_shards: int, crowd: float, batches: Batches) -> Ba
         yield pa.record_batch({"shard": shards, "count": counts, "parcel": parcels})
 
 
-def _cut_out(length: int, batches: Batches) -> Batches:
+def _cut_out(length: int, whole_characters: bool, batches: Batches) -> Batches:
     for block in _blocks(batches):
         text, starts, ends = _spans(_repeated_windows(block), block.bounds, length)
+        if whole_characters:
+            starts, ends = _narrowed(block.data, starts, ends, block.bounds[text + 1])
         marks = np.zeros(len(block.data) + 1, np.int8)
         marks[starts] += 1
         marks[ends] -= 1
@@ -223,6 +229,19 @@ def _spans(marks: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return text[opens], starts[opens], ends[np.roll(opens, -1)]
 
 
+def _narrowed(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text_ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The spans without the parts of characters at their edges, which have up to three bytes."""
+
+    def is_inside_character(at: np.ndarray) -> np.ndarray:
+        return (at < text_ends) & (data.take(at, mode="clip") >> 6 == 0b10)
+
+    for _ in range(3):
+        starts, ends = starts + is_inside_character(starts), ends - is_inside_character(ends)
+    return starts, ends
+
+
 def _blocks(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
         for row in range(len(batch)):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from padron.llm import suffix_array
-from padron.llm.jobs.corpus import repeated_passage_report
+from padron.llm.jobs.corpus import repeated_passage_report, texts_without_repeats
 from padron.llm.stretches import Windows
 from padron.llm.substring_dedup import deal_stretches, remove_repeats, stored_blocks
 from padron.session import changed_settings
@@ -108,3 +108,12 @@ def test_a_text_that_only_repeats_itself_crowds_no_shard_either(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_character_that_is_repeated_only_in_part_stays_in_the_text(spark, tmp_path):
+    # In UTF-8, the two letters end in the same byte, and the two faces begin with the same three.
+    passage = "a passage that is long enough to count as a repeat, año tras año"
+    rows = [(1, f"é{passage}😀"), (2, f"ĩ{passage}😁"), (3, None), (4, f"¿{passage}")]
+    documents(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = texts_without_repeats(spark, str(tmp_path))
+    assert_same_rows(texts, [rows[0], (2, "ĩ😁"), (3, ""), (4, "¿")])
