@@ -51,8 +51,9 @@ def quick_enrolments(
     """Collect in `quick_enrolments` the forms sent less than `within_days` after signing up.
 
     Either side may arrive first. The two streams meet on the member, a span of that many days and
-    one of `lanes`. A form takes one lane and a sign-up all, so even a single week of a very busy
-    member id is spread over that many tasks. Keep both numbers the same when resuming.
+    one of `lanes`. A form takes one lane, so even a single week of a very busy member id is spread
+    over that many tasks. A sign-up follows only into the lanes that a form has opened, which for
+    most is none. Keep both numbers the same when resuming.
     """
 
     def span(time: str) -> Column:
@@ -65,20 +66,20 @@ def quick_enrolments(
         .dropna()
         .distinct()
         .withColumn("span", F.explode(F.array(span("signed_up_at"), span("signed_up_at") + 1)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     forms = (
         read_columns(arrivals(spark, inbox, TALLERES), TALLERES, ["member_id", _FORM, "event_time"])
         .withColumnRenamed("event_time", "enrolled_at")
         .dropna()
-        .distinct()
         .withColumn("span", span("enrolled_at"))
         .withColumn("lane", F.pmod(F.hash(_FORM, "enrolled_at"), F.lit(lanes)))
     )
+    place = ["member_id", "span", "lane"]
     keys = ["member_id", _FORM, "signed_up_at", "enrolled_at"]
     deadline = signed_up_at + duration(timedelta(days=within_days))
     matches = (
-        sign_ups.join(forms, ["member_id", "span", "lane"])
+        sign_ups.join(forms.select(place).distinct(), ["member_id", "span"])
+        .join(forms.distinct(), place)
         .where((enrolled_at >= signed_up_at) & (enrolled_at < deadline))
         .select(*keys, whole_seconds(enrolled_at - signed_up_at).alias("seconds_to_enrol"))
     )

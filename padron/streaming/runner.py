@@ -1,9 +1,11 @@
 """Starting a stream from a folder and draining it into a stored table."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from padron.session import STATE_SETTINGS, fallback_settings
 from padron.sinks.keyed import KeyedTable
 from padron.sources.spec import Source
 from padron.sources.tables import stored_schema
@@ -11,6 +13,9 @@ from padron.storage import scratch_scope
 
 Update = Callable[[KeyedTable, DataFrame, int], None]
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 def arrivals(spark: SparkSession, inbox: str, source: Source) -> DataFrame:
     """A stream of the raw rows in the Parquet files that appear in `<inbox>/<source>`."""
@@ -32,7 +37,8 @@ def drain(
 
     Each batch is upserted as it is, unless `update` makes rows of another `schema` from it.
     Progress and state are kept beside the table, so the next call resumes where this one stopped.
-    A batch that was stored just before a stop comes again, and is then skipped.
+    A batch that was stored just before a stop comes again, and is then skipped. Unless the session
+    names a state store of its own, the state is kept on disk rather than in the heap.
     """
     path = f"{output}/{name}"
 
@@ -45,13 +51,14 @@ def drain(
             with scratch_scope(batch.sparkSession):
                 (update or KeyedTable.upsert)(table, batch, number)
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(apply)
         .option("checkpointLocation", f"{output}/checkpoints/{name}")
         .trigger(availableNow=True)
-        .start()
     )
+    with _STARTING, fallback_settings(stream.sparkSession, STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from padron.plans.ingestion.etl import run_etl
+from padron.session import STATE_SETTINGS
 from padron.sinks.keyed import KeyedTable
 from padron.sinks.releases import Release
 from padron.sources import landing
@@ -133,6 +134,22 @@ def test_one_members_busy_week_is_kept_in_several_state_partitions(spark, tmp_pa
     assert sum(sizes) == len(forms) and max(sizes) < len(forms) / 2
 
 
+def test_a_sign_up_is_kept_on_disk_and_only_in_the_lanes_of_its_forms(spark, tmp_path, deliver):
+    plain = spark.newSession()
+    for name in STATE_SETTINGS:
+        plain.conf.unset(name)
+    sign_ups = [{"member_id": str(number), "fecha_creacion": "1/1/2025"} for number in range(50)]
+    form = {"member_id": "1", "formulario_entry_id": "a", "fecha_inscripcion": "2/1/2025"}
+    matches = deliver(
+        lambda _, *folders: quick_enrolments(plain, *folders), registro=sign_ups, talleres=[form]
+    )
+    assert_same_rows(matches.select("member_id", "seconds_to_enrol"), [("1", 86_400)])
+    checkpoint = tmp_path / "out/checkpoints/quick_enrolments"
+    assert spark.read.load(str(checkpoint), "statestore", joinSide="left").count() == 1
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
+    assert not any(plain.conf.get(name, None) for name in STATE_SETTINGS)
+
+
 def test_a_refreshed_master_equals_one_built_from_all_files(spark, tmp_path):
     def accounts(file_id, *pairs):
         lines = ["MEMBER_ID;EMAIL", *(f"{member};{name}@sede.example" for member, name in pairs)]
