@@ -57,7 +57,7 @@ def probabilistic_member_linkage(
     candidates, by_chance = run_together(
         spark,
         [
-            lambda: materialize(_compare(candidate_pairs(accounts)).distinct()),
+            lambda: materialize(_compare(candidate_pairs(accounts))),
             lambda: _count_patterns(_compare(_arbitrary_pairs(accounts, n_accounts))),
         ],
     )
@@ -77,7 +77,10 @@ def probabilistic_member_linkage(
 
 
 def candidate_pairs(accounts: DataFrame) -> DataFrame:
-    """The pairs of accounts worth weighing, the smaller id on the `left`. A pair may repeat."""
+    """The distinct pairs of accounts worth weighing, the smaller id on the `left`.
+
+    An account enters many blocks, so the search carries its id alone and fetches details last.
+    """
     born = F.col("birth_date")
     nearly = (F.concat(F.date_format(born, parts), "comuna") for parts in _TWO_OF_THREE)
     # The first surname is compared as part of the name, so the block needs only the second.
@@ -94,7 +97,12 @@ def candidate_pairs(accounts: DataFrame) -> DataFrame:
             lambda: _pairs_without_comparable_names(contacts),
         ],
     )
-    return union_all(found)
+    pairs = union_all(found).distinct()
+    for side, other in (("left", "right"), ("right", "left")):
+        details = accounts.select(F.col("member_id").alias(side), F.struct("*").alias("account"))
+        pairs = skew_join(materialize(pairs), details, [side], "inner", [other])
+        pairs = pairs.drop(side).withColumnRenamed("account", side)
+    return pairs.select("left", "right")
 
 
 def fit_weights(
@@ -125,15 +133,17 @@ def _pairs_on_whole_names(accounts: DataFrame, entries: DataFrame) -> DataFrame:
     # A mistyped second surname is found by blocking on the name and comparing that surname.
     turned = accounts.withColumns({"block": _in_district(F.lit("|"), name), "name": second})
     named = entries.withColumn("name", name).unionByName(turned).dropna(subset=["block", "name"])
-    pairs = similar_rows(materialize(named), "member_id", ["block"], "name", max_distance=2)
-    return pairs.select("left", "right")
+    named = materialize(named.select("member_id", "block", "name"))
+    return _in_order(similar_rows(named, "member_id", ["block"], "name", max_distance=2))
 
 
 def _pairs_on_one_name_part(entries: DataFrame) -> DataFrame:
     """Each account with half a name, and all in its blocks that are similar in that half."""
     parts = F.posexplode(F.array("given_name", first_word("surnames"))).alias("part", "name")
     named, block = entries.select("*", parts).dropna(subset="name"), ["block", "part"]
-    lacking = materialize(named.where(_LACKS_A_NAME))
+    searched = ["member_id", *block, "name"]
+    lacking = materialize(named.where(_LACKS_A_NAME).select(searched))
+    named = named.select(searched)
     others = skew_join(named, lacking.select(block).distinct(), block, "left_semi", ["member_id"])
     pairs = similar_rows_between(lacking, materialize(others), block, "name", max_distance=2)
     return _in_order(pairs)
@@ -149,12 +159,10 @@ def _pairs_without_comparable_names(contacts: DataFrame) -> DataFrame:
 
 
 def _in_order(pairs: DataFrame) -> DataFrame:
-    left, right = F.col("left"), F.col("right")
-    ordered = left["member_id"] < right["member_id"]
-    return pairs.where(left["member_id"] != right["member_id"]).select(
-        F.when(ordered, left).otherwise(right).alias("left"),
-        F.when(ordered, right).otherwise(left).alias("right"),
-    )
+    """The ids in pairs of two different accounts, the smaller on the `left`."""
+    ids = F.col("left.member_id"), F.col("right.member_id")
+    ordered = F.least(*ids).alias("left"), F.greatest(*ids).alias("right")
+    return pairs.where(ids[0] != ids[1]).select(*ordered)
 
 
 def _second_surname() -> Column:

@@ -4,6 +4,10 @@ Cut a text into k + 2 segments. Since k edits spoil at most k of them, a similar
 of them unchanged, each shifted by at most k places. Texts therefore meet in an equi-join on
 pairs of segments, and only those that meet are compared. No pair is missed. This extends the
 partition filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011), from one segment to two.
+
+That join shuffles dozens of rows per text, which pays only in very large blocks. The texts of any
+other block are gathered in one row and screened by a 64-bit mask of their pairs of neighbouring
+characters. An edit spoils at most two such pairs, so the screen misses nothing either.
 """
 
 from collections.abc import Sequence
@@ -12,12 +16,14 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from padron.operators.groups import small_groups, with_group_totals
+from padron.operators.groups import with_group_totals
 from padron.operators.joins import skew_join
 from padron.storage import materialize
 
-# Up to this many texts in a block, comparing with each costs less than shuffling segments.
+# Up to this many texts in a block, comparing with each costs about as much as making their masks.
 FEW_TEXTS = 32
+# Up to this many, screening each costs less than shuffling segments.
+MANY_TEXTS = 50_000
 
 
 def similar_texts(
@@ -28,12 +34,15 @@ def similar_texts(
     Returns the block columns, the left `text`, the right one as `match`, and their `distance`.
     Nulls match nothing.
     """
-    left = left.select(*block, text).dropna().distinct()
-    right = right.select(*block, F.col(text).alias("match")).dropna()
-    if block:
-        candidates = _candidates_in_blocks(materialize(left), right, block, text, max_distance)
-    else:
-        candidates = _candidates_by_segments(left, right.distinct(), block, text, max_distance)
+
+    def texts(rows: DataFrame) -> DataFrame:
+        distinct = rows.select(*block, text).dropna().distinct()
+        return materialize(distinct) if block else distinct
+
+    lefts = texts(left)
+    rights = (lefts if right is left else texts(right)).withColumnRenamed(text, "match")
+    find = _candidates_in_blocks if block else _candidates_by_segments
+    candidates = find(lefts, rights, block, text, max_distance)
     return (
         candidates.withColumn("distance", F.levenshtein(text, "match", max_distance))
         .where(F.col("distance") >= 0)
@@ -62,7 +71,12 @@ def similar_rows(
 
     The left row has the smaller `key`. `rows` is read several times.
     """
-    pairs = similar_rows_between(rows, rows, block, text, max_distance)
+    rows = rows.dropna(subset=[*block, text])
+    unequal = similar_texts(rows, rows, block, text, max_distance).where("distance > 0")
+    # Every text matches itself, but that pairs rows only where several have it.
+    repeated = rows.groupBy(*block, text).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    equal = repeated.select(*block, text, F.col(text).alias("match"), F.lit(0).alias("distance"))
+    pairs = _rows_behind(unequal.unionByName(equal), rows, rows, block, text)
     return pairs.where(F.col("left")[key] < F.col("right")[key])
 
 
@@ -72,12 +86,7 @@ def similar_rows_between(
     """Like `similar_rows`, but of one row from each of two tables with the same columns."""
     left, right = (rows.dropna(subset=[*block, text]) for rows in (left, right))
     pairs = similar_texts(left, right, block, text, max_distance)
-    details = F.struct(*(name for name in left.columns if name not in (*block, text)))
-    lefts = left.select(*block, text, details.alias("left"))
-    rights = right.select(*block, F.col(text).alias("match"), details.alias("right"))
-    halves = skew_join(lefts, pairs, [*block, text], "inner", ["left"])
-    matched = skew_join(rights, halves, [*block, "match"], "inner", ["right"])
-    return matched.select("left", "right", "distance")
+    return _rows_behind(pairs, left, right, block, text)
 
 
 def fuzzy_match(
@@ -109,18 +118,64 @@ def fuzzy_match(
     )
 
 
+def _rows_behind(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, block: Sequence[str], text: str
+) -> DataFrame:
+    details = F.struct(*(name for name in left.columns if name not in (*block, text)))
+    lefts = left.select(*block, text, details.alias("left"))
+    rights = right.select(*block, F.col(text).alias("match"), details.alias("right"))
+    halves = skew_join(lefts, pairs, [*block, text], "inner", ["left"])
+    matched = skew_join(rights, halves, [*block, "match"], "inner", ["right"])
+    return matched.select("left", "right", "distance")
+
+
 def _candidates_in_blocks(
     left: DataFrame, right: DataFrame, block: Sequence[str], text: str, max_distance: int
 ) -> DataFrame:
-    blocks = materialize(small_groups(right, block, "match", FEW_TEXTS))
-    crowded = F.isnull("values")
-    placed = skew_join(left, blocks, block, "inner", [text])
-    crowd = skew_join(right, blocks.where(crowded), block, "left_semi", ["match"]).distinct()
-    return placed.select(*block, text, F.explode("values").alias("match")).unionByName(
-        _candidates_by_segments(placed.where(crowded), crowd, block, text, max_distance)
+    sizes = right.groupBy(*block).agg(F.count("*").alias("_texts"))
+    crowded = materialize(sizes.where(F.col("_texts") > MANY_TEXTS).select(*block))
+    if crowded.isEmpty():
+        return _candidates_by_masks(left, right, block, text, max_distance)
+    others = skew_join(right, crowded, block, "left_anti", ["match"])
+    seeking = skew_join(left, crowded, block, "left_semi", [text])
+    crowd = skew_join(right, crowded, block, "left_semi", ["match"])
+    return _candidates_by_masks(left, others, block, text, max_distance).unionByName(
+        _candidates_by_segments(seeking, crowd, block, text, max_distance)
+    )
+
+
+def _candidates_by_masks(
+    left: DataFrame, right: DataFrame, block: Sequence[str], text: str, max_distance: int
+) -> DataFrame:
+    """Screen blocks of bounded size. Their texts go unscreened, under the mask 0, if few."""
+    size, own, other = F.size("_texts"), F.col("_own"), F.col("_other")
+    masks = F.when(size > FEW_TEXTS, F.transform("_texts", _mask))
+    blocks = (
+        right.groupBy(*block)
+        .agg(F.collect_list("match").alias("_texts"))
+        .withColumn("_masks", masks.otherwise(F.array_repeat(F.lit(0).cast("bigint"), size)))
+    )
+    lost, gained = (F.bit_count(own.bitwiseXOR(other).bitwiseAND(mask)) for mask in (own, other))
+    is_near = (lost <= 2 * max_distance) & (gained <= 2 * max_distance)
+    return (
+        skew_join(left.withColumn("_own", _mask(F.col(text))), blocks, block, "inner", [text])
+        .select("*", F.posexplode("_masks").alias("_place", "_other"))
+        .where((other == 0) | is_near)
+        .select(*block, text, F.get("_texts", F.col("_place")).alias("match"))
     )
 
 
+def _mask(text: Column) -> Column:
+    """A bit for each pair of neighbouring characters, with a blank at either end of the text."""
+    padded, one = F.concat(F.lit(" "), text, F.lit(" ")), F.lit(1).cast("bigint")
+
+    def with_pair(mask: Column, place: Column) -> Column:
+        bit = F.pmod(F.hash(F.substr(padded, place, F.lit(2))), F.lit(64))
+        return mask.bitwiseOR(F.call_function("shiftleft", one, bit))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(text) + 1), F.lit(0).cast("bigint"), with_pair)
+
+
 def _candidates_by_segments(
     left: DataFrame, right: DataFrame, block: Sequence[str], text: str, max_distance: int
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from padron.operators import similarity
 from padron.operators.affinity import pair_classes, similar_audiences
 from padron.operators.components import connected_components
 from padron.operators.groups import small_groups, top_k
@@ -177,6 +178,21 @@ def test_no_similar_text_is_missed(spark, limit):
     assert_same_rows(found, [pair for pair in pairs if pair[3] <= limit])
 
 
+@pytest.mark.parametrize(("many", "limit"), [(1_000, 2), *((FEW_TEXTS, k) for k in (1, 2, 3))])
+def test_only_very_large_blocks_shuffle_segments(spark, monkeypatch, many, limit):
+    monkeypatch.setattr(similarity, "MANY_TEXTS", many)
+    rows = random_texts(8, 160)
+    pairs = {
+        (block, a, b, brute_force.edit_distance(a, b))
+        for (_, block, a), (_, other, b) in product(rows, rows)
+        if block and block == other
+    }
+    table = frame(spark, "id block text", rows)
+    found = similar_texts(table, table, ["block"], "text", limit)
+    assert ("signature" in plan_of(found)) == (many == FEW_TEXTS)
+    assert_same_rows(found, [pair for pair in pairs if pair[3] <= limit])
+
+
 def test_similar_rows_lists_each_pair_once(spark):
     rows = random_texts(7, 150)
     pairs = [
