@@ -13,6 +13,7 @@ from padron.session import STATE_SETTINGS
 from padron.sinks.keyed import KeyedTable
 from padron.sinks.releases import Release
 from padron.sources import landing
+from padron.streaming import intake
 from padron.streaming.enrolments import current_enrolments, quick_enrolments
 from padron.streaming.refresh import refresh_master, refresh_tables
 from padron.streaming.tallies import daily_attendance, poll_results
@@ -254,3 +255,16 @@ def test_the_kpis_follow_the_reporting_date_even_without_new_files(spark, tmp_pa
         kpis = refresh_tables(spark, f"{tmp_path}/in", f"{tmp_path}/out", day).kpis
         assert_same_rows(kpis.select("as_of", "people", "active_30d"), [(day, 1, active)])
     assert Release.current(spark, f"{tmp_path}/out").number == 2
+
+
+def test_a_backlog_of_several_batches_rewrites_the_tables_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "FILES_PER_BATCH", 1)
+    stamp = dict(loaded_at=datetime(2025, 1, 6), source="talleres")
+    header = "MEMBER_ID,FORMULARIO_ENTRY_ID,FORMULARIO_ENTRY_DATE\n"
+    forms = ["1,a,20/12/2025\n2,,\n", "1,a,20/12/2025\n1,b,21/12/2025\n"]
+    files = [{**stamp, "file_id": n, "content": (header + f).encode()} for n, f in enumerate(forms)]
+    refreshed = refresh_tables(spark, land(tmp_path / "in", files), f"{tmp_path}/out")
+    master = refreshed.master.select("person_id", "n_records", "n_files", "n_talleres")
+    assert_same_rows(master, [("member:1", 3, 2, 2), ("member:2", 1, 1, 0)])
+    assert_same_rows(refreshed.kpis.select("people", "active_30d"), [(2, 1)])
+    assert Release.current(spark, f"{tmp_path}/out").number == 1
