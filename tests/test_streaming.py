@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from padron.plans.ingestion.etl import run_etl
-from padron.session import STATE_SETTINGS
+from padron.session import STATE_SETTINGS, changed_settings
 from padron.sinks.keyed import KeyedTable
 from padron.sinks.releases import Release
 from padron.sources import landing
+from padron.sources.programme import REGISTRO
 from padron.streaming import intake
 from padron.streaming.enrolments import current_enrolments, quick_enrolments
 from padron.streaming.refresh import refresh_master, refresh_tables
@@ -268,3 +269,19 @@ def test_a_backlog_of_several_batches_rewrites_the_tables_once(spark, tmp_path,
     assert_same_rows(master, [("member:1", 3, 2, 2), ("member:2", 1, 1, 0)])
     assert_same_rows(refreshed.kpis.select("people", "active_30d"), [(2, 1)])
     assert Release.current(spark, f"{tmp_path}/out").number == 1
+
+
+def test_many_small_exports_share_a_task(spark, tmp_path, monkeypatch):
+    def count_tasks(lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return describe(lines)
+
+    tasks, describe = [], landing.describe_exports
+    monkeypatch.setattr(landing, "describe_exports", count_tasks)
+    stamp = dict(loaded_at=datetime(2025, 1, 6), source="registro")
+    files = [{**stamp, "file_id": n, "content": b"MEMBER_ID\n%d\n" % n} for n in range(200)]
+    folder, output = land(tmp_path / "in", files), f"{tmp_path}/out"
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        intake.take_in_files(spark, folder, output, [REGISTRO], ["member_id"])
+    assert max(tasks) <= max(10, 2 * spark.sparkContext.defaultParallelism)
+    assert spark.read.parquet(f"{output}/records").select("member_id").distinct().count() == 200
