@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators.dedup import LOAD_ORDER, claim, claimed_value
-from padron.operators.joins import skew_join
+from padron.operators.joins import measured_bytes, skew_join
 from padron.operators.reshape import union_all
 from padron.operators.staging import staged_columns
 from padron.session import run_together
@@ -27,6 +27,9 @@ from padron.storage import materialize, scratch_scope
 
 VIEW_PREFIX = "warehouse_"
 
+# The keys of about a million records, which is far less to send than the months that they leave.
+_BROADCAST_BYTES = 32 * 1024 * 1024
+
 _MONTH = ["source", "month"]
 _CLAIMS = {name: f"claim_{name}" for name in PRIORITY_FIELDS}
 _FIRSTS = {source.name: f"first_in_{source.name}" for source in SOURCES}
@@ -67,7 +70,7 @@ def query_warehouse(spark: SparkSession, warehouse: str, statement: str) -> Data
 
 
 def _load(delivery: Tables, draft: Draft) -> tuple[Release, DataFrame]:
-    spark = draft.spark
+    spark, known = draft.spark, [source for source in SOURCES if source.name in draft.tables]
     with scratch_scope(spark):
         compare = [partial(_newcomers, delivery, draft, source) for source in SOURCES]
         newcomers = dict(zip(SOURCES, run_together(spark, compare)))
@@ -76,7 +79,7 @@ def _load(delivery: Tables, draft: Draft) -> tuple[Release, DataFrame]:
         touched = turnover.to_pylist()
         months = {s: [row["month"] for row in touched if row["source"] == s.name] for s in SOURCES}
         run_together(
-            spark, [partial(_rewrite_months, draft, s, newcomers[s], months[s]) for s in SOURCES]
+            spark, [partial(_rewrite_months, draft, s, newcomers[s], months[s]) for s in known]
         )
         grow_buckets(draft, sum(row["added"] - row["removed"] for row in touched))
         losing = {row["source"] for row in touched if row["removed"]}
@@ -90,22 +93,27 @@ def _load(delivery: Tables, draft: Draft) -> tuple[Release, DataFrame]:
 
 
 def _newcomers(delivery: Tables, draft: Draft, source: Source) -> DataFrame:
-    """The delivered rows that become current, each with the `old` row that it displaces."""
-    rows = materialize(warehouse_rows(delivery, source, "record_key"))
-    stored = draft.table(source.name, rows)
-    is_first = source.name not in draft.tables
-    if not source.record_key and not is_first:
+    """The delivered rows that become current, each with the `old` row that it displaces.
+
+    A source's first rows have no rivals, so they go straight into its table.
+    """
+    rows = warehouse_rows(delivery, source, "record_key")
+    old = F.struct(F.struct(*LOAD_ORDER).alias("order"), "month", "email").alias("old")
+    if source.name not in draft.tables:
+        nothing = F.lit(None).cast(rows.select(old).schema["old"].dataType)
+        return draft.write(source.name, rows, by="month").withColumn("old", nothing)
+    rows, stored = materialize(rows), draft.table(source.name)
+    if not source.record_key:
         # Unlike versions, copies agree on the time, so other months can't hold one.
         delivered = [month for (month,) in rows.select("month").distinct().collect()]
         stored = stored.where(F.col("month").isin(delivered))
-    old = F.struct(F.struct(*LOAD_ORDER).alias("order"), "month", "email").alias("old")
     keyed = rows.withColumn("record", _record())
     # Spark broadcasts a small delivery's keys to this join, and the stored ones are never shuffled.
     rivals = stored.select(_record().alias("record"), old).join(keyed, "record", "left_semi")
     newer = keyed.join(rivals, "record", "left").where(
         F.isnull("old") | (F.struct(*LOAD_ORDER) > F.col("old.order"))
     )
-    return newer if is_first else materialize(newer)
+    return materialize(newer)
 
 
 def _record() -> Column:
@@ -123,15 +131,21 @@ def _turnover(newcomers: DataFrame, source: Source) -> DataFrame:
 
 
 def _rewrite_months(draft: Draft, source: Source, newcomers: DataFrame, months: list[str]) -> None:
+    """Add newcomers to their months. The rows that stay are shuffled only if very many leave."""
     added = newcomers.drop("record", "old")
+    leaving = newcomers.where("old IS NOT NULL").select("record")
+    few = measured_bytes(leaving) <= _BROADCAST_BYTES
     staying = (
         draft.table(source.name, added)
         .where(F.col("month").isin(months))
         .withColumn("record", _record())
-        .join(newcomers.where("old IS NOT NULL").select("record"), "record", "left_anti")
+        .join(F.broadcast(leaving) if few else leaving, "record", "left_anti")
         .drop("record")
     )
-    draft.replace_partitions(source.name, added.unionByName(staying), "month", months)
+    if few:
+        draft.replace_partitions(source.name, added, "month", months, in_place=staying)
+    else:
+        draft.replace_partitions(source.name, added.unionByName(staying), "month", months)
 
 
 def _recount_months(draft: Draft, months: dict[Source, list[str]]) -> None:

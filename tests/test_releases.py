@@ -104,6 +104,20 @@ def test_a_delivery_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     assert load("again", *later)[1] == after
 
 
+def test_the_rows_that_stay_in_a_rewritten_month_are_not_shuffled(spark, tmp_path):
+    def form(row_id, key):
+        return {"row_id": row_id, "formulario_entry_id": key, "fecha_inscripcion": "1/1/2025"}
+
+    home, first = f"{tmp_path}/warehouse", [form(1, "a"), form(2, "b")]
+    load_delivery(spark, write_tables(tmp_path / "first", talleres=first), home)
+    with written_plans(spark) as written:
+        load_delivery(spark, write_tables(tmp_path / "later", talleres=[form(3, "a")]), home)
+    (rewrite,) = (plan for plan in written[None] if "REBALANCE" in plan)
+    assert rewrite.index("Union") < rewrite.index("Exchange")
+    assert rewrite.count("Exchange hashpartitioning") == 1
+    assert_same_rows(spark.sql("SELECT row_id FROM warehouse_talleres"), zip([2, 3]))
+
+
 def chats(month: int, income: int, owners_in_ten: int) -> list[dict]:
     return [
         {
