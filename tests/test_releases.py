@@ -53,6 +53,26 @@ def test_a_stopped_or_inconsistent_release_stays_unseen(spark, tmp_path, monkeyp
     assert_same_rows(opened, first)
 
 
+def test_a_release_keeps_of_an_activity_only_what_finds_its_owner(spark, tmp_path, monkeypatch):
+    def note(rows):
+        kept.extend(rows.select("source", "member_id", "email").collect())
+        return materialize(rows)
+
+    kept, materialize = [], releases.materialize
+    monkeypatch.setattr(releases, "materialize", note)
+    form = {"formulario_entry_id": "a", "fecha_inscripcion": "2/1/2025"}
+    given = write_tables(
+        tmp_path / "given",
+        registro=[{"member_id": "1", "email": ANA, "fecha_creacion": "1/1/2025"}],
+        # The newer version names nobody, and still takes the form away from its first owner.
+        talleres=[{**form, "member_id": "1"}, form],
+        zoom=[{"email": ANA, "hora_entrada": "5/1/2025"}, {"hora_entrada": "5/1/2025"}],
+    )
+    summary = publish_release(spark, given, f"{tmp_path}/out")
+    assert_same_rows(summary, [("sin_region", 1, 1, 2, 1)])
+    assert_same_rows(kept, [("registro", "1", None), ("zoom", None, ANA)])
+
+
 @pytest.mark.parametrize(
     ("listed", "active", "people"), [("ab", "ac", 2), ("aa", "a", 2), ("ab", "a", 3)]
 )
