@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from padron.operators.dedup import LOAD_ORDER, claim, claimed_value
 from padron.operators.joins import measured_bytes, skew_join
 from padron.operators.reshape import union_all
-from padron.operators.staging import staged_columns
+from padron.operators.staging import offers, staged_columns
 from padron.session import run_together
 from padron.sinks.buckets import Buckets, grow_buckets
 from padron.sinks.releases import Draft, Release
@@ -185,7 +185,9 @@ def _first_activities(
 
 def _update_people(draft: Draft, delivery: Tables, firsts: list[DataFrame]) -> None:
     """Merge the delivery's claims and first activities into the people whom they change."""
-    claims = delivery.rows(SOURCES, "email", *LOAD_ORDER, *PRIORITY_FIELDS).select(
+    # A source without versions or profile fields has nothing to add to its first activities.
+    claiming = [s for s in SOURCES if s.record_key or any(offers(s, n) for n in PRIORITY_FIELDS)]
+    claims = delivery.rows(claiming, "email", *LOAD_ORDER, *PRIORITY_FIELDS).select(
         "email", *(claim(n, placeholder=PLACEHOLDERS.get(n)).alias(c) for n, c in _CLAIMS.items())
     )
     news = materialize(

@@ -138,6 +138,15 @@ def test_the_rows_that_stay_in_a_rewritten_month_are_not_shuffled(spark, tmp_pat
     assert_same_rows(spark.sql("SELECT row_id FROM warehouse_talleres"), zip([2, 3]))
 
 
+def test_a_full_build_reads_and_stores_the_stays_once(spark, tmp_path):
+    stays = [{"email": ANA, "hora_entrada": "5/1/2025"}] * 2 + [{"email": BETO}]
+    with written_plans(spark) as written:
+        people = build_warehouse(spark, write_tables(tmp_path, zoom=stays), f"{tmp_path}/built")
+    assert sum("nombre_zoom" in plan for plan in written[None]) == 1
+    firsts = [(ANA, datetime(2025, 1, 5)), (BETO, None)]
+    assert_same_rows(people.select("email", "first_activity"), firsts)
+
+
 def chats(month: int, income: int, owners_in_ten: int) -> list[dict]:
     return [
         {
