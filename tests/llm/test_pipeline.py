@@ -52,4 +52,5 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
 def test_the_command_line_offers_a_job_for_each_operator():
     offered = find_jobs([jobs]).keys()
     further = {"verify_copy", "context_limit_report", "token_quantile_report"}
+    further |= {"audit_copy", "texts_without_repeats"}
     assert further < offered and len(offered - further) == 13
